@@ -1,0 +1,148 @@
+"""Estimates learned from the stored balances: the days a person will take, and what looks odd."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from spanbook.functions.periods import is_sound, length_in_days
+from spanbook.operators.skew import find_hot_keys, salted_join
+from spanbook.plans.leave.identity import hot_emails, owners
+from spanbook.plans.leave.template import newest_periods
+from spanbook.schemas import SENT_PERIOD, STORED_PERIOD
+from spanbook.sources.landed import read_table, read_tables
+from spanbook.sources.scratch import materialise
+
+ESTIMATE_YEAR = 2023
+# Taking more than this many times the grant is a typing error, not a habit.
+_MAX_USAGE = 2.0
+_DAYS_PER_YEAR = 365
+# A missing or unreadable value is as odd as one this many tolerances off.
+_MISSING_DEVIATION = 10.0
+
+
+def estimate_days_taken(balances: DataFrame, year: int) -> DataFrame:
+    """Predict the days taken in the periods that start in ``year``, from earlier periods only.
+
+    People use a fairly steady share of their grant. An employee's own mean share is pulled towards
+    everybody's, the more the fewer periods they have; how strongly follows from the variance
+    within and between employees (an empirical Bayes estimate).
+    """
+    rows = balances.filter(
+        F.col("employee_id").isNotNull() & is_sound() & (F.col("days_granted") > 0)
+    )
+    habits = materialise(
+        rows.filter(F.year("period_start") < year)
+        .withColumn("usage", F.try_divide("days_taken", "days_granted"))
+        .filter(F.col("usage").between(0, _MAX_USAGE))
+        .groupBy("employee_id")
+        .agg(F.count("*").alias("n"), F.avg("usage").alias("mean"), F.var_samp("usage").alias("var"))
+    )
+    common_share, pull = _population_prior(habits)
+
+    wanted = (
+        rows.filter(F.year("period_start") == year)
+        .groupBy(*STORED_PERIOD, "days_granted")
+        .agg(F.avg("days_taken").alias("actual_days_taken"))
+    )
+    own_share = (F.col("n") * F.col("mean") + pull * common_share) / (F.col("n") + pull)
+    predicted = F.col("days_granted") * F.coalesce(own_share, F.lit(common_share))
+    hot = find_hot_keys(balances, ["employee_id"])
+    return salted_join(wanted, habits, ["employee_id"], "left", hot).select(
+        *wanted.columns, predicted.alias("predicted_days_taken")
+    )
+
+
+def _population_prior(habits: DataFrame) -> tuple[float, float]:
+    """Everybody's mean share, and how many periods of an employee's own it is worth."""
+    mean, within, of_means, inverse_n = (
+        habits.agg(F.avg("mean"), F.avg("var"), F.var_pop("mean"), F.avg(1 / F.col("n")))
+        .fillna(0.0)
+        .first()
+    )
+    between = of_means - within * inverse_n
+    return mean, within / between if between > 0 else 1.0
+
+
+@dataclass(frozen=True)
+class _Trait:
+    """A property of a period that stays about the same for one employee."""
+
+    name: str
+    value: Column
+    tolerance: float
+    cycle: int | None = None
+
+    def deviation(self, usual: Column) -> Column:
+        """How many tolerances the value is from the usual one; 0 where none is known."""
+        distance = F.abs(self.value - usual)
+        if self.cycle:
+            distance = F.least(distance, self.cycle - distance)
+        known = F.coalesce(distance / self.tolerance, F.lit(0.0))
+        return F.when(self.value.isNull(), _MISSING_DEVIATION).otherwise(known)
+
+
+def _traits() -> list[_Trait]:
+    granted = F.col("days_granted").cast("double")
+    return [
+        _Trait("START_DAY", F.dayofyear("period_start"), tolerance=7, cycle=_DAYS_PER_YEAR),
+        _Trait("LENGTH", length_in_days(), tolerance=7),
+        _Trait("DAYS_GRANTED", granted, tolerance=3),
+        _Trait("DAYS_TAKEN", F.col("days_taken").cast("double"), tolerance=10),
+        _Trait("DAYS_LEFT", granted - F.col("days_taken") - F.col("days_left"), tolerance=1),
+    ]
+
+
+def score_anomalies(template: DataFrame, employees: DataFrame, balances: DataFrame) -> DataFrame:
+    """Score each sent period against its employee's stored history; higher is odder.
+
+    Five traits are compared with the employee's medians, or with everybody's for a newcomer: the
+    day of the year it starts, its length, the days granted and taken, and the error in the days
+    left. The score sums the logarithms of the deviations, so several odd traits outweigh a single
+    wild cell. ``main_cause`` names the worst trait, unless all are within tolerance.
+    """
+    traits = _traits()
+    history = balances.filter(is_sound())
+    medians = [F.percentile_approx(trait.value, 0.5, 100).alias(f"usual_{trait.name}") for trait in traits]
+    everybody = history.agg(*medians).first()
+    habits = history.groupBy("employee_id").agg(F.count("*").alias("n_history"), *medians)
+    # Of several employees with one email, the one with the longest history speaks for it.
+    profile = F.struct("n_history", "employee_id", *everybody.asDict())
+    profiles = (
+        owners(employees)
+        .join(habits, "employee_id", "left")
+        .groupBy("person_email")
+        .agg(F.max(profile).alias("profile"))
+        .select("person_email", "profile.*")
+    )
+
+    def finding(trait: _Trait) -> Column:
+        usual = f"usual_{trait.name}"
+        # Each person's year starts on a day of their own, so there is no common one to expect.
+        common = None if trait.cycle else everybody[usual]
+        deviation = trait.deviation(F.coalesce(usual, F.lit(common)))
+        return F.struct(deviation.alias("deviation"), F.lit(trait.name).alias("trait"))
+
+    findings = [finding(trait) for trait in traits]
+    worst = F.greatest(*findings)
+    periods = newest_periods(template)
+    return salted_join(periods, profiles, ["person_email"], "left", hot_emails(template)).select(
+        *SENT_PERIOD,
+        "row_id",
+        "employee_id",
+        F.coalesce("n_history", F.lit(0)).alias("n_history"),
+        sum(F.log1p(found["deviation"]) for found in findings).alias("anomaly_score"),
+        F.when(worst["deviation"] > 1, worst["trait"]).alias("main_cause"),
+    )
+
+
+def days_taken_estimate(spark: SparkSession, data_dir: str, year: int = ESTIMATE_YEAR) -> DataFrame:
+    """A year's expected usage next to the actual, to plan ahead and to fill in missing counts."""
+    return estimate_days_taken(read_table(spark, data_dir, "leave_balances"), year)
+
+
+def balance_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unusual each incoming period is for its employee, so the oddest get checked first."""
+    return score_anomalies(
+        *read_tables(spark, data_dir, "leave_template_rows", "employees", "leave_balances")
+    )

@@ -1,0 +1,254 @@
+"""Models of the guests: who submits, what tastes there are, what comes next, and how much.
+
+Each learns from counts. Equal observations are merged and weighted first, so training touches a
+table whose size follows the catalog or the calendar rather than the traffic.
+"""
+
+import calendar
+from datetime import date, timedelta
+
+import numpy as np
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from spanbook.operators.skew import find_hot_keys, salted_join
+from spanbook.plans.orders.catalog import Catalog, read_catalog
+from spanbook.plans.orders.ingredients import daily_demand
+from spanbook.plans.orders.intake import MAX_FRUITS, distinct_orders, fruit_set
+from spanbook.sources.landed import read_table
+from spanbook.sources.scratch import materialise
+
+LEARN_BEFORE = date(2025, 11, 1)
+FORECAST_MONTH = date(2025, 6, 1)
+TASTE_SEGMENTS = 6
+SUGGESTIONS = 3
+
+_TREND_DAYS = 364
+# What a fruit goes with is blended with overall popularity as if from this many extra orders.
+_POPULARITY_WEIGHT = 10
+_FIRST_RUN_TRAITS = [
+    *(f"hour={hour}" for hour in range(24)),
+    *(f"weekday={day}" for day in range(7)),
+    "name=null",
+    "name=blank",
+    "name=given",
+    "chosen=true",
+    "chosen=false",
+]
+
+
+def _ran_before(day: date) -> Column:
+    return F.col("ran_at").cast("date") < day
+
+
+def predict_submits(runs: DataFrame, learn_before: date) -> DataFrame:
+    """For sessions that begin on or after ``learn_before``, the chance that they submit.
+
+    A logistic regression on the hour and weekday of the first run, whether a name was typed and
+    whether a fruit was already chosen, fitted to the sessions that began earlier.
+    """
+    name = F.col("name_on_order")
+    traits = {
+        "hour": F.hour("ran_at"),
+        "weekday": F.weekday("ran_at"),
+        "name": F.when(name.isNull(), "null").when(F.trim(name) == "", "blank").otherwise("given"),
+        "chosen": F.coalesce(F.array_size("selections") > 0, F.lit(False)),
+    }
+    tokens = F.array(*[F.concat_ws("=", F.lit(trait), value) for trait, value in traits.items()])
+    sessions = materialise(
+        runs.dropna(subset="session_id")
+        .groupBy("session_id")
+        .agg(
+            F.min(F.struct("ran_at", "run_id", "name_on_order", "selections")).alias("first"),
+            (F.count_if("submitted") > 0).alias("did_submit"),
+        )
+        .select("session_id", "did_submit", "first.*")
+        .select("session_id", "did_submit", "ran_at", tokens.alias("traits"))
+    )
+    cells = sessions.filter(_ran_before(learn_before)).groupBy("traits", "did_submit").count()
+    scored = _with_submit_probability(sessions.filter(~_ran_before(learn_before)), materialise(cells))
+    return scored.select("session_id", "did_submit", "submit_probability")
+
+
+def _with_submit_probability(sessions: DataFrame, cells: DataFrame) -> DataFrame:
+    if cells.select("did_submit").distinct().count() < 2:
+        only_outcome = cells.agg(F.avg(F.col("did_submit").cast("int"))).scalar()
+        return sessions.withColumn("submit_probability", F.coalesce(only_outcome, F.lit(0.5)))
+    one_hot = CountVectorizerModel.from_vocabulary(_FIRST_RUN_TRAITS, "traits", "features")
+    examples = one_hot.transform(cells).withColumn("label", F.col("did_submit").cast("double"))
+    model = LogisticRegression(weightCol="count", regParam=0.01, tol=1e-4).fit(examples)
+    scored = model.transform(one_hot.transform(sessions))
+    return scored.withColumn("submit_probability", vector_to_array(F.col("probability"))[1])
+
+
+def segment_orders(orders: DataFrame, segments: int = TASTE_SEGMENTS, seed: int = 0) -> DataFrame:
+    """Cluster orders by their fruits with k-means, with each one's distance to its segment's mean."""
+    orders = materialise(orders.select("run_id", fruit_set().alias("basket")))
+    baskets = materialise(_clustered(materialise(orders.groupBy("basket").count()), segments, seed))
+
+    # For a 0/1 vector x and a mean m, |x - m|^2 = |m|^2 + the sum of (1 - 2m) over the ones of x.
+    members = baskets.withColumn("fruit", F.explode("basket"))
+    sizes = baskets.groupBy("segment").agg(F.sum("count").alias("size"))
+    means = (
+        members.groupBy("segment", "fruit")
+        .agg(F.sum("count").alias("holding"))
+        .join(sizes, "segment")
+        .withColumn("mean", F.col("holding") / F.col("size"))
+        .withColumn("norm", F.sum(F.col("mean") ** 2).over(Window.partitionBy("segment")))
+    )
+    distance = F.greatest(F.max("norm") + F.sum(1 - 2 * F.col("mean")), F.lit(0.0))
+    placed = (
+        members.join(means, ["segment", "fruit"])
+        .groupBy("basket", "segment")
+        .agg(distance.alias("squared_distance"))
+    )
+    return salted_join(orders, placed, ["basket"], "inner", find_hot_keys(orders, ["basket"])).select(
+        "run_id", F.size("basket").alias("n_fruits"), "segment", "squared_distance"
+    )
+
+
+def _clustered(baskets: DataFrame, segments: int, seed: int) -> DataFrame:
+    if baskets.isEmpty():
+        return baskets.withColumn("segment", F.lit(0))
+    vectors = CountVectorizer(inputCol="basket", outputCol="features").fit(baskets).transform(baskets)
+    k_means = KMeans(k=segments, weightCol="count", predictionCol="segment", seed=seed)
+    return k_means.fit(vectors).transform(vectors).drop("features")
+
+
+def suggest_fruits(orders: DataFrame, catalog: Catalog, learn_before: date) -> DataFrame:
+    """For later orders with their last fruit hidden, the three fruits most likely to be it.
+
+    A fruit scores by how often earlier orders held it together with each fruit already chosen.
+    """
+    orders = materialise(orders)
+    learning = orders.filter(_ran_before(learn_before)).groupBy(fruit_set().alias("basket")).count()
+    chosen = F.slice("selections", 1, F.size("selections") - 1)
+    forms = orders.filter(~_ran_before(learn_before) & (F.size("selections") > 1)).select(
+        "run_id",
+        F.element_at("selections", -1).alias("last_fruit"),
+        F.sort_array(F.array_distinct(chosen)).alias("chosen"),
+    )
+
+    # Every form also follows the null cue, which offers the most popular fruits.
+    cues = F.explode(F.array_append("chosen", F.lit(None).cast("string")))
+    best_first = Window.partitionBy("chosen").orderBy(F.desc("score"), "fruit_name")
+    names = [f"suggestion_{rank}" for rank in range(1, SUGGESTIONS + 1)]
+    suggestions = (
+        forms.select("chosen")
+        .distinct()
+        .withColumn("form_cue", cues)
+        .join(_affinities(materialise(learning), catalog), F.col("cue").eqNullSafe(F.col("form_cue")))
+        .filter(~F.array_contains("chosen", F.col("fruit_name")))
+        .groupBy("chosen", "fruit_name")
+        .agg(F.sum("affinity").alias("score"))
+        .withColumn("rank", F.row_number().over(best_first))
+        .filter(F.col("rank") <= SUGGESTIONS)
+        .groupBy("chosen")
+        .agg(
+            *[
+                F.max(F.when(F.col("rank") == rank, F.col("fruit_name"))).alias(name)
+                for rank, name in enumerate(names, start=1)
+            ]
+        )
+    )
+    hot = find_hot_keys(forms, ["chosen"])
+    return salted_join(forms, suggestions, ["chosen"], "left", hot).select("run_id", "last_fruit", *names)
+
+
+def _affinities(baskets: DataFrame, catalog: Catalog) -> DataFrame:
+    """How strongly having chosen the ``cue`` speaks for ``fruit_name``."""
+    holding = baskets.withColumn("fruit_name", F.explode("basket"))
+    with_cue = F.max("n").over(Window.partitionBy("cue"))
+    together = (
+        holding.withColumn("cue", F.explode("basket"))
+        .groupBy("cue", "fruit_name")
+        .agg(F.sum("count").alias("n"))
+        .withColumn("affinity", F.col("n") / (with_cue + _POPULARITY_WEIGHT))
+    )
+    # Enough popular fruits to fill the list whichever are chosen, too weak to outvote any cue.
+    popular = (
+        catalog.options.select("fruit_name", F.lit(0).alias("count"))
+        .unionByName(holding.drop("basket"))
+        .groupBy("fruit_name")
+        .agg(F.sum("count").alias("n"))
+        .orderBy(F.desc("n"), "fruit_name")
+        .limit(SUGGESTIONS + MAX_FRUITS - 1)
+        .withColumn("affinity", F.log1p("n") * 1e-9)
+    )
+    return together.unionByName(popular, allowMissingColumns=True)
+
+
+def forecast_demand(orders: DataFrame, catalog: Catalog, month: date) -> DataFrame:
+    """Each fruit's forecast and actual orders for every day of the month that starts on ``month``.
+
+    All orders follow a linear trend times a weekday factor, and a fruit keeps its share of them.
+    Fitting the rhythm to all orders together keeps it steady even for rare fruits.
+    """
+    last_day = month.replace(day=calendar.monthrange(month.year, month.month)[1])
+    demand = materialise(daily_demand(orders, catalog))
+    history = demand.filter(F.col("on_date") < month)
+    all_orders = history.filter(F.isnull("fruit_name"))
+    recent = all_orders.filter(F.col("on_date") >= month - timedelta(_TREND_DAYS))
+    expected = _expected_orders(dict(recent.select("on_date", "n_orders").collect()), month)
+    share = F.col("held") / all_orders.agg(F.sum("n_orders")).scalar()
+    return (
+        history.dropna(subset="fruit_name")
+        .groupBy("fruit_name")
+        .agg(F.sum("n_orders").alias("held"))
+        .withColumn("on_date", F.explode(F.sequence(F.lit(month), F.lit(last_day))))
+        .join(demand, ["fruit_name", "on_date"], "left")
+        .select(
+            "fruit_name",
+            "on_date",
+            F.coalesce("n_orders", F.lit(0)).alias("actual_orders"),
+            (share * expected).alias("forecast_orders"),
+        )
+    )
+
+
+def _expected_orders(orders_by_day: dict[date, int], origin: date) -> Column:
+    """The orders to expect ``on_date``, from the daily totals of up to a year before ``origin``."""
+    if not orders_by_day:
+        return F.lit(0.0)
+    offsets = np.arange((min(orders_by_day) - origin).days, 0)
+    days = [origin + timedelta(int(offset)) for offset in offsets]
+    totals = np.array([orders_by_day.get(day, 0) for day in days])
+    weekdays = np.array([day.weekday() for day in days])
+    if len(days) < 4 * 7:
+        return F.lit(float(totals.mean()))
+
+    factors = np.bincount(weekdays, totals) / np.bincount(weekdays) / totals.mean()
+    design = np.column_stack([factors[weekdays], factors[weekdays] * offsets])
+    level, slope = map(float, np.linalg.lstsq(design, totals, rcond=None)[0])
+    trend = F.greatest(level + slope * F.datediff("on_date", F.lit(origin)), F.lit(0.0))
+    return trend * F.lit(factors.tolist())[F.weekday("on_date")]
+
+
+def form_submit_model(spark: SparkSession, data_dir: str, learn_before: date = LEARN_BEFORE) -> DataFrame:
+    """From a session's first form run, how likely the guest is to submit."""
+    return predict_submits(read_table(spark, data_dir, "form_runs"), learn_before)
+
+
+def taste_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The new orders in six segments of similar taste."""
+    runs = read_table(spark, data_dir, "form_runs")
+    return segment_orders(distinct_orders(runs, read_catalog(spark, data_dir)))
+
+
+def next_fruit_suggestions(
+    spark: SparkSession, data_dir: str, learn_before: date = LEARN_BEFORE
+) -> DataFrame:
+    """Three fruits to suggest for each half-filled form, next to the one the guest then chose."""
+    catalog = read_catalog(spark, data_dir)
+    orders = distinct_orders(read_table(spark, data_dir, "form_runs"), catalog)
+    return suggest_fruits(orders, catalog, learn_before)
+
+
+def fruit_demand_forecast(spark: SparkSession, data_dir: str, month: date = FORECAST_MONTH) -> DataFrame:
+    """A month of daily demand per fruit, forecast from the stored orders before it."""
+    orders = read_table(spark, data_dir, "drink_orders")
+    return forecast_demand(orders, read_catalog(spark, data_dir), month)
