@@ -1,0 +1,41 @@
+"""The leave load against balances that live in a relational database."""
+
+import logging
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+
+from spanbook.jobs.load import LoadCounts, write_ledger
+from spanbook.plans.leave.reconcile import STANDARD, LoadPlan, LoadRules
+from spanbook.schemas import STORED_PERIOD
+from spanbook.sources.database import DatabaseTable
+from spanbook.sources.scratch import materialise
+from spanbook.sources.store import TableStore
+
+log = logging.getLogger(__name__)
+
+
+def load_into_database(
+    template: DataFrame,
+    employees: DataFrame,
+    target: DatabaseTable,
+    run_time: datetime,
+    rules: LoadRules = STANDARD,
+    ledger: TableStore | None = None,
+) -> LoadCounts:
+    """Apply ``template`` to ``target`` in one transaction; a failure rolls back and is raised.
+
+    The stored periods are fetched once, before anything changes, so that every decision sees the
+    same table. The saved and deleted counts are the database's own. Rejects go to ``ledger``.
+    """
+    stored = materialise(target.read(split_on="employee_id").select(STORED_PERIOD))
+    plan = LoadPlan(template, employees, stored, rules)
+    counts = LoadCounts.of(plan)
+    if counts.changes_table:
+        keys = plan.deletes.select(STORED_PERIOD)
+        deleted, saved = target.delete_and_insert(keys, plan.new_rows(run_time))
+        counts = LoadCounts(saved, deleted, counts.rejected)
+    if ledger is not None:
+        write_ledger(ledger, plan)
+    log.info("%s: %s", target.name, counts)
+    return counts
