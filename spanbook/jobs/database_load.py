@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from spanbook.jobs.load import LoadCounts, write_ledger
 from spanbook.plans.leave.reconcile import STANDARD, LoadPlan, LoadRules
+from spanbook.runtime import side_by_side
 from spanbook.schemas import STORED_PERIOD
 from spanbook.sources.database import DatabaseTable
 from spanbook.sources.scratch import materialise
@@ -19,9 +20,9 @@ def load_into_database(
     template: DataFrame,
     employees: DataFrame,
     target: DatabaseTable,
+    ledger: TableStore,
     run_time: datetime,
     rules: LoadRules = STANDARD,
-    ledger: TableStore | None = None,
 ) -> LoadCounts:
     """Apply ``template`` to ``target`` in one transaction; a failure rolls back and is raised.
 
@@ -30,12 +31,14 @@ def load_into_database(
     """
     stored = materialise(target.read(split_on="employee_id").select(STORED_PERIOD))
     plan = LoadPlan(template, employees, stored, rules)
-    counts = LoadCounts.of(plan)
-    if counts.changes_table:
-        keys = plan.deletes.select(STORED_PERIOD)
-        deleted, saved = target.delete_and_insert(keys, plan.new_rows(run_time))
-        counts = LoadCounts(saved, deleted, counts.rejected)
-    if ledger is not None:
-        write_ledger(ledger, plan)
+    keys, rows, rejects = side_by_side(
+        target.spark,
+        lambda: materialise(plan.deletes().select(STORED_PERIOD)),
+        lambda: materialise(plan.new_rows(run_time)),
+        lambda: write_ledger(ledger, plan),
+    )
+    unchanged = keys.isEmpty() and rows.isEmpty()
+    deleted, saved = (0, 0) if unchanged else target.delete_and_insert(keys, rows)
+    counts = LoadCounts(saved, deleted, sum(rejects.values()))
     log.info("%s: %s", target.name, counts)
     return counts

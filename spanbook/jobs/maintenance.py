@@ -38,7 +38,7 @@ def withdraw_periods(store: TableStore, template: DataFrame, employees: DataFram
     )
     total = withdrawn.agg(F.sum("rows_deleted")).first()[0] or 0
     if total:
-        store.commit({BALANCES: Replace(without_periods(balances, withdrawn))})
+        store.commit({BALANCES: Replace(without_periods(balances, withdrawn, hot))})
     log.info("%d rows deleted from %s", total, store.root)
     return withdrawn
 

@@ -20,6 +20,14 @@ ORDER_SCHEMA = (
 )
 
 
+def open_orders(spark: SparkSession, target: str, start_from: str | None = None) -> TableStore:
+    """The store at ``target``; a new one starts with the orders at ``start_from``, or with none."""
+    store = TableStore(spark, target)
+    if start_from and ORDERS not in store:
+        store.adopt(ORDERS, start_from, ORDER_SCHEMA)
+    return store
+
+
 def take_orders(runs: DataFrame, catalog: Catalog, store: TableStore) -> None:
     """Append the accepted runs to the store's orders, and the refused ones with their reason.
 
@@ -27,9 +35,10 @@ def take_orders(runs: DataFrame, catalog: Catalog, store: TableStore) -> None:
     over the same or a longer log, also after the catalog has changed.
     """
     undecided = runs.filter("submitted").distinct()
-    for decided in (ORDERS, REFUSED):
-        if decided in store:
-            undecided = undecided.join(store.read(decided).select("run_id").dropna(), "run_id", "left_anti")
+    for table in (ORDERS, REFUSED):
+        if table in store:
+            decided = store.read(table).select("run_id").dropna()
+            undecided = undecided.join(decided, "run_id", "left_anti")
     orders = new_orders(undecided, catalog).select(F.lit(None).cast("bigint").alias("order_id"), "*")
     store.commit({ORDERS: Append(orders), REFUSED: Append(refused_runs(undecided, catalog))})
 
@@ -48,7 +57,6 @@ def fetch_nutrition(
 
 def order_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order table after all valid submitted forms are appended to it."""
-    store = TableStore(spark, work_folder(spark, ORDERS))
-    store.adopt(ORDERS, table_path(data_dir, ORDERS), ORDER_SCHEMA)
+    store = open_orders(spark, work_folder(spark, ORDERS), table_path(data_dir, ORDERS))
     take_orders(read_table(spark, data_dir, "form_runs"), read_catalog(spark, data_dir), store)
     return store.read(ORDERS)

@@ -39,6 +39,10 @@ class HotKeys:
         pieces = F.map_from_arrays(F.lit(list(self.pieces)), F.lit(list(self.pieces.values())))
         return F.when(self.holds_row(), pieces[F.xxhash64(*self.key)]).otherwise(1)
 
+    def narrowed(self, rows: DataFrame, key: Sequence[str]) -> "HotKeys":
+        """The hot values of a ``key`` with further columns; none need looking for if none is here."""
+        return find_hot_keys(rows, key) if self else self
+
 
 def find_hot_keys(rows: DataFrame, key: Sequence[str], min_rows: int = MIN_HOT_ROWS) -> HotKeys:
     """Find the keys above a fair share. This reads ``rows`` twice, so pass a plain scan."""
@@ -63,7 +67,7 @@ def salted_join(
     right: DataFrame,
     on: Sequence[str],
     how: str,
-    hot_left: HotKeys,
+    hot_left: HotKeys | None,
     hot_right: HotKeys | None = None,
 ) -> DataFrame:
     """Join on equal ``on`` columns, spreading the rows of hot keys over many tasks.

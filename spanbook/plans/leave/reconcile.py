@@ -7,13 +7,12 @@ every owner of its email. Nothing here changes a table; the jobs apply the resul
 
 from dataclasses import dataclass
 from datetime import datetime
-from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanbook.functions.periods import covers, meets
-from spanbook.operators.skew import find_hot_keys, salted_join
+from spanbook.operators.skew import HotKeys, find_hot_keys, salted_join
 from spanbook.plans.leave.template import validate
 from spanbook.runtime import side_by_side
 from spanbook.schemas import DATES, DAY_COUNTS, SENT_PERIOD, STORED_PERIOD, Verdict
@@ -54,9 +53,9 @@ def as_balance_rows(periods: DataFrame, saved_at: Column, *extra: str) -> DataFr
     )
 
 
-def without_periods(balances: DataFrame, keys: DataFrame) -> DataFrame:
+def without_periods(balances: DataFrame, keys: DataFrame, hot_employees: HotKeys) -> DataFrame:
     """The stored rows whose employee and dates are not among ``keys``; a null matches nothing."""
-    hot = find_hot_keys(balances, STORED_PERIOD)
+    hot = hot_employees.narrowed(balances, STORED_PERIOD)
     remaining = salted_join(balances, keys.select(STORED_PERIOD), STORED_PERIOD, "left_anti", hot)
     return remaining.select(balances.columns)
 
@@ -82,7 +81,7 @@ class Directory:
             )
         )
         self._stored = balances.select(STORED_PERIOD).withColumnsRenamed(_AS_STORED)
-        self._hot_emails, self._hot_employees = side_by_side(
+        self.hot_emails, self.hot_employees = side_by_side(
             employees.sparkSession,
             lambda: find_hot_keys(self.links, ["person_email"]),
             lambda: find_hot_keys(balances, ["employee_id"]),
@@ -90,12 +89,12 @@ class Directory:
 
     def with_employees(self, rows: DataFrame) -> DataFrame:
         """Pair rows, of which an email has few, with every employee that it checks or owns."""
-        return salted_join(self.links, rows, ["person_email"], "inner", self._hot_emails)
+        return salted_join(self.links, rows, ["person_email"], "inner", self.hot_emails)
 
     def with_stored_rows(self, rows: DataFrame) -> DataFrame:
         """Pair rows, of which an email has few, with the dates of its employees' stored rows."""
         linked = self.with_employees(rows)
-        return salted_join(self._stored, linked, ["employee_id"], "inner", self._hot_employees)
+        return salted_join(self._stored, linked, ["employee_id"], "inner", self.hot_employees)
 
     def meetings(self, candidates: DataFrame) -> DataFrame:
         """Pair candidates with the stored rows that they meet.
@@ -108,8 +107,8 @@ class Directory:
 class LoadPlan:
     """The effect of loading ``template`` as one batch, judged against ``balances`` as given.
 
-    Creating a plan validates the batch and matches it with the stored table. Results that several
-    outputs share are computed once and kept in the shared working folder.
+    Creating a plan validates the batch and matches it with the stored table. Those two results are
+    kept in the shared working folder, and every output is derived from them.
     """
 
     def __init__(
@@ -120,118 +119,68 @@ class LoadPlan:
         rules: LoadRules = STANDARD,
     ) -> None:
         self.template, self.balances, self.rules = template, balances, rules
-        verdicts = validate(template)
-        self._verdicts, self._directory = side_by_side(
+        self.verdicts, self._directory = side_by_side(
             template.sparkSession,
-            lambda: materialise(verdicts),
+            lambda: materialise(validate(template)),
             lambda: Directory(employees, balances, rules),
         )
-        self._candidates = self._verdicts.filter(_is_ok())
+        self._candidates = self.verdicts.filter(F.col("verdict") == Verdict.OK)
         self._meetings = materialise(
             self._directory.meetings(self._candidates)
             .groupBy(*SENT_PERIOD, "employee_id", *STORED_DATES, "checks", "owns")
             .agg(F.count("*").alias("n_rows"))
         )
-        self._clashes = (
-            self._meetings.filter(F.col("checks") & ~covers(*STORED_DATES))
-            .groupBy(SENT_PERIOD)
-            .agg(F.lit(True).alias("clashes"))
-        )
+        uncovered = self._meetings.filter(F.col("checks") & ~covers(*STORED_DATES))
+        self.clashing = uncovered.select(SENT_PERIOD).distinct()
 
-    def prepare(self) -> "LoadPlan":
-        """Work out the outcomes and the deletes side by side, for callers that need both."""
-        side_by_side(self.template.sparkSession, lambda: self.outcomes, lambda: self.deletes)
-        return self
-
-    @cached_property
-    def outcomes(self) -> DataFrame:
-        """Every distinct period with its final ``verdict``, its figures and ``n_owners``."""
-        owners = self._directory.links.filter("owns").groupBy("person_email")
-        verdict = (
-            F.when(F.col("clashes"), Verdict.CLASH)
-            .when(F.col("n_owners").isNull(), Verdict.NO_EMPLOYEE)
-            .otherwise(Verdict.OK)
-        )
-        decided = materialise(
-            self._candidates.join(self._clashes, SENT_PERIOD, "left")
-            .join(owners.agg(F.count("*").alias("n_owners")), "person_email", "left")
-            .withColumn("verdict", verdict)
-            .drop("clashes")
+    def rejects(self) -> DataFrame:
+        """The ledger: each period that is saved for nobody, with its one ``reason``."""
+        invalid = self.verdicts.filter(F.col("verdict") != Verdict.OK)
+        known = self._directory.links.filter("owns").select("person_email").distinct()
+        ownerless = self._candidates.join(known, "person_email", "left_anti")
+        return (
+            invalid.select(*SENT_PERIOD, F.col("verdict").alias("reason"))
+            .union(self.clashing.select(*SENT_PERIOD, F.lit(Verdict.CLASH)))
+            .union(self._accepted(ownerless).select(*SENT_PERIOD, F.lit(Verdict.NO_EMPLOYEE)))
         )
-        return decided.unionByName(self._verdicts.filter(~_is_ok()), allowMissingColumns=True)
 
-    @cached_property
+    def inserts(self) -> DataFrame:
+        """Each accepted period with its figures, once per owner."""
+        return self._directory.with_employees(self._accepted(self._candidates)).filter("owns")
+
     def deletes(self) -> DataFrame:
         """The stored periods that go, with ``rows_deleted`` and the candidate that covers each.
 
-        A checked period within a candidate takes its dates from every owner of the email. So does
-        an accepted candidate, which makes loading a template again replace rather than add.
+        A checked period goes if a candidate covers it. An owner who is not checked loses the same
+        dates, and those of an accepted candidate, so that loading again replaces rather than adds.
         """
-        accepted = F.col("clashes").isNull()
-        superseded = F.col("checks") & (accepted | F.lit(self.rules.refused_periods_delete))
-        reloaded = accepted & (F.array(*DATES) == F.array(*STORED_DATES))
-        covered = self._meetings.filter(covers(*STORED_DATES))
+        covered = self._meetings.filter(covers(*STORED_DATES) & F.col("owns"))
+        superseded, unchecked = covered.filter("checks"), covered.filter(~F.col("checks"))
+        if not self.rules.refused_periods_delete:
+            superseded = self._accepted(superseded, find_hot_keys(covered, SENT_PERIOD))
+
         dates = ["person_email", *STORED_DATES]
-        doomed = covered.join(self._clashes, SENT_PERIOD, "left").filter(superseded | reloaded)
-        return materialise(
-            covered.filter("owns")
-            .join(doomed.select(dates).distinct(), dates, "left_semi")
-            .select(
-                "employee_id",
-                F.col("stored_start").alias("period_start"),
-                F.col("stored_end").alias("period_end"),
-                "person_email",
-                F.col("period_start").alias("covering_start"),
-                F.col("period_end").alias("covering_end"),
-                F.col("n_rows").alias("rows_deleted"),
-            )
+        reloaded = unchecked.filter(F.array(*DATES) == F.array(*STORED_DATES))
+        reloaded = self._accepted(reloaded.select(*SENT_PERIOD, *STORED_DATES).distinct())
+        doomed = superseded.select(dates).union(reloaded.select(dates)).distinct()
+        hot = self._directory.hot_emails.narrowed(unchecked, dates)
+        return superseded.unionByName(salted_join(unchecked, doomed, dates, "inner", hot)).select(
+            "employee_id",
+            F.col("stored_start").alias("period_start"),
+            F.col("stored_end").alias("period_end"),
+            "person_email",
+            F.col("period_start").alias("covering_start"),
+            F.col("period_end").alias("covering_end"),
+            F.col("n_rows").alias("rows_deleted"),
         )
 
-    def rejects(self) -> DataFrame:
-        """The ledger: each period that is saved for nobody, with its one ``reason``."""
-        refused = self.outcomes.filter(~_is_ok())
-        return refused.select(*SENT_PERIOD, F.col("verdict").alias("reason"))
-
-    def inserts(self) -> DataFrame:
-        """Each accepted period with its figures, once per owner."""
-        return self._directory.with_employees(self.outcomes.filter(_is_ok())).filter("owns")
+    def kept_rows(self) -> DataFrame:
+        """The stored rows that the load leaves as they are."""
+        return without_periods(self.balances, self.deletes(), self._directory.hot_employees)
 
     def new_rows(self, run_time: datetime) -> DataFrame:
         """The rows to append to the stored table, stamped with ``run_time``."""
         return as_balance_rows(self.inserts(), F.lit(run_time.isoformat()).cast("timestamp_ntz"))
 
-    def table_after(self, run_time: datetime) -> DataFrame:
-        """The whole stored table once the deletes and inserts are made."""
-        return without_periods(self.balances, self.deletes).unionByName(self.new_rows(run_time))
-
-    def totals(self) -> DataFrame:
-        """One row that accounts for every template row and every change, a column per measure."""
-        tallies = [
-            self.template.agg(F.count("*").alias("sent")),
-            self.balances.agg(F.count("*").alias("before")),
-            self.deletes.agg(F.sum("rows_deleted").alias("deleted")),
-            self.outcomes.agg(
-                F.count("*").alias("periods"),
-                F.count_if(_is_ok()).alias("saved"),
-                F.sum(F.when(_is_ok(), F.col("n_owners"))).alias("added"),
-                *[F.count_if(F.col("verdict") == code).alias(code) for code in Verdict.REJECTS],
-            ),
-        ]
-
-        def total(name: str) -> Column:
-            return F.coalesce(F.sum(name), F.lit(0))
-
-        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tallies).agg(
-            total("sent").alias("TEMPLATE_ROWS"),
-            (total("sent") - total("periods")).alias("REPEATS"),
-            *[total(code).alias(code) for code in Verdict.REJECTS],
-            total("saved").alias("PERIODS_SAVED"),
-            total("added").alias("ROWS_ADDED"),
-            total("deleted").alias("ROWS_DELETED"),
-            total("before").alias("ROWS_BEFORE"),
-            (total("before") - total("deleted") + total("added")).alias("ROWS_AFTER"),
-        )
-
-
-def _is_ok() -> Column:
-    return F.col("verdict") == Verdict.OK
+    def _accepted(self, rows: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+        return salted_join(rows, self.clashing, SENT_PERIOD, "left_anti", hot)

@@ -1,6 +1,6 @@
 """Looking at a load before running it. None of these queries changes the stored table."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spanbook.functions.periods import covers
@@ -10,6 +10,7 @@ from spanbook.plans.leave.reconcile import STORED_DATES, Directory, LoadPlan
 from spanbook.plans.leave.template import newest_periods, valid_periods
 from spanbook.schemas import DATES, FIGURES, SENT_PERIOD, STORED_PERIOD, Verdict
 from spanbook.sources.landed import read_tables
+from spanbook.sources.scratch import materialise
 
 LOAD_INPUTS = ("leave_template_rows", "employees", "leave_balances")
 REVIEW_SAMPLE_SIZE = 20
@@ -41,14 +42,14 @@ def clashes(template: DataFrame, employees: DataFrame, balances: DataFrame) -> D
 def change_set(plan: LoadPlan) -> DataFrame:
     """Per employee and dates that the load touches, whether it is an INSERT, REPLACE or DELETE."""
     key = [*STORED_PERIOD, "person_email"]
-    adds = plan.prepare().inserts().select(*key, F.lit(True).alias("adds"))
+    adds = plan.inserts().select(*key, F.lit(True).alias("adds"))
     kind = (
         F.when(F.col("adds").isNull(), "DELETE")
         .when(F.col("rows_deleted") > 0, "REPLACE")
         .otherwise("INSERT")
     )
     return (
-        adds.join(plan.deletes, key, "full")
+        adds.join(plan.deletes(), key, "full")
         .fillna({"rows_deleted": 0})
         .select(*key, kind.alias("change_type"), "rows_deleted")
     )
@@ -56,17 +57,13 @@ def change_set(plan: LoadPlan) -> DataFrame:
 
 def lost_periods(plan: LoadPlan) -> DataFrame:
     """The stored rows that are deleted by a candidate which is then refused."""
-    covering = ["person_email", "covering_start", "covering_end"]
-    refused = plan.prepare().rejects().filter(F.col("reason") == Verdict.CLASH)
-    lost = salted_join(
-        plan.deletes,
-        refused.select(SENT_PERIOD).toDF(*covering),
-        covering,
-        "left_semi",
-        find_hot_keys(plan.deletes, covering),
-    )
+    candidate = ["person_email", "covering_start", "covering_end"]
+    refused = plan.clashing.toDF(*candidate)
+    deletes = materialise(plan.deletes())
+    lost = salted_join(deletes, refused, candidate, "inner", find_hot_keys(deletes, candidate))
     rows = plan.balances.select(*STORED_PERIOD, "days_left")
-    return salted_join(rows, lost, STORED_PERIOD, "inner", find_hot_keys(rows, STORED_PERIOD)).select(
+    hot = find_hot_keys(rows, STORED_PERIOD)
+    return salted_join(rows, lost, STORED_PERIOD, "inner", hot).select(
         *rows.columns,
         "person_email",
         F.col("covering_start").alias("refused_start"),
@@ -75,8 +72,32 @@ def lost_periods(plan: LoadPlan) -> DataFrame:
 
 
 def summary(plan: LoadPlan) -> DataFrame:
-    """The plan's totals as one row per ``measure``."""
-    totals = plan.prepare().totals()
+    """One row per ``measure``, which together account for every template row and every change."""
+
+    def counted(rows: DataFrame, what: Column, n: Column | None = None) -> DataFrame:
+        return rows.select(what.alias("what"), (F.lit(1) if n is None else n).alias("n"))
+
+    def total(*what: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("what").isin(*what), F.col("n"))), F.lit(0))
+
+    totals = (
+        counted(plan.template, F.lit("sent"))
+        .union(counted(plan.verdicts, F.lit("distinct")))
+        .union(counted(plan.rejects(), F.col("reason")))
+        .union(counted(plan.inserts(), F.lit("added")))
+        .union(counted(plan.deletes(), F.lit("deleted"), F.col("rows_deleted")))
+        .union(counted(plan.balances, F.lit("stored")))
+        .agg(
+            total("sent").alias("TEMPLATE_ROWS"),
+            (total("sent") - total("distinct")).alias("REPEATS"),
+            *[total(reason).alias(reason) for reason in Verdict.REJECTS],
+            (total("distinct") - total(*Verdict.REJECTS)).alias("PERIODS_SAVED"),
+            total("added").alias("ROWS_ADDED"),
+            total("deleted").alias("ROWS_DELETED"),
+            total("stored").alias("ROWS_BEFORE"),
+            (total("stored", "added") - total("deleted")).alias("ROWS_AFTER"),
+        )
+    )
     return totals.unpivot([], totals.columns, "measure", "n")
 
 

@@ -51,7 +51,7 @@ def _header_lines(spark: SparkSession, folder: str) -> DataFrame:
 def _read_layout(
     spark: SparkSession, header_line: str, files: Sequence[str], headers: Sequence[str]
 ) -> DataFrame:
-    names = [name.lower() for name in next(csv.reader([header_line.removeprefix("﻿")]))]
+    names = [name.lower() for name in next(csv.reader([header_line.removeprefix("\ufeff")]))]
     if missing := [header for header in headers if header not in names]:
         raise MissingHeaderError(f"{unquote(files[0])} lacks the columns: {', '.join(missing)}")
     # Left to guess the line ending, the parser would also rewrite line breaks inside cells.

@@ -12,9 +12,14 @@ def table_path(data_dir: str, name: str) -> str:
     return posixpath.join(data_dir, f"{name}.parquet")
 
 
+def read_as(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Read Parquet under the declared schema of ``name``, which saves the job that infers one."""
+    return spark.read.schema(LANDED_TABLES[name]).parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a landed table under its declared schema, which saves the job that would infer it."""
-    return spark.read.schema(LANDED_TABLES[name]).parquet(table_path(data_dir, name))
+    """Read a landed table."""
+    return read_as(spark, name, table_path(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -29,11 +29,11 @@ from spanbook.sources.files import FileSystem
 MAX_UPSERT_PARTS = 16
 
 
-@dataclass(frozen=True)
 class Replace:
-    """These rows become the whole table."""
+    """These parts, written side by side, become the whole table."""
 
-    rows: DataFrame
+    def __init__(self, *parts: DataFrame) -> None:
+        self.parts = parts
 
 
 @dataclass(frozen=True)
@@ -83,13 +83,15 @@ class TableStore:
 
     def read(self, name: str) -> DataFrame:
         """The table at this store's version. Later commits do not affect the returned frame."""
-        if name not in self:
-            raise KeyError(f"the store at {self.root} has no table {name!r}")
-        table = self._manifest["tables"][name]
-        reader = self.spark.read.schema(StructType.fromJson(table["schema"]))
+        table = self._table(name)
         if table["key"]:
-            return _newest_wins([reader.parquet(part) for part in table["parts"]], table["key"])
-        return reader.parquet(*table["parts"])
+            return _newest_wins(self.parts(name), table["key"])
+        return self._scan(table, *table["parts"])
+
+    def parts(self, name: str) -> list[DataFrame]:
+        """The table's parts in the order in which they were given."""
+        table = self._table(name)
+        return [self._scan(table, part) for part in table["parts"]]
 
     def adopt(self, name: str, path: str, schema: str) -> None:
         """Start a table as a working copy of the Parquet at ``path``.
@@ -103,20 +105,36 @@ class TableStore:
 
     def commit(self, changes: Mapping[str, Change], notes: Mapping[str, Any] | None = None) -> None:
         """Apply the changes to the tables they name, and record ``notes``, in one step."""
-        writes = [partial(self._write, name, change) for name, change in changes.items()]
+        writes = [partial(self._prepare, name, change) for name, change in changes.items()]
         self._publish(dict(zip(changes, side_by_side(self.spark, *writes))), notes or {})
 
-    def _write(self, name: str, change: Change) -> dict[str, Any]:
-        rows = change.rows
-        key = change.key if isinstance(change, Upsert) else ()
-        parts = []
-        if name in self and not isinstance(change, Replace):
-            parts = self._manifest["tables"][name]["parts"]
-        if key and len(parts) >= MAX_UPSERT_PARTS:
-            rows, parts = _newest_wins([self.read(name), rows], key), []
-        part = posixpath.join(self.root, "data", f"{name}-{uuid.uuid4().hex}")
-        rows.write.parquet(part)
-        return _entry(rows.schema, [*parts, self._files.qualified(part)], key)
+    def _table(self, name: str) -> dict[str, Any]:
+        if name not in self:
+            raise FileNotFoundError(f"the store at {self.root} has no table {name!r}")
+        return self._manifest["tables"][name]
+
+    def _scan(self, table: Mapping[str, Any], *folders: str) -> DataFrame:
+        return self.spark.read.schema(StructType.fromJson(table["schema"])).parquet(*folders)
+
+    def _prepare(self, name: str, change: Change) -> dict[str, Any]:
+        """Write a change's rows and return the table's entry in the next manifest."""
+        stored = self._manifest["tables"][name]["parts"] if name in self else []
+        match change:
+            case Replace(parts=parts):
+                kept, new, key = [], parts, ()
+            case Append(rows):
+                kept, new, key = stored, [rows], ()
+            case Upsert(rows, key) if len(stored) < MAX_UPSERT_PARTS:
+                kept, new = stored, [rows]
+            case Upsert(rows, key):
+                kept, new = [], [_newest_wins([*self.parts(name), rows], key)]
+        written = side_by_side(self.spark, *[partial(self._write, name, part) for part in new])
+        return _entry(new[0].schema, kept + written, key)
+
+    def _write(self, name: str, rows: DataFrame) -> str:
+        folder = posixpath.join(self.root, "data", f"{name}-{uuid.uuid4().hex}")
+        rows.write.parquet(folder)
+        return self._files.qualified(folder)
 
     def _publish(self, tables: Mapping[str, Any], notes: Mapping[str, Any]) -> None:
         manifest = {

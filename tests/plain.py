@@ -1,0 +1,101 @@
+"""The rules in plain Python, by brute force: slow, short, and independent of the library."""
+
+from collections import defaultdict
+from itertools import combinations
+
+from spanbook.plans.leave.template_sql import TYPED_CTES
+
+
+def typed_batches(tables, batch, run_time):
+    """``(run time, batch, rows)`` oldest first, by two SQL expressions over the typed rows."""
+    return tables.sql(
+        f"""WITH {TYPED_CTES}
+        SELECT {run_time} AS run_time, {batch} AS batch,
+               list([person_email]) AS emails, list([period_start, period_end]) AS dates,
+               list([days_granted, days_taken, days_left, active::INTEGER]) AS figures
+        FROM typed GROUP BY batch"""
+    )
+
+
+def meets(a, b):
+    return None not in (*a, *b) and a[0] <= b[1] and b[0] <= a[1]
+
+
+def covers(a, b):
+    return meets(a, b) and a[0] <= b[0] and b[1] <= a[1]
+
+
+def candidates(rows):
+    """The figures of each ``(email, start, end)`` that passes validation."""
+    sent = defaultdict(lambda: defaultdict(list))
+    for email, start, end, *figures in rows:
+        if None not in (email, start, end) and start < end:
+            sent[email][start, end].append(figures)
+    passed = {}
+    for email, periods in sent.items():
+        alone = [a for a in periods if not any(a != b and meets(a, b) for b in periods)]
+        for period in alone:
+            if sum(other[0].year == period[0].year for other in alone) == 1:
+                passed[email, *period] = max(periods[period], key=_nulls_first)
+    return passed
+
+
+def _nulls_first(values):
+    return [(value is not None, value or 0) for value in values]
+
+
+def table_after_loads(tables, batches):
+    """The stored rows after each of ``typed_batches`` in turn; each ends with its batch."""
+    checked, owners, stored = defaultdict(list), defaultdict(list), defaultdict(list)
+    for employee, email in tables.rows("employees"):
+        if email is not None:
+            checked[email].append(employee)
+            owners[email.strip(" ")].append(employee)
+    for employee, *row in tables.rows("leave_balances"):
+        stored[employee].append((*row, None))
+
+    for run_time, batch, *columns in sorted(batches):
+        doomed, added = defaultdict(set), defaultdict(list)
+        for (email, *dates), figures in candidates(sum(row, []) for row in zip(*columns)).items():
+            met = {row[:2] for e in checked[email] for row in stored[e] if meets(dates, row[:2])}
+            covered = {other for other in met if covers(dates, other)}
+            for owner in owners[email]:
+                doomed[owner] |= covered
+                if met == covered:
+                    doomed[owner].add(tuple(dates))
+                    added[owner].append((*dates, *figures, run_time, run_time, batch))
+        for owner, gone in doomed.items():
+            stored[owner] = [row for row in stored[owner] if row[:2] not in gone] + added[owner]
+    return [(employee, *row) for employee, rows in stored.items() for row in rows]
+
+
+def newest_wins(periods):
+    """Of one person's periods from newest to oldest, those that are kept."""
+    kept = []
+    for period in periods:
+        if not any(meets(period, other) for other in kept):
+            kept.append(period)
+    return kept
+
+
+def edit_distance(a, b, limit=2):
+    """The edit distance, or ``limit + 1`` if it is more than ``limit``."""
+    while a and b and a[0] == b[0]:
+        a, b = a[1:], b[1:]
+    if not a or not b or limit == 0:
+        return min(max(len(a), len(b)), limit + 1)
+    rests = [(a[1:], b), (a, b[1:]), (a[1:], b[1:])]
+    return 1 + min(edit_distance(x, y, limit - 1) for x, y in rests)
+
+
+def one_edit_pairs(texts):
+    return [(a, b) for a, b in combinations(texts, 2) if edit_distance(a, b, 1) == 1]
+
+
+def components(links):
+    """The sets of nodes that the links connect."""
+    groups = {}
+    for a, b in links:
+        merged = groups.get(a, frozenset([a])) | groups.get(b, frozenset([b]))
+        groups.update(dict.fromkeys(merged, merged))
+    return set(groups.values())
