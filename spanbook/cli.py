@@ -2,25 +2,26 @@
 
 import argparse
 import dataclasses
-import importlib
 import inspect
 import json
 import logging
 import os
-import pkgutil
+from argparse import Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spanbook import jobs, plans, streaming
+from spanbook import streaming
 from spanbook.jobs.csv_ingest import ingest_csv_exports
 from spanbook.jobs.database_load import load_into_database
-from spanbook.jobs.inbox_load import load_inbox
-from spanbook.jobs.load import LoadCounts, open_balances, read_template, run_load
+from spanbook.jobs.inbox_load import consuming
+from spanbook.jobs.load import BALANCES, load_batch, open_balances
+from spanbook.jobs.maintenance import rebuild_from_uploads, remove_repeats, withdraw_periods
 from spanbook.jobs.orders import fetch_nutrition, open_orders, take_orders
 from spanbook.jobs.parameters import optional_text, parse_run_time
 from spanbook.plans.leave.reconcile import LOSSLESS, STANDARD
 from spanbook.plans.orders.catalog import Catalog
+from spanbook.queries import named_queries
 from spanbook.schemas import MissingHeaderError
 from spanbook.session import build_session
 from spanbook.sources.database import DatabaseTable
@@ -28,107 +29,212 @@ from spanbook.sources.inbox import Inbox
 from spanbook.sources.landed import read_as
 from spanbook.sources.nutrition_service import NutritionService
 from spanbook.sources.store import ConcurrentWriteError, TableStore
+from spanbook.sources.templates import TEMPLATE_FORMATS, UnreadableTemplateError, read_template
 from spanbook.sources.workbooks import TEMPLATE_KEYWORDS
 from spanbook.streaming.drops import load_drops
 
 # Read from the environment, so that it shows in no process list or shell history.
 PASSWORD_VARIABLE = "SPANBOOK_DB_PASSWORD"
 
-Arguments = argparse.Namespace
+# Faults that the person running a command can put right; they need no traceback.
+_PLAIN_ERRORS = (
+    FileNotFoundError,
+    MissingHeaderError,
+    UnreadableTemplateError,
+    ConcurrentWriteError,
+)
 
+Command = Callable[[SparkSession, Namespace], None]
+Option = tuple[str, dict]
+_COMMANDS: dict[str, tuple[Command, Sequence[Option]]] = {}
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The library's functions of ``(spark, data_dir)`` that return a DataFrame, by name."""
-    found = {}
-    for package in (jobs, plans, streaming):
-        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            members = inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
-            found.update(
-                (name, function)
-                for name, function in members
-                if function.__module__ == module.name and _is_query(inspect.signature(function))
-            )
-    return dict(sorted(found.items()))
 
+def _command(name: str, *options: Option) -> Callable[[Command], Command]:
+    def register(run: Command) -> Command:
+        _COMMANDS[name] = run, options
+        return run
 
-def _is_query(signature: inspect.Signature) -> bool:
-    takes_tables = list(signature.parameters)[:2] == ["spark", "data_dir"]
-    return takes_tables and signature.return_annotation is DataFrame
+    return register
 
 
-def _load(spark: SparkSession, args: Arguments) -> LoadCounts:
+def _not_blank(value: str) -> str:
+    if text := optional_text(value):
+        return text
+    raise argparse.ArgumentTypeError("must not be blank")
+
+
+def _pair(value: str) -> tuple[str, str]:
+    name, equals, setting = value.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError("must have the form NAME=VALUE")
+    return name.strip(), setting.strip()
+
+
+def _needed(flag: str, description: str) -> Option:
+    return flag, {"required": True, "type": _not_blank, "help": description}
+
+
+def _optional(flag: str, description: str, **settings: object) -> Option:
+    return flag, {"type": optional_text, "help": description, **settings}
+
+
+_SOURCE = (
+    _needed("--source", "the file or folder of template rows"),
+    ("--source-format", {"choices": TEMPLATE_FORMATS, "default": "parquet"}),
+)
+_EMPLOYEES = _needed("--employees", "a Parquet path or table:NAME")
+_TARGET = _needed("--target", "the folder of the job's tables")
+_START_FROM = _optional("--start-from", "the Parquet table that a new target starts with")
+_RUN_TIME = _optional(
+    "--run-time", "the ISO time of the new rows; default now", type=parse_run_time, default=""
+)
+_RULES = (
+    "--lossless",
+    {
+        "dest": "rules",
+        "action": "store_const",
+        "const": LOSSLESS,
+        "default": STANDARD,
+        "help": "see clashes behind padded emails, and let refused periods delete nothing",
+    },
+)
+_DATABASE = (
+    _optional("--database", "a JDBC URL, if the balances live there instead of in the target"),
+    _optional("--table", "the database table", type=_not_blank, default=BALANCES),
+    _optional("--column", "OURS=THEIRS, for a column named otherwise", type=_pair, action="append"),
+    _optional("--user", f"the database user; the password is read from ${PASSWORD_VARIABLE}"),
+    _optional("--jdbc-class", "the JDBC class, if its jar was given with --jars"),
+)
+_FOLDER = _needed("--folder", "the folder in which the files arrive")
+_ARCHIVE = _needed("--archive", "where consumed files are moved")
+_KEYWORDS = _optional(
+    "--keywords", "words in the file names", type=_not_blank, nargs="+", default=TEMPLATE_KEYWORDS
+)
+_EVERY = _optional("--every", "keep running and look this often, such as '1 minute'")
+_FORMS = (
+    _needed("--forms", "the log of form runs: a Parquet path or table:NAME"),
+    _needed("--catalog", "the fruit options: a Parquet path or table:NAME"),
+)
+_STORED_TABLE = _needed("--table", "the name of one of the target's tables")
+_DATA_DIR = _needed("--data-dir", "the folder of the landed tables")
+_OUTPUT = _optional("--output", "write all rows to this new Parquet folder instead of showing some")
+_LOAD = (_EMPLOYEES, _TARGET, _START_FROM, _RUN_TIME, _RULES, *_DATABASE)
+
+
+@_command("load", *_SOURCE, *_LOAD)
+def _load(spark: SparkSession, args: Namespace) -> None:
     """Load a batch of template rows into the stored balances."""
-    return run_load(
-        spark,
-        source=args.source,
-        source_format=args.source_format,
-        employees=args.employees,
-        target=args.target,
-        start_from=args.start_from,
-        run_time=args.run_time,
-        rules=args.lossless,
-    )
-
-
-def _load_inbox(spark: SparkSession, args: Arguments) -> LoadCounts:
+    template = read_template(spark, args.source, args.source_format)
+    _apply_batch(template, _load_target(spark, args), args)
+
+
+@_command("load-inbox", _FOLDER, _ARCHIVE, _KEYWORDS, *_LOAD)
+def _load_inbox(spark: SparkSession, args: Namespace) -> None:
     """Load the template workbooks of a drop folder and archive them."""
-    inbox = Inbox(spark, args.folder, args.archive, args.keywords)
-    employees = read_as(spark, "employees", args.employees)
-    store = open_balances(spark, args.target, args.start_from)
-    return load_inbox(inbox, employees, store, parse_run_time(args.run_time), args.lossless)
+    store = _load_target(spark, args)
+    with consuming(Inbox(spark, args.folder, args.archive, args.keywords), store) as template:
+        _apply_batch(template, store, args)
 
 
-def _load_database(spark: SparkSession, args: Arguments) -> LoadCounts:
-    """Load a batch of template rows into a database table; rejects go to the target store."""
-    login = {"user": args.user, "password": os.environ.get(PASSWORD_VARIABLE), "driver": args.driver}
-    table = DatabaseTable(spark, args.url, args.table, {k: v for k, v in login.items() if v})
-    return load_into_database(
-        read_template(spark, args.source, args.source_format),
-        read_as(spark, "employees", args.employees),
-        table,
-        TableStore(spark, args.target),
-        parse_run_time(args.run_time),
-        args.lossless,
-    )
+def _load_target(spark: SparkSession, args: Namespace) -> TableStore:
+    if args.database:
+        return TableStore(spark, args.target)
+    return open_balances(spark, args.target, args.start_from)
 
 
-def _load_drops(spark: SparkSession, args: Arguments) -> None:
+def _apply_batch(template: DataFrame, store: TableStore, args: Namespace) -> None:
+    employees = read_as(store.spark, "employees", args.employees)
+    if args.database:
+        table = _database_table(store.spark, args)
+        counts = load_into_database(template, employees, table, store, args.run_time, args.rules)
+    else:
+        counts = load_batch(template, employees, store, args.run_time, args.rules)
+    print(json.dumps(dataclasses.asdict(counts)))
+
+
+def _database_table(spark: SparkSession, args: Namespace) -> DatabaseTable:
+    login = {"user": args.user, "password": os.getenv(PASSWORD_VARIABLE), "driver": args.jdbc_class}
+    given = {name: value for name, value in login.items() if value}
+    return DatabaseTable(spark, args.database, args.table, given, dict(args.column or ()))
+
+
+@_command("load-drops", _FOLDER, _ARCHIVE, _EMPLOYEES, _TARGET, _START_FROM, _RULES, _EVERY)
+def _load_drops(spark: SparkSession, args: Namespace) -> None:
     """Load every drop that appears in a watched folder, exactly once."""
     employees = read_as(spark, "employees", args.employees)
     store = open_balances(spark, args.target, args.start_from)
-    query = load_drops(args.folder, args.archive, employees, store, args.lossless, args.every)
+    query = load_drops(args.folder, args.archive, employees, store, args.rules, args.every)
     query.awaitTermination()
 
 
-def _ingest_csv(spark: SparkSession, args: Arguments) -> None:
+@_command("withdraw", *_SOURCE, _EMPLOYEES, _TARGET, _START_FROM)
+def _withdraw(spark: SparkSession, args: Namespace) -> None:
+    """Delete every stored period that a template names."""
+    template = read_template(spark, args.source, args.source_format)
+    store = open_balances(spark, args.target, args.start_from)
+    withdraw_periods(store, template, read_as(spark, "employees", args.employees))
+
+
+@_command("repair", _TARGET, _START_FROM)
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Keep only the newest stored row of each period."""
+    remove_repeats(open_balances(spark, args.target, args.start_from))
+
+
+@_command("rebuild", _needed("--uploads", "the landed uploads"), _EMPLOYEES, _TARGET, _START_FROM)
+def _rebuild(spark: SparkSession, args: Namespace) -> None:
+    """Write the table that loading each landed upload in turn would have left."""
+    template = read_as(spark, "leave_template_rows", args.uploads)
+    store = open_balances(spark, args.target, args.start_from)
+    rebuild_from_uploads(store, template, read_as(spark, "employees", args.employees))
+
+
+@_command("ingest-csv", _FOLDER, _needed("--target", "the new raw table"))
+def _ingest_csv(spark: SparkSession, args: Namespace) -> None:
     """Land monthly folders of CSV exports in one raw table."""
     ingest_csv_exports(spark, args.folder, args.target)
 
 
-def _take_orders(spark: SparkSession, args: Arguments) -> None:
+@_command("take-orders", *_FORMS, _TARGET, _START_FROM)
+def _take_orders(spark: SparkSession, args: Namespace) -> None:
     """Append the valid submitted forms to the order table."""
     catalog = Catalog(read_as(spark, "fruit_options", args.catalog))
     store = open_orders(spark, args.target, args.start_from)
     take_orders(read_as(spark, "form_runs", args.forms), catalog, store)
 
 
-def _fetch_nutrition(spark: SparkSession, args: Arguments) -> None:
+@_command("fetch-nutrition", *_FORMS, _needed("--url", "the service's base address"), _TARGET)
+def _fetch_nutrition(spark: SparkSession, args: Namespace) -> None:
     """Ask the nutrition service about the chosen fruits and land its answers."""
     catalog = Catalog(read_as(spark, "fruit_options", args.catalog))
     runs = read_as(spark, "form_runs", args.forms)
     fetch_nutrition(runs, catalog, NutritionService(args.url), TableStore(spark, args.target))
 
 
-def _show(spark: SparkSession, args: Arguments) -> None:
-    """Show a table of a store, or export it as plain Parquet."""
-    _deliver(TableStore(spark, args.target).read(args.table), args.output)
+@_command("stream", ("name", {"choices": named_queries(streaming)}), _DATA_DIR, _TARGET, _EVERY)
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    """Keep a streaming query's table current, going on from its saved position."""
+    named_queries(streaming)[args.name](spark, args.data_dir, args.target, args.every)
 
 
-def _query(spark: SparkSession, args: Arguments) -> None:
+@_command("query", ("name", {"choices": named_queries(), "metavar": "NAME"}), _DATA_DIR, _OUTPUT)
+def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query over the landed tables."""
     _deliver(named_queries()[args.name](spark, args.data_dir), args.output)
 
 
+@_command("show", _TARGET, _STORED_TABLE, _optional("--version", "an older one", type=int), _OUTPUT)
+def _show(spark: SparkSession, args: Namespace) -> None:
+    """Show one of a target's tables, or export it as plain Parquet."""
+    _deliver(TableStore(spark, args.target, args.version).read(args.table), args.output)
+
+
+@_command("compact", _TARGET, _STORED_TABLE)
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the many small parts of a table. Stop the stream that writes to it first."""
+    TableStore(spark, args.target).compact(args.table)
+
+
 def _deliver(rows: DataFrame, output: str | None) -> None:
     if output:
         rows.write.parquet(output)
@@ -136,73 +242,15 @@ def _deliver(rows: DataFrame, output: str | None) -> None:
         rows.show(truncate=60)
 
 
-def _not_blank(value: str) -> str:
-    if text := optional_text(value):
-        return text
-    raise argparse.ArgumentTypeError("must not be blank")
-
-
-def _needed(description: str) -> dict:
-    return {"required": True, "type": _not_blank, "help": description}
-
-
-def _optional(description: str) -> dict:
-    return {"type": optional_text, "help": description}
-
-
-_OPTIONS = {
-    "source": _needed("the template rows"),
-    "source-format": {"choices": ["parquet", "csv"], "default": "parquet"},
-    "employees": _needed("the employees, as Parquet"),
-    "target": _needed("the folder of the job's tables"),
-    "start-from": _optional("the Parquet table that a new target starts with"),
-    "run-time": _optional("the ISO time to stamp new rows with; default now"),
-    "lossless": {
-        "action": "store_const",
-        "const": LOSSLESS,
-        "default": STANDARD,
-        "help": "see clashes behind padded emails, and let refused periods delete nothing",
-    },
-    "folder": _needed("the folder in which the files arrive"),
-    "archive": _needed("where consumed files are moved"),
-    "keywords": {"nargs": "+", "default": TEMPLATE_KEYWORDS, "help": "words in a template's name"},
-    "every": _optional("keep running and look this often, such as '1 minute'"),
-    "url": _needed("the address to connect to"),
-    "table": _needed("the table's name"),
-    "user": _optional(f"the database user; the password is read from ${PASSWORD_VARIABLE}"),
-    "driver": _optional("the JDBC class, if its jar was given with --jars"),
-    "forms": _needed("the log of form runs, as Parquet"),
-    "catalog": _needed("the fruit options, as Parquet"),
-    "data-dir": _needed("the folder of the landed tables"),
-    "output": _optional("write the rows to this new Parquet folder instead of showing the first"),
-}
-
-_COMMANDS = {
-    "load": (_load, "source source-format employees target start-from run-time lossless"),
-    "load-inbox": (_load_inbox, "folder archive keywords employees target start-from run-time lossless"),
-    "load-database": (
-        _load_database,
-        "source source-format employees url table user driver target run-time lossless",
-    ),
-    "load-drops": (_load_drops, "folder archive employees target start-from every lossless"),
-    "ingest-csv": (_ingest_csv, "folder target"),
-    "take-orders": (_take_orders, "forms catalog target start-from"),
-    "fetch-nutrition": (_fetch_nutrition, "forms catalog url target"),
-    "show": (_show, "target table output"),
-    "query": (_query, "data-dir output"),
-}
-
-
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="spanbook", description=__doc__)
-    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE")
+    parser.add_argument("--conf", type=_pair, action="append", default=[], metavar="KEY=VALUE")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, (run, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        for option in options.split():
-            command.add_argument(f"--{option}", **_OPTIONS[option])
-    commands.choices["query"].add_argument("name", choices=named_queries(), metavar="NAME")
+        for flag, settings in options:
+            command.add_argument(flag, **settings)
     commands.add_parser("queries", help="List the named queries.")
     return parser
 
@@ -216,10 +264,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("spanbook").setLevel(logging.INFO)
-    spark = build_session(settings=dict(setting.partition("=")[::2] for setting in args.conf))
     try:
-        counts = args.run(spark, args)
-    except (FileNotFoundError, MissingHeaderError, ConcurrentWriteError) as error:
+        args.run(build_session(dict(args.conf)), args)
+    except _PLAIN_ERRORS as error:
         raise SystemExit(f"spanbook: {error}") from error
-    if counts:
-        print(json.dumps(dataclasses.asdict(counts)))

@@ -14,7 +14,7 @@ _FLAG = r"(?i)\A\s*+(?:1|0|true|false|t|f|yes|no|y|n)\s*+\z"
 
 def date_cell(cell: Column) -> Column:
     """Year-month-day, with any time after it ignored; a year or month alone is its first day."""
-    return F.when(cell.rlike(_DATE), cell.try_cast("date"))
+    return F.when(cell.rlike(_DATE), F.try_to_date(cell))
 
 
 def count_cell(cell: Column) -> Column:

@@ -20,6 +20,8 @@ def ingest_csv_exports(spark: SparkSession, exports: str, target: str) -> None:
     month = F.regexp_extract("file", r"(\d{4}-\d\d)/[^/]*$", 1).try_cast("date")
     misplaced = F.raise_error(F.concat(F.lit("not in a month's folder: "), "file"))
     raw = rows.select(
-        F.col("row_id").cast("bigint"), F.coalesce(month, misplaced).alias("upload_month"), *TEXT_COLUMNS
+        F.col("row_id").cast("bigint"),
+        F.coalesce(month, misplaced).alias("upload_month"),
+        *TEXT_COLUMNS,
     )
     raw.write.partitionBy("upload_month").parquet(target)

@@ -10,7 +10,7 @@ from spanbook.operators.skew import find_hot_keys, salted_join
 from spanbook.plans.leave.backfill import replay_uploads
 from spanbook.plans.leave.identity import owners
 from spanbook.plans.leave.reconcile import without_periods
-from spanbook.plans.leave.template import normalise
+from spanbook.plans.leave.template import dated_rows
 from spanbook.schemas import BALANCE_COLUMNS, SENT_PERIOD, STORED_PERIOD
 from spanbook.sources.landed import read_tables
 from spanbook.sources.scratch import materialise
@@ -33,7 +33,7 @@ def withdraw_periods(store: TableStore, template: DataFrame, employees: DataFram
     hot = find_hot_keys(balances, ["employee_id"])
     withdrawn = materialise(
         salted_join(stored, owners(employees), ["employee_id"], "inner", hot)
-        .join(normalise(template).select(SENT_PERIOD).distinct(), SENT_PERIOD, "left_semi")
+        .join(dated_rows(template).select(SENT_PERIOD).distinct(), SENT_PERIOD, "left_semi")
         .select(stored.columns)
     )
     total = withdrawn.agg(F.sum("rows_deleted")).first()[0] or 0

@@ -34,13 +34,17 @@ def take_orders(runs: DataFrame, catalog: Catalog, store: TableStore) -> None:
     A run is decided once. Those already in either table are skipped, so the job can be run again
     over the same or a longer log, also after the catalog has changed.
     """
-    undecided = runs.filter("submitted").distinct()
+    no_id = F.lit(None).cast("bigint").alias("order_id")
+    orders = _undecided(new_orders(runs, catalog), store).select(no_id, "*")
+    refused = _undecided(refused_runs(runs, catalog), store)
+    store.commit({ORDERS: Append(orders), REFUSED: Append(refused)})
+
+
+def _undecided(runs: DataFrame, store: TableStore) -> DataFrame:
     for table in (ORDERS, REFUSED):
         if table in store:
-            decided = store.read(table).select("run_id").dropna()
-            undecided = undecided.join(decided, "run_id", "left_anti")
-    orders = new_orders(undecided, catalog).select(F.lit(None).cast("bigint").alias("order_id"), "*")
-    store.commit({ORDERS: Append(orders), REFUSED: Append(refused_runs(undecided, catalog))})
+            runs = runs.join(store.read(table), "run_id", "left_anti")
+    return runs
 
 
 def fetch_nutrition(

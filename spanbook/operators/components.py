@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanbook.operators.skew import find_hot_keys, salted_join
@@ -43,13 +43,13 @@ def connected_components(links: DataFrame, max_links_in_task: int = MAX_LINKS_IN
 
 
 def _lowest_neighbour(links: DataFrame, seed: int) -> DataFrame:
-    lower_end = F.least(
-        *[F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("end")) for end in "ab"]
-    )
+    def ranked(node: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("node"))
+
     return (
         links.withColumn("node", F.explode(F.array("a", "b")))
         .groupBy("node")
-        .agg(F.min(lower_end)["end"].alias("leader"))
+        .agg(F.min(F.least(ranked("a"), ranked("b")))["node"].alias("leader"))
     )
 
 

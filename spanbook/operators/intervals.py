@@ -2,7 +2,7 @@
 
 One placeholder key can hold a large part of all periods. So every operator here first reduces a
 key to at most one row per calendar day, in an aggregate that spreads over the cluster, and only
-then lines the key up in a window. The largest group in any task is bounded by the calendar.
+then orders the key's rows in a window. The largest group in any task is bounded by the calendar.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,42 +14,82 @@ from spanbook.functions.periods import is_sound
 from spanbook.schemas import DATES, Verdict
 
 
-def judge_periods(periods: DataFrame, person: str, batch: Sequence[str] = ()) -> DataFrame:
-    """Add a ``verdict`` to distinct periods by comparing each with the others of its person.
-
-    ``periods`` has one row per ``batch`` columns, ``person`` and dates. The verdict is the first of
-    BAD_PERIOD, NO_KEY, CONTAINED, OVERLAP and DUP_YEAR that applies, else OK.
+def judge_periods(
+    rows: DataFrame, person: str, batch: Sequence[str] = (), figures: Sequence[str] = ()
+) -> DataFrame:
+    """The distinct periods of each ``batch`` and ``person``, each with a ``verdict``.
 
-    In order of start, a period lies within another if an earlier one reaches its end, and overlaps
-    one if an earlier one reaches its start or the next begins by its end. Of the periods that
-    start on one day only the longest needs to be in that line; the others lie within it.
+    The verdict is the first of BAD_PERIOD, NO_KEY, CONTAINED, OVERLAP and DUP_YEAR that applies,
+    else OK. Repeats of a period may differ only in the ``figures`` columns. An OK period takes all
+    of those from its greatest row, so that a rerun picks the same one; a rejected one has none.
     """
     key = [*batch, person]
-    start, end = map(F.col, DATES)
-    same_start = Window.partitionBy(*key, start)
-    on_sight = (
+    details = [name for name in rows.columns if name not in (*key, "period_start", *figures)]
+    # A set has one entry per end day, so the calendar bounds it too.
+    same_start = F.collect_set(F.struct(details)).alias("_same_start")
+    periods = _per_start_day(rows, key, figures, same_start).select("*", F.inline("_same_start"))
+    evident = (
         F.when(~is_sound(), Verdict.BAD_PERIOD)
         .when(F.col(person).isNull(), Verdict.NO_KEY)
-        .when(end < F.max(end).over(same_start), Verdict.CONTAINED)
+        .when(F.col("period_end") < F.col("_last_end"), Verdict.CONTAINED)
     )
-    undecided = F.col("verdict").isNull()
-    # Decided rows ride along in lanes of their own, spread out, which saves a second pass.
-    lane = F.when(~undecided, F.hash(start, end))
+    # Rows that already have a verdict pass through the window in small salted groups of their own.
+    salt = F.when(F.col("verdict").isNotNull(), F.hash("period_start"))
+    periods = periods.withColumn("verdict", evident).withColumn("_salt", salt)
+    return _judge_longest(periods, [*key, "_salt"], figures).select(*rows.columns, "verdict")
 
-    line = Window.partitionBy(*key, "_lane").orderBy(start)
-    reach = F.max(end).over(line.rowsBetween(Window.unboundedPreceding, -1))
-    overlaps = F.col("_shares_start") | (reach >= start) | (F.lead(start).over(line) <= end)
-    in_line = F.when(reach >= end, Verdict.CONTAINED).when(overlaps, Verdict.OVERLAP)
 
-    rivals = F.count_if(undecided).over(Window.partitionBy(*key, "_lane", F.year(start)))
-    in_year = F.when(rivals > 1, Verdict.DUP_YEAR).otherwise(Verdict.OK)
+def lone_periods(
+    rows: DataFrame, person: str, batch: Sequence[str] = (), figures: Sequence[str] = ()
+) -> DataFrame:
+    """The OK and DUP_YEAR periods of :func:`judge_periods`, without the cost of listing the rest.
+
+    All ``rows`` must have a ``person`` and a sound period.
+    """
+    key = [*batch, person]
+    longest = _per_start_day(rows, key, figures).withColumns(
+        {"period_end": F.col("_last_end"), "verdict": F.lit(None)}
+    )
+    return (
+        _judge_longest(longest, key, figures)
+        .filter(F.col("verdict").isin(Verdict.OK, Verdict.DUP_YEAR))
+        .select(*key, *DATES, *figures, "verdict")
+    )
+
+
+def _per_start_day(
+    rows: DataFrame, key: Sequence[str], figures: Sequence[str], *aggregates: Column
+) -> DataFrame:
+    return rows.groupBy(*key, "period_start").agg(
+        F.min(F.when(is_sound(), F.col("period_end"))).alias("_first_end"),
+        F.max("period_end").alias("_last_end"),
+        F.max(F.struct("period_end", *figures)).alias("_longest"),
+        *aggregates,
+    )
+
+
+def _judge_longest(periods: DataFrame, key: Sequence[str], figures: Sequence[str]) -> DataFrame:
+    """Fill in the open verdicts, which are those of the longest period of each start day.
+
+    In order of start, a period lies within another if an earlier one reaches its end. It overlaps
+    one if an earlier one reaches its start, the next begins by its end, or it shares its start.
+    """
+    start, end = map(F.col, DATES)
+    # Ordering by year first changes no order, and lets the second window reuse the sort.
+    by_start = Window.partitionBy(*key).orderBy("_year", start)
+    reach = F.max(end).over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    shares_start = F.col("_first_end") < end
+    overlaps = (reach >= start) | (F.lead(start).over(by_start) <= end) | shares_start
+    by_overlap = F.when(reach >= end, Verdict.CONTAINED).when(overlaps, Verdict.OVERLAP)
+
+    in_year = F.count_if(F.isnull("verdict")).over(Window.partitionBy(*key, "_year"))
+    by_year = F.when(in_year > 1, Verdict.DUP_YEAR).otherwise(Verdict.OK)
+    is_ok = F.col("verdict") == Verdict.OK
     return (
-        periods.withColumn("_shares_start", F.count_if(is_sound()).over(same_start) > 1)
-        .withColumn("verdict", on_sight)
-        .withColumn("_lane", lane)
-        .withColumn("verdict", F.coalesce("verdict", in_line))
-        .withColumn("verdict", F.coalesce("verdict", in_year))
-        .drop("_lane", "_shares_start")
+        periods.withColumn("_year", F.year(start))
+        .withColumn("verdict", F.coalesce("verdict", by_overlap))
+        .withColumn("verdict", F.coalesce("verdict", by_year))
+        .withColumns({name: F.when(is_ok, F.col("_longest")[name]) for name in figures})
     )
 
 

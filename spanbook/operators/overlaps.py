@@ -94,7 +94,7 @@ def _with_running_counts(periods: DataFrame, person: str) -> DataFrame:
 
 
 def first_claimed_days(periods: DataFrame, person: str, order: str) -> DataFrame:
-    """Per ``order`` value, the ``fresh_days`` of its period that no earlier one of its person holds.
+    """Per ``order`` value, the ``fresh_days`` that no earlier period of the same person holds.
 
     Periods without a fresh day are left out. The calendar is cut into blocks and a period's days in
     a block become a bit mask, so "held earlier" is a running OR. Of equal masks only the earliest
@@ -113,19 +113,20 @@ def first_claimed_days(periods: DataFrame, person: str, order: str) -> DataFrame
         )
         .agg(F.min(order).alias(order))
     )
-    earlier = (
-        Window.partitionBy(person, "block")
-        .orderBy(order)
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    masks = {
+        f"word_{shift}": _bits_between(F.col("low") - shift, F.col("high") - shift)
+        for shift in range(0, _BLOCK_DAYS, _WORD_DAYS)
+    }
+    in_order = Window.partitionBy(person, "block").orderBy(order)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
 
-    def fresh_in(word: int) -> Column:
-        mask = _bits_between(F.col("low") - word * _WORD_DAYS, F.col("high") - word * _WORD_DAYS)
-        held = F.coalesce(F.bit_or(mask).over(earlier), F.lit(0))
-        return F.bit_count(mask.bitwiseAND(F.bitwise_not(held)))
+    def fresh_in(word: str) -> Column:
+        held = F.coalesce(F.bit_or(word).over(earlier), F.lit(0))
+        return F.bit_count(F.col(word).bitwiseAND(F.bitwise_not(held)))
 
     return (
-        pieces.select(order, sum(map(fresh_in, range(_BLOCK_WORDS))).alias("fresh_days"))
+        pieces.withColumns(masks)
+        .select(order, sum(map(fresh_in, masks)).alias("fresh_days"))
         .filter(F.col("fresh_days") > 0)
         .groupBy(order)
         .agg(F.sum("fresh_days").cast("int").alias("fresh_days"))

@@ -108,18 +108,19 @@ def _next_guesses(results: DataFrame, person: str, from_confirmed: bool) -> Data
     line = Window.partitionBy(person).orderBy("chunk")
     handed = F.col("handed")
     true_start = F.first(F.when(handed != F.col("entering"), handed), ignorenulls=True).over(line)
+    guess = F.col("true_start") if from_confirmed else handed
     return (
         results.withColumn("handed", F.lag("leaving").over(line))
         .withColumn("true_start", true_start)
         .dropna(subset="true_start")
-        .select(person, "chunk", (F.col("true_start") if from_confirmed else handed).alias("entering"))
+        .select(person, "chunk", guess.alias("entering"))
     )
 
 
 def _replay_chunks(
     entering: DataFrame, offers: DataFrame, person: str, order: Sequence[str]
 ) -> DataFrame:
-    """Per chunk, the periods accepted in it or standing at its end; ``order`` is null if only that."""
+    """Per chunk, the periods accepted in it, and with a null ``order`` those that outlast it."""
     events = offers.unionByName(entering, allowMissingColumns=True)
     schema = events.withColumn("stands", F.lit(True)).schema
     arrow_schema = to_arrow_schema(schema)

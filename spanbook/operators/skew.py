@@ -40,7 +40,7 @@ class HotKeys:
         return F.when(self.holds_row(), pieces[F.xxhash64(*self.key)]).otherwise(1)
 
     def narrowed(self, rows: DataFrame, key: Sequence[str]) -> "HotKeys":
-        """The hot values of a ``key`` with further columns; none need looking for if none is here."""
+        """The hot values of a finer ``key``, which can only have any if this key has."""
         return find_hot_keys(rows, key) if self else self
 
 

@@ -27,7 +27,8 @@ def _employee_periods(balances: DataFrame) -> DataFrame:
 
 def _edges(rows: DataFrame, begins: Column, is_over: Column) -> DataFrame:
     """Each row twice: ``at`` its beginning with ``sign`` 1, and once it is over with -1."""
-    return rows.select("*", F.stack(F.lit(2), begins, F.lit(1), is_over, F.lit(-1)).alias("at", "sign"))
+    both = F.stack(F.lit(2), begins, F.lit(1), is_over, F.lit(-1))
+    return rows.select("*", both.alias("at", "sign"))
 
 
 def covered_spans(balances: DataFrame) -> DataFrame:
@@ -35,7 +36,10 @@ def covered_spans(balances: DataFrame) -> DataFrame:
     per_start = (
         _employee_periods(balances)
         .groupBy("employee_id", F.col("period_start").alias("span_start"))
-        .agg(F.max("period_end").alias("span_end"), F.count_distinct("period_end").alias("n_periods"))
+        .agg(
+            F.max("period_end").alias("span_end"),
+            F.count_distinct("period_end").alias("n_periods"),
+        )
     )
     spans = merge_spans(
         per_start, ["employee_id"], ("span_start", "span_end"), F.lit(1), totals=["n_periods"]
@@ -149,11 +153,12 @@ def accrue_by_month(balances: DataFrame) -> DataFrame:
 def coverage_by_day(balances: DataFrame) -> DataFrame:
     """Per calendar day, how many employees have a period that holds it, and how many have two."""
     periods = _employee_periods(balances).distinct()
+    so_far = Window.partitionBy("employee_id").orderBy("on_date")
     steps = (
         _edges(periods, F.col("period_start"), F.col("period_end") + 1)
         .groupBy("employee_id", F.col("at").alias("on_date"))
         .agg(F.sum("sign").alias("step"))
-        .withColumn("depth", F.sum("step").over(Window.partitionBy("employee_id").orderBy("on_date")))
+        .withColumn("depth", F.sum("step").over(so_far))
     )
 
     def crossing(level: int) -> Column:

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanbook.functions.periods import period_key
-from spanbook.operators.intervals import judge_periods
+from spanbook.operators.intervals import judge_periods, lone_periods
 from spanbook.operators.overlaps import count_overlaps, keep_newest
-from spanbook.plans.leave.template import newest_periods, validate
+from spanbook.plans.leave.template import SENDING_ORDER, newest_periods, usable_rows, validate
 from spanbook.schemas import SENT_PERIOD, Verdict
 from spanbook.sources.landed import read_table
 from spanbook.sources.scratch import materialise
@@ -25,9 +25,10 @@ def explain_overlaps(template: DataFrame) -> DataFrame:
 
 def settle_overlaps(template: DataFrame) -> DataFrame:
     """For each overlapping period, whether it is ``kept`` when newer periods go first."""
-    age = ["uploaded_at", "row_id"]
-    periods = _overlapping(judge_periods(newest_periods(template), "person_email"), *age)
-    return keep_newest(periods, "person_email", age).select(*SENT_PERIOD, "row_id", "kept")
+    newest = newest_periods(usable_rows(template, keep=SENDING_ORDER), figures=())
+    verdicts = judge_periods(newest.drop("n_rows"), "person_email")
+    settled = keep_newest(_overlapping(verdicts, *SENDING_ORDER), "person_email", SENDING_ORDER)
+    return settled.select(*SENT_PERIOD, "row_id", "kept")
 
 
 def year_conflicts(template: DataFrame) -> DataFrame:
@@ -35,7 +36,7 @@ def year_conflicts(template: DataFrame) -> DataFrame:
     # These periods are disjoint and start in one year, so a list holds 183 at most.
     keys = F.array_join(F.sort_array(F.collect_list(period_key())), ",")
     return (
-        validate(template)
+        lone_periods(usable_rows(template), "person_email")
         .filter(F.col("verdict") == Verdict.DUP_YEAR)
         .groupBy("person_email", F.year("period_start").alias("start_year"))
         .agg(

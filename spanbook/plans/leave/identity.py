@@ -58,10 +58,11 @@ def resolve_emails(template: DataFrame, employees: DataFrame) -> DataFrame:
 
 def suggest_employees(template: DataFrame, employees: DataFrame) -> DataFrame:
     """For each sent email without an owner, the nearest employee within two edits, if any."""
+    employee = F.struct("employee_id", F.col("email").alias("employee_email"))
     directory = materialise(
         employees.filter(blank_to_null("email").isNotNull())
         .groupBy(fold_email("email").alias("text"))
-        .agg(F.min(F.struct("employee_id", F.col("email").alias("employee_email"))).alias("employee"))
+        .agg(F.min(employee).alias("employee"))
     )
     unknown = materialise(
         _sent_emails(template)
@@ -89,7 +90,7 @@ def suggest_employees(template: DataFrame, employees: DataFrame) -> DataFrame:
 
 
 def group_spellings(template: DataFrame, employees: DataFrame) -> DataFrame:
-    """The folded addresses that chains of single typing errors connect, in groups of two or more."""
+    """The groups of two or more folded addresses that chains of single typing errors connect."""
     sent = template.select(fold_email("email_empleado").alias("text"))
     on_file = employees.select(fold_email("email").alias("text"), "employee_id")
     addresses = materialise(

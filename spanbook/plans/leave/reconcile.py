@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from spanbook.functions.periods import covers, meets
 from spanbook.operators.skew import HotKeys, find_hot_keys, salted_join
-from spanbook.plans.leave.template import validate
 from spanbook.runtime import side_by_side
-from spanbook.schemas import DATES, DAY_COUNTS, SENT_PERIOD, STORED_PERIOD, Verdict
+from spanbook.schemas import DATES, DAY_COUNTS, FIGURES, SENT_PERIOD, STORED_PERIOD, Verdict
 from spanbook.sources.scratch import materialise
 
 STORED_DATES = ["stored_start", "stored_end"]
@@ -67,10 +66,12 @@ class Directory:
     who receive them. The two differ only for employees whose stored email is padded.
     """
 
-    def __init__(self, employees: DataFrame, balances: DataFrame, rules: LoadRules = STANDARD):
+    def __init__(
+        self, employees: DataFrame, balances: DataFrame, rules: LoadRules = STANDARD
+    ) -> None:
         owned = F.trim("email")
         checked = owned if rules.trim_stored_emails else F.col("email")
-        self.links = (
+        self._links = (
             employees.dropna(subset="email")
             .withColumn("person_email", F.explode(F.array_distinct(F.array(checked, owned))))
             .select(
@@ -83,16 +84,21 @@ class Directory:
         self._stored = balances.select(STORED_PERIOD).withColumnsRenamed(_AS_STORED)
         self.hot_emails, self.hot_employees = side_by_side(
             employees.sparkSession,
-            lambda: find_hot_keys(self.links, ["person_email"]),
+            lambda: find_hot_keys(self._links, ["person_email"]),
             lambda: find_hot_keys(balances, ["employee_id"]),
         )
 
+    def owned(self) -> DataFrame:
+        """Each ``person_email`` that has owners, with their number."""
+        owners = self._links.filter("owns")
+        return owners.groupBy("person_email").agg(F.count("*").alias("n_owners"))
+
     def with_employees(self, rows: DataFrame) -> DataFrame:
-        """Pair rows, of which an email has few, with every employee that it checks or owns."""
-        return salted_join(self.links, rows, ["person_email"], "inner", self.hot_emails)
+        """Pair ``rows``, a few per email, with every employee that the email checks or owns."""
+        return salted_join(self._links, rows, ["person_email"], "inner", self.hot_emails)
 
     def with_stored_rows(self, rows: DataFrame) -> DataFrame:
-        """Pair rows, of which an email has few, with the dates of its employees' stored rows."""
+        """Pair ``rows``, a few per email, with the dates of those employees' stored rows."""
         linked = self.with_employees(rows)
         return salted_join(self._stored, linked, ["employee_id"], "inner", self.hot_employees)
 
@@ -105,23 +111,26 @@ class Directory:
 
 
 class LoadPlan:
-    """The effect of loading ``template`` as one batch, judged against ``balances`` as given.
+    """The effect of loading one validated batch, judged against ``balances`` as given.
 
-    Creating a plan validates the batch and matches it with the stored table. Those two results are
-    kept in the shared working folder, and every output is derived from them.
+    ``verdicts`` are the batch's periods as :func:`spanbook.plans.leave.template.validate` returns
+    them. Only :meth:`rejects` needs the rejected ones, and only :meth:`new_rows` the figures.
+
+    Creating a plan computes the verdicts and matches the candidates with the stored table. Both
+    results are kept in the shared working folder, and every output is derived from them.
     """
 
     def __init__(
         self,
-        template: DataFrame,
+        verdicts: DataFrame,
         employees: DataFrame,
         balances: DataFrame,
         rules: LoadRules = STANDARD,
     ) -> None:
-        self.template, self.balances, self.rules = template, balances, rules
+        self.balances, self.rules = balances, rules
         self.verdicts, self._directory = side_by_side(
-            template.sparkSession,
-            lambda: materialise(validate(template)),
+            verdicts.sparkSession,
+            lambda: materialise(verdicts),
             lambda: Directory(employees, balances, rules),
         )
         self._candidates = self.verdicts.filter(F.col("verdict") == Verdict.OK)
@@ -131,56 +140,107 @@ class LoadPlan:
             .agg(F.count("*").alias("n_rows"))
         )
         uncovered = self._meetings.filter(F.col("checks") & ~covers(*STORED_DATES))
-        self.clashing = uncovered.select(SENT_PERIOD).distinct()
+        self._clashing = uncovered.select(SENT_PERIOD).distinct()
 
     def rejects(self) -> DataFrame:
         """The ledger: each period that is saved for nobody, with its one ``reason``."""
         invalid = self.verdicts.filter(F.col("verdict") != Verdict.OK)
-        known = self._directory.links.filter("owns").select("person_email").distinct()
-        ownerless = self._candidates.join(known, "person_email", "left_anti")
+        ownerless = self._candidates.join(self._directory.owned(), "person_email", "left_anti")
         return (
             invalid.select(*SENT_PERIOD, F.col("verdict").alias("reason"))
-            .union(self.clashing.select(*SENT_PERIOD, F.lit(Verdict.CLASH)))
+            .union(self._clashing.select(*SENT_PERIOD, F.lit(Verdict.CLASH)))
             .union(self._accepted(ownerless).select(*SENT_PERIOD, F.lit(Verdict.NO_EMPLOYEE)))
         )
 
+    def outcomes(self) -> DataFrame:
+        """Whether each candidate is NEW, SUPERSEDES stored rows, or is refused, and on what counts.
+
+        ``n_covered`` and ``n_crossed`` count the checked stored rows that lie within it and that
+        reach beyond it; ``n_owners`` the employees who would receive it.
+        """
+        is_covered = covers(*STORED_DATES)
+        met = (
+            self._meetings.filter("checks")
+            .groupBy(SENT_PERIOD)
+            .agg(
+                F.sum(F.when(is_covered, F.col("n_rows"))).alias("n_covered"),
+                F.sum(F.when(~is_covered, F.col("n_rows"))).alias("n_crossed"),
+            )
+        )
+        counts = ["n_covered", "n_crossed", "n_owners"]
+        outcome = (
+            F.when(F.col("n_crossed") > 0, Verdict.CLASH)
+            .when(F.col("n_owners") == 0, Verdict.NO_EMPLOYEE)
+            .when(F.col("n_covered") > 0, "SUPERSEDES")
+            .otherwise("NEW")
+        )
+        return (
+            self._candidates.join(met, SENT_PERIOD, "left")
+            .join(self._directory.owned(), "person_email", "left")
+            .fillna(0, counts)
+            .select(*SENT_PERIOD, outcome.alias("outcome"), *counts)
+        )
+
     def inserts(self) -> DataFrame:
-        """Each accepted period with its figures, once per owner."""
+        """Each accepted period, once per owner."""
         return self._directory.with_employees(self._accepted(self._candidates)).filter("owns")
 
     def deletes(self) -> DataFrame:
-        """The stored periods that go, with ``rows_deleted`` and the candidate that covers each.
+        """The stored periods that go, with their ``person_email`` and ``rows_deleted``."""
+        going = self._going().select("employee_id", *STORED_DATES, "person_email", "n_rows")
+        return going.toDF(*STORED_PERIOD, "person_email", "rows_deleted")
 
-        A checked period goes if a candidate covers it. An owner who is not checked loses the same
-        dates, and those of an accepted candidate, so that loading again replaces rather than adds.
-        """
+    def kept_rows(self) -> DataFrame:
+        """The stored rows that the load leaves as they are."""
+        return without_periods(self.balances, self.deletes(), self._directory.hot_employees)
+
+    def new_rows(self, run_time: datetime) -> DataFrame:
+        """The rows to append to the stored table, stamped with ``run_time``."""
+        return as_balance_rows(self.inserts(), F.lit(run_time.isoformat()).cast("timestamp_ntz"))
+
+    def lost_rows(self, *keep: str) -> DataFrame:
+        """The stored rows that are deleted by a candidate which is then refused, with its dates."""
+        lost = (
+            salted_join(self._going(), self._clashing, SENT_PERIOD, "inner", self._hot_candidates())
+            .select("employee_id", *STORED_DATES, *SENT_PERIOD)
+            .toDF(*STORED_PERIOD, "person_email", "refused_start", "refused_end")
+        )
+        rows = self.balances.select(*STORED_PERIOD, *keep)
+        hot = self._directory.hot_employees.narrowed(rows, STORED_PERIOD)
+        return salted_join(rows, lost, STORED_PERIOD, "inner", hot)
+
+    def _accepted(self, rows: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+        return salted_join(rows, self._clashing, SENT_PERIOD, "left_anti", hot)
+
+    def _hot_candidates(self) -> HotKeys:
+        """A candidate meets very many stored rows only through a hot employee or a hot email."""
+        hot = self._directory.hot_employees or self._directory.hot_emails
+        return hot.narrowed(self._meetings, SENT_PERIOD)
+
+    def _going(self) -> DataFrame:
+        """The meetings whose stored period is deleted."""
         covered = self._meetings.filter(covers(*STORED_DATES) & F.col("owns"))
-        superseded, unchecked = covered.filter("checks"), covered.filter(~F.col("checks"))
+        going = covered.filter("checks")
         if not self.rules.refused_periods_delete:
-            superseded = self._accepted(superseded, find_hot_keys(covered, SENT_PERIOD))
+            going = self._accepted(going, self._hot_candidates())
+        if not self.rules.trim_stored_emails:
+            going = going.unionByName(self._going_along(covered.filter(~F.col("checks")), going))
+        return going
 
+    def _going_along(self, unchecked: DataFrame, superseded: DataFrame) -> DataFrame:
+        """The covered rows of unchecked owners that go too.
+
+        Such an owner loses the dates that a checked one loses, and those of an accepted candidate,
+        so that loading a period again replaces it rather than adds it.
+        """
         dates = ["person_email", *STORED_DATES]
         reloaded = unchecked.filter(F.array(*DATES) == F.array(*STORED_DATES))
         reloaded = self._accepted(reloaded.select(*SENT_PERIOD, *STORED_DATES).distinct())
         doomed = superseded.select(dates).union(reloaded.select(dates)).distinct()
         hot = self._directory.hot_emails.narrowed(unchecked, dates)
-        return superseded.unionByName(salted_join(unchecked, doomed, dates, "inner", hot)).select(
-            "employee_id",
-            F.col("stored_start").alias("period_start"),
-            F.col("stored_end").alias("period_end"),
-            "person_email",
-            F.col("period_start").alias("covering_start"),
-            F.col("period_end").alias("covering_end"),
-            F.col("n_rows").alias("rows_deleted"),
-        )
+        return salted_join(unchecked, doomed, dates, "inner", hot)
 
-    def kept_rows(self) -> DataFrame:
-        """The stored rows that the load leaves as they are."""
-        return without_periods(self.balances, self.deletes(), self._directory.hot_employees)
 
-    def new_rows(self, run_time: datetime) -> DataFrame:
-        """The rows to append to the stored table, stamped with ``run_time``."""
-        return as_balance_rows(self.inserts(), F.lit(run_time.isoformat()).cast("timestamp_ntz"))
-
-    def _accepted(self, rows: DataFrame, hot: HotKeys | None = None) -> DataFrame:
-        return salted_join(rows, self.clashing, SENT_PERIOD, "left_anti", hot)
+def dry_run(verdicts: DataFrame, employees: DataFrame, balances: DataFrame) -> LoadPlan:
+    """A plan that is only looked at. It saves no figures, so their cells are never even read."""
+    return LoadPlan(verdicts.drop(*FIGURES), employees, balances)

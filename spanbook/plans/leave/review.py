@@ -1,19 +1,20 @@
 """Looking at a load before running it. None of these queries changes the stored table."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanbook.functions.periods import covers
-from spanbook.operators.skew import find_hot_keys, salted_join
 from spanbook.plans.leave.identity import for_each_owner, hot_emails
-from spanbook.plans.leave.reconcile import STORED_DATES, Directory, LoadPlan
-from spanbook.plans.leave.template import newest_periods, valid_periods
-from spanbook.schemas import DATES, FIGURES, SENT_PERIOD, STORED_PERIOD, Verdict
+from spanbook.plans.leave.reconcile import STORED_DATES, Directory, LoadPlan, dry_run
+from spanbook.plans.leave.template import (
+    SENDING_ORDER,
+    dated_rows,
+    newest_periods,
+    valid_periods,
+    validate,
+)
+from spanbook.schemas import DATES, FIGURES, LOAD_INPUTS, SENT_PERIOD, STORED_PERIOD, Verdict
 from spanbook.sources.landed import read_tables
-from spanbook.sources.scratch import materialise
-
-LOAD_INPUTS = ("leave_template_rows", "employees", "leave_balances")
-REVIEW_SAMPLE_SIZE = 20
 
 
 def stored_periods(template: DataFrame, employees: DataFrame, balances: DataFrame) -> DataFrame:
@@ -55,23 +56,7 @@ def change_set(plan: LoadPlan) -> DataFrame:
     )
 
 
-def lost_periods(plan: LoadPlan) -> DataFrame:
-    """The stored rows that are deleted by a candidate which is then refused."""
-    candidate = ["person_email", "covering_start", "covering_end"]
-    refused = plan.clashing.toDF(*candidate)
-    deletes = materialise(plan.deletes())
-    lost = salted_join(deletes, refused, candidate, "inner", find_hot_keys(deletes, candidate))
-    rows = plan.balances.select(*STORED_PERIOD, "days_left")
-    hot = find_hot_keys(rows, STORED_PERIOD)
-    return salted_join(rows, lost, STORED_PERIOD, "inner", hot).select(
-        *rows.columns,
-        "person_email",
-        F.col("covering_start").alias("refused_start"),
-        F.col("covering_end").alias("refused_end"),
-    )
-
-
-def summary(plan: LoadPlan) -> DataFrame:
+def summary(template: DataFrame, plan: LoadPlan) -> DataFrame:
     """One row per ``measure``, which together account for every template row and every change."""
 
     def counted(rows: DataFrame, what: Column, n: Column | None = None) -> DataFrame:
@@ -81,7 +66,7 @@ def summary(plan: LoadPlan) -> DataFrame:
         return F.coalesce(F.sum(F.when(F.col("what").isin(*what), F.col("n"))), F.lit(0))
 
     totals = (
-        counted(plan.template, F.lit("sent"))
+        counted(template, F.lit("sent"))
         .union(counted(plan.verdicts, F.lit("distinct")))
         .union(counted(plan.rejects(), F.col("reason")))
         .union(counted(plan.inserts(), F.lit("added")))
@@ -101,26 +86,9 @@ def summary(plan: LoadPlan) -> DataFrame:
     return totals.unpivot([], totals.columns, "measure", "n")
 
 
-def sample_rejects(rejects: DataFrame, size: int = REVIEW_SAMPLE_SIZE, seed: int = 0) -> DataFrame:
-    """Draw ``size`` rejects per reason, each with the same chance and the same for the same seed.
-
-    Rows are ranked by a hash of their content, so the draw does not depend on the partitioning,
-    and each task passes on only its own lowest ``size`` per reason.
-    """
-    ticket = F.xxhash64(F.lit(seed), F.to_json(F.struct(SENT_PERIOD)))
-    draw_no = F.row_number().over(Window.partitionBy("reason").orderBy(ticket, *SENT_PERIOD))
-    sizes = rejects.groupBy("reason").agg(F.count("*").alias("n_rejects"))
-    return (
-        rejects.withColumn("draw_no", draw_no)
-        .filter(F.col("draw_no") <= size)
-        .join(sizes, "reason")
-        .select("reason", "draw_no", *SENT_PERIOD, "n_rejects")
-    )
-
-
-def compare_with_stored(template: DataFrame, employees: DataFrame, balances: DataFrame) -> DataFrame:
+def differences(template: DataFrame, employees: DataFrame, balances: DataFrame) -> DataFrame:
     """Per employee and dates, whether the last figures sent are the SAME as stored or DIFFERENT."""
-    newest = newest_periods(template).dropna(subset=SENT_PERIOD).drop("uploaded_at")
+    newest = newest_periods(dated_rows(template, keep=SENDING_ORDER)).drop("uploaded_at", "n_rows")
     sent = (
         for_each_owner(newest, employees, hot_emails(template))
         .withColumn("active", F.col("active").cast("int"))
@@ -161,26 +129,30 @@ def clash_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return clashes(*read_tables(spark, data_dir, *LOAD_INPUTS))
 
 
+def candidate_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the stored table makes of each valid period: new, superseding, clashing or ownerless."""
+    template, employees, balances = read_tables(spark, data_dir, *LOAD_INPUTS)
+    return dry_run(valid_periods(template), employees, balances).outcomes()
+
+
 def leave_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run: the inserts, replacements and deletes that the load would make."""
-    return change_set(LoadPlan(*read_tables(spark, data_dir, *LOAD_INPUTS)))
+    template, employees, balances = read_tables(spark, data_dir, *LOAD_INPUTS)
+    return change_set(dry_run(valid_periods(template), employees, balances))
 
 
 def lost_period_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A warning of data loss: stored rows that the load would delete and not replace."""
-    return lost_periods(LoadPlan(*read_tables(spark, data_dir, *LOAD_INPUTS)))
+    template, employees, balances = read_tables(spark, data_dir, *LOAD_INPUTS)
+    return dry_run(valid_periods(template), employees, balances).lost_rows("days_left")
 
 
 def leave_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every row of the load goes: repeats, rejects by reason, and rows added and deleted."""
-    return summary(LoadPlan(*read_tables(spark, data_dir, *LOAD_INPUTS)))
-
-
-def reject_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Twenty rejects per reason for a person to look at, since the ledger is too long to read."""
-    return sample_rejects(LoadPlan(*read_tables(spark, data_dir, *LOAD_INPUTS)).rejects())
+    template, employees, balances = read_tables(spark, data_dir, *LOAD_INPUTS)
+    return summary(template, dry_run(validate(template), employees, balances))
 
 
 def template_stored_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the templates last said against what is stored, in both directions."""
-    return compare_with_stored(*read_tables(spark, data_dir, *LOAD_INPUTS))
+    return differences(*read_tables(spark, data_dir, *LOAD_INPUTS))

@@ -14,6 +14,22 @@ WITH {STANDARD_LOAD_CTES}
 SELECT * EXCLUDE (covers), if(covers, 'COVERS', 'PARTIAL') AS clash_type FROM meetings
 """
 
+CANDIDATE_OUTCOMES = f"""
+WITH {STANDARD_LOAD_CTES},
+counted AS (
+    SELECT person_email, period_start, period_end,
+           count(*) FILTER (covers) AS n_covered, count(*) FILTER (NOT covers) AS n_crossed
+    FROM candidates LEFT JOIN meetings USING (person_email, period_start, period_end) GROUP BY ALL
+),
+owned AS (
+    SELECT counted.*, count(employee_id) AS n_owners
+    FROM counted LEFT JOIN owners USING (person_email) GROUP BY ALL
+)
+SELECT *, CASE WHEN n_crossed > 0 THEN 'CLASH' WHEN n_owners = 0 THEN 'NO_EMPLOYEE'
+               WHEN n_covered > 0 THEN 'SUPERSEDES' ELSE 'NEW' END AS outcome
+FROM owned
+"""
+
 CHANGE_SET = f"""
 WITH {STANDARD_LOAD_CTES},
 gone AS (SELECT employee_id, period_start, period_end, count(*) AS n FROM deleted GROUP BY ALL),

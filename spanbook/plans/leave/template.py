@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from spanbook.functions.cells import count_cell, date_cell, flag_cell
 from spanbook.functions.periods import is_sound, month_of, period_key
-from spanbook.operators.intervals import judge_periods
+from spanbook.operators.barrier import computed_once
+from spanbook.operators.intervals import judge_periods, lone_periods
 from spanbook.schemas import (
     DATES,
     DAY_COUNTS,
@@ -20,6 +21,9 @@ from spanbook.schemas import (
 )
 from spanbook.sources.landed import read_table
 
+# Sheets may land late, so the landing order only breaks ties.
+SENDING_ORDER = ["uploaded_at", "row_id"]
+
 # The email is kept exactly as typed: cleaning it would load periods onto a guessed person.
 _TYPING = {
     "person_email": lambda cell: cell,
@@ -45,41 +49,35 @@ def normalise(template: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return template.select(*keep, *typed)
 
 
-def usable_rows(template: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The typed rows that have an email and a sound period."""
-    return normalise(template, keep).filter(F.col("person_email").isNotNull() & is_sound())
+def dated_rows(template: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The typed rows that have an email and both dates."""
+    return computed_once(normalise(template, keep), *DATES).dropna(subset=SENT_PERIOD)
 
 
-def newest_row() -> Column:
-    """An aggregate: the time, id and figures of the row sent last, even if it landed early."""
-    return F.max(F.struct("uploaded_at", "row_id", *FIGURES))
+def usable_rows(template: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The typed rows that have an email and a sound period."""
+    return dated_rows(template, keep).filter(is_sound())
 
 
-def newest_periods(template: DataFrame) -> DataFrame:
-    """One row per distinct period, as it was last sent."""
-    typed = normalise(template, keep=["uploaded_at", "row_id"])
-    return typed.groupBy(SENT_PERIOD).agg(newest_row().alias("row")).select(*SENT_PERIOD, "row.*")
+def newest_periods(rows: DataFrame, figures: Sequence[str] = FIGURES) -> DataFrame:
+    """Of typed rows with their :data:`SENDING_ORDER`, the last of each period, and ``n_rows``."""
+    newest = F.max(F.struct(*SENDING_ORDER, *figures))
+    periods = rows.groupBy(SENT_PERIOD).agg(newest.alias("row"), F.count("*").alias("n_rows"))
+    return periods.select(*SENT_PERIOD, "row.*", "n_rows")
 
 
 def validate(template: DataFrame, batch: Sequence[str] = ()) -> DataFrame:
-    """One row per distinct period, with its figures and its ``verdict``.
+    """One row per distinct period with its ``verdict`` and, if that is OK, its figures.
 
-    Rows with different values in the ``batch`` columns are validated apart. A repeated period takes
-    all its figures from its greatest row, so that a rerun always picks the same one.
+    Rows with different values in the ``batch`` columns are validated apart.
     """
-    key = [*batch, *SENT_PERIOD]
-    periods = (
-        normalise(template, keep=batch)
-        .groupBy(key)
-        .agg(F.max(F.struct(FIGURES)).alias("figures"))
-        .select(*key, "figures.*")
-    )
-    return judge_periods(periods, "person_email", batch)
+    return judge_periods(normalise(template, keep=batch), "person_email", batch, FIGURES)
 
 
 def valid_periods(template: DataFrame, batch: Sequence[str] = ()) -> DataFrame:
-    """The periods that pass validation: per batch and person disjoint, and one per year at most."""
-    return validate(template, batch).filter(F.col("verdict") == Verdict.OK).drop("verdict")
+    """The OK rows of :func:`validate`: per batch and person disjoint, and one per year at most."""
+    periods = lone_periods(usable_rows(template, keep=batch), "person_email", batch, FIGURES)
+    return periods.filter(F.col("verdict") == Verdict.OK)
 
 
 def dedupe(template: DataFrame) -> DataFrame:

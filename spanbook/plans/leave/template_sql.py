@@ -52,7 +52,8 @@ periods AS MATERIALIZED (
 ),
 sound AS (SELECT * FROM periods WHERE period_start < period_end),
 touching AS (
-    SELECT a.id, bool_or(b.period_start <= a.period_start AND a.period_end <= b.period_end) AS inside
+    SELECT a.id,
+           bool_or(b.period_start <= a.period_start AND a.period_end <= b.period_end) AS inside
     FROM sound a JOIN sound b USING (batch, {person})
     WHERE a.id <> b.id AND a.period_start <= b.period_end AND b.period_start <= a.period_end
     GROUP BY a.id

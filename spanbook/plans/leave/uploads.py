@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spanbook.functions.periods import month_of
 from spanbook.operators.sequences import Next, Previous, Sequences, SumBefore
 from spanbook.operators.skew import find_hot_keys, salted_join
-from spanbook.plans.leave.template import normalise, usable_rows, validate
+from spanbook.plans.leave.template import SENDING_ORDER, normalise, usable_rows, validate
 from spanbook.schemas import FIGURES, SENT_PERIOD, Verdict
 from spanbook.sources.landed import read_table
 from spanbook.sources.scratch import materialise
@@ -72,11 +72,10 @@ def follow_up_rejects(template: DataFrame) -> DataFrame:
 
 def revisions(template: DataFrame) -> DataFrame:
     """One row per run of equal figures in a period's history, with the time it was valid."""
-    order = ["uploaded_at", "row_id"]
-    histories = Sequences(normalise(template, keep=order), SENT_PERIOD, order)
+    histories = Sequences(normalise(template, keep=SENDING_ORDER), SENT_PERIOD, SENDING_ORDER)
     figures = F.struct(FIGURES)
     changes = (
-        histories.scan(usable_rows(template, keep=order), before=Previous(figures))
+        histories.scan(usable_rows(template, keep=SENDING_ORDER), before=Previous(figures))
         .filter(~figures.eqNullSafe(F.col("before")))
         .drop("before")
     )
@@ -113,7 +112,7 @@ def estimate_people(template: DataFrame) -> DataFrame:
 
 
 def placeholder_emails(template: DataFrame, one_in: int = PLACEHOLDER_ONE_IN) -> DataFrame:
-    """The emails that fill at least one in ``one_in`` of the rows with an email; counts are exact."""
+    """The emails that fill at least one in ``one_in`` of the rows that have an email."""
     emails = template.select(F.col("email_empleado").alias("person_email")).dropna()
     total = emails.agg(F.count("*")).scalar()
     return (

@@ -17,9 +17,10 @@ FREQUENT_ONE_IN = 500
 def rank_recipes(orders: DataFrame, top: int = TOP_RECIPES) -> DataFrame:
     """Each month's ``top`` combinations of two or more fruits, whatever the order of picking."""
     ranking = Window.partitionBy("order_month").orderBy(F.desc("n_orders"), "recipe")
+    recipe = F.array_join(fruit_set(), "|")
     return (
         orders.filter(F.size(fruit_set()) > 1)
-        .groupBy(month_of("ran_at").alias("order_month"), F.array_join(fruit_set(), "|").alias("recipe"))
+        .groupBy(month_of("ran_at").alias("order_month"), recipe.alias("recipe"))
         .agg(F.count("*").alias("n_orders"))
         .select("order_month", F.row_number().over(ranking).alias("rank_no"), "recipe", "n_orders")
         .filter(F.col("rank_no") <= top)
@@ -48,9 +49,9 @@ def frequent_sets(orders: DataFrame, one_in: int = FREQUENT_ONE_IN) -> DataFrame
         .withColumn("support", F.col("n_orders") / F.col("total"))
         .withColumn("fruit", F.explode("fruits"))
     )
-    singles = frequent.filter(F.size("fruits") == 1).select("fruit", F.col("support").alias("alone"))
+    singles = frequent.filter(F.size("fruits") == 1)
     return (
-        frequent.join(singles, "fruit")
+        frequent.join(singles.select("fruit", F.col("support").alias("alone")), "fruit")
         .groupBy("fruits", "n_orders", "support")
         .agg(F.product("alone").alias("by_chance"))
         .select(

@@ -40,10 +40,11 @@ def selection_edits(runs: DataFrame) -> DataFrame:
     def edits(of: Column, without: Column, added: bool) -> Column:
         return F.struct(F.array_except(of, without).alias("fruits"), F.lit(added).alias("added"))
 
+    both_ways = F.array(edits(chosen, before, added=True), edits(before, chosen, added=False))
     return (
         Sequences(logged, ["session_id"], order)
         .scan(states, before=Previous(left_on_form))
-        .select("session_id", F.inline(F.array(edits(chosen, before, True), edits(before, chosen, False))))
+        .select("session_id", F.inline(both_ways))
         .withColumn("fruit_name", F.explode("fruits"))
         .groupBy("fruit_name")
         .agg(

@@ -21,7 +21,7 @@ def with_pieces(orders: DataFrame, catalog: Catalog) -> DataFrame:
 
 def _split_by_pattern(orders: DataFrame, phrases: DataFrame) -> DataFrame:
     """A small catalog becomes one pattern, longest name first, and the split needs no shuffle."""
-    names = sorted((row.fruit_name for row in phrases.collect()), key=lambda name: (-len(name), name))
+    names = sorted((row.fruit_name for row in phrases.collect()), key=len, reverse=True)
     pattern = "|".join([*(f"{re.escape(name)}(?![^ ])" for name in names), "[^ ]+"])
     return orders.withColumn("pieces", F.regexp_extract_all("_text", F.lit(pattern), 0))
 
@@ -55,7 +55,8 @@ def _split_by_join(orders: DataFrame, phrases: DataFrame) -> DataFrame:
 
     at_start = F.struct(F.lit(0).alias("place"), F.array().cast("array<string>").alias("pieces"))
     in_order = F.sort_array(F.collect_list(F.struct("place", "name")))
-    texts = longest.groupBy("_text").agg(F.aggregate(in_order, at_start, walk)["pieces"].alias("pieces"))
+    pieces = F.aggregate(in_order, at_start, walk)["pieces"]
+    texts = longest.groupBy("_text").agg(pieces.alias("pieces"))
     return salted_join(orders, texts, ["_text"], "left", find_hot_keys(orders, ["_text"]))
 
 
@@ -91,7 +92,8 @@ def weekly_demand(orders: DataFrame, catalog: Catalog) -> DataFrame:
     """Per week from Monday and fruit: its orders, their share, and the change from last week."""
     n_orders = F.col("n_orders")
     monday = F.date_sub("on_date", F.weekday("on_date"))
-    all_orders = F.max(F.when(F.isnull("fruit_name"), n_orders)).over(Window.partitionBy("week_start"))
+    same_week = Window.partitionBy("week_start")
+    all_orders = F.max(F.when(F.isnull("fruit_name"), n_orders)).over(same_week)
     weeks = Window.partitionBy("fruit_name").orderBy(F.unix_date("week_start"))
     last_week = F.coalesce(F.sum(n_orders).over(weeks.rangeBetween(-7, -7)), F.lit(0))
     return (

@@ -4,9 +4,11 @@ from spanbook.plans.orders.intake_sql import ORDER_CTES
 
 
 def _piece_ctes(orders: str) -> str:
-    """``pieces`` of each distinct text, found by cutting one name or word off its front at a time."""
+    """``pieces`` of each distinct text, cut off its front one name or word at a time."""
     return f"""
-phrases AS (SELECT trim(regexp_replace(fruit_name, ' +', ' ', 'g'), ' ') AS phrase FROM fruit_options),
+phrases AS (
+    SELECT trim(regexp_replace(fruit_name, ' +', ' ', 'g'), ' ') AS phrase FROM fruit_options
+),
 cuts AS (
     SELECT DISTINCT ingredients, 0 AS piece_no, '' AS fruit_name, false AS is_known,
            ltrim(regexp_replace(ingredients || ' ', ' +', ' ', 'g'), ' ') AS rest

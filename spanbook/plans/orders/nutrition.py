@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanbook.functions.strict_json import is_one_object, members, string_value
+from spanbook.operators.barrier import computed_once
+from spanbook.operators.intervals import merge_spans
 from spanbook.operators.sequences import Previous, Sequences
 from spanbook.plans.orders.catalog import Catalog, read_catalog
 from spanbook.plans.orders.intake import accepted_runs
@@ -29,9 +31,8 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         .when(parsed["nutrition"].isNull(), "NO_FACTS")
         .otherwise("OK")
     )
-    # Out of a generator, the parsing is not copied into each filter that a caller adds.
-    parse_once = F.explode(F.array(F.when(answered & is_one_object(body), members(body, _BODY))))
-    return responses.withColumn("parsed", parse_once).select(
+    content = F.when(answered & is_one_object(body), members(body, _BODY))
+    return computed_once(responses.withColumn("parsed", content), "parsed").select(
         "response_id",
         "search_on",
         "fetched_at",
@@ -56,6 +57,16 @@ def _picks(runs: DataFrame, catalog: Catalog) -> DataFrame:
     )
 
 
+def _answers(responses: DataFrame, *keep: Column) -> DataFrame:
+    return responses.dropna(subset="search_on").select(
+        "search_on",
+        F.col("fetched_at").alias("at"),
+        F.lit(False).alias("is_pick"),
+        F.col("response_id").alias("id"),
+        *keep,
+    )
+
+
 def facts_shown(runs: DataFrame, catalog: Catalog, responses: DataFrame) -> DataFrame:
     """For every entry of every run, the latest good answer for its search term at that moment.
 
@@ -63,18 +74,11 @@ def facts_shown(runs: DataFrame, catalog: Catalog, responses: DataFrame) -> Data
     and each pick takes the last answer before it, so no pick is paired with more than one.
     """
     runs = runs.select("run_id", "ran_at", "selections")
-    answers = (
-        parse_responses(responses.dropna(subset="search_on"))
-        .filter(is_good_answer())
-        .select(
-            "search_on",
-            F.col("fetched_at").alias("at"),
-            F.lit(False).alias("is_pick"),
-            F.col("response_id").alias("id"),
-            F.struct("response_id", *FACTS).alias("facts"),
-        )
-    )
-    timelines = Sequences(_picks(runs, catalog), ["search_on"], ["at", "is_pick", "id"])
+    unparsed = _picks(runs, catalog).unionByName(_answers(responses), allowMissingColumns=True)
+    timelines = Sequences(unparsed, ["search_on"], ["at", "is_pick", "id"])
+
+    good = parse_responses(responses).filter(is_good_answer())
+    answers = _answers(good, F.struct("response_id", *FACTS).alias("facts")).distinct()
     events = _picks(runs.distinct(), catalog).unionByName(answers, allowMissingColumns=True)
     return (
         timelines.scan(events, shown=Previous(F.col("facts")))
@@ -101,9 +105,10 @@ def lookup_health(catalog: Catalog, responses: DataFrame) -> DataFrame:
     ambiguity = catalog.options.groupBy("fruit_name").agg(
         F.count("*").alias("n_options"), F.count_distinct("search_on").alias("n_terms")
     )
+    ok_at = F.when(is_good_answer(), F.col("fetched_at")).alias("ok_at")
     answers = (
         parse_responses(responses)
-        .select("response_id", "search_on", F.when(is_good_answer(), F.col("fetched_at")).alias("ok_at"))
+        .select("response_id", "search_on", ok_at)
         .distinct()
         .groupBy("search_on")
         .agg(
@@ -112,14 +117,35 @@ def lookup_health(catalog: Catalog, responses: DataFrame) -> DataFrame:
             F.max("ok_at").alias("last_ok_at"),
         )
     )
+    counts = ["n_options", "n_terms", "n_responses", "n_ok"]
     return (
         ambiguity.join(catalog.search_terms(), "fruit_name")
         .join(answers, "search_on", "left")
-        .fillna(0, ["n_responses", "n_ok"])
-        .select("fruit_name", "search_on", "n_options", "n_terms", "n_responses", "n_ok", "last_ok_at")
+        .fillna(0, counts)
+        .select("fruit_name", "search_on", *counts, "last_ok_at")
     )
 
 
+def outages(responses: DataFrame) -> DataFrame:
+    """The runs of consecutive days on which the service failed more than half of its requests.
+
+    A timeout, a 429 and a server error are failures. An unknown term is not: the service answered.
+    """
+    status = F.col("http_status")
+    failed = status.isNull() | (status == 429) | (status >= 500)
+    counts = ["n_requests", "n_failed"]
+    bad_days = (
+        responses.withColumns({"first_day": F.to_date("fetched_at"), "failed": failed})
+        .select("response_id", "first_day", "failed")
+        .distinct()
+        .groupBy("first_day")
+        .agg(F.count("*").alias("n_requests"), F.count_if("failed").alias("n_failed"))
+        .filter(F.col("n_failed") * 2 > F.col("n_requests"))
+        .withColumn("last_day", F.col("first_day"))
+    )
+    return merge_spans(bad_days, [], ("first_day", "last_day"), F.lit(1), counts)
+
+
 def nutrition_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed JSON answers as typed columns, one row per response."""
     return parse_responses(read_table(spark, data_dir, "nutrition_responses")).distinct()
@@ -141,3 +167,8 @@ def option_lookup_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which catalog names are ambiguous or get no good answers from the nutrition service."""
     responses = read_table(spark, data_dir, "nutrition_responses")
     return lookup_health(read_catalog(spark, data_dir), responses)
+
+
+def nutrition_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the nutrition service was down, which explains stale or missing facts on the form."""
+    return outages(read_table(spark, data_dir, "nutrition_responses"))

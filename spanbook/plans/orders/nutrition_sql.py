@@ -66,3 +66,16 @@ SELECT terms.*, count(response_id) AS n_responses, count(*) FILTER (outcome = 'O
        max(fetched_at) FILTER (outcome = 'OK') AS last_ok_at
 FROM terms LEFT JOIN parsed USING (search_on) GROUP BY ALL
 """
+
+OUTAGES = """
+WITH bad_days AS (
+    SELECT fetched_at::DATE AS on_date, count(*) AS n_requests,
+           count(*) FILTER (http_status IS NULL OR http_status = 429 OR http_status >= 500)
+               AS n_failed
+    FROM (SELECT DISTINCT * FROM nutrition_responses) GROUP BY ALL HAVING n_failed * 2 > n_requests
+)
+SELECT min(on_date) AS first_day, max(on_date) AS last_day, sum(n_requests)::BIGINT AS n_requests,
+       sum(n_failed)::BIGINT AS n_failed
+FROM (SELECT *, on_date - row_number() OVER (ORDER BY on_date)::INTEGER AS run FROM bad_days)
+GROUP BY run
+"""

@@ -47,6 +47,7 @@ LANDED_TABLES = {
         "response_body string"
     ),
 }
+LOAD_INPUTS = ("leave_template_rows", "employees", "leave_balances")
 
 
 class Verdict:
@@ -65,5 +66,17 @@ class Verdict:
     REJECTS = (*BATCH_REJECTS, CLASH, NO_EMPLOYEE)
 
 
+# What the sender of a rejected period is told.
+REJECT_ADVICE = {
+    Verdict.BAD_PERIOD: "Give both dates as year-month-day, with the first day before the last.",
+    Verdict.NO_KEY: "Fill in the employee's email.",
+    Verdict.CONTAINED: "The period lies within another that was sent for this person; remove one.",
+    Verdict.OVERLAP: "The period shares days with another that was sent for this person.",
+    Verdict.DUP_YEAR: "Several periods of this person start in the same year; send only one.",
+    Verdict.CLASH: "The period cuts into a stored one; cover that one fully or stay clear of it.",
+    Verdict.NO_EMPLOYEE: "No employee has this email; check its spelling, case and spaces.",
+}
+
+
 class MissingHeaderError(ValueError):
     """A template lacks a column that the load needs."""

@@ -9,14 +9,29 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join partition even when that costs the next step its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One load generates more than the default 100 classes, and a stream repeats it for every drop.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column costs several JVM round trips each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
-    """Return a session; without ``master`` it runs wherever spark-submit points it."""
-    builder = SparkSession.builder.appName("spanbook").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Return a session that runs wherever spark-submit points it."""
+    builder = SparkSession.builder.appName("spanbook")
+    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def local_session(cores: int, memory: str = "4g") -> SparkSession:
+    """Return a session on this machine, sized for tables of megabytes rather than terabytes."""
+    return build_session(
+        {
+            "spark.master": f"local[{cores}]",
+            "spark.driver.memory": memory,
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            "spark.buffer.pageSize": "2m",
+            "spark.sql.shuffle.partitions": str(cores),
+            "spark.sql.files.openCostInBytes": "512k",
+            "spark.ui.showConsoleProgress": "false",
+        }
+    )

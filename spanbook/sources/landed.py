@@ -1,10 +1,18 @@
-"""The landed input tables: ``<data_dir>/<name>.parquet``, each a file or a folder of files."""
+"""The input tables, read under their declared schemas.
+
+The landed tables lie at ``<data_dir>/<name>.parquet``, each a file or a folder of files.
+"""
 
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from spanbook.schemas import LANDED_TABLES
+from spanbook.sources.files import literal_path
+
+CATALOG_PREFIX = "table:"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -12,9 +20,12 @@ def table_path(data_dir: str, name: str) -> str:
     return posixpath.join(data_dir, f"{name}.parquet")
 
 
-def read_as(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """Read Parquet under the declared schema of ``name``, which saves the job that infers one."""
-    return spark.read.schema(LANDED_TABLES[name]).parquet(path)
+def read_as(spark: SparkSession, name: str, location: str) -> DataFrame:
+    """Read a Parquet path, or ``table:catalog.database.table``, under the schema of ``name``."""
+    if location.startswith(CATALOG_PREFIX):
+        table = spark.table(location.removeprefix(CATALOG_PREFIX))
+        return table.to(StructType.fromDDL(LANDED_TABLES[name]))
+    return spark.read.schema(LANDED_TABLES[name]).parquet(literal_path(location))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,12 +38,17 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def stream_reader(spark: SparkSession, name: str) -> DataStreamReader:
+    """A reader of files in the layout of ``name`` that skips none for being old."""
+    return spark.readStream.schema(LANDED_TABLES[name]).option("maxFileAge", "36500d")
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a landed table as a stream that picks up each file as it appears, oldest first."""
-    reader = spark.readStream.schema(LANDED_TABLES[name])
+    reader = stream_reader(spark, name)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses the plain path of a single file but takes a pattern that matches it.
-    return reader.parquet(table_path(data_dir, "{" + name + "}"))
+    return reader.parquet(table_path(literal_path(data_dir), "{" + name + "}"))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spanbook.runtime import side_by_side
-from spanbook.sources.files import FileSystem
+from spanbook.sources.files import FileSystem, literal_path
 
 # An upserted table is folded into one part when it would otherwise have more than this many.
 MAX_UPSERT_PARTS = 16
@@ -108,13 +108,18 @@ class TableStore:
         writes = [partial(self._prepare, name, change) for name, change in changes.items()]
         self._publish(dict(zip(changes, side_by_side(self.spark, *writes))), notes or {})
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table that many small appends have built up as one part of even files."""
+        self.commit({name: Replace(self.read(name).hint("rebalance"))})
+
     def _table(self, name: str) -> dict[str, Any]:
         if name not in self:
             raise FileNotFoundError(f"the store at {self.root} has no table {name!r}")
         return self._manifest["tables"][name]
 
     def _scan(self, table: Mapping[str, Any], *folders: str) -> DataFrame:
-        return self.spark.read.schema(StructType.fromJson(table["schema"])).parquet(*folders)
+        reader = self.spark.read.schema(StructType.fromJson(table["schema"]))
+        return reader.parquet(*map(literal_path, folders))
 
     def _prepare(self, name: str, change: Change) -> dict[str, Any]:
         """Write a change's rows and return the table's entry in the next manifest."""

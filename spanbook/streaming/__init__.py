@@ -1 +1,6 @@
-"""Structured Streaming jobs that keep tables current, exactly once and across restarts."""
+"""Structured Streaming jobs that keep tables current, exactly once and across restarts.
+
+The named queries here follow a landed table until they have caught up and return the table they
+keep. Given a ``target`` they keep it there, and go on from their saved position when run again.
+Given ``every``, such as ``"1 minute"``, they keep following until they are stopped.
+"""

@@ -8,15 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spanbook.jobs.load import BALANCES, REJECTS, commit_load
-from spanbook.plans.leave.reconcile import STANDARD, LoadPlan, LoadRules
-from spanbook.schemas import LANDED_TABLES
+from spanbook.jobs.load import LAST_DROP, load_batch
+from spanbook.plans.leave.reconcile import STANDARD, LoadRules
 from spanbook.sources.files import FileSystem, literal_path
-from spanbook.sources.store import Append, TableStore
+from spanbook.sources.landed import stream_reader
+from spanbook.sources.store import TableStore
+from spanbook.sources.templates import read_template
 from spanbook.streaming.runner import start
 
-_LAST_DROP = "last_drop"
-
 
 def load_drops(
     watched: str,
@@ -28,35 +27,33 @@ def load_drops(
 ) -> StreamingQuery:
     """Load each drop in ``watched`` as one batch, exactly once, and then move it to ``archive``.
 
-    A drop is a folder of Parquet template rows. Write it elsewhere, or under a name that starts
-    with an underscore, and rename it when it is complete. Its run time is its latest
-    ``uploaded_at``, and waiting drops are loaded in that order. The balances, the drop's rejects
-    and the note that it is done are one commit, so a restart goes on with the first unfinished one.
+    A drop is a folder of Parquet template rows directly inside ``watched``. Write it elsewhere and
+    move it in when it is complete. Its run time is its latest ``uploaded_at``, and waiting drops
+    are loaded in that order. The balances, the drop's rejects and the note that it is done are one
+    commit, so a restart goes on with the first unfinished drop.
     """
     spark = store.spark
     files = FileSystem(spark, watched)
     files.require_outside(archive, watched)
 
-    def load(folder: str, run_time: datetime, drop: str) -> None:
-        template = spark.read.parquet(literal_path(folder))
-        plan = LoadPlan(template, employees, store.read(BALANCES), rules)
-        ledger = Append(plan.rejects().withColumn("drop", F.lit(drop)))
-        commit_load(store, plan, run_time, alongside={REJECTS: ledger}, notes={_LAST_DROP: drop})
+    def load(name: str, run_time: datetime, batch_id: int) -> None:
+        # A name may be used again later, so the batch number is part of a drop's identity.
+        folder, drop = posixpath.join(watched, name), f"{batch_id:08d}-{name}"
+        if store.notes.get(LAST_DROP) != drop:
+            load_batch(read_template(spark, folder), employees, store, run_time, rules, drop)
+        files.move(folder, posixpath.join(archive, drop))
 
     def load_waiting(batch: DataFrame, batch_id: int) -> None:
         # One row per drop. An archived drop no longer shows when a batch is offered again.
         waiting = batch.groupBy("folder").agg(F.max("uploaded_at").alias("run_time"))
-        for run_time, uri in sorted(waiting.select("run_time", "folder").collect()):
-            folder = unquote(uri)
-            drop = f"{batch_id:08d}-{posixpath.basename(folder)}"
-            if store.notes.get(_LAST_DROP) != drop:
-                load(folder, run_time, drop)
-            files.move(posixpath.join(watched, posixpath.basename(folder)), posixpath.join(archive, drop))
-
-    rows = (
-        spark.readStream.schema(LANDED_TABLES["leave_template_rows"])
-        .options(recursiveFileLookup=True, ignoreMissingFiles=True, maxFileAge="36500d")
+        for run_time, name in sorted(waiting.select("run_time", "folder").collect()):
+            load(unquote(name), run_time, batch_id)
+
+    folder = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
+    arrivals = (
+        stream_reader(spark, "leave_template_rows")
+        .options(recursiveFileLookup=True, ignoreMissingFiles=True)
         .parquet(literal_path(watched))
+        .select("uploaded_at", folder.alias("folder"))
     )
-    folder_uri = F.regexp_replace("_metadata.file_path", "/[^/]*$", "")
-    return start(rows.select("uploaded_at", folder_uri.alias("folder")), store, load_waiting, every)
+    return start(arrivals, store, load_waiting, every)

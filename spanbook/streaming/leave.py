@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from spanbook.functions.periods import is_sound, length_in_days
 from spanbook.operators.overlaps import first_claimed_days
 from spanbook.plans.leave.identity import owners
-from spanbook.plans.leave.template import newest_row, normalise, usable_rows
+from spanbook.plans.leave.template import SENDING_ORDER, newest_periods, normalise, usable_rows
 from spanbook.schemas import FIGURES, SENT_PERIOD
 from spanbook.sources.landed import read_table, stream_table
 from spanbook.sources.scratch import materialise, work_folder
@@ -29,11 +29,12 @@ def track_upload_quality(
     """Keep daily counts of rows with a bad period, with no email and with an unknown email."""
     email = F.col("person_email")
     known = owners(employees).groupBy(email).agg(F.lit(True).alias("is_known"))
+    is_unknown = email.isNotNull() & F.isnull("is_known")
     tallies = {
         "n_rows": F.col("n"),
         "n_bad_period": F.col("n_bad"),
         "n_no_email": F.when(email.isNull(), F.col("n")).otherwise(0),
-        "n_unknown_email": F.when(email.isNotNull() & F.isnull("is_known"), F.col("n")).otherwise(0),
+        "n_unknown_email": F.when(is_unknown, F.col("n")).otherwise(0),
     }
 
     def changes(batch: DataFrame) -> dict[str, Change]:
@@ -57,13 +58,8 @@ def track_latest_periods(
     template: DataFrame, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
     """Keep the newest figures sent for each period; a late sheet never overwrites a newer one."""
-    latest = (
-        usable_rows(template, keep=["uploaded_at", "row_id"])
-        .groupBy(SENT_PERIOD)
-        .agg(newest_row().alias("row"), F.count("*").alias("n_rows"))
-        .select("*", "row.*")
-        .select(*SENT_PERIOD, "row_id", "uploaded_at", *FIGURES, "n_rows")
-    )
+    periods = newest_periods(usable_rows(template, keep=SENDING_ORDER))
+    latest = periods.select(*SENT_PERIOD, "row_id", "uploaded_at", *FIGURES, "n_rows")
     return start_committing(latest, store, lambda rows: {LATEST: Upsert(rows, SENT_PERIOD)}, every)
 
 
@@ -77,8 +73,9 @@ def alert_on_overlaps(
     """
 
     def changes(batch: DataFrame) -> dict[str, Change]:
-        new = usable_rows(batch, ["row_id"]).groupBy(SENT_PERIOD).agg(F.min("row_id").alias("row_id"))
-        periods = _with_fresh_days(new, store.read(_SEEN) if _SEEN in store else None)
+        rows = usable_rows(batch, keep=["row_id"])
+        sent = rows.groupBy(SENT_PERIOD).agg(F.min("row_id").alias("row_id"))
+        periods = _with_fresh_days(sent, store.read(_SEEN) if _SEEN in store else None)
         claimed = (length_in_days() - F.col("fresh_days")).alias("days_claimed")
         alerts = periods.select("row_id", *SENT_PERIOD, claimed).filter(F.col("days_claimed") > 0)
         return {_SEEN: Append(periods), ALERTS: Append(alerts)}
@@ -100,25 +97,32 @@ def _with_fresh_days(periods: DataFrame, seen: DataFrame | None) -> DataFrame:
     return materialise(new.join(fresh, "row_id", "left").fillna(0, "fresh_days"))
 
 
-def stream_upload_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_upload_quality(
+    spark: SparkSession, data_dir: str, target: str | None = None, every: str | None = None
+) -> DataFrame:
     """The daily fault counts once the stream of template rows has caught up."""
-    store = TableStore(spark, work_folder(spark, QUALITY))
+    store = TableStore(spark, target or work_folder(spark, QUALITY))
     template = stream_table(spark, data_dir, "leave_template_rows")
-    track_upload_quality(template, read_table(spark, data_dir, "employees"), store).awaitTermination()
+    employees = read_table(spark, data_dir, "employees")
+    track_upload_quality(template, employees, store, every).awaitTermination()
     return store.read(QUALITY)
 
 
-def stream_period_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_period_latest(
+    spark: SparkSession, data_dir: str, target: str | None = None, every: str | None = None
+) -> DataFrame:
     """The newest figures of every period once the stream of template rows has caught up."""
-    store = TableStore(spark, work_folder(spark, LATEST))
+    store = TableStore(spark, target or work_folder(spark, LATEST))
     template = stream_table(spark, data_dir, "leave_template_rows")
-    track_latest_periods(template, store).awaitTermination()
+    track_latest_periods(template, store, every).awaitTermination()
     return store.read(LATEST)
 
 
-def stream_overlap_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_overlap_alerts(
+    spark: SparkSession, data_dir: str, target: str | None = None, every: str | None = None
+) -> DataFrame:
     """All alerts about doubly claimed days once the stream of template rows has caught up."""
-    store = TableStore(spark, work_folder(spark, ALERTS))
+    store = TableStore(spark, target or work_folder(spark, ALERTS))
     template = stream_table(spark, data_dir, "leave_template_rows")
-    alert_on_overlaps(template, store).awaitTermination()
+    alert_on_overlaps(template, store, every).awaitTermination()
     return store.read(ALERTS)

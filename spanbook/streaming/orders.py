@@ -18,6 +18,7 @@ from spanbook.plans.orders.nutrition import FACTS, is_good_answer, parse_respons
 from spanbook.sources.landed import stream_table
 from spanbook.sources.scratch import materialise, work_folder
 from spanbook.sources.store import Append, Change, TableStore, Upsert
+from spanbook.streaming.deliveries import first_deliveries
 from spanbook.streaming.runner import start_committing
 
 DEMAND = "fruit_demand"
@@ -43,7 +44,7 @@ def take_orders_live(
             REFUSED: Append(refused_runs(batch, catalog)),
         }
 
-    submissions = runs.filter("submitted").dropDuplicates(["run_id"])
+    submissions = first_deliveries(runs.filter("submitted"), "run_id")
     return start_committing(submissions, store, changes, every)
 
 
@@ -52,13 +53,12 @@ def track_fruit_demand(
 ) -> StreamingQuery:
     """Keep the orders per fruit in one-hour windows every quarter hour, and how many came late."""
     is_late = F.col("received_at") - F.col("ran_at") > LATE_AFTER
+    orders = accepted_runs(runs, catalog).select("run_id", "ran_at", "received_at", "selections")
     demand = (
-        accepted_runs(runs, catalog)
-        .select("run_id", "ran_at", "selections", is_late.alias("is_late"))
-        .dropDuplicates(["run_id"])
+        first_deliveries(orders, "run_id")
         .withColumn("fruit_name", F.explode(F.array_distinct("selections")))
         .groupBy(F.window("ran_at", "1 hour", "15 minutes"), "fruit_name")
-        .agg(F.count("*").alias("n_orders"), F.count_if("is_late").alias("n_late"))
+        .agg(F.count("*").alias("n_orders"), F.count_if(is_late).alias("n_late"))
         .select(F.col("window.start").alias("window_start"), "fruit_name", "n_orders", "n_late")
     )
     key = ["window_start", "fruit_name"]
@@ -88,12 +88,10 @@ def track_visits(runs: DataFrame, store: TableStore, every: str | None = None) -
         return {VISITS: Upsert(visits.withColumn("outcome", outcome), ["session_id"])}
 
     has_choice = (F.array_size("selections") > 0).alias("has_choice")
-    distinct_runs = (
-        runs.dropna(subset="session_id")
-        .select("run_id", "session_id", "ran_at", "submitted", has_choice)
-        .dropDuplicates(["run_id"])
+    in_sessions = runs.dropna(subset="session_id").select(
+        "run_id", "session_id", "ran_at", "submitted", has_choice
     )
-    return start_committing(distinct_runs, store, changes, every)
+    return start_committing(first_deliveries(in_sessions, "run_id"), store, changes, every)
 
 
 def _visit_pieces(runs: DataFrame) -> DataFrame:
@@ -130,31 +128,40 @@ def track_nutrition(
     )
 
 
-def order_intake_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_intake_stream(
+    spark: SparkSession, data_dir: str, target: str | None = None, every: str | None = None
+) -> DataFrame:
     """The orders taken from the live log once it has caught up."""
-    store = TableStore(spark, work_folder(spark, ORDERS))
+    store = TableStore(spark, target or work_folder(spark, ORDERS))
     runs = stream_table(spark, data_dir, "form_runs")
-    take_orders_live(runs, read_catalog(spark, data_dir), store).awaitTermination()
+    take_orders_live(runs, read_catalog(spark, data_dir), store, every).awaitTermination()
     return store.read(ORDERS)
 
 
-def stream_fruit_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fruit_demand(
+    spark: SparkSession, data_dir: str, target: str | None = None, every: str | None = None
+) -> DataFrame:
     """The sliding hourly demand per fruit once the live log has caught up."""
-    store = TableStore(spark, work_folder(spark, DEMAND))
+    store = TableStore(spark, target or work_folder(spark, DEMAND))
     runs = stream_table(spark, data_dir, "form_runs")
-    track_fruit_demand(runs, read_catalog(spark, data_dir), store).awaitTermination()
+    track_fruit_demand(runs, read_catalog(spark, data_dir), store, every).awaitTermination()
     return store.read(DEMAND)
 
 
-def stream_form_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_form_visits(
+    spark: SparkSession, data_dir: str, target: str | None = None, every: str | None = None
+) -> DataFrame:
     """All visits, SUBMITTED, ABANDONED or only BROWSED, once the live log has caught up."""
-    store = TableStore(spark, work_folder(spark, VISITS))
-    track_visits(stream_table(spark, data_dir, "form_runs"), store).awaitTermination()
+    store = TableStore(spark, target or work_folder(spark, VISITS))
+    track_visits(stream_table(spark, data_dir, "form_runs"), store, every).awaitTermination()
     return store.read(VISITS).drop("n_with_choice")
 
 
-def stream_nutrition_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_nutrition_upsert(
+    spark: SparkSession, data_dir: str, target: str | None = None, every: str | None = None
+) -> DataFrame:
     """The current facts per search term once the stream of answers has caught up."""
-    store = TableStore(spark, work_folder(spark, CURRENT_FACTS))
-    track_nutrition(stream_table(spark, data_dir, "nutrition_responses"), store).awaitTermination()
+    store = TableStore(spark, target or work_folder(spark, CURRENT_FACTS))
+    responses = stream_table(spark, data_dir, "nutrition_responses")
+    track_nutrition(responses, store, every).awaitTermination()
     return store.read(CURRENT_FACTS)

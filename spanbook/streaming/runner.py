@@ -1,15 +1,21 @@
 """Running a stream into a table store, with every micro-batch applied exactly once."""
 
 import posixpath
-from collections.abc import Callable, Mapping
+import threading
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from spanbook.sources.store import Change, TableStore
 
 LAST_BATCH = "last_batch"
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STARTING = threading.Lock()
+
 
 def start(
     stream: DataFrame,
@@ -23,13 +29,30 @@ def start(
     caught up. Its position is saved inside the store, so each stream needs a store of its own.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
+    writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", posixpath.join(store.root, "stream"))
         .foreachBatch(on_batch)
         .trigger(**trigger)
-        .start()
     )
+    with _STARTING, _state_on_disk(stream.sparkSession):
+        return writer.start()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Let a query started here keep its state in RocksDB, unless the session has chosen a store.
+
+    Without a watermark the state grows with the data, and the default store holds it on the heap.
+    """
+    if spark.conf.get(_STATE_STORE, None):
+        yield
+        return
+    spark.conf.set(_STATE_STORE, _ROCKS_DB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_STORE)
 
 
 def start_committing(

@@ -1,23 +1,19 @@
 """The Spark session and the sets of input tables that the tests share."""
 
 import os
+import uuid
 
 import pytest
 
-from spanbook.session import build_session
+from spanbook.session import local_session
 from tests import odd_rows
 from tests.support import Tables
 
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
-        "spark.ui.showConsoleProgress": "false",
-    }
-    session = build_session("local[*]", settings)
-    session.sparkContext.setLogLevel("ERROR")
+    session = local_session(cores=8)
+    session.sparkContext.setLogLevel("OFF")
     return session
 
 
@@ -44,3 +40,24 @@ def empty_tables(tmp_path_factory):
 @pytest.fixture(scope="session", params=["sample", "odd"])
 def tables(request):
     return request.getfixturevalue(f"{request.param}_tables")
+
+
+@pytest.fixture
+def plain_shuffles(spark):
+    """No broadcasts and no re-planning, so that rows land where they would on large tables."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
+@pytest.fixture
+def database_url(spark):
+    """A new Derby database inside the Spark JVM; it opens no port and writes no file."""
+    jvm = spark._jvm
+    jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    url = f"jdbc:derby:memory:test_{uuid.uuid4().hex}"
+    jvm.java.sql.DriverManager.getConnection(f"{url};create=true").close()
+    return url

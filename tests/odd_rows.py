@@ -8,13 +8,14 @@ import random
 from datetime import date, datetime, timedelta
 
 from spanbook.operators.skew import MIN_HOT_ROWS
+from spanbook.schemas import NUTRIENTS
 
 HOT_ROWS = MIN_HOT_ROWS * 3 // 2
 PLACEHOLDER = "nobody@mail.example"
 SHARED = "team@mail.example"
 BIG = 2**40
 
-_PEOPLE = [f"{name}{n}@{host}.example" for name, host in (("ana", "a"), ("o'b", "b")) for n in range(45)]
+_PEOPLE = [form.format(n) for form in ("ana{}@a.example", "o'b{}@b.example") for n in range(45)]
 _ODD_EMAILS = [None, "", " ", "-", "ANA1@a.example", " ana2@a.example", "ana3@a.example\t", "é@😀"]
 _ODD_DATES = [None, "", "2024", "2024-2", " 2023-1-2 ", "2024-02-30", "45352", "2099-12-31", "n/a"]
 _COUNTS = ["15", "15", "15.0", "7.9", "-1", "0", " 3 ", "7,5", "2147483647", "2147483648", "", None]
@@ -74,7 +75,7 @@ def template_rows(dice):
 
 def employees(dice):
     emails = [PLACEHOLDER, SHARED, *_PEOPLE[5:], *dice.choices(_PEOPLE, k=50), *_ODD_EMAILS]
-    padded = [f" {email}" if email in _PEOPLE and dice.random() < 0.3 else email for email in emails]
+    padded = [f" {text}" if text in _PEOPLE and dice.random() < 0.3 else text for text in emails]
     padded += dice.choices([SHARED, f"{SHARED} "], k=HOT_ROWS)
     return list(enumerate(padded, start=BIG))
 
@@ -87,9 +88,10 @@ def balances(dice):
     periods = [tuple(None if dice.random() < 0.02 else v for v in period) for period in periods]
     periods += [(BIG, date(2019, 2, 1), date(2019, 3, 1))] * HOT_ROWS
     counts = [15, 15, 10, 5, 5, 0, -5, None, 2**31 - 1, -(2**31)]
+    flags = [1, 1, 0, None]
     times = [None, datetime(2024, 3, 31, 2, 30), datetime(2025, 1, 1, 0, 0, 0, 1)]
     return [
-        (*period, *dice.choices(counts, k=3), dice.choice([1, 1, 0, None]), *dice.choices(times, k=2))
+        (*period, *dice.choices(counts, k=3), dice.choice(flags), *dice.choices(times, k=2))
         for period in periods
     ]
 
@@ -112,9 +114,8 @@ def form_runs(dice):
         ran_at = _moment(dice, timedelta(minutes=15), 2000 if session == BIG else 60)
         received_at = ran_at + timedelta(seconds=dice.choice([-5, 1, 600, 600.5, 90_000]))
         submitted = dice.choice([True, False, False, None])
-        runs.append(
-            (BIG + number, session, ran_at, received_at, dice.choice(_NAMES), selections(), submitted)
-        )
+        name = dice.choice(_NAMES)
+        runs.append((BIG + number, session, ran_at, received_at, name, selections(), submitted))
     return runs + dice.choices(runs, k=200)
 
 
@@ -124,7 +125,11 @@ def drink_orders(dice):
         return dice.choice(["", " "]) + dice.choice([" ", " ", "  ", ""]).join(words)
 
     orders = [
-        (_moment(dice, timedelta(days=3), 60), dice.choice([text(), text(), None]), dice.choice(_NAMES))
+        (
+            _moment(dice, timedelta(days=3), 60),
+            dice.choice([text(), text(), None]),
+            dice.choice(_NAMES),
+        )
         for _ in range(250)
     ]
     orders += [(None, "Fig ", "Ana"), *dice.choices(orders, k=30)]
@@ -135,13 +140,14 @@ def drink_orders(dice):
 def nutrition_responses(dice):
     def body():
         values = [52, 9.4, 1e-3, -0.5, 10**20, None, "9.4 g", "7", True, [1], {"fat": 1}]
-        facts = {name: dice.choice(values) for name in ("calories", "sugar", "fat", "Protein", "protein")}
+        facts = {name: dice.choice(values) for name in (*NUTRIENTS, "Protein")}
         members = {
             "family": dice.choice(["Rosaceae", 'Añ"o', "", 5, None, ["x"]]),
             "nutrition": dice.choice([facts] * 8 + [{}, None, [facts], "none"]),
         }
         text = json.dumps(members, indent=dice.choice([None, 1]))
-        return dice.choice([text] * 12 + [f" {text}\n", f"[{text}]", text[:-1], text * 2, "<p>", None])
+        odd = [f" {text}\n", f"[{text}]", text[:-1], text * 2, "<p>", None]
+        return dice.choice([text] * 12 + odd)
 
     terms = [None, "unlisted", *(name.strip().lower() for name in _FRUITS[:-1])]
     responses = [
@@ -154,4 +160,6 @@ def nutrition_responses(dice):
         )
         for number in range(500)
     ]
+    for day, status in ((1, 500), (2, None), (4, 429), (5, 404)):
+        responses.append((day, "kiwi", datetime(2025, 9, day), status, None))
     return responses + dice.choices(responses, k=30)

@@ -1,6 +1,8 @@
 """Writing input tables and comparing results."""
 
 from collections import Counter
+from datetime import date
+from itertools import count
 from pathlib import Path
 
 import duckdb
@@ -24,13 +26,44 @@ _ARROW_TYPES = {
 }
 
 
+class Stopped(Exception):
+    """Raised by a test to stop a job at a chosen point."""
+
+
+def stop_at_call(monkeypatch, owner, method, number=1, after=False):
+    """Make the ``number``-th call of a method raise :class:`Stopped`, before or after its work."""
+    original, calls = getattr(owner, method), count(1)
+
+    def stopping(*args, **kwargs):
+        if next(calls) != number:
+            return original(*args, **kwargs)
+        if after:
+            original(*args, **kwargs)
+        raise Stopped
+
+    monkeypatch.setattr(owner, method, stopping)
+
+
+def day(text):
+    return text and date.fromisoformat(text)
+
+
+def frame(spark, rows, schema):
+    """A DataFrame of tuples; a short one ends in nulls. ``schema`` may name a landed table."""
+    schema = LANDED_TABLES.get(schema, schema)
+    return spark.createDataFrame(_arrow_table(rows, schema), schema)
+
+
+def _arrow_table(rows, schema):
+    fields = dict(field.split() for field in schema.split(", "))
+    types = pa.schema({column: _ARROW_TYPES[kind] for column, kind in fields.items()})
+    return pa.Table.from_pylist([dict(zip(fields, row)) for row in rows], types)
+
+
 def write_rows(path, name, rows):
     """Write tuples as one Parquet file in the layout of the landed table ``name``."""
-    fields = [field.split() for field in LANDED_TABLES[name].split(", ")]
-    schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in fields})
     Path(path).parent.mkdir(parents=True, exist_ok=True)
-    records = [dict(zip(schema.names, row)) for row in rows]
-    pq.write_table(pa.Table.from_pylist(records, schema), path)
+    pq.write_table(_arrow_table(rows, LANDED_TABLES[name]), path)
 
 
 class Tables:
@@ -51,7 +84,7 @@ class Tables:
         return table_path(self.folder, name)
 
     def rows(self, name):
-        return self.sql(f"FROM {name}")
+        return [tuple(row.values()) for row in pq.read_table(self.path(name)).to_pylist()]
 
     def sql(self, query, columns="*"):
         with duckdb.connect() as database:
@@ -65,12 +98,15 @@ def tuples(rows):
     return [tuple(row) for row in (rows.collect() if isinstance(rows, DataFrame) else rows)]
 
 
-def assert_same_rows(actual, expected):
+def assert_same_rows(actual, expected, where=""):
     """The same rows as often each, in any order; floats may differ by rounding."""
     actual, expected = Counter(tuples(actual)), Counter(tuples(expected))
 
+    def exact_part(row):
+        return repr([value for value in row if type(value) is not float])
+
     def in_order(rows):
-        return sorted(rows.elements(), key=lambda row: repr([v for v in row if type(v) is not float]))
+        return sorted(rows.elements(), key=exact_part)
 
     extra, missing = in_order(actual - expected), in_order(expected - actual)
     near = [
@@ -78,7 +114,9 @@ def assert_same_rows(actual, expected):
         for row in missing
     ]
     if extra != near:
-        pytest.fail(f"{len(extra)} extra: {extra[:3]}\n{len(missing)} missing: {missing[:3]}")
+        raise AssertionError(
+            f"{where}\n{len(extra)} extra: {extra[:3]}\n{len(missing)} missing: {missing[:3]}"
+        )
 
 
 def largest_partition_share(rows):

@@ -1,0 +1,84 @@
+"""The load into a relational database."""
+
+from datetime import datetime
+
+import pytest
+from py4j.protocol import Py4JJavaError
+
+from spanbook.jobs.database_load import load_into_database
+from spanbook.jobs.load import BALANCES, QUERY_RUN_TIME, REJECTS, LoadCounts
+from spanbook.jobs.load_sql import REJECT_LEDGER, SAVED_ROWS, TABLE_AFTER_LOAD
+from spanbook.schemas import LOAD_INPUTS
+from spanbook.sources.database import DatabaseTable
+from spanbook.sources.landed import read_tables
+from spanbook.sources.store import TableStore
+from tests.support import assert_same_rows, frame, stop_at_call, tuples
+
+PAIRS = "id bigint, n int"
+BEFORE = [(1, 10), (1, 10), (2, 20), (None, 30)]
+
+
+def table_names(spark, url):
+    names = spark.read.jdbc(url, "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') t")
+    return [name.lower() for (name,) in tuples(names)]
+
+
+@pytest.fixture
+def pairs(spark, database_url):
+    table = DatabaseTable(spark, database_url, "pairs")
+    table.create(frame(spark, BEFORE, PAIRS))
+    return table
+
+
+def test_the_table_ends_as_a_file_table_would(spark, odd_tables, database_url, tmp_path):
+    template, employees, balances = read_tables(spark, odd_tables.folder, *LOAD_INPUTS)
+    their_names = {"employee_id": "staffNo", "period_start": "first day"}
+    table = DatabaseTable(spark, database_url, BALANCES, columns=their_names)
+    table.create(balances)
+    ledger = TableStore(spark, str(tmp_path))
+
+    counts = load_into_database(template, employees, table, ledger, QUERY_RUN_TIME)
+
+    after, saved, rejects = map(odd_tables.sql, (TABLE_AFTER_LOAD, SAVED_ROWS, REJECT_LEDGER))
+    assert_same_rows(table.read("employee_id"), after)
+    assert_same_rows(ledger.read(REJECTS), rejects)
+    deleted = balances.count() + len(saved) - len(after)
+    assert counts == LoadCounts(len(saved), deleted, len(rejects))
+    assert table_names(spark, database_url) == [BALANCES]
+
+
+def test_a_failed_insert_rolls_the_delete_back(spark, pairs):
+    too_large = frame(spark, [(3, 2**40)], "id bigint, n bigint")
+    with pytest.raises(Py4JJavaError, match="outside the range"):
+        pairs.delete_and_insert(frame(spark, [(1,)], "id bigint"), too_large)
+    assert_same_rows(pairs.read("id"), BEFORE)
+    assert table_names(spark, pairs.url) == ["pairs"]
+
+
+def test_rows_staged_twice_by_a_repeated_task_are_added_once(spark, pairs, monkeypatch):
+    write = pairs._write
+    monkeypatch.setattr(pairs, "_write", lambda rows, *args: write(rows.union(rows), *args))
+    keys = frame(spark, [(1,), (None,)], "id bigint")
+    assert pairs.delete_and_insert(keys, frame(spark, [(1, 11)], PAIRS)) == (2, 1)
+    assert_same_rows(pairs.read("id"), [(1, 11), (2, 20), (None, 30)])
+
+
+def test_nothing_is_written_when_nothing_changes(spark, database_url, tmp_path, monkeypatch):
+    table = DatabaseTable(spark, database_url, BALANCES)
+    template, employees, balances = (frame(spark, [], name) for name in LOAD_INPUTS)
+    table.create(balances)
+    stop_at_call(monkeypatch, DatabaseTable, "delete_and_insert")
+    ledger = TableStore(spark, str(tmp_path))
+    counts = load_into_database(template, employees, table, ledger, datetime(2026, 1, 1))
+    assert counts == LoadCounts(0, 0, 0)
+
+
+def test_the_jdbc_class_can_be_named(spark, pairs):
+    properties = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    assert_same_rows(DatabaseTable(spark, pairs.url, "pairs", properties).read("id"), BEFORE)
+
+
+def test_a_table_name_cannot_carry_sql(spark):
+    # The injection is made up for the test.
+    with pytest.raises(ValueError, match="not a plain table name"):
+        DatabaseTable(spark, "jdbc:derby:memory:unused", "t; DROP TABLE u")

@@ -1,8 +1,9 @@
-"""Every query that SQL can state gives the rows of that SQL, on sample and on odd tables."""
+"""Every query that SQL can state gives the rows of that SQL, on sample, odd and empty tables."""
+
+from functools import partial
 
 import pytest
 
-from spanbook.cli import named_queries
 from spanbook.jobs import load_sql, maintenance_sql
 from spanbook.jobs import orders_sql as order_jobs_sql
 from spanbook.plans.leave import (
@@ -10,6 +11,7 @@ from spanbook.plans.leave import (
     balances_sql,
     conflicts_sql,
     identity_sql,
+    rejects_sql,
     review_sql,
     template_sql,
     uploads_sql,
@@ -21,6 +23,8 @@ from spanbook.plans.orders import (
     intake_sql,
     nutrition_sql,
 )
+from spanbook.queries import named_queries
+from spanbook.runtime import side_by_side
 from spanbook.streaming import leave_sql as leave_streams_sql
 from spanbook.streaming import orders_sql as order_streams_sql
 from tests.support import assert_same_rows
@@ -29,6 +33,7 @@ QUERIES = named_queries()
 SQL = {
     "leave_load": load_sql.TABLE_AFTER_LOAD,
     "leave_load_lossless": load_sql.TABLE_AFTER_LOSSLESS_LOAD,
+    "leave_saved_rows": load_sql.SAVED_ROWS,
     "leave_reject_ledger": load_sql.REJECT_LEDGER,
     "leave_keyed_delete": maintenance_sql.WITHDRAWN_PERIODS,
     "stored_repeat_repair": maintenance_sql.TABLE_WITHOUT_REPEATS,
@@ -41,6 +46,8 @@ SQL = {
     "leave_load_summary": review_sql.LOAD_SUMMARY,
     "stored_periods_of_batch": review_sql.STORED_PERIODS_OF_BATCH,
     "clash_pairs": review_sql.CLASH_PAIRS,
+    "candidate_outcomes": review_sql.CANDIDATE_OUTCOMES,
+    "reject_notices": rejects_sql.REJECT_NOTICES,
     "leave_change_set": review_sql.CHANGE_SET,
     "lost_period_audit": review_sql.LOST_PERIODS,
     "template_stored_diff": review_sql.TEMPLATE_STORED_DIFFERENCES,
@@ -63,6 +70,7 @@ SQL = {
     "form_nutrition_panel": nutrition_sql.FACTS_SHOWN,
     "order_nutrition_totals": nutrition_sql.ORDER_TOTALS,
     "option_lookup_health": nutrition_sql.LOOKUP_HEALTH,
+    "nutrition_outages": nutrition_sql.OUTAGES,
     "order_ingredients_split": ingredients_sql.ORDER_PIECES,
     "fruit_demand_weekly": ingredients_sql.WEEKLY_DEMAND,
     "top_recipes": baskets_sql.MONTHLY_TOP_RECIPES,
@@ -80,14 +88,17 @@ SQL = {
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_query_matches_its_sql(spark, tables, name):
-    result = QUERIES[name](spark, tables.folder)
-    expected = tables.sql(SQL[name], result.columns)
-    assert expected, "the tables give this query nothing to find"
-    assert_same_rows(result, expected)
+def test_query_matches_its_sql(spark, sample_tables, odd_tables, empty_tables, name):
+    def compare(tables):
+        result = QUERIES[name](spark, tables.folder)
+        expected = tables.sql(SQL[name], result.columns)
+        assert expected or tables is empty_tables, f"{tables.folder} has nothing to find"
+        assert_same_rows(result, expected, where=tables.folder)
+
+    every_set = (sample_tables, odd_tables, empty_tables)
+    side_by_side(spark, *[partial(compare, tables) for tables in every_set])
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_takes_empty_tables(spark, empty_tables, name):
-    result = QUERIES[name](spark, empty_tables.folder)
-    assert_same_rows(result, empty_tables.sql(SQL[name], result.columns) if name in SQL else [])
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - SQL.keys()))
+def test_query_without_sql_takes_empty_tables(spark, empty_tables, name):
+    assert QUERIES[name](spark, empty_tables.folder).collect() == []
