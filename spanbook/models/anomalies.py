@@ -38,15 +38,16 @@ class _Trait:
         """An aggregate: the usual value."""
         return F.percentile_approx(self.value, 0.5, _MEDIAN_ACCURACY).alias(self.usual)
 
-    def finding(self, common: float | None) -> Column:
+    def deviation(self, common: float | None) -> Column:
         """How many tolerances the value is from the employee's usual one, or from ``common``."""
-        # Each person's year starts on a day of their own, so there is no common one to expect.
-        distance = F.abs(self.value - F.coalesce(self.usual, F.lit(None if self.cycle else common)))
         if self.cycle:
-            distance = F.least(distance, self.cycle - distance)
-        known = F.coalesce(distance / self.tolerance, F.lit(0.0))
-        deviation = F.when(self.value.isNull(), _MISSING_DEVIATION).otherwise(known)
-        return F.struct(deviation.alias("deviation"), F.lit(self.name).alias("trait"))
+            # Each person's year starts on a day of their own, so there is no common one to expect.
+            half = self.cycle / 2
+            distance = half - F.abs(half - F.abs(self.value - F.col(self.usual)))
+        else:
+            distance = F.abs(self.value - F.coalesce(self.usual, F.lit(common)))
+        unknown = F.when(self.value.isNull(), _MISSING_DEVIATION).otherwise(0.0)
+        return F.coalesce(distance / self.tolerance, unknown)
 
 
 def _traits() -> list[_Trait]:
@@ -71,18 +72,23 @@ def score_anomalies(template: DataFrame, employees: DataFrame, balances: DataFra
     traits = _traits()
     history = balances.filter(is_sound())
     everybody = history.agg(*[trait.median() for trait in traits]).first()
-    findings = [trait.finding(everybody[trait.usual]) for trait in traits]
-    worst = F.greatest(*findings)
+    deviations = {f"off_{trait.name}": trait.deviation(everybody[trait.usual]) for trait in traits}
+    worst = F.greatest(*deviations)
+    causes = [F.when(F.col(f"off_{trait.name}") == worst, trait.name) for trait in traits]
 
     periods = newest_periods(normalise(template, keep=SENDING_ORDER))
     profiles = _profiles(history, employees, traits)
-    return salted_join(periods, profiles, ["person_email"], "left", hot_emails(template)).select(
-        *SENT_PERIOD,
-        "row_id",
-        "employee_id",
-        F.coalesce("n_history", F.lit(0)).alias("n_history"),
-        sum(F.log1p(found["deviation"]) for found in findings).alias("anomaly_score"),
-        F.when(worst["deviation"] > 1, worst["trait"]).alias("main_cause"),
+    return (
+        salted_join(periods, profiles, ["person_email"], "left", hot_emails(template))
+        .withColumns(deviations)
+        .select(
+            *SENT_PERIOD,
+            "row_id",
+            "employee_id",
+            F.coalesce("n_history", F.lit(0)).alias("n_history"),
+            sum(map(F.log1p, deviations)).alias("anomaly_score"),
+            F.when(worst > 1, F.coalesce(*causes)).alias("main_cause"),
+        )
     )
 
 

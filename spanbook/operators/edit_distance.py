@@ -1,131 +1,127 @@
-"""Exact similarity joins for texts one or two edits apart.
+"""An exact similarity join for texts at most two edits apart.
 
-An edit inserts, deletes or replaces one code point. Texts meet on signatures that near texts must
-share. Hashes only route them; the texts themselves decide.
+An edit inserts, deletes or replaces one code point. Cut a text into segments, and two edits touch
+at most two of them. So near texts share a *signature*: the hash of everything but two segments.
+
+Where many targets share a signature, as with numbered mailboxes in one domain, they are not all
+compared. They can differ from a probe only within the two segments left out, so the search is
+repeated on just those, which are a third as long. Hashes only route texts; the texts decide.
 """
 
+from collections.abc import Sequence
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spanbook.operators.skew import across_cores, find_hot_keys, salted_join
+from spanbook.operators.barrier import computed_once
+from spanbook.operators.skew import HotKeys, across_cores, find_hot_keys, salted_join
 from spanbook.sources.scratch import materialise
 
 MAX_DISTANCE = 2
-FIRST_SEGMENTS = 6
+SEGMENTS = 6
 # A signature shared by more targets than this is refined instead of compared against.
-MAX_BUCKET = 256
-
-
-def one_edit_links(texts: DataFrame) -> DataFrame:
-    """Links ``a``, ``b`` that connect the same texts as all pairs one edit apart would.
-
-    ``texts`` has distinct values in the column ``text`` and is read twice. Texts that are equal
-    once the same position is removed are all one edit from each other, so each is linked to just
-    one of them, or to the shortened text if that exists. Links grow with the texts, not the pairs.
-    """
-    place = F.col("place")
-    rest = F.when(place == 0, F.col("text")).otherwise(F.overlay("text", F.lit(""), place, 1))
-    texts = across_cores(texts, "text").withColumn("text_hash", F.xxhash64("text"))
-
-    # Most shortened forms occur once. They are weeded out as numbers, before any text is shuffled.
-    shared = (
-        texts.withColumn("place", F.explode(F.sequence(F.lit(0), F.length("text"))))
-        .select("text_hash", "place", F.xxhash64(rest).alias("rest_hash"))
-        .withColumn("n", F.count("*").over(Window.partitionBy("rest_hash")))
-        .filter(F.col("n") > 1)
-    )
-    shortened = F.max(F.when(place == 0, F.col("text"))).over(Window.partitionBy("rest"))
-    first_peer = F.min("text").over(Window.partitionBy("rest", "place"))
-    return (
-        texts.join(shared, "text_hash")
-        .withColumn("rest", rest)
-        .select(F.col("text").alias("a"), F.coalesce(shortened, first_peer).alias("b"))
-        .filter(F.col("a") != F.col("b"))
-    )
+MAX_BUCKET = 128
 
 
 def near_matches(probes: DataFrame, targets: DataFrame, max_bucket: int = MAX_BUCKET) -> DataFrame:
-    """Every ``probe``, ``target`` and ``distance`` at most two edits apart, possibly repeated.
+    """Each ``probe`` text with every row of ``targets`` within two edits, and their ``distance``.
 
-    Both inputs have distinct values in the column ``text`` and are read several times. A target is
-    cut into segments; two edits touch at most two, so the others appear in the probe unchanged.
-    Where many targets share such a remainder, as with a common mail domain, the texts concerned
-    are cut twice as finely and tried again. Nothing is dropped: at one code point per segment,
-    whatever still shares a signature is a true match.
+    Both inputs have distinct values in the column ``text`` and are read several times. A match
+    that is found both before and after a refinement comes twice.
     """
+    text_id = F.xxhash64("text")
+    pairs = _candidates(_uncut(probes), _uncut(targets), max_bucket)
+    hot = find_hot_keys(pairs, ["target_id"])
+    pairs = pairs.join(probes.select(text_id.alias("id"), F.col("text").alias("probe")), "id")
+    identified = targets.withColumn("target_id", text_id)
+    pairs = salted_join(pairs, identified, ["target_id"], "inner", hot)
+    distance = F.levenshtein("probe", "text", MAX_DISTANCE).alias("distance")
+    measured = computed_once(pairs.select("probe", *targets.columns, distance), "distance")
+    return measured.filter(F.col("distance") >= 0)
+
+
+def _candidates(probes: DataFrame, targets: DataFrame, limit: int | None) -> DataFrame:
+    """The ``id`` of each probe with the ``target_id`` values that it meets on a signature."""
     found = []
-    segments, limit = FIRST_SEGMENTS, max_bucket
     while True:
-        asked = _signatures(probes, segments, growths=[-1, 0, 1])
-        offered = _signatures(targets, segments, growths=[0])
+        asked, offered = _cut(probes, growths=[-1, 0, 1]), _cut(targets, growths=[0])
         hot = find_hot_keys(asked, ["signature"])
-        hits = salted_join(asked, _buckets(offered, limit), ["signature"], "inner", hot)
-        compared = materialise(_compare(hits))
-        found.append(compared.dropna().select(F.col("text").alias("probe"), "target", "distance"))
-
-        crowded = compared.filter(F.col("target").isNull())
-        if crowded.isEmpty():
-            return reduce(DataFrame.unionByName, found)
-        signatures = materialise(crowded.select("signature").distinct())
-        hot = find_hot_keys(offered, ["signature"])
-        in_crowd = salted_join(offered, signatures, ["signature"], "left_semi", hot)
-        probes = materialise(crowded.select("text").distinct())
-        targets = materialise(in_crowd.select("text").distinct())
-        segments *= 2
-        if targets.filter(F.length("text") > segments).isEmpty():
+        # Spark takes exploded rows for as small as their source, and might broadcast them.
+        buckets = _buckets(offered, limit).hint("merge")
+        crowd = F.when(F.isnull("target_id"), F.col("signature")).alias("signature")
+        hits = salted_join(asked.drop("rest"), buckets, ["signature"], "inner", hot)
+        hits = materialise(hits.select("id", "target_id", crowd).distinct())
+        found.append(hits.select("id", "target_id").dropna())
+
+        crowds = hits.select("signature").dropna().distinct()
+        if crowds.isEmpty():
+            return reduce(DataFrame.union, found)
+        probes = _within(crowds, asked, hot)
+        targets = _within(crowds, offered, find_hot_keys(offered, ["signature"]))
+        if targets.filter(F.length("rest") > MAX_DISTANCE).isEmpty():
+            # Nothing is left to cut, and the alphabet now bounds the size of a bucket.
             limit = None
 
 
-def _signatures(texts: DataFrame, segments: int, growths: list[int]) -> DataFrame:
-    """A signature for each way to leave out two segments that grew by one of ``growths`` each."""
+def _uncut(texts: DataFrame) -> DataFrame:
+    return texts.select(
+        F.xxhash64("text").alias("id"), F.lit(0).alias("signature"), F.col("text").alias("rest")
+    )
+
+
+def _cut(texts: DataFrame, growths: Sequence[int]) -> DataFrame:
+    """A row for each way to leave out two segments of ``rest``, which become the new ``rest``.
+
+    A probe is cut like the targets that it could come from, had each of the two segments grown by
+    one of ``growths``. Two edits in one segment may count as one there and one in its neighbour.
+    """
     length = F.col("length")
-    n_segments = F.greatest(F.least(length, F.lit(segments)), F.lit(2))
+    n_segments = F.greatest(F.least(length, F.lit(SEGMENTS)), F.lit(2))
+    first, second = F.col("first"), F.col("second")
+    grown = F.col("first_growth") + F.col("second_growth")
 
     def edge(segment: Column) -> Column:
         return F.floor(segment.cast("bigint") * length / n_segments).cast("int")
 
-    def between(left: Column, right: Column, shift: Column) -> Column:
-        return F.substring("text", edge(left) + shift + 1, edge(right) - edge(left))
-
-    first, second = F.col("first"), F.col("second")
-    signature = F.xxhash64(
-        length,
-        first,
-        second,
-        between(F.lit(0), first, F.lit(0)),
-        between(first + 1, second, F.col("first_growth")),
-        between(second + 1, n_segments, F.col("first_growth") + F.col("second_growth")),
-    )
+    edges = {
+        "first_from": edge(first),
+        "first_to": edge(first + 1) + F.col("first_growth"),
+        "second_from": edge(second) + F.col("first_growth"),
+        "second_to": edge(second + 1) + grown,
+    }
+    cuts = pairwise([F.lit(0), *map(F.col, edges), length + grown])
+    parts = [F.substring("rest", begin + 1, end - begin) for begin, end in cuts]
+    signature = F.xxhash64("signature", length, first, second, *parts[0::2])
     return (
-        across_cores(texts, "text")
+        across_cores(texts, "id")
         .withColumn("first_growth", F.explode(F.lit(growths)))
         .withColumn("second_growth", F.explode(F.lit(growths)))
-        .withColumn("length", F.length("text") - F.col("first_growth") - F.col("second_growth"))
+        .withColumn("length", F.length("rest") - grown)
         .withColumn("first", F.explode(F.sequence(F.lit(0), n_segments - 2)))
         .withColumn("second", F.explode(F.sequence(first + 1, n_segments - 1)))
-        .select("text", signature.alias("signature"))
+        .withColumns(edges)
+        .select("id", signature.alias("signature"), F.concat(*parts[1::2]).alias("rest"))
     )
 
 
 def _buckets(offered: DataFrame, limit: int | None) -> DataFrame:
-    """The ``targets`` of each signature; null where there are more than ``limit``."""
+    """Each signature's ``target_id`` values, or one null if there are more than ``limit``."""
+    targets = offered.select("signature", F.col("id").alias("target_id"))
     if limit is None:
-        return offered.groupBy("signature").agg(F.collect_list("text").alias("targets"))
-    rank = F.row_number().over(Window.partitionBy("signature").orderBy("text"))
+        return targets
+    bucket = Window.partitionBy("signature").orderBy("target_id")
+    whole_bucket = bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Spark applies the limit on the rank before the shuffle, so a huge bucket never gathers.
     return (
-        offered.withColumn("rank", rank)
+        targets.withColumn("rank", F.row_number().over(bucket))
         .filter(F.col("rank") <= limit + 1)
-        .groupBy("signature")
-        .agg(F.when(F.count("*") <= limit, F.collect_list("text")).alias("targets"))
+        .withColumn("fits", F.count("*").over(whole_bucket) <= limit)
+        .filter(F.col("fits") | (F.col("rank") == 1))
+        .select("signature", F.when(F.col("fits"), F.col("target_id")).alias("target_id"))
     )
 
 
-def _compare(hits: DataFrame) -> DataFrame:
-    """The near targets of each hit, and one row without a target for a crowded bucket."""
-    return (
-        hits.select("text", "signature", F.explode_outer("targets").alias("target"))
-        .withColumn("distance", F.levenshtein("text", "target", MAX_DISTANCE))
-        .filter(F.col("target").isNull() | (F.col("distance") >= 0))
-    )
+def _within(crowds: DataFrame, signed: DataFrame, hot: HotKeys) -> DataFrame:
+    return materialise(salted_join(signed, crowds, ["signature"], "left_semi", hot).distinct())

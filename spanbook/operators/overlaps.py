@@ -49,8 +49,9 @@ def count_overlaps(periods: DataFrame, person: str) -> DataFrame:
     def of_earlier_starts(ending: str) -> Column:
         return F.sum(F.when(F.col("is_later"), F.col(ending)).otherwise(0))
 
+    # Spark takes exploded rows for as small as their source, and might broadcast them.
     return (
-        halves.join(earlier_half, [*branch, "period_end"])
+        halves.join(earlier_half.hint("merge"), [*branch, "period_end"])
         .groupBy(person, *DATES)
         .agg(
             F.max("n_overlapping").alias("n_overlapping"),

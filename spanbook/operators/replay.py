@@ -28,7 +28,7 @@ from spanbook.sources.scratch import materialise
 ship_with_tasks(__name__)
 
 # One task gets through a shorter history sooner than a second attempt could be scheduled.
-MIN_OFFERS_TO_CUT = 200_000
+MIN_OFFERS_TO_CUT = 1_000_000
 _ROWS_PER_BATCH = 10_000
 
 
@@ -126,7 +126,7 @@ def _replay_chunks(
     arrow_schema = to_arrow_schema(schema)
 
     def replay_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
+        rows = chain.from_iterable(zip(*map(_values, batch.columns)) for batch in batches)
         results = chain.from_iterable(
             _replay(chunk, chunk_rows, len(order))
             for chunk, chunk_rows in groupby(rows, itemgetter(0, 1))
@@ -142,6 +142,11 @@ def _replay_chunks(
     )
 
 
+def _values(column: pa.Array) -> list:
+    """The same as ``to_pylist``, but converted in bulk and many times faster."""
+    return column.to_pandas(integer_object_nulls=True, timestamp_as_object=True).tolist()
+
+
 def _replay(chunk: tuple, rows: Iterable[tuple], order_width: int) -> Iterator[tuple]:
     starts: list[date] = []
     ends: list[date] = []

@@ -16,6 +16,7 @@ MIN_HOT_ROWS = 2_000
 MAX_SHARES = 10_000
 # Hot keys are cut finer than a fair share, because pieces land in partitions at random.
 PIECES_PER_SHARE = 4
+MIN_PIECES = 128
 SAMPLED_ROWS_PER_PIECE = 50
 
 
@@ -49,17 +50,20 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str], min_rows: int = MIN_HOT_R
     shares = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SHARES)
     total = rows.count()
     fair_share = max(total / shares, min_rows)
-    fraction = min(1.0, PIECES_PER_SHARE * SAMPLED_ROWS_PER_PIECE / fair_share)
     if total <= fair_share:
-        return HotKeys(key, {}, fraction)
-    sampled = rows.select(*key).sample(fraction, seed=0).groupBy(F.xxhash64(*key).alias("hash"))
+        return HotKeys(key, {}, sample_fraction=1.0)
+    piece = fair_share / max(PIECES_PER_SHARE, MIN_PIECES / shares)
+    fraction = min(1.0, SAMPLED_ROWS_PER_PIECE / piece)
     hot = (
-        sampled.agg((F.count("*") / (fair_share * fraction)).alias("shares"))
-        .filter(F.col("shares") >= 1)
-        .orderBy(F.desc("shares"), "hash")
+        rows.select(*key)
+        .sample(fraction, seed=0)
+        .groupBy(F.xxhash64(*key).alias("hash"))
+        .agg((F.count("*") / fraction).alias("n_rows"))
+        .filter(F.col("n_rows") >= fair_share)
+        .orderBy(F.desc("n_rows"), "hash")
         .take(shares)
     )
-    return HotKeys(key, {row.hash: round(row.shares * PIECES_PER_SHARE) for row in hot}, fraction)
+    return HotKeys(key, {row.hash: round(row.n_rows / piece) for row in hot}, fraction)
 
 
 def salted_join(

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from spanbook.functions.text import blank_to_null, fold_email
 from spanbook.operators.components import connected_components
-from spanbook.operators.edit_distance import near_matches, one_edit_links
+from spanbook.operators.edit_distance import near_matches
+from spanbook.operators.single_edits import one_edit_links
 from spanbook.operators.skew import HotKeys, find_hot_keys, salted_join
 from spanbook.sources.landed import read_tables
 from spanbook.sources.scratch import materialise
@@ -76,8 +77,7 @@ def suggest_employees(template: DataFrame, employees: DataFrame) -> DataFrame:
     # An address that differs only in case or padding has its answer and need not be searched for.
     probes = materialise(unknown.filter(F.col("employee").isNull()).select("text").distinct())
     nearest = (
-        near_matches(probes, directory.select("text"))
-        .join(directory.withColumnRenamed("text", "target"), "target")
+        near_matches(probes, directory)
         .groupBy(F.col("probe").alias("text"))
         .agg(F.min(F.struct("distance", "employee")).alias("nearest"))
     )

@@ -6,7 +6,8 @@ from collections import Counter, defaultdict
 import pytest
 
 from spanbook.operators.components import MAX_LINKS_IN_TASK, connected_components
-from spanbook.operators.edit_distance import MAX_BUCKET, near_matches, one_edit_links
+from spanbook.operators.edit_distance import MAX_BUCKET, near_matches
+from spanbook.operators.single_edits import one_edit_links
 from spanbook.plans.leave.identity import email_variant_groups, unknown_email_suggestions
 from tests.brute_force import components, edit_distance, one_edit_pairs
 from tests.support import assert_same_rows, frame, tuples
@@ -49,6 +50,16 @@ def test_links_connect_what_all_pairs_would(spark):
     assert components(links) == components(one_edit_pairs(texts))
 
 
+def test_long_texts_are_compared_from_end_to_end(spark):
+    text = "".join(f"{number}@mail.example " for number in range(20_000))
+    texts = [text, f"{text[:-1]}!", f"!{text[1:-1]}?"]
+    assert components(tuples(one_edit_links(text_frame(spark, texts)))) == {frozenset(texts[:2])}
+
+    text = text[:5_000]
+    probes = text_frame(spark, [f"!{text[:-1]}", f"!{text[:-1]}??"])
+    assert tuples(near_matches(probes, text_frame(spark, [text]))) == [(f"!{text[:-1]}", text, 2)]
+
+
 def test_a_clique_gets_one_link_per_member(spark):
     texts = [f"a{chr(code)}b" for code in range(0x4E00, 0x5000)]
     assert one_edit_links(text_frame(spark, texts)).count() == len(texts) - 1
