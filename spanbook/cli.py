@@ -9,6 +9,7 @@ import os
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from spanbook import streaming
@@ -38,6 +39,7 @@ PASSWORD_VARIABLE = "SPANBOOK_DB_PASSWORD"
 
 # Faults that the person running a command can put right; they need no traceback.
 _PLAIN_ERRORS = (
+    AnalysisException,
     FileNotFoundError,
     MissingHeaderError,
     UnreadableTemplateError,

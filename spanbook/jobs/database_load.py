@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from spanbook.jobs.load import LoadCounts, write_ledger
-from spanbook.plans.leave.reconcile import STANDARD, LoadPlan, LoadRules
+from spanbook.plans.leave.reconcile import STANDARD, LoadRules, plan_load
 from spanbook.plans.leave.template import validate
 from spanbook.runtime import side_by_side
 from spanbook.schemas import STORED_PERIOD
@@ -31,7 +31,7 @@ def load_into_database(
     same table. The saved and deleted counts are the database's own. Rejects go to ``ledger``.
     """
     stored = materialise(target.read(split_on="employee_id").select(STORED_PERIOD))
-    plan = LoadPlan(validate(template), employees, stored, rules)
+    plan = plan_load(validate(template), employees, stored, rules)
     keys, rows, rejects = side_by_side(
         target.spark,
         lambda: materialise(plan.deletes().select(STORED_PERIOD)),

@@ -18,7 +18,6 @@ from spanbook.schemas import DATES, DAY_COUNTS, FIGURES, SENT_PERIOD, STORED_PER
 from spanbook.sources.scratch import materialise
 
 STORED_DATES = ["stored_start", "stored_end"]
-_AS_STORED = dict(zip(DATES, STORED_DATES))
 
 
 @dataclass(frozen=True)
@@ -64,11 +63,14 @@ class Directory:
 
     An email *checks* the employees whose stored periods can refuse its candidates and *owns* those
     who receive them. The two differ only for employees whose stored email is padded.
+
+    ``balances`` is only sampled for hot employees, so a directory also serves its later versions.
     """
 
     def __init__(
         self, employees: DataFrame, balances: DataFrame, rules: LoadRules = STANDARD
     ) -> None:
+        self.rules = rules
         owned = F.trim("email")
         checked = owned if rules.trim_stored_emails else F.col("email")
         self._links = (
@@ -81,7 +83,6 @@ class Directory:
                 (F.col("person_email") == owned).alias("owns"),
             )
         )
-        self._stored = balances.select(STORED_PERIOD).withColumnsRenamed(_AS_STORED)
         self.hot_emails, self.hot_employees = side_by_side(
             employees.sparkSession,
             lambda: find_hot_keys(self._links, ["person_email"]),
@@ -90,52 +91,44 @@ class Directory:
 
     def owned(self) -> DataFrame:
         """Each ``person_email`` that has owners, with their number."""
-        owners = self._links.filter("owns")
-        return owners.groupBy("person_email").agg(F.count("*").alias("n_owners"))
+        owning = self._links.filter("owns")
+        return owning.groupBy("person_email").agg(F.count("*").alias("n_owners"))
 
     def with_employees(self, rows: DataFrame) -> DataFrame:
         """Pair ``rows``, a few per email, with every employee that the email checks or owns."""
         return salted_join(self._links, rows, ["person_email"], "inner", self.hot_emails)
 
-    def with_stored_rows(self, rows: DataFrame) -> DataFrame:
+    def with_stored_rows(self, rows: DataFrame, balances: DataFrame) -> DataFrame:
         """Pair ``rows``, a few per email, with the dates of those employees' stored rows."""
+        stored = balances.select(STORED_PERIOD).toDF("employee_id", *STORED_DATES)
         linked = self.with_employees(rows)
-        return salted_join(self._stored, linked, ["employee_id"], "inner", self.hot_employees)
+        return salted_join(stored, linked, ["employee_id"], "inner", self.hot_employees)
 
-    def meetings(self, candidates: DataFrame) -> DataFrame:
+    def meetings(self, candidates: DataFrame, balances: DataFrame) -> DataFrame:
         """Pair candidates with the stored rows that they meet.
 
         A person has at most one candidate per year, which bounds the comparisons per stored row.
         """
-        return self.with_stored_rows(candidates.select(SENT_PERIOD)).filter(meets(*STORED_DATES))
+        pairs = self.with_stored_rows(candidates.select(SENT_PERIOD), balances)
+        return pairs.filter(meets(*STORED_DATES))
 
 
 class LoadPlan:
     """The effect of loading one validated batch, judged against ``balances`` as given.
 
     ``verdicts`` are the batch's periods as :func:`spanbook.plans.leave.template.validate` returns
-    them. Only :meth:`rejects` needs the rejected ones, and only :meth:`new_rows` the figures.
+    them. Only :meth:`rejects` needs the rejected ones, and only :meth:`new_rows` the figures. They
+    are read several times, so unless they are already written, go through :func:`plan_load`.
 
-    Creating a plan computes the verdicts and matches the candidates with the stored table. Both
-    results are kept in the shared working folder, and every output is derived from them.
+    Creating a plan matches the candidates with the stored table. The matches are kept in the
+    shared working folder, and every output is derived from them.
     """
 
-    def __init__(
-        self,
-        verdicts: DataFrame,
-        employees: DataFrame,
-        balances: DataFrame,
-        rules: LoadRules = STANDARD,
-    ) -> None:
-        self.balances, self.rules = balances, rules
-        self.verdicts, self._directory = side_by_side(
-            verdicts.sparkSession,
-            lambda: materialise(verdicts),
-            lambda: Directory(employees, balances, rules),
-        )
-        self._candidates = self.verdicts.filter(F.col("verdict") == Verdict.OK)
+    def __init__(self, verdicts: DataFrame, directory: Directory, balances: DataFrame) -> None:
+        self.verdicts, self._directory, self.balances = verdicts, directory, balances
+        self._candidates = verdicts.filter(F.col("verdict") == Verdict.OK)
         self._meetings = materialise(
-            self._directory.meetings(self._candidates)
+            directory.meetings(self._candidates, balances)
             .groupBy(*SENT_PERIOD, "employee_id", *STORED_DATES, "checks", "owns")
             .agg(F.count("*").alias("n_rows"))
         )
@@ -221,9 +214,9 @@ class LoadPlan:
         """The meetings whose stored period is deleted."""
         covered = self._meetings.filter(covers(*STORED_DATES) & F.col("owns"))
         going = covered.filter("checks")
-        if not self.rules.refused_periods_delete:
+        if not self._directory.rules.refused_periods_delete:
             going = self._accepted(going, self._hot_candidates())
-        if not self.rules.trim_stored_emails:
+        if not self._directory.rules.trim_stored_emails:
             going = going.unionByName(self._going_along(covered.filter(~F.col("checks")), going))
         return going
 
@@ -241,6 +234,18 @@ class LoadPlan:
         return salted_join(unchecked, doomed, dates, "inner", hot)
 
 
+def plan_load(
+    verdicts: DataFrame, employees: DataFrame, balances: DataFrame, rules: LoadRules = STANDARD
+) -> LoadPlan:
+    """Compute a batch's ``verdicts`` once and plan its load."""
+    written, directory = side_by_side(
+        verdicts.sparkSession,
+        lambda: materialise(verdicts),
+        lambda: Directory(employees, balances, rules),
+    )
+    return LoadPlan(written, directory, balances)
+
+
 def dry_run(verdicts: DataFrame, employees: DataFrame, balances: DataFrame) -> LoadPlan:
     """A plan that is only looked at. It saves no figures, so their cells are never even read."""
-    return LoadPlan(verdicts.drop(*FIGURES), employees, balances)
+    return plan_load(verdicts.drop(*FIGURES), employees, balances)

@@ -22,7 +22,7 @@ def stored_periods(template: DataFrame, employees: DataFrame, balances: DataFram
     people = valid_periods(template).select("person_email").distinct()
     return (
         Directory(employees, balances)
-        .with_stored_rows(people)
+        .with_stored_rows(people, balances)
         .filter("checks")
         .withColumnsRenamed(dict(zip(STORED_DATES, DATES)))
         .select("person_email", *STORED_PERIOD)
@@ -34,7 +34,7 @@ def clashes(template: DataFrame, employees: DataFrame, balances: DataFrame) -> D
     kind = F.when(covers(*STORED_DATES), "COVERS").otherwise("PARTIAL")
     return (
         Directory(employees, balances)
-        .meetings(valid_periods(template))
+        .meetings(valid_periods(template), balances)
         .filter("checks")
         .select(*SENT_PERIOD, "employee_id", *STORED_DATES, kind.alias("clash_type"))
     )

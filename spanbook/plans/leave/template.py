@@ -16,8 +16,8 @@ from spanbook.schemas import (
     SENT_PERIOD,
     TEMPLATE_COLUMNS,
     TEMPLATE_HEADERS,
-    MissingHeaderError,
     Verdict,
+    require_headers,
 )
 from spanbook.sources.landed import read_table
 
@@ -39,9 +39,8 @@ def normalise(template: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     Headers match in any case, and other columns are ignored. A bad cell becomes null rather than
     failing the load, but a missing column raises :class:`MissingHeaderError`.
     """
+    require_headers(template.columns, TEMPLATE_HEADERS, "the template")
     present = {name.lower(): name for name in template.columns}
-    if missing := [header for header in TEMPLATE_HEADERS if header not in present]:
-        raise MissingHeaderError(f"the template lacks the columns: {', '.join(missing)}")
     typed = [
         _TYPING[name](F.col(present[header]).cast("string")).alias(name)
         for header, name in TEMPLATE_COLUMNS.items()

@@ -3,12 +3,18 @@
 import sys
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in the session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order.
 
@@ -17,8 +23,9 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """
     if len(actions) < 2:
         return [action() for action in actions]
+    in_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, in_job_group(action)) for action in actions]
     return [job.result() for job in running]
 
 

@@ -1,5 +1,7 @@
 """Table layouts and the codes that appear in results."""
 
+from collections.abc import Iterable
+
 # The seven headers of a leave template, each with the typed column that it becomes.
 TEMPLATE_COLUMNS = {
     "email_empleado": "person_email",
@@ -80,3 +82,10 @@ REJECT_ADVICE = {
 
 class MissingHeaderError(ValueError):
     """A template lacks a column that the load needs."""
+
+
+def require_headers(found: Iterable[str], needed: Iterable[str], source: str) -> None:
+    """Raise :class:`MissingHeaderError` unless all ``needed`` headers are found, in any case."""
+    present = {name.lower() for name in found}
+    if missing := [header for header in needed if header not in present]:
+        raise MissingHeaderError(f"{source} lacks the columns: {', '.join(missing)}")

@@ -8,7 +8,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanbook.schemas import MissingHeaderError
+from spanbook.schemas import require_headers
 from spanbook.sources.files import literal_path
 
 # RFC 4180: a quote is doubled, a backslash means nothing, and a quoted cell may span lines.
@@ -52,8 +52,7 @@ def _read_layout(
     spark: SparkSession, header_line: str, files: Sequence[str], headers: Sequence[str]
 ) -> DataFrame:
     names = [name.lower() for name in next(csv.reader([header_line.removeprefix("\ufeff")]))]
-    if missing := [header for header in headers if header not in names]:
-        raise MissingHeaderError(f"{unquote(files[0])} lacks the columns: {', '.join(missing)}")
+    require_headers(names, headers, unquote(files[0]))
     # Left to guess the line ending, the parser would also rewrite line breaks inside cells.
     line_end = "\r\n" if header_line.endswith("\r") else "\n"
     return (

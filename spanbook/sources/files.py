@@ -3,6 +3,8 @@
 import posixpath
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -72,3 +74,13 @@ class FileSystem:
         self._hadoop.mkdirs(folder)
         self._hadoop.deleteOnExit(folder)
         return folder.toString()
+
+    @contextmanager
+    def short_lived_folder(self, parent: str) -> Iterator[str]:
+        """Make a :meth:`temporary_folder` that already goes when the block ends."""
+        folder = self.temporary_folder(parent)
+        try:
+            yield folder
+        finally:
+            self._hadoop.delete(self._path(folder), True)
+            self._hadoop.cancelDeleteOnExit(self._path(folder))

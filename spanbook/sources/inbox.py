@@ -2,6 +2,8 @@
 
 import posixpath
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from itertools import islice
 from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
@@ -18,6 +20,9 @@ from spanbook.sources.workbooks import (
 )
 
 _FILE_IDENTITY = ["file", "modified_at", "size_bytes"]
+# A move carries no data but waits for the file system, so several are under way at a time.
+_PARALLEL_MOVES = 16
+_MOVES_QUEUED = 10_000
 
 
 class Inbox:
@@ -58,9 +63,15 @@ class Inbox:
     def put_away(self, files: DataFrame, label: str) -> None:
         """Move ``files`` to ``<archive>/<label>/``, except any that are gone or have changed."""
         unchanged = self._templates(self._scan()).join(files, _FILE_IDENTITY, "left_semi")
-        for (file,) in unchanged.select("file").toLocalIterator(prefetchPartitions=True):
-            target = posixpath.join(self.archive, label, file)
-            self._files.move(posixpath.join(self.folder, file), target)
+        names = (row.file for row in unchanged.select("file").hint("rebalance").toLocalIterator())
+
+        def move(name: str) -> None:
+            target = posixpath.join(self.archive, label, name)
+            self._files.move(posixpath.join(self.folder, name), target)
+
+        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+            while some := list(islice(names, _MOVES_QUEUED)):
+                list(pool.map(move, some))
 
     def _scan(self) -> DataFrame:
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)

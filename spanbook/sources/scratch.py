@@ -3,10 +3,16 @@
 import posixpath
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spanbook.sources.files import FileSystem
+from spanbook.runtime import is_local
+from spanbook.sources.files import FileSystem, literal_path
+
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -15,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="spanbook-"))
     return context.getCheckpointDir()
@@ -26,15 +32,29 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return posixpath.join(shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
 
 
-def materialise(rows: DataFrame) -> DataFrame:
+def materialise(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``rows`` once and return them without their lineage.
 
-    They are written to the shared folder, so they outlive any executor. Parquet is used rather
-    than ``checkpoint()`` because later steps can then prune columns, push filters down and choose
-    joins by the true size.
+    They are written to the shared folder, so they outlive any executor, and they stay there until
+    the application or the enclosing :func:`scratch_scope` ends. Parquet is used rather than
+    ``checkpoint()`` because later steps can then prune columns, push filters down and choose joins
+    by the true size.
     """
     spark = rows.sparkSession
     parent = shared_folder(spark)
-    path = posixpath.join(FileSystem(spark, parent).temporary_folder(parent), "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = _scope.get() or FileSystem(spark, parent).temporary_folder(parent)
+    path = posixpath.join(folder, uuid.uuid4().hex)
+    rows.write.parquet(path, partitionBy=list(partition_by))
+    return spark.read.schema(rows.schema).parquet(literal_path(path))
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what the block has materialised when it ends, so that a stream fills no disk."""
+    parent = shared_folder(spark)
+    with FileSystem(spark, parent).short_lived_folder(parent) as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)

@@ -8,10 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spanbook.jobs.load import LAST_DROP, load_batch
-from spanbook.plans.leave.reconcile import STANDARD, LoadRules
+from spanbook.jobs.load import BALANCES, LAST_DROP, commit_load
+from spanbook.plans.leave.reconcile import STANDARD, Directory, LoadPlan, LoadRules
+from spanbook.plans.leave.template import validate
+from spanbook.runtime import side_by_side
+from spanbook.schemas import TEMPLATE_HEADERS, require_headers
 from spanbook.sources.files import FileSystem, literal_path
 from spanbook.sources.landed import stream_reader
+from spanbook.sources.scratch import materialise
 from spanbook.sources.store import TableStore
 from spanbook.sources.templates import read_template
 from spanbook.streaming.runner import start
@@ -36,24 +40,37 @@ def load_drops(
     files = FileSystem(spark, watched)
     files.require_outside(archive, watched)
 
-    def load(name: str, run_time: datetime, batch_id: int) -> None:
-        # A name may be used again later, so the batch number is part of a drop's identity.
-        folder, drop = posixpath.join(watched, name), f"{batch_id:08d}-{name}"
-        if store.notes.get(LAST_DROP) != drop:
-            load_batch(read_template(spark, folder), employees, store, run_time, rules, drop)
-        files.move(folder, posixpath.join(archive, drop))
+    def load_waiting(rows: DataFrame, batch_id: int) -> None:
+        # Validation does not depend on the stored table, so one pass serves all waiting drops.
+        waiting, verdicts, directory = side_by_side(
+            spark,
+            lambda: _oldest_first(rows),
+            lambda: materialise(validate(rows, batch=["folder"]), "folder"),
+            lambda: Directory(employees, store.read(BALANCES), rules),
+        )
+        for run_time, name in waiting:
+            folder = posixpath.join(watched, unquote(name))
+            # A name may be used again later, so the batch number is part of a drop's identity.
+            drop = f"{batch_id:08d}-{unquote(name)}"
+            if store.notes.get(LAST_DROP) != drop:
+                require_headers(read_template(spark, folder).columns, TEMPLATE_HEADERS, folder)
+                periods = verdicts.filter(F.col("folder") == name).drop("folder")
+                plan = LoadPlan(periods, directory, store.read(BALANCES))
+                commit_load(store, plan, run_time, drop)
+            files.move(folder, posixpath.join(archive, drop))
 
-    def load_waiting(batch: DataFrame, batch_id: int) -> None:
-        # One row per drop. An archived drop no longer shows when a batch is offered again.
-        waiting = batch.groupBy("folder").agg(F.max("uploaded_at").alias("run_time"))
-        for run_time, name in sorted(waiting.select("run_time", "folder").collect()):
-            load(unquote(name), run_time, batch_id)
-
-    folder = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
+    # When a batch is offered again after a stop, the drops already archived are missing from it.
+    folder_name = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
     arrivals = (
         stream_reader(spark, "leave_template_rows")
         .options(recursiveFileLookup=True, ignoreMissingFiles=True)
         .parquet(literal_path(watched))
-        .select("uploaded_at", folder.alias("folder"))
+        .select(folder_name.alias("folder"), "uploaded_at", *TEMPLATE_HEADERS)
     )
     return start(arrivals, store, load_waiting, every)
+
+
+def _oldest_first(rows: DataFrame) -> list[tuple[datetime, str]]:
+    """The run time and folder of each drop: fewer rows than Spark's own listing of the files."""
+    drops = rows.groupBy("folder").agg(F.max("uploaded_at").alias("run_time"))
+    return sorted(drops.select("run_time", "folder").collect())

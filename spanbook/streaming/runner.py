@@ -8,12 +8,19 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from spanbook.runtime import is_local
+from spanbook.sources.scratch import scratch_scope
 from spanbook.sources.store import Change, TableStore
 
 LAST_BATCH = "last_batch"
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Without a watermark the state grows with the data, and the default store holds it on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 _STARTING = threading.Lock()
 
 
@@ -28,31 +35,37 @@ def start(
     With ``every``, such as ``"1 minute"``, the query keeps polling; without, it ends once it has
     caught up. Its position is saved inside the store, so each stream needs a store of its own.
     """
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(store.spark):
+            on_batch(batch, batch_id)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", posixpath.join(store.root, "stream"))
-        .foreachBatch(on_batch)
+        .foreachBatch(run_batch)
         .trigger(**trigger)
     )
-    with _STARTING, _state_on_disk(stream.sparkSession):
+    with _STARTING, _state_defaults(stream.sparkSession):
         return writer.start()
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Let a query started here keep its state in RocksDB, unless the session has chosen a store.
-
-    Without a watermark the state grows with the data, and the default store holds it on the heap.
-    """
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKS_DB)
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session leaves open, while a query takes its copy."""
+    defaults = dict(_STATE_ON_DISK)
+    if is_local(spark):
+        # Every shuffle partition opens a state store, and one machine has no use for 200.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def start_committing(

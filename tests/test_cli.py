@@ -95,6 +95,8 @@ def test_queries_are_listed_and_shown(sample_tables, capsys):
 def test_mistakes_get_a_short_message(tmp_path, capsys):
     with pytest.raises(SystemExit, match="holds no balances yet"):
         run("repair", target=tmp_path)
+    with pytest.raises(SystemExit, match="Path does not exist"):
+        run("query", "day_count_audit", data_dir=tmp_path)
     with pytest.raises(SystemExit):
         run("repair", target=" ")
     assert "must not be blank" in capsys.readouterr().err

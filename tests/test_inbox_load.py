@@ -89,9 +89,9 @@ def test_files_left_by_a_stop_while_archiving_are_not_loaded_again(
 ):
     put(folder, READABLE)
     with pytest.raises(Stopped), consuming(inbox, store):
-        # The first move publishes the note that the save is done, the second archives a file.
-        stop_at_call(monkeypatch, FileSystem, "move", number=3)
-    assert len(names(folder)) == len(READABLE) - 1
+        # The first move publishes the note that the save is done; the others archive a file each.
+        stop_at_call(monkeypatch, FileSystem, "move", number=1 + len(READABLE))
+    assert len(names(folder)) == 1
 
     put(folder, {"plantilla_saldos_2.xlsx": workbook([TEMPLATE_HEADERS, ["cy"]])})
     with consuming(inbox, TableStore(store.spark, store.root)) as template:

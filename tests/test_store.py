@@ -1,13 +1,17 @@
 """Tables that change together, and the shared working folder."""
 
+import os
+from functools import partial
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from spanbook.runtime import side_by_side
 from spanbook.sources import store as store_module
-from spanbook.sources.scratch import materialise, shared_folder
+from spanbook.sources.scratch import materialise, scratch_scope, shared_folder
 from spanbook.sources.store import Append, ConcurrentWriteError, Replace, TableStore, Upsert
 from tests.support import assert_same_rows, frame, tuples
 
@@ -83,6 +87,20 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark, rows, tmp_path)
     assert tuples(kept) == [("x", 1)]
 
 
+def test_a_scope_removes_only_its_own_intermediate_results(spark, rows):
+    def on_disk(result):
+        return all(os.path.exists(urlsplit(file).path) for file in result.inputFiles())
+
+    keep_some = partial(materialise, rows(("x", 1)))
+    before = keep_some()
+    with scratch_scope(spark):
+        inside = side_by_side(spark, keep_some, keep_some)
+        assert all(map(on_disk, inside))
+    assert not any(map(on_disk, inside))
+    assert on_disk(before)
+    assert on_disk(keep_some())
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

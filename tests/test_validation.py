@@ -1,9 +1,15 @@
 """The verdicts that a batch gets on its own."""
 
+from datetime import date, timedelta
+
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from spanbook.plans.leave.template import valid_periods, validate
+from spanbook.schemas import SENT_PERIOD
 from spanbook.sources.landed import read_table
+from tests.brute_force import candidates
 from tests.support import assert_same_rows, day, frame
 
 # Per email, its periods within 2024 and the verdict on each.
@@ -77,3 +83,15 @@ def test_a_repeated_period_takes_all_figures_from_one_row(spark):
 def test_the_valid_periods_are_those_with_a_good_verdict(spark, odd_tables, batch):
     rows = read_table(spark, odd_tables.folder, "leave_template_rows")
     assert_same_rows(valid_periods(rows, batch), validate(rows, batch).filter("verdict = 'OK'"))
+
+
+QUARTERS = st.integers(0, 16).map(lambda quarter: date(2020, 1, 1) + timedelta(91 * quarter))
+
+
+@settings(max_examples=12, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.tuples(st.sampled_from([None, *"abcdefgh"]), QUARTERS, QUARTERS), min_size=30))
+def test_every_period_gets_one_verdict_and_the_right_ones_pass(spark, periods):
+    cells = [(email, str(start), str(end)) for email, start, end in periods]
+    judged = validate(template(spark, cells)).select(*SENT_PERIOD, "verdict").collect()
+    assert_same_rows([row[:3] for row in judged], set(periods))
+    assert_same_rows([row[:3] for row in judged if row.verdict == "OK"], candidates(periods))
