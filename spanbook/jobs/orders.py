@@ -1,5 +1,7 @@
 """The order jobs: appending submitted forms to the order table, and fetching nutrition facts."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from spanbook.sources.nutrition_service import NutritionService
 from spanbook.sources.scratch import work_folder
 from spanbook.sources.store import Append, TableStore
 
+log = logging.getLogger(__name__)
+
 ORDERS = "drink_orders"
 REFUSED = "refused_forms"
 RESPONSES = "nutrition_responses"
@@ -38,6 +42,8 @@ def take_orders(runs: DataFrame, catalog: Catalog, store: TableStore) -> None:
     orders = _undecided(new_orders(runs, catalog), store).select(no_id, "*")
     refused = _undecided(refused_runs(runs, catalog), store)
     store.commit({ORDERS: Append(orders), REFUSED: Append(refused)})
+    counts = [store.parts(table)[-1].count() for table in (ORDERS, REFUSED)]
+    log.info("%s: %d orders appended, %d forms refused", store.root, *counts)
 
 
 def _undecided(runs: DataFrame, store: TableStore) -> DataFrame:

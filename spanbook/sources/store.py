@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from spanbook.runtime import side_by_side
 from spanbook.sources.files import FileSystem, literal_path
 
-# An upserted table is folded into one part when it would otherwise have more than this many.
+# Beyond this many parts, an upserted table's changes are merged; its first part stays as it is.
 MAX_UPSERT_PARTS = 16
 
 
@@ -117,9 +117,13 @@ class TableStore:
             raise FileNotFoundError(f"the store at {self.root} has no table {name!r}")
         return self._manifest["tables"][name]
 
-    def _scan(self, table: Mapping[str, Any], *folders: str) -> DataFrame:
+    def _scan(self, table: Mapping[str, Any], *parts: str) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(table["schema"]))
-        return reader.parquet(*map(literal_path, folders))
+        return reader.parquet(*[literal_path(self._folder(part)) for part in parts])
+
+    def _folder(self, part: str) -> str:
+        """The store's own parts are listed relative to its root, so that it can be moved."""
+        return posixpath.join(self.root, part) if part.startswith("data/") else part
 
     def _prepare(self, name: str, change: Change) -> dict[str, Any]:
         """Write a change's rows and return the table's entry in the next manifest."""
@@ -132,14 +136,14 @@ class TableStore:
             case Upsert(rows, key) if len(stored) < MAX_UPSERT_PARTS:
                 kept, new = stored, [rows]
             case Upsert(rows, key):
-                kept, new = [], [_newest_wins([*self.parts(name), rows], key)]
+                kept, new = stored[:1], [_newest_wins([*self.parts(name)[1:], rows], key)]
         written = side_by_side(self.spark, *[partial(self._write, name, part) for part in new])
         return _entry(new[0].schema, kept + written, key)
 
     def _write(self, name: str, rows: DataFrame) -> str:
-        folder = posixpath.join(self.root, "data", f"{name}-{uuid.uuid4().hex}")
-        rows.write.parquet(folder)
-        return self._files.qualified(folder)
+        part = f"data/{name}-{uuid.uuid4().hex}"
+        rows.write.parquet(self._folder(part))
+        return part
 
     def _publish(self, tables: Mapping[str, Any], notes: Mapping[str, Any]) -> None:
         manifest = {

@@ -1,10 +1,9 @@
 """The leave load, run continuously over a watched folder."""
 
 import posixpath
-from datetime import datetime
-from urllib.parse import unquote
+from urllib.parse import quote, unquote, urlsplit
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,6 +19,8 @@ from spanbook.sources.store import TableStore
 from spanbook.sources.templates import read_template
 from spanbook.streaming.runner import start
 
+_COLUMNS = ["uploaded_at", *TEMPLATE_HEADERS]
+
 
 def load_drops(
     watched: str,
@@ -31,10 +32,10 @@ def load_drops(
 ) -> StreamingQuery:
     """Load each drop in ``watched`` as one batch, exactly once, and then move it to ``archive``.
 
-    A drop is a folder of Parquet template rows directly inside ``watched``. Write it elsewhere and
-    move it in when it is complete. Its run time is its latest ``uploaded_at``, and waiting drops
-    are loaded in that order. The balances, the drop's rejects and the note that it is done are one
-    commit, so a restart goes on with the first unfinished drop.
+    A drop is a Parquet file of template rows, or a folder of such files. Write it elsewhere and
+    move it in when it is complete, under a name not used before. Its run time is its latest
+    ``uploaded_at``, and waiting drops are loaded in that order. The balances, the drop's rejects
+    and the note that it is done are one commit, so a restart goes on with the first unfinished one.
     """
     spark = store.spark
     files = FileSystem(spark, watched)
@@ -45,32 +46,37 @@ def load_drops(
         waiting, verdicts, directory = side_by_side(
             spark,
             lambda: _oldest_first(rows),
-            lambda: materialise(validate(rows, batch=["folder"]), "folder"),
+            lambda: materialise(validate(rows, batch=["name"]), "name"),
             lambda: Directory(employees, store.read(BALANCES), rules),
         )
-        for run_time, name in waiting:
-            folder = posixpath.join(watched, unquote(name))
-            # A name may be used again later, so the batch number is part of a drop's identity.
+        for name, run_time in waiting:
+            path = posixpath.join(watched, unquote(name))
             drop = f"{batch_id:08d}-{unquote(name)}"
             if store.notes.get(LAST_DROP) != drop:
-                require_headers(read_template(spark, folder).columns, TEMPLATE_HEADERS, folder)
-                periods = verdicts.filter(F.col("folder") == name).drop("folder")
+                require_headers(read_template(spark, path).columns, _COLUMNS, path)
+                periods = verdicts.filter(F.col("name") == name).drop("name")
                 plan = LoadPlan(periods, directory, store.read(BALANCES))
                 commit_load(store, plan, run_time, drop)
-            files.move(folder, posixpath.join(archive, drop))
+            files.move(path, posixpath.join(archive, drop))
+
+    return start(_arrivals(spark, files.qualified(watched)), store, load_waiting, every)
+
 
+def _arrivals(spark: SparkSession, watched_uri: str) -> DataFrame:
+    """The stream of dropped rows, each with the URL-encoded ``name`` of its drop."""
+    depth = urlsplit(quote(watched_uri, safe=":/")).path.count("/")
+    below_watched = f"^[^/]*(?://[^/]*)?(?:/[^/]+){{{depth}}}/([^/]+)"
+    name = F.regexp_extract("_metadata.file_path", below_watched, 1)
     # When a batch is offered again after a stop, the drops already archived are missing from it.
-    folder_name = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
-    arrivals = (
+    return (
         stream_reader(spark, "leave_template_rows")
         .options(recursiveFileLookup=True, ignoreMissingFiles=True)
-        .parquet(literal_path(watched))
-        .select(folder_name.alias("folder"), "uploaded_at", *TEMPLATE_HEADERS)
+        .parquet(literal_path(watched_uri))
+        .select(name.alias("name"), *_COLUMNS)
     )
-    return start(arrivals, store, load_waiting, every)
 
 
-def _oldest_first(rows: DataFrame) -> list[tuple[datetime, str]]:
-    """The run time and folder of each drop: fewer rows than Spark's own listing of the files."""
-    drops = rows.groupBy("folder").agg(F.max("uploaded_at").alias("run_time"))
-    return sorted(drops.select("run_time", "folder").collect())
+def _oldest_first(rows: DataFrame) -> list[Row]:
+    """The name and run time of each drop: no more rows than Spark's own listing of the files."""
+    drops = rows.groupBy("name").agg(F.max("uploaded_at").alias("run_time"))
+    return drops.orderBy("run_time", "name").collect()

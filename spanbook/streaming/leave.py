@@ -85,10 +85,11 @@ def alert_on_overlaps(
 
 def _with_fresh_days(periods: DataFrame, seen: DataFrame | None) -> DataFrame:
     """The periods not seen before, with the number of their days that no earlier one holds."""
-    if seen is None:
-        new = claims = materialise(periods)
-    else:
-        new = materialise(periods.join(seen, SENT_PERIOD, "left_anti"))
+    new = claims = materialise(periods)
+    if seen is not None:
+        # Narrowed to the batch first, the history is only scanned and need not be shuffled.
+        repeated = seen.join(new, SENT_PERIOD, "left_semi")
+        new = materialise(new.join(repeated, SENT_PERIOD, "left_anti"))
         # The periods that brought a fresh day hold all claimed days, and are one per day at most.
         earlier = seen.filter(F.col("fresh_days") > 0).select(new.columns)
         people = new.select("person_email").distinct()

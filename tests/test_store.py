@@ -39,6 +39,12 @@ def test_a_commit_changes_several_tables_and_old_versions_stay(spark, store, row
     assert tuples(TableStore(spark, store.root, version=1).read("a")) == [("x", 1)]
 
 
+def test_a_store_can_be_moved(spark, store, rows, tmp_path):
+    store.commit({"a": Replace(rows(("x", 1)))})
+    os.rename(store.root, tmp_path / "moved")
+    assert tuples(TableStore(spark, str(tmp_path / "moved")).read("a")) == [("x", 1)]
+
+
 def test_no_table_changes_if_one_write_fails(spark, store, rows):
     store.commit({"a": Replace(rows(("x", 1)))})
     failing = spark.range(1).select(F.col("id") + F.raise_error("made up"))
@@ -57,14 +63,16 @@ def test_the_second_of_two_writers_is_refused(spark, store, rows):
     assert tuples(TableStore(spark, store.root).read("a")) == [("first", 1)]
 
 
-def test_upserts_replace_whole_keys_and_are_folded(store, rows, monkeypatch):
+def test_upserts_replace_whole_keys_and_only_the_changes_are_merged(store, rows, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_UPSERT_PARTS", 2)
     store.commit({"a": Upsert(rows(("x", 1), ("x", 2), ("y", 1), (None, 1)), ["key"])})
     store.commit({"a": Upsert(rows(("x", 3), (None, 3)), ["key"])})
     assert_same_rows(store.read("a"), [("x", 3), ("y", 1), (None, 3)])
 
+    first_files = store.parts("a")[0].inputFiles()
     store.commit({"a": Upsert(rows(("y", 4), ("y", 5)), ["key"])})
-    assert len(store.parts("a")) == 1
+    first_part, _ = store.parts("a")
+    assert first_part.inputFiles() == first_files
     assert_same_rows(store.read("a"), [("x", 3), ("y", 4), ("y", 5), (None, 3)])
 
 

@@ -12,8 +12,9 @@ from spanbook.jobs.load import BALANCES, DROP_REJECTS, open_balances
 from spanbook.jobs.orders import REFUSED
 from spanbook.plans.orders.intake_sql import REFUSED_FORMS
 from spanbook.queries import named_queries
+from spanbook.schemas import LOAD_INPUTS
 from spanbook.sources.files import FileSystem
-from spanbook.sources.landed import read_table, stream_table
+from spanbook.sources.landed import read_table, read_tables, stream_table
 from spanbook.sources.store import TableStore
 from spanbook.streaming import leave_sql, orders_sql
 from spanbook.streaming.drops import load_drops
@@ -86,9 +87,11 @@ def test_drops_are_loaded_in_order_and_once_across_stops(spark, odd_tables, tmp_
     watched, archive, target = tmp_path / "watched", tmp_path / "archive", str(tmp_path / "target")
     rows = odd_tables.rows("leave_template_rows")
     months = ["Oct 2025", "Nov 2025", "Dec 2025", "Jan 2026"]
-    for month in months:
-        for number, part in enumerate(thirds([r for r in rows if f"{r[2]:%b %Y}" == month])):
-            write_rows(watched / month / f"{number}.parquet", "leave_template_rows", part)
+    drops = {month: [row for row in rows if f"{row[2]:%b %Y}" == month] for month in months}
+    write_rows(watched / months[0], "leave_template_rows", drops[months[0]])
+    for month in months[1:]:
+        for file, part in zip(["a", "b", "deeper/c"], thirds(drops[month])):
+            write_rows(watched / month / file, "leave_template_rows", part)
 
     def catch_up():
         store = open_balances(spark, target, odd_tables.path(BALANCES))
@@ -104,10 +107,21 @@ def test_drops_are_loaded_in_order_and_once_across_stops(spark, odd_tables, tmp_
         assert sorted(os.listdir(watched)) == sorted(months[1:])
     store = catch_up()
 
-    drops = typed_batches(odd_tables, "date_trunc('month', uploaded_at)", "max(uploaded_at)")
-    assert_same_rows(store.read(BALANCES), [r[:-1] for r in table_after_loads(odd_tables, drops)])
+    loads = typed_batches(odd_tables, "date_trunc('month', uploaded_at)", "max(uploaded_at)")
+    assert_same_rows(store.read(BALANCES), [r[:-1] for r in table_after_loads(odd_tables, loads)])
     ledger = tuples(store.read(DROP_REJECTS))
     assert len(ledger) == len(set(ledger))
     assert {row[-1] for row in ledger} == set(os.listdir(archive))
     assert (os.listdir(watched), len(os.listdir(archive))) == ([], len(months))
     assert catch_up().version == store.version
+
+
+def test_a_drop_that_lacks_a_column_stops_the_stream_and_stays(spark, sample_tables, tmp_path):
+    template, employees, _ = read_tables(spark, sample_tables.folder, *LOAD_INPUTS)
+    drop = tmp_path / "watched" / "july"
+    template.drop("dias_tomados").write.parquet(str(drop))
+    store = open_balances(spark, str(tmp_path / "target"), sample_tables.path(BALANCES))
+    with pytest.raises(StreamingQueryException, match="july lacks the columns: dias_tomados"):
+        load_drops(str(drop.parent), str(tmp_path / "archive"), employees, store).awaitTermination()
+    assert drop.exists()
+    assert store.version == 1
