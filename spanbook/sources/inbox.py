@@ -15,6 +15,7 @@ from spanbook.sources.scratch import materialise
 from spanbook.sources.workbooks import (
     TEMPLATE_KEYWORDS,
     UNREADABLE,
+    file_reports,
     is_template_name,
     open_workbooks,
 )
@@ -51,7 +52,7 @@ class Inbox:
         # Spark lists files of no length but leaves them out of a scan.
         empty = (
             self._listed(scan)
-            .join(opened.select("file"), "file", "left_anti")
+            .join(file_reports(opened), "file", "left_anti")
             .withColumns({"status": F.lit(UNREADABLE), "cause": F.lit("the file is empty")})
         )
         templates = opened.unionByName(empty, allowMissingColumns=True)
