@@ -1,33 +1,29 @@
-"""Counting, measuring and settling overlaps among each person's periods, without listing pairs.
+"""Counting how each period overlaps the others of its person, without listing a single pair.
 
-All operators take distinct, sound periods with a non-null ``person`` column.
-"""
+For a period from s to e:
+
+* it overlaps those that start by e, except those that end before s;
+* it lies within those that start earlier and do not end before e, and the longer ones from s;
+* it encloses those that end by e, except those that start earlier.
 
-from collections.abc import Sequence
-from functools import reduce
+The first needs only running counts of starts and ends. The other two ask about the ends of the
+periods that start earlier. For that a person's start days are halved again and again. Of any two
+start days, there is exactly one level at which they fall into the two halves of one branch, so a
+period adds up, level by level, what the earlier half of its branch holds.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spanbook.operators.skew import find_hot_keys, salted_join
 from spanbook.schemas import DATES
 from spanbook.sources.scratch import materialise
 
-_WORD_DAYS = 64
-_BLOCK_WORDS = 4
-_BLOCK_DAYS = _WORD_DAYS * _BLOCK_WORDS
-
-# Up to this rank Spark trims each group before the shuffle, so a hot person stays spread out.
-PERIODS_PER_TURN = 1_000
-
 
 def count_overlaps(periods: DataFrame, person: str) -> DataFrame:
     """For each period, how many others it overlaps, lies within and encloses.
 
-    Overlaps follow from running counts of starts and ends. Nesting depends on both dates at once,
-    so a person's start days are halved again and again. At each level a period in the later half
-    looks up how many of the earlier half end before or after it. That is n log n rows for n
-    periods, and no group exceeds a row per calendar day. ``periods`` is read twice.
+    ``periods`` are distinct and sound, have a ``person``, and are read twice. For n of them there
+    are n log n rows on the way, and no group exceeds a row per calendar day.
     """
     levels = F.sequence(F.lit(0), F.length(F.bin("last_start_no")) - 1)
     path = F.call_function("shiftright", F.col("start_no"), F.col("level"))
@@ -92,122 +88,3 @@ def _with_running_counts(periods: DataFrame, person: str) -> DataFrame:
         .withColumn("n_longer", F.row_number().over(longest_first) - 1)
         .drop("started", "ended_before")
     )
-
-
-def first_claimed_days(periods: DataFrame, person: str, order: str) -> DataFrame:
-    """Per ``order`` value, the ``fresh_days`` that no earlier period of the same person holds.
-
-    Periods without a fresh day are left out. The calendar is cut into blocks and a period's days in
-    a block become a bit mask, so "held earlier" is a running OR. Of equal masks only the earliest
-    can have fresh days, which bounds a block's rows by the square of its length.
-    """
-    first, last = (F.unix_date(date) for date in DATES)
-    offset = F.col("block") * _BLOCK_DAYS
-    blocks = F.sequence(F.floor(first / _BLOCK_DAYS), F.floor(last / _BLOCK_DAYS))
-    pieces = (
-        periods.withColumn("block", F.explode(blocks))
-        .groupBy(
-            person,
-            "block",
-            F.greatest(first - offset, F.lit(0)).cast("int").alias("low"),
-            F.least(last - offset, F.lit(_BLOCK_DAYS - 1)).cast("int").alias("high"),
-        )
-        .agg(F.min(order).alias(order))
-    )
-    masks = {
-        f"word_{shift}": _bits_between(F.col("low") - shift, F.col("high") - shift)
-        for shift in range(0, _BLOCK_DAYS, _WORD_DAYS)
-    }
-    in_order = Window.partitionBy(person, "block").orderBy(order)
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-
-    def fresh_in(word: str) -> Column:
-        held = F.coalesce(F.bit_or(word).over(earlier), F.lit(0))
-        return F.bit_count(F.col(word).bitwiseAND(F.bitwise_not(held)))
-
-    return (
-        pieces.withColumns(masks)
-        .select(order, sum(map(fresh_in, masks)).alias("fresh_days"))
-        .filter(F.col("fresh_days") > 0)
-        .groupBy(order)
-        .agg(F.sum("fresh_days").cast("int").alias("fresh_days"))
-    )
-
-
-def _bits_between(low: Column, high: Column) -> Column:
-    """A 64-bit word with the bits ``low`` to ``high`` set, as far as they fall within it."""
-    low, high = F.greatest(low, F.lit(0)), F.least(high, F.lit(_WORD_DAYS - 1))
-    all_set = F.lit(-1).cast("bigint")
-    run = F.call_function("shiftrightunsigned", all_set, _WORD_DAYS - 1 - (high - low))
-    return F.when(low <= high, F.call_function("shiftleft", run, low)).otherwise(0)
-
-
-def keep_newest(
-    periods: DataFrame, person: str, age: Sequence[str], per_turn: int = PERIODS_PER_TURN
-) -> DataFrame:
-    """Add ``kept``: going from the newest by ``age``, a period that meets none kept so far.
-
-    Each turn settles a person's ``per_turn`` newest undecided periods in order. The winners then
-    knock out the rest in parallel, and turns go on until nothing is undecided. Nearly everybody is
-    done after the first. ``periods`` is read several times.
-    """
-    newest_first = [F.desc(name) for name in age]
-    rank = F.row_number().over(Window.partitionBy(person).orderBy(*newest_first))
-    hot = find_hot_keys(periods, [person])
-    undecided, winners = periods, []
-    while True:
-        turn = materialise(
-            undecided.withColumn("rank", rank)
-            .filter(F.col("rank") <= per_turn)
-            .groupBy(person)
-            .agg(
-                _greedy(F.sort_array(F.collect_list(F.struct("rank", *DATES)))).alias("winners"),
-                (F.count("*") == per_turn).alias("has_more"),
-            )
-        )
-        winners.append(turn.select(person, F.inline("winners")))
-        rest = salted_join(undecided, turn.filter("has_more"), [person], "inner", hot)
-        unbeaten = rest.filter(~_meets_any(F.struct(*DATES), F.col("winners")))
-        undecided = materialise(_contenders(unbeaten.select(periods.columns), person, newest_first))
-        if undecided.isEmpty():
-            break
-    kept = reduce(DataFrame.unionByName, winners)
-    return periods.join(kept, [person, *DATES], "left").select(
-        *periods.columns, F.col("rank").isNotNull().alias("kept")
-    )
-
-
-def _greedy(queue: Column) -> Column:
-    """Going through an array of periods in order, those that meet none taken before."""
-
-    def offer(taken: Column, period: Column) -> Column:
-        return F.when(_meets_any(period, taken), taken).otherwise(F.concat(taken, F.array(period)))
-
-    nothing = F.array().cast("array<struct<rank:int,period_start:date,period_end:date>>")
-    return F.aggregate(queue, nothing, offer)
-
-
-def _meets_any(period: Column, others: Column) -> Column:
-    def meets(other: Column) -> Column:
-        return (other.period_start <= period.period_end) & (period.period_start <= other.period_end)
-
-    return F.exists(others, meets)
-
-
-def _contenders(periods: DataFrame, person: str, newest_first: Sequence[Column]) -> DataFrame:
-    """Leave out periods that enclose a newer one with the same start or end.
-
-    They cannot win: either the inner one is kept, or whatever beats it beats them too. Without
-    this, periods sent in calendar order would need a turn for every few days.
-    """
-
-    def best_so_far(best: Column, shared_date: str) -> Column:
-        return best.over(Window.partitionBy(person, shared_date).orderBy(*newest_first))
-
-    return (
-        periods.withColumn("_bound", best_so_far(F.min("period_end"), "period_start"))
-        .filter(F.col("period_end") == F.col("_bound"))
-        .withColumn("_bound", best_so_far(F.max("period_start"), "period_end"))
-        .filter(F.col("period_start") == F.col("_bound"))
-        .drop("_bound")
-    )

@@ -47,7 +47,7 @@ def replay_offers(
     # A period inside another is removed no later and blocks nothing more, so it can be left out.
     standing = standing.groupBy(person, "period_start").agg(F.max("period_end").alias("period_end"))
     histories = Sequences(offers, [person], order, min_offers_to_cut)
-    offers = offers.select(person, histories.chunk.alias("chunk"), *DATES, *order)
+    offers = histories.with_chunk(offers, "chunk").select(person, "chunk", *DATES, *order)
     is_cut = histories.hot.holds_row() if histories.hot else F.lit(False)
 
     uncut_start = standing.filter(~is_cut).withColumn("chunk", F.lit(0))

@@ -5,16 +5,16 @@ at points taken from a sample. The window runs within each chunk, and what a chu
 neighbours comes from a summary with one row per chunk. Without hot groups it is a plain window.
 """
 
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from spanbook.operators.skew import MIN_HOT_ROWS, SAMPLED_ROWS_PER_PIECE, find_hot_keys
-
-_MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+from spanbook.sources.scratch import materialise
 
 
 @dataclass(frozen=True)
@@ -91,64 +91,73 @@ class Sequences:
     ) -> None:
         self.key, self.order = list(key), list(order)
         self.hot = find_hot_keys(like, key, min_hot_rows)
-        # Never falls along a sequence, and is 0 throughout one that is not hot.
-        self.chunk = self._chunk_number(like) if self.hot else F.lit(0)
+        # Structs are equal where their fields are null, so a null key finds its chunks too.
+        self._whole_key = F.struct(self.key).alias("_key")
+        self._cuts = materialise(self._sample_cuts(like)) if self.hot else None
+
+    def with_chunk(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the number of cuts at or before each row: 0 throughout a sequence that is not hot."""
+        if not self.hot:
+            return rows.withColumn(name, F.lit(0))
+        return self._chunked(rows).select(*rows.columns, F.col("_chunk").alias(name))
 
     def scan(self, rows: DataFrame, **columns: Previous | Next | SumBefore) -> DataFrame:
         """Add the named columns to ``rows``, each computed along the row's sequence."""
         if not self.hot:
             return rows.withColumns(self._scanned(columns, self.key))
-        chunked = rows.withColumn("_chunk", self.chunk)
-        own = chunked.withColumns(self._scanned(columns, [*self.key, "_chunk"]))
-        carried = self._carried(chunked.filter(self.hot.holds_row()), columns)
-        # One row per chunk of a hot key; the fixed sample size bounds their number.
-        both = own.join(F.broadcast(carried), self._chunk_id() == F.col("_chunk_id"), "left")
+        chunked = self._chunked(rows)
+        own = chunked.withColumns(self._scanned(columns, ["_chunk", *self.key]))
         results = [
             step.combine(F.col(name), F.col(f"_carried_{name}")).alias(name)
             for name, step in columns.items()
         ]
-        return both.select(*rows.columns, *results)
+        carried = F.broadcast(self._carried(chunked, columns))
+        return own.join(carried, ["_key", "_chunk"], "left").select(*rows.columns, *results)
+
+    def _chunked(self, rows: DataFrame) -> DataFrame:
+        rows = (
+            rows.select("*", self._whole_key, F.struct(self.order).alias("_place"))
+            .join(F.broadcast(self._cuts), "_key", "left")
+            .withColumns({"_is_cut": F.isnotnull("_cuts"), "_chunk": F.lit(0)})
+        )
+        # A binary search, unrolled into one projection per step so that Spark compiles it.
+        chunk = F.col("_chunk")
+        for bit in reversed(range(max(self.hot.pieces.values()).bit_length())):
+            reached = F.get("_cuts", chunk + (2**bit - 1)) <= F.col("_place")
+            rows = rows.withColumn("_chunk", chunk + F.when(reached, 2**bit).otherwise(0))
+        return rows.drop("_cuts", "_place")
 
     def _scanned(self, columns: dict, group: Sequence[str]) -> dict[str, Column]:
         neighbours = _Neighbours.within(group, self.order)
         return {name: step.scan(step.value, neighbours) for name, step in columns.items()}
 
-    def _carried(self, hot_rows: DataFrame, columns: dict) -> DataFrame:
-        place = F.struct(*self.order)
-        summaries = hot_rows.groupBy(*self.key, "_chunk").agg(
-            *[step.summarise(place).alias(name) for name, step in columns.items()]
+    def _carried(self, chunked: DataFrame, columns: dict) -> DataFrame:
+        """One row per chunk of a hot sequence, with what it gets from the other chunks."""
+        has_value = reduce(operator.or_, [step.value.isNotNull() for step in columns.values()])
+        place = F.struct(self.order)
+        summaries = (
+            chunked.filter(F.col("_is_cut") & has_value)
+            .groupBy("_key", "_chunk")
+            .agg(*[step.summarise(place).alias(name) for name, step in columns.items()])
         )
-        neighbours = _Neighbours.within(self.key, ["_chunk"])
+        numbers = F.explode(F.sequence(F.lit(0), F.size("_cuts")))
+        chunks = self._cuts.select("_key", numbers.alias("_chunk"))
+        neighbours = _Neighbours.within(["_key"], ["_chunk"])
         carried = [
             step.scan(F.col(name), neighbours).alias(f"_carried_{name}")
             for name, step in columns.items()
         ]
-        return summaries.select(self._chunk_id().alias("_chunk_id"), *carried)
-
-    def _chunk_id(self) -> Column:
-        # Structs are equal where their fields are null, so a null key finds its chunks too.
-        return F.struct(*self.key, "_chunk")
-
-    def _chunk_number(self, like: DataFrame) -> Column:
-        """The number of cuts at or before a hot row, by binary search in a constant array."""
-        place = F.struct(F.xxhash64(*self.key).alias("key_hash"), *self.order)
-        places = like.filter(self.hot.holds_row()).select(place.alias("place"))
-        in_order = Window.partitionBy("place.key_hash").orderBy("place")
-        cuts = (
-            places.sample(self.hot.sample_fraction, seed=0)
-            .withColumn("n", F.row_number().over(in_order))
-            .filter(F.col("n") % SAMPLED_ROWS_PER_PIECE == 0)
-            .select(F.to_json("place", _MICROSECONDS))
-            .collect()
+        return chunks.join(summaries, chunks.columns, "left").select(*chunks.columns, *carried)
+
+    def _sample_cuts(self, like: DataFrame) -> DataFrame:
+        """The sorted ``_cuts`` of each hot key: no more than its pieces, so fit to broadcast."""
+        rank = F.row_number().over(Window.partitionBy(*self.key).orderBy(*self.order))
+        piece = F.col("_rank") / SAMPLED_ROWS_PER_PIECE
+        return (
+            like.sample(self.hot.sample_fraction, seed=0)
+            .filter(self.hot.holds_row())
+            .withColumn("_rank", rank)
+            .filter((piece == F.floor(piece)) & (piece <= self.hot.pieces_of_row()))
+            .groupBy(self._whole_key)
+            .agg(F.sort_array(F.collect_list(F.struct(self.order))).alias("_cuts"))
         )
-        as_json = F.lit("[" + ",".join(cut[0] for cut in cuts) + "]")
-        cut_type = ArrayType(places.schema["place"].dataType)
-        sorted_cuts = F.sort_array(F.from_json(as_json, cut_type, _MICROSECONDS))
-        strides = [1 << bit for bit in range(len(cuts).bit_length(), -1, -1)]
-
-        def advance(passed: Column, stride: Column) -> Column:
-            reached = F.try_element_at(sorted_cuts, passed + stride) <= place
-            return F.when(reached, passed + stride).otherwise(passed)
-
-        passed = F.aggregate(F.lit(strides), F.lit(0), advance)
-        return F.when(self.hot.holds_row(), passed).otherwise(0)

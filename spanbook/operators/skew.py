@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 # Below this many rows a group is not worth splitting, whatever its share.
 MIN_HOT_ROWS = 2_000
+# Below this many it is split only if it dominates its table, however many partitions there are.
+SMALL_GROUP_ROWS = 100_000
+DOMINANT_SHARE = 1 / 8
 # Caps the number of fair shares and with it the number of keys that can be hot.
 MAX_SHARES = 10_000
 # Hot keys are cut finer than a fair share, because pieces land in partitions at random.
@@ -33,12 +36,17 @@ class HotKeys:
 
     def holds_row(self) -> Column:
         """Whether a row has a hot key. Null is a key like any other."""
-        return F.xxhash64(*self.key).isin(*self.pieces)
+        return F.expr(f"{self._hash_sql()} IN ({', '.join(map(str, self.pieces))})")
 
     def pieces_of_row(self) -> Column:
         """The number of pieces of a row's key; 1 unless it is hot."""
-        pieces = F.map_from_arrays(F.lit(list(self.pieces)), F.lit(list(self.pieces.values())))
-        return F.when(self.holds_row(), pieces[F.xxhash64(*self.key)]).otherwise(1)
+        pairs = ", ".join(f"{hashed}L, {pieces}" for hashed, pieces in self.pieces.items())
+        return F.when(self.holds_row(), F.expr(f"map({pairs})[{self._hash_sql()}]")).otherwise(1)
+
+    def _hash_sql(self) -> str:
+        # As SQL text, thousands of constants reach the JVM in one call instead of one each.
+        columns = ", ".join(f"`{name}`" for name in self.key)
+        return f"xxhash64({columns})"
 
     def narrowed(self, rows: DataFrame, key: Sequence[str]) -> "HotKeys":
         """The hot values of a finer ``key``, which can only have any if this key has."""
@@ -49,7 +57,7 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str], min_rows: int = MIN_HOT_R
     """Find the keys above a fair share. This reads ``rows`` twice, so pass a plain scan."""
     shares = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SHARES)
     total = rows.count()
-    fair_share = max(total / shares, min_rows)
+    fair_share = max(total / shares, min(total * DOMINANT_SHARE, SMALL_GROUP_ROWS), min_rows)
     if total <= fair_share:
         return HotKeys(key, {}, sample_fraction=1.0)
     piece = fair_share / max(PIECES_PER_SHARE, MIN_PIECES / shares)

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from spanbook.functions.periods import period_key
 from spanbook.operators.intervals import judge_periods, lone_periods
-from spanbook.operators.overlaps import count_overlaps, keep_newest
+from spanbook.operators.newest_wins import keep_newest
+from spanbook.operators.overlap_counts import count_overlaps
 from spanbook.plans.leave.template import SENDING_ORDER, newest_periods, usable_rows, validate
 from spanbook.schemas import SENT_PERIOD, Verdict
 from spanbook.sources.landed import read_table

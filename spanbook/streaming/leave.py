@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spanbook.functions.periods import is_sound, length_in_days
-from spanbook.operators.overlaps import first_claimed_days
+from spanbook.operators.claimed_days import first_claimed_days
 from spanbook.plans.leave.identity import owners
 from spanbook.plans.leave.template import SENDING_ORDER, newest_periods, normalise, usable_rows
 from spanbook.schemas import FIGURES, SENT_PERIOD

@@ -80,10 +80,16 @@ def start_committing(
     """
 
     def commit_once(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > store.notes.get(LAST_BATCH, -1):
+        committed = store.notes.get(LAST_BATCH, -1)
+        if batch_id == committed + 1:
             store.commit(changes(batch), {LAST_BATCH: batch_id})
-        else:
+        elif batch_id == committed:
             # The stream's own state advances only if the batch is computed.
             batch.write.format("noop").mode("append").save()
+        else:
+            raise RuntimeError(
+                f"the tables in {store.root} are at batch {committed}, but the saved position "
+                f"offers batch {batch_id}; restore both from the same moment"
+            )
 
     return start(stream, store, commit_once, every)

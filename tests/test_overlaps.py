@@ -6,7 +6,9 @@ from datetime import date, timedelta
 
 import pytest
 
-from spanbook.operators.overlaps import count_overlaps, first_claimed_days, keep_newest
+from spanbook.operators.claimed_days import first_claimed_days
+from spanbook.operators.newest_wins import keep_newest
+from spanbook.operators.overlap_counts import count_overlaps
 from spanbook.plans.leave.conflicts import overlap_newest_wins
 from spanbook.plans.leave.template_sql import TYPED_CTES
 from tests.brute_force import covers, meets, newest_wins

@@ -57,7 +57,7 @@ def test_a_cut_sequence_reads_like_a_whole_one(spark, hot_key):
     dice = random.Random(0)
     rows = [
         (
-            dice.choice([hot_key, str(dice.randrange(300))]),
+            dice.choice([hot_key, hot_key, "counter", str(dice.randrange(300))]),
             datetime(2025, 3, 30) + timedelta(microseconds=dice.randrange(500)),
             number,
             number if dice.random() < 0.004 else None,

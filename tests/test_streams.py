@@ -18,7 +18,9 @@ from spanbook.sources.landed import read_table, read_tables, stream_table
 from spanbook.sources.store import TableStore
 from spanbook.streaming import leave_sql, orders_sql
 from spanbook.streaming.drops import load_drops
+from spanbook.streaming.leave import stream_upload_quality
 from spanbook.streaming.orders import CURRENT_FACTS, track_nutrition
+from spanbook.streaming.runner import LAST_BATCH
 from tests.brute_force import table_after_loads, typed_batches
 from tests.support import Tables, assert_same_rows, stop_at_call, tuples, write_rows
 
@@ -65,6 +67,12 @@ def test_stops_before_and_after_a_commit_change_nothing(
         assert_same_rows(refused, odd_tables.sql(REFUSED_FORMS, refused.columns))
 
 
+def test_a_stream_that_has_lost_its_position_refuses_to_run(spark, sample_tables, tmp_path):
+    TableStore(spark, str(tmp_path)).commit({}, {LAST_BATCH: 5})
+    with pytest.raises(StreamingQueryException, match="are at batch 5"):
+        stream_upload_quality(spark, sample_tables.folder, str(tmp_path))
+
+
 def test_a_running_stream_takes_one_file_after_another(spark, odd_tables, tmp_path):
     source = "nutrition_responses"
     landed, store = Tables(tmp_path / "landed"), TableStore(spark, str(tmp_path / "target"))
