@@ -11,7 +11,7 @@ from spanbook.plans.leave.template import validate
 from spanbook.runtime import side_by_side
 from spanbook.schemas import STORED_PERIOD
 from spanbook.sources.database import DatabaseTable
-from spanbook.sources.scratch import materialise
+from spanbook.sources.scratch import materialise, scratch_scope
 from spanbook.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -30,16 +30,17 @@ def load_into_database(
     The stored periods are fetched once, before anything changes, so that every decision sees the
     same table. The saved and deleted counts are the database's own. Rejects go to ``ledger``.
     """
-    stored = materialise(target.read(split_on="employee_id").select(STORED_PERIOD))
-    plan = plan_load(validate(template), employees, stored, rules)
-    keys, rows, rejects = side_by_side(
-        target.spark,
-        lambda: materialise(plan.deletes().select(STORED_PERIOD)),
-        lambda: materialise(plan.new_rows(run_time)),
-        lambda: write_ledger(ledger, plan),
-    )
-    unchanged = keys.isEmpty() and rows.isEmpty()
-    deleted, saved = (0, 0) if unchanged else target.delete_and_insert(keys, rows)
+    with scratch_scope(target.spark):
+        stored = materialise(target.read(split_on="employee_id").select(STORED_PERIOD))
+        plan = plan_load(validate(template), employees, stored, rules)
+        keys, rows, rejects = side_by_side(
+            target.spark,
+            lambda: materialise(plan.deletes().select(STORED_PERIOD)),
+            lambda: materialise(plan.new_rows(run_time)),
+            lambda: write_ledger(ledger, plan),
+        )
+        unchanged = keys.isEmpty() and rows.isEmpty()
+        deleted, saved = (0, 0) if unchanged else target.delete_and_insert(keys, rows)
     counts = LoadCounts(saved, deleted, sum(rejects.values()))
     log.info("%s: %s", target.name, counts)
     return counts

@@ -111,6 +111,7 @@ class Sequences:
             step.combine(F.col(name), F.col(f"_carried_{name}")).alias(name)
             for name, step in columns.items()
         ]
+        # As bounded as the cuts: a table has a fixed number of pieces, whatever its size.
         carried = F.broadcast(self._carried(chunked, columns))
         return own.join(carried, ["_key", "_chunk"], "left").select(*rows.columns, *results)
 

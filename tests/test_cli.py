@@ -1,16 +1,21 @@
 """The command line, run in this process."""
 
 import json
+import shutil
+from datetime import datetime
 
 import pytest
 
 from spanbook.cli import main
+from spanbook.jobs.csv_ingest import TEXT_COLUMNS
 from spanbook.jobs.load import BALANCES
 from spanbook.jobs.load_sql import REJECT_LEDGER, TABLE_AFTER_LOAD
+from spanbook.jobs.maintenance import REBUILT
 from spanbook.jobs.orders_sql import ORDERS_AFTER_INTAKE
 from spanbook.queries import named_queries
 from spanbook.schemas import TEMPLATE_HEADERS
 from spanbook.sources.database import DatabaseTable
+from spanbook.sources.store import TableStore
 from spanbook.streaming.leave_sql import DAILY_UPLOAD_QUALITY
 from tests.support import Tables, assert_same_rows, day, frame, tuples
 from tests.workbook_builder import workbook
@@ -66,6 +71,51 @@ def test_load_from_a_drop_folder_into_a_database(spark, database_url, tmp_path,
     assert not sheet.exists()
 
 
+def test_the_maintenance_commands_share_a_target(spark, tmp_path):
+    year, before = ("2024-01-01", "2024-12-31"), (1, day("2023-01-01"), day("2023-12-31"))
+    tables = Tables.write(
+        tmp_path / "tables",
+        leave_template_rows=[(1, 7, datetime(2025, 7, 1), "ana", *year)],
+        employees=[(1, "ana")],
+        leave_balances=[before, before],
+    )
+    template, target = tables.path("leave_template_rows"), tmp_path / "target"
+    common = {"employees": tables.path("employees"), "target": target}
+    (tmp_path / "watched").mkdir()
+    shutil.copy(template, tmp_path / "watched")
+
+    def periods(table=BALANCES):
+        return sorted(row[:3] for row in tuples(TableStore(spark, str(target)).read(table)))
+
+    run("repair", target=target, start_from=tables.path(BALANCES))
+    assert periods() == [before]
+    run("rebuild", uploads=template, **common)
+    run("load-drops", folder=tmp_path / "watched", archive=tmp_path / "archive", **common)
+    assert periods() == periods(REBUILT) == [before, (1, *map(day, year))]
+    run("withdraw", source=template, **common)
+    assert periods() == [before]
+
+
+def test_ingest_csv(spark, tmp_path):
+    export = tmp_path / "in" / "2025-07" / "a.csv"
+    export.parent.mkdir(parents=True)
+    export.write_text(f"{','.join(TEXT_COLUMNS)},row_id\n{'x,' * len(TEXT_COLUMNS)}5\n")
+    run("ingest-csv", folder=tmp_path / "in", target=tmp_path / "raw")
+    assert spark.read.parquet(str(tmp_path / "raw")).first().row_id == 5
+
+
+def test_fetch_nutrition_lands_failures(spark, tmp_path):
+    tables = Tables.write(
+        tmp_path / "tables",
+        form_runs=[(1, 1, None, None, None, ["Fig"])],
+        fruit_options=[(1, "Fig", "fig")],
+    )
+    inputs = {"forms": tables.path("form_runs"), "catalog": tables.path("fruit_options")}
+    run("fetch-nutrition", url=(tmp_path / "nowhere").as_uri(), target=tmp_path, **inputs)
+    answers = exported(spark, tmp_path, "nutrition_responses")
+    assert tuples(answers.select("search_on", "http_status")) == [("fig", None)]
+
+
 def test_take_orders_and_compact(spark, sample_tables, tmp_path):
     run(
         "take-orders",
