@@ -13,7 +13,8 @@ class Catalog:
     """Views of ``options`` with one row per name, so that a repeated name multiplies nothing.
 
     The catalog is measured once. Up to ``max_small_bytes`` its views are broadcast; a larger one is
-    joined through a shuffle. Names compare exactly, case and padding included.
+    joined through a shuffle, where adaptive execution splits the popular fruits. Names compare
+    exactly, case and padding included.
     """
 
     def __init__(self, options: DataFrame, max_small_bytes: int = MAX_SMALL_CATALOG_BYTES) -> None:

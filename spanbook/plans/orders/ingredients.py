@@ -11,18 +11,23 @@ from spanbook.plans.orders.catalog import Catalog, read_catalog
 from spanbook.plans.orders.intake import new_orders
 from spanbook.sources.landed import read_table, read_tables
 
+# A pattern tries its names one after another at every word, so with more a join is faster.
+MAX_PATTERN_NAMES = 500
+
 
 def with_pieces(orders: DataFrame, catalog: Catalog) -> DataFrame:
     """Add ``pieces``: from the left, the longest catalog name that comes next, or else one word."""
     orders = orders.withColumn("_text", single_spaced("ingredients"))
-    split = _split_by_pattern if catalog.is_small else _split_by_join
-    return split(orders, catalog.phrases().filter(F.col("fruit_name").contains(" "))).drop("_text")
+    phrases = catalog.phrases().filter(F.col("fruit_name").contains(" "))
+    if catalog.is_small and len(names := phrases.collect()) <= MAX_PATTERN_NAMES:
+        return _split_by_pattern(orders, [name for (name,) in names]).drop("_text")
+    return _split_by_join(orders, phrases).drop("_text")
 
 
-def _split_by_pattern(orders: DataFrame, phrases: DataFrame) -> DataFrame:
-    """A small catalog becomes one pattern, longest name first, and the split needs no shuffle."""
-    names = sorted((row.fruit_name for row in phrases.collect()), key=len, reverse=True)
-    pattern = "|".join([*(f"{re.escape(name)}(?![^ ])" for name in names), "[^ ]+"])
+def _split_by_pattern(orders: DataFrame, names: list[str]) -> DataFrame:
+    """A few names become one pattern, the longest first, and the split needs no shuffle."""
+    whole_names = [f"{re.escape(name)}(?![^ ])" for name in sorted(names, key=len, reverse=True)]
+    pattern = "|".join([*whole_names, "[^ ]+"])
     return orders.withColumn("pieces", F.regexp_extract_all("_text", F.lit(pattern), 0))
 
 

@@ -7,7 +7,7 @@ import pytest
 
 from spanbook.session import local_session
 from tests import odd_rows
-from tests.support import Tables
+from tests.support import Tables, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -46,11 +46,8 @@ def tables(request):
 def plain_shuffles(spark):
     """No broadcasts and no re-planning, so that rows land where they would on large tables."""
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with session_settings(spark, settings):
+        yield
 
 
 @pytest.fixture

@@ -1,6 +1,7 @@
 """Writing input tables and comparing results."""
 
 from collections import Counter
+from contextlib import contextmanager
 from datetime import date
 from itertools import count
 from pathlib import Path
@@ -44,6 +45,21 @@ def stop_at_call(monkeypatch, owner, method, number=1, after=False):
     monkeypatch.setattr(owner, method, stopping)
 
 
+@contextmanager
+def session_settings(spark, settings):
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in reversed(before.items()):
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def day(text):
     return text and date.fromisoformat(text)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spanbook.functions.cells import count_cell, date_cell, flag_cell
 from spanbook.plans.leave.template import normalise
 from spanbook.schemas import TEMPLATE_HEADERS, MissingHeaderError
-from tests.support import day, frame, tuples
+from tests.support import day, frame, session_settings, tuples
 
 DATES = {
     "2024-03-01": day("2024-03-01"),
@@ -41,9 +41,8 @@ FLAGS = {
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "legacy"])
 def any_mode(spark, request):
-    spark.conf.set("spark.sql.ansi.enabled", request.param)
-    yield
-    spark.conf.unset("spark.sql.ansi.enabled")
+    with session_settings(spark, {"spark.sql.ansi.enabled": request.param}):
+        yield
 
 
 @pytest.mark.usefixtures("any_mode")

@@ -13,7 +13,7 @@ from spanbook.runtime import side_by_side
 from spanbook.sources import store as store_module
 from spanbook.sources.scratch import materialise, scratch_scope, shared_folder
 from spanbook.sources.store import Append, ConcurrentWriteError, Replace, TableStore, Upsert
-from tests.support import assert_same_rows, frame, tuples
+from tests.support import assert_same_rows, frame, session_settings, tuples
 
 PAIRS = "key string, n int"
 
@@ -85,12 +85,12 @@ def test_compacting_keeps_the_rows(store, rows):
 
 
 def test_intermediate_results_go_to_the_checkpoint_folder(spark, rows, tmp_path):
-    spark.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
-    spark.conf.set("spark.checkpoint.dir", str(tmp_path))
-    try:
+    settings = {
+        "spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false",
+        "spark.checkpoint.dir": str(tmp_path),
+    }
+    with session_settings(spark, settings):
         kept = materialise(rows(("x", 1)))
-    finally:
-        spark.conf.unset("spark.checkpoint.dir")
     assert all(str(tmp_path) in file for file in kept.inputFiles())
     assert tuples(kept) == [("x", 1)]
 
