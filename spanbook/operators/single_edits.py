@@ -15,6 +15,8 @@ ship_with_tasks(__name__)
 # The base of a polynomial hash modulo 2**64. Any large odd number would do.
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
+# Every code point becomes several numbers, so a batch of long texts is taken in slices.
+_TEXTS_AT_A_TIME = 256
 
 
 def one_edit_links(texts: DataFrame) -> DataFrame:
@@ -29,7 +31,7 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
     # Most shortened forms occur once. They are weeded out as numbers, before any of them is built.
     same_hash = Window.partitionBy("rest_hash")
     shared = (
-        texts.mapInArrow(_shortened_hashes, "id bigint, place int, rest_hash bigint")
+        texts.mapInArrow(_hash_all, "id bigint, place int, rest_hash bigint")
         .withColumn("is_shared", F.min("id").over(same_hash) < F.max("id").over(same_hash))
         .filter("is_shared")
     )
@@ -46,28 +48,33 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
     )
 
 
-def _shortened_hashes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _hash_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for offset in range(0, len(batch), _TEXTS_AT_A_TIME):
+            yield _shortened_hashes(batch.slice(offset, _TEXTS_AT_A_TIME))
+
+
+def _shortened_hashes(batch: pa.RecordBatch) -> pa.RecordBatch:
     """The hash of each text without the code point at each ``place``; place 0 removes none.
 
     Running sums give each of them in constant time, so a long text costs no more than its length.
     """
-    for batch in batches:
-        # A zero in front stands for place 0: it adds nothing to a sum.
-        texts = [f"\0{text}" for text in batch["text"].to_pylist()]
-        code_points = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4")
-        sizes = np.fromiter(map(len, texts), np.int64)
-        ends = np.repeat(np.cumsum(sizes), sizes)
-        starts = ends - np.repeat(sizes, sizes)
-        places = np.arange(len(code_points)) - starts
+    # A zero in front stands for place 0: it adds nothing to a sum.
+    texts = [f"\0{text}" for text in batch["text"].to_pylist()]
+    code_points = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4")
+    sizes = np.fromiter(map(len, texts), np.int64)
+    ends = np.repeat(np.cumsum(sizes), sizes)
+    starts = ends - np.repeat(sizes, sizes)
+    places = np.arange(len(code_points)) - starts
 
-        terms = code_points * np.cumprod(np.full(sizes.max(initial=0), _BASE))[places]
-        sums = np.cumsum(terms)
-        before, after = sums - terms - sums[starts], sums[ends - 1] - sums
-        hashes = np.where(places == 0, after, before + after * _BASE_INVERSE)
-        yield pa.record_batch(
-            {
-                "id": np.repeat(batch["id"].to_numpy(), sizes),
-                "place": places.astype(np.int32),
-                "rest_hash": hashes.view(np.int64),
-            }
-        )
+    terms = code_points * np.cumprod(np.full(sizes.max(), _BASE))[places]
+    sums = np.cumsum(terms)
+    before, after = sums - terms - sums[starts], sums[ends - 1] - sums
+    hashes = np.where(places == 0, after, before + after * _BASE_INVERSE)
+    return pa.record_batch(
+        {
+            "id": np.repeat(batch["id"].to_numpy(), sizes),
+            "place": places.astype(np.int32),
+            "rest_hash": hashes.view(np.int64),
+        }
+    )
