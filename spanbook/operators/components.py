@@ -1,77 +1,46 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
+"""Connected components by hooking and pointer jumping (Liu and Tarjan, SOSA 2019)."""
 
-from collections.abc import Iterable, Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spanbook.operators.skew import find_hot_keys, salted_join
-from spanbook.runtime import ship_with_tasks
+from spanbook.operators.skew import Lookup
 from spanbook.sources.scratch import materialise
 
-ship_with_tasks(__name__)
-
-# Once contraction has left no more links than this, one task finishes sooner than another pass.
-MAX_LINKS_IN_TASK = 100_000
 
+def connected_components(links: DataFrame) -> DataFrame:
+    """Give each ``node`` of the links ``a``, ``b`` the smallest node it can reach as ``leader``.
 
-def connected_components(links: DataFrame, max_links_in_task: int = MAX_LINKS_IN_TASK) -> DataFrame:
-    """Give each ``node`` of the text links ``a``, ``b`` a ``leader`` that its component shares.
+    Nodes may be of any ordered type. A link from a node to itself, or to null, is no link.
 
-    In each pass every node joins the neighbour with the lowest hash, or itself, and the links are
-    rewritten between the groups so formed. The nodes shrink by a constant factor per pass, so even
-    one long chain takes only logarithmically many.
+    Every link points from a child to a smaller parent. In each pass a child's link to its lowest
+    parent jumps to that parent's lowest parent, and its other links are handed to the lowest
+    parents of both ends. Links never grow in number and a chain halves its depth per pass, until
+    every component is a star around its smallest node.
     """
-    links = materialise(links)
-    passes = []
-    while links.count() > max_links_in_task:
-        leaders = materialise(_lowest_neighbour(links, seed=len(passes)))
-        links = materialise(_renamed(links, "a", leaders))
-        links = materialise(
-            _renamed(links, "b", leaders)
-            .filter(F.col("a") != F.col("b"))
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-            .distinct()
+    links = materialise(_downhill(links, F.col("a"), F.col("b")))
+    while not (junctions := Lookup(materialise(_junctions(links)))).is_empty:
+        ends = junctions.renamed(node="child", lowest="of_child").join(links, ["child"], "left")
+        ends = junctions.renamed(node="parent", lowest="of_parent").join(
+            ends, ["parent"], "left", keys_from=links
         )
-        passes.append(leaders)
+        stays = F.col("of_child").isNull() | (F.col("of_child") == F.col("parent"))
+        near_end = F.when(stays, F.col("child")).otherwise(F.col("of_child"))
+        links = materialise(_downhill(ends, near_end, F.coalesce("of_parent", "parent")))
+    centres = links.select(F.col("parent").alias("child"), "parent").distinct()
+    return links.unionByName(centres).toDF("node", "leader")
 
-    leaders = links.coalesce(1).mapInArrow(_union_find, "node string, leader string")
-    for earlier in reversed(passes):
-        leaders = _renamed(earlier, "leader", materialise(leaders))
-    return leaders
 
+def _downhill(links: DataFrame, a: Column, b: Column) -> DataFrame:
+    ends = F.greatest(a, b).alias("child"), F.least(a, b).alias("parent")
+    return links.filter(a != b).select(*ends).distinct()
 
-def _lowest_neighbour(links: DataFrame, seed: int) -> DataFrame:
-    def ranked(node: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("node"))
 
+def _junctions(links: DataFrame) -> DataFrame:
+    """The nodes with a parent and some other link, each with its lowest parent. Stars have none."""
     return (
-        links.withColumn("node", F.explode(F.array("a", "b")))
+        links.withColumn("node", F.explode(F.array("child", "parent")))
         .groupBy("node")
-        .agg(F.min(F.least(ranked("a"), ranked("b")))["node"].alias("leader"))
+        .agg(F.min("parent").alias("lowest"), F.count("*").alias("n_links"))
+        .filter((F.col("lowest") < F.col("node")) & (F.col("n_links") > 1))
+        .drop("n_links")
     )
-
-
-def _renamed(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their leaders, where they have one."""
-    names = leaders.select(F.col("node").alias(column), F.col("leader").alias("_new_name"))
-    named = salted_join(rows, names, [column], "left", find_hot_keys(rows, [column]))
-    return named.withColumn(column, F.coalesce("_new_name", column)).select(rows.columns)
-
-
-def _union_find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parents: dict[str, str] = {}
-
-    def root(node: str) -> str:
-        while (parent := parents.setdefault(node, node)) != node:
-            parents[node] = parents[parent]
-            node = parent
-        return node
-
-    for batch in batches:
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            low, high = sorted((root(a), root(b)))
-            parents[high] = low
-    if parents:
-        yield pa.record_batch({"node": list(parents), "leader": [root(node) for node in parents]})

@@ -5,6 +5,7 @@ a sample of fixed size. The sample only decides where rows travel, never what th
 """
 
 from collections.abc import Mapping, Sequence
+from copy import copy
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,8 @@ MAX_SHARES = 10_000
 PIECES_PER_SHARE = 4
 MIN_PIECES = 128
 SAMPLED_ROWS_PER_PIECE = 50
+# A lookup table is broadcast only if it measures no more than this as JSON text.
+MAX_BROADCAST_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -111,6 +114,35 @@ def _copied(rows: DataFrame, hot: HotKeys, salt: str) -> DataFrame:
     return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), hot.pieces_of_row() - 1)))
 
 
+class Lookup:
+    """A materialised table that larger tables are joined with, measured once.
+
+    It is broadcast while it is small. Beyond that both sides are shuffled, and the hot keys of the
+    larger one are salted. The rows are the same either way.
+    """
+
+    def __init__(self, table: DataFrame) -> None:
+        n_bytes = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+        self.is_empty = n_bytes == 0
+        self.is_small = n_bytes <= MAX_BROADCAST_BYTES
+        self.table = F.broadcast(table) if self.is_small else table
+
+    def renamed(self, **names: str) -> "Lookup":
+        """The same table with other column names."""
+        other = copy(self)
+        other.table = self.table.withColumnsRenamed(names)
+        return other
+
+    def join(
+        self, rows: DataFrame, on: Sequence[str], how: str, keys_from: DataFrame | None = None
+    ) -> DataFrame:
+        """Join ``rows`` with the table. ``keys_from`` is a cheaper scan with the same keys."""
+        if self.is_small:
+            return rows.join(self.table, list(on), how)
+        hot = find_hot_keys(rows if keys_from is None else keys_from, on)
+        return salted_join(rows, self.table, on, how, hot)
+
+
 def across_cores(rows: DataFrame, *columns: str) -> DataFrame:
     """Spread a scan of few partitions by ``columns`` ahead of costly per-row work.
 

@@ -3,7 +3,7 @@
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from spanbook.runtime import is_local
 from spanbook.sources.files import FileSystem, literal_path
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -32,6 +34,13 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return posixpath.join(shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """A fresh shared path that goes with the enclosing :func:`scratch_scope` or the application."""
+    parent = shared_folder(spark)
+    folder = _scope.get() or FileSystem(spark, parent).temporary_folder(parent)
+    return posixpath.join(folder, uuid.uuid4().hex)
+
+
 def materialise(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``rows`` once and return them without their lineage.
 
@@ -41,9 +50,7 @@ def materialise(rows: DataFrame, *partition_by: str) -> DataFrame:
     by the true size.
     """
     spark = rows.sparkSession
-    parent = shared_folder(spark)
-    folder = _scope.get() or FileSystem(spark, parent).temporary_folder(parent)
-    path = posixpath.join(folder, uuid.uuid4().hex)
+    path = scratch_path(spark)
     rows.write.parquet(path, partitionBy=list(partition_by))
     return spark.read.schema(rows.schema).parquet(literal_path(path))
 
@@ -58,3 +65,21 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             yield
         finally:
             _scope.reset(outer)
+
+
+def distil(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialise what ``build`` returns, and free the disk that its steps took on the way.
+
+    A step's shuffle files go as soon as it has written its result, which no retry needs them for,
+    instead of whenever the application next collects its garbage.
+    """
+    path = scratch_path(spark)
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        with scratch_scope(spark):
+            rows = build()
+            rows.write.parquet(path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return spark.read.schema(rows.schema).parquet(literal_path(path))

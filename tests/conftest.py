@@ -5,11 +5,18 @@ import uuid
 
 import pytest
 
+from spanbook.operators import skew
 from spanbook.session import local_session
 from tests import odd_rows
 from tests.support import Tables, session_settings
 
 
+def _sample(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return Tables(os.path.join(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(cores=8)
@@ -19,12 +26,12 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_tables():
-    return Tables(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _sample("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_tables():
-    return Tables(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -50,6 +57,14 @@ def plain_shuffles(spark):
         yield
 
 
+@pytest.fixture
+def shuffled_lookups(spark, monkeypatch):
+    """No lookup table counts as small, so that joins go the way they would on large tables."""
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", -1)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
 @pytest.fixture
 def database_url(spark):
     """A new Derby database inside the Spark JVM; it opens no port and writes no file."""

@@ -1,11 +1,11 @@
 """Near texts and their groups, against comparing all pairs. The misspellings are made up."""
 
 import random
-from collections import Counter, defaultdict
+from collections import Counter
 
 import pytest
 
-from spanbook.operators.components import MAX_LINKS_IN_TASK, connected_components
+from spanbook.operators.components import connected_components
 from spanbook.operators.edit_distance import MAX_BUCKET, near_matches
 from spanbook.operators.single_edits import one_edit_links
 from spanbook.plans.leave.identity import email_variant_groups, unknown_email_suggestions
@@ -65,17 +65,14 @@ def test_a_clique_gets_one_link_per_member(spark):
     assert one_edit_links(text_frame(spark, texts)).count() == len(texts) - 1
 
 
-@pytest.mark.parametrize("max_links_in_task", [20, MAX_LINKS_IN_TASK], ids=["contracted", "direct"])
-def test_components_follow_chains_and_stars(spark, max_links_in_task):
+def test_components_follow_chains_and_stars(spark):
     dice = random.Random(0)
     links = [(f"chain {n}", f"chain {n + 1}") for n in range(150)]
     links += [("hub", f"spoke {n}") for n in range(100)]
     links += [tuple(map(str, dice.sample(range(200), 2))) for _ in range(90)]
-    groups = defaultdict(set)
-    found = connected_components(frame(spark, links, "a string, b string"), max_links_in_task)
-    for node, leader in tuples(found):
-        groups[leader].add(node)
-    assert set(map(frozenset, groups.values())) == components(links)
+    links += [("last hub", f"early spoke {n}") for n in range(100)]
+    found = connected_components(frame(spark, [*links, ("x", "x"), ("y",)], "a string, b string"))
+    assert_same_rows(found, [(node, min(group)) for group in components(links) for node in group])
 
 
 def test_unknown_emails_get_the_nearest_employee(spark, tables):
