@@ -13,7 +13,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from spanbook.llm.arrays import by_size, offsets_of
 from spanbook.llm.bm25 import CorpusStatistics, IndexShard, saturated, term_counts
@@ -48,9 +47,9 @@ def pack_documents(
     """
     if window < 1:
         raise ValueError("a window has at least one token")
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    n_ids = max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) + 1
-    tokenised = materialise(_tokenised(docs, definition, end_id, n_ids))
+    encoder = Encoder(Path(tokenizer_file).read_text(encoding="utf-8"))
+    n_ids = max(end_id, encoder.largest_id) + 1
+    tokenised = materialise(_tokenised(docs, encoder, end_id, n_ids))
     corpus = _statistics(tokenised, n_ids)
 
     def pack(rows: pa.Table) -> pa.Table:
@@ -71,17 +70,16 @@ def sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _tokenised(docs: DataFrame, definition: str, end_id: int, n_ids: int) -> DataFrame:
+def _tokenised(docs: DataFrame, encoder: Encoder, end_id: int, n_ids: int) -> DataFrame:
     """Each row's ``ids`` and ``topic``. A batch's first row also has its document frequencies."""
-    shipped = docs.sparkSession.sparkContext.broadcast(definition)
+    shipped = docs.sparkSession.sparkContext.broadcast(encoder)
 
     def tokenise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shipped.value)
         # Vocabularies list frequent tokens first, which ranks terms before any has been counted.
         rarity = np.log1p(np.arange(n_ids))
         for batch in by_size(batches, "text", _SLICE_BYTES):
             frequencies, rows = np.zeros(n_ids, np.int64), []
-            for text_ids in encoder.encode(batch["text"]):
+            for text_ids in shipped.value.encode(batch["text"]):
                 ids = np.concatenate((text_ids, [end_id]), dtype=np.int32, casting="unsafe")
                 terms, counts = term_counts(ids)
                 frequencies[terms] += 1

@@ -4,56 +4,88 @@ import os
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from spanbook.llm.arrays import Words, by_size
 
-_MAX_KNOWN_WORDS = 1 << 20
-_BYTES_PER_CALL = 1 << 15
+# When more words than this are known, only the eighth that came first, the commonest, is kept.
+MAX_KNOWN_WORDS = 1_500_000
+_BYTES_PER_CALL = 1 << 12
+# A word that texts hardly ever hold, to stand between the words of one call.
+_SEPARATOR = "~"
 # Has every kind of ASCII white space, next to letters, digits, punctuation and an accent.
-_PROBE = " It's\t12  3,\n(e ́)\x0bA\x0cb\r\n"
+_PROBE = " It's\t12  3,\n(e \N{COMBINING ACUTE ACCENT})\x0bA\x0cb\r\n"
+_IDS = pa.list_(pa.uint32())
 
 
 class Encoder:
     """Encodes texts without special tokens, truncation or padding.
 
     If the tokenizer drops white space and looks at nothing across it, each different word is
-    encoded once and its ids are reused. That gives the same ids several times faster.
+    encoded once and its ids are reused. That gives the same ids several times faster. As a
+    broadcast value, an encoder keeps its words from one task of a worker to the next.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, max_known_words: int = MAX_KNOWN_WORDS) -> None:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._definition, self._max_known_words = definition, max_known_words
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        whole, apart = (self._encode_each(pa.array(texts)) for texts in ([_PROBE], _PROBE.split()))
-        self.goes_by_word = whole.flatten() == apart.flatten()
-        self._forget_words()
+        whole, separator, *apart = self._ids_of([_PROBE, _SEPARATOR, *_PROBE.split()])
+        self.goes_by_word = whole == sum(apart, []) and len(separator) == 1
+        self._separator = separator
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
+
+    def __reduce__(self) -> tuple:
+        return Encoder, (self._definition, self._max_known_words)
+
+    @property
+    def largest_id(self) -> int:
+        """The largest id that a text can have."""
+        return max(self._tokenizer.get_vocab().values())
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text. A null text has none."""
         if not self.goes_by_word:
-            encoded = self._encode_each(texts.fill_null(""))
-            return np.split(encoded.values.to_numpy(), encoded.offsets.to_numpy()[1:-1])
-
-        if len(self._words) > _MAX_KNOWN_WORDS:
-            self._forget_words()
-        words, n_known = Words(texts), len(self._words)
-        coded = pa.concat_arrays([self._words, words.values.cast(pa.string())]).dictionary_encode()
-        self._words = coded.dictionary
-        self._ids = pa.concat_arrays([self._ids, self._encode_each(self._words[n_known:])])
-        encoded = self._ids.take(coded.indices[n_known:])
+            return [np.array(self._ids_of([text or ""])[0], np.uint32) for text in texts.to_pylist()]
+        words = Words(texts)
+        vocabulary, codes = words.encoded()
+        encoded = self._looked_up(vocabulary.cast(pa.string())).take(codes)
         return np.split(encoded.values.to_numpy(), encoded.offsets.to_numpy()[words.offsets[1:-1]])
 
-    def _forget_words(self) -> None:
-        self._words = pa.array([], pa.string())
-        self._ids = self._encode_each(self._words)
-
-    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        parts = [pa.array([], pa.list_(pa.uint32()))]
-        for some in by_size([pa.record_batch({"text": texts})], "text", _BYTES_PER_CALL):
-            strings = some["text"].to_numpy(zero_copy_only=False).tolist()
-            encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], parts[0].type))
-        return pa.concat_arrays(parts)
+    def _looked_up(self, vocabulary: pa.Array) -> pa.ListArray:
+        """The ids of each of these different words; those not yet known are encoded."""
+        if len(self._words) > self._max_known_words:
+            common = slice(self._max_known_words // 8)
+            self._words, self._ids = self._words[common], self._ids[common]
+        wanted_as = pc.index_in(self._words, vocabulary).fill_null(-1).to_numpy()
+        known = np.flatnonzero(wanted_as >= 0)
+        places = np.full(len(vocabulary), -1)
+        places[wanted_as[known]] = known
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._words) + np.arange(len(new))
+
+        learned = pa.record_batch({"word": vocabulary.take(new)})
+        calls = by_size([learned], "word", _BYTES_PER_CALL)
+        self._ids, self._words = (
+            pa.concat_arrays([self._ids, *(self._encode_words(some["word"]) for some in calls)]),
+            pa.concat_arrays([self._words, learned["word"]]),
+        )
+        return self._ids.take(places)
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """One call for many words is much cheaper than one each, unless they hold the separator."""
+        strings = words.to_numpy(zero_copy_only=False).tolist()
+        ids = np.array(self._ids_of([f" {_SEPARATOR} ".join(["", *strings, ""])])[0], np.uint32)
+        is_separator = ids == self._separator
+        if is_separator.sum() != len(strings) + 1:
+            return pa.array(self._ids_of(strings), _IDS)
+        offsets = np.flatnonzero(is_separator) - np.arange(len(strings) + 1)
+        return pa.ListArray.from_arrays(offsets, ids[~is_separator])
+
+    def _ids_of(self, texts: list[str]) -> list[list[int]]:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [encoding.ids for encoding in encodings]

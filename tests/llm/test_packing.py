@@ -95,9 +95,9 @@ def test_scores_follow_the_formula():
 @pytest.mark.parametrize("name, by_word", [("word_bpe_49k", True), ("byte_bpe_50k", False)])
 def test_the_encoder_gives_the_tokenizers_ids(name, by_word):
     definition = Path(os.environ["TOKENIZER_DIR"], f"{name}.json").read_text(encoding="utf-8")
-    tokenizer, encoder = Tokenizer.from_str(definition), Encoder(definition)
+    tokenizer, encoder = Tokenizer.from_str(definition), Encoder(definition, max_known_words=8)
     assert encoder.goes_by_word == by_word
     texts = [None, "", "It's 'll ΟΔΟΣ İ e ́", "a<|endoftext|>b  \x85 ​", "日本 12,5\x0b!"]
-    for batch in (texts, texts[::-1], [" "]):
+    for batch in (texts, texts[::-1], [" "], ["~ a~b c"], texts):
         expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in batch]
         assert [ids.tolist() for ids in encoder.encode(pa.array(batch))] == expected
