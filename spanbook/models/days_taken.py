@@ -10,28 +10,33 @@ from spanbook.sources.landed import read_table
 from spanbook.sources.scratch import materialise
 
 ESTIMATE_YEAR = 2023
-# Taking more than this many times the grant is a typing error, not a habit.
-_MAX_USAGE = 2.0
+# The chance that one more period repeats an extreme share by a typing error.
+_SLIP_CHANCE = 0.02
 
 
 def estimate_days_taken(balances: DataFrame, year: int) -> DataFrame:
     """Predict the days taken in the periods that start in ``year``, from earlier periods only.
 
-    People use a fairly steady share of their grant. An employee's own mean share is pulled towards
-    everybody's, the more the fewer periods they have; how strongly follows from the variance
-    within and between employees (an empirical Bayes estimate).
+    People use a fairly steady share of their grant. An employee's median share is pulled towards
+    everybody's, the more the fewer periods they have and the further it lies off. So one extreme
+    period is taken for a slip and several for a habit, and no period is left out.
     """
     rows = balances.dropna(subset="employee_id").filter(is_sound() & (F.col("days_granted") > 0))
     habits = materialise(_habits(rows.filter(F.year("period_start") < year)))
-    common_share, pull = _population_prior(habits)
+    common_share, spread, pull = _population_prior(habits)
 
     wanted = (
         rows.filter(F.year("period_start") == year)
         .groupBy(*STORED_PERIOD, "days_granted")
         .agg(F.avg("days_taken").alias("actual_days_taken"))
     )
-    own_share = (F.col("n") * F.col("mean") + pull * common_share) / (F.col("n") + pull)
-    predicted = F.col("days_granted") * F.coalesce(own_share, F.lit(common_share))
+    # Of two middle values, the median is the point between them that is nearest to everybody's.
+    offset = F.greatest("low_middle", F.least("high_middle", F.lit(common_share))) - common_share
+    remoteness = F.coalesce(F.try_divide(offset, F.lit(2 * spread)), F.lit(0.0))
+    doubt = pull * (1 + remoteness**4 * _SLIP_CHANCE ** (2 * F.col("n") - 2))
+    own_share = common_share + offset * F.col("n") / (F.col("n") + doubt)
+    share = F.greatest(F.coalesce(own_share, F.lit(common_share)), F.lit(0.0))
+    predicted = F.col("days_granted") * share
     hot = find_hot_keys(balances, ["employee_id"])
     return salted_join(wanted, habits, ["employee_id"], "left", hot).select(
         *wanted.columns, predicted.alias("predicted_days_taken")
@@ -39,28 +44,30 @@ def estimate_days_taken(balances: DataFrame, year: int) -> DataFrame:
 
 
 def _habits(history: DataFrame) -> DataFrame:
-    """Per employee, the number, mean and variance of the shares of their grants that they took."""
+    """Per employee: of the shares they took, the number, the two middle ones and their spread."""
+    shares = F.percentile_approx("usage", [0.25, 0.499, 0.501, 0.75])
     return (
         history.withColumn("usage", F.try_divide("days_taken", "days_granted"))
-        .filter(F.col("usage").between(0, _MAX_USAGE))
+        .dropna(subset="usage")
         .groupBy("employee_id")
         .agg(
             F.count("*").alias("n"),
-            F.avg("usage").alias("mean"),
-            F.var_samp("usage").alias("variance"),
+            shares[1].alias("low_middle"),
+            shares[2].alias("high_middle"),
+            (shares[3] - shares[0]).alias("spread"),
         )
     )
 
 
-def _population_prior(habits: DataFrame) -> tuple[float, float]:
-    """Everybody's mean share, and how many periods of an employee's own it is worth."""
-    mean, within, of_means, inverse_n = (
-        habits.agg(F.avg("mean"), F.avg("variance"), F.var_pop("mean"), F.avg(1 / F.col("n")))
-        .fillna(0.0)
-        .first()
-    )
-    between = of_means - within * inverse_n
-    return mean, (within / between if between > 0 else 1.0)
+def _population_prior(habits: DataFrame) -> tuple[float, float, float]:
+    """Everybody's median share, its spread, and how many periods of one's own it is worth."""
+    quartiles, within = habits.agg(
+        F.percentile_approx((F.col("low_middle") + F.col("high_middle")) / 2, [0.25, 0.5, 0.75]),
+        F.percentile_approx(F.when(F.col("n") > 1, F.col("spread")), 0.5),
+    ).first()
+    low, median, high = quartiles or (0.0, 0.0, 0.0)
+    between = high - low
+    return median, between, ((within or 0.0) / between) ** 2 if between else 1.0
 
 
 def days_taken_estimate(spark: SparkSession, data_dir: str, year: int = ESTIMATE_YEAR) -> DataFrame:

@@ -13,23 +13,25 @@ from spanbook.sources.landed import read_table
 from spanbook.sources.scratch import materialise
 
 FORECAST_MONTH = date(2025, 6, 1)
-_TREND_DAYS = 52 * 7
-# With fewer days than this, a trend or a weekly rhythm would only be noise.
-_MIN_TREND_DAYS = 4 * 7
+_FITTING_STEPS = 40
+# A day this long ago weighs half as much as yesterday.
+_HALF_WEIGHT_DAYS = 365
+# From a history this long, half of an apparent trend is believed, and half of a weekday's effect.
+_TREND_DOUBT_DAYS = 60
+_RHYTHM_DOUBT_DAYS = 7
 
 
 def forecast_demand(orders: DataFrame, catalog: Catalog, month: date) -> DataFrame:
     """Each fruit's forecast and actual orders for every day of the month that starts on ``month``.
 
-    All orders follow a linear trend times a weekday factor, and a fruit keeps its share of them.
+    All orders follow a trend times a weekday factor, and a fruit keeps its share of them.
     Fitting the rhythm to all orders together keeps it steady even for rare fruits.
     """
     last_day = month.replace(day=calendar.monthrange(month.year, month.month)[1])
     demand = materialise(daily_demand(orders, catalog))
     history = demand.filter(F.col("on_date") < month)
     all_orders = history.filter(F.isnull("fruit_name"))
-    last_year = all_orders.filter(F.col("on_date") >= month - timedelta(_TREND_DAYS))
-    expected = _expected_orders(dict(last_year.select("on_date", "n_orders").collect()), month)
+    expected = _expected_orders(dict(all_orders.select("on_date", "n_orders").collect()), month)
     share = F.col("held") / all_orders.agg(F.sum("n_orders")).scalar()
     return (
         history.dropna(subset="fruit_name")
@@ -47,21 +49,32 @@ def forecast_demand(orders: DataFrame, catalog: Catalog, month: date) -> DataFra
 
 
 def _expected_orders(orders_by_day: dict[date, int], origin: date) -> Column:
-    """The orders to expect ``on_date``, from the daily totals of up to a year before ``origin``."""
+    """The orders to expect ``on_date``, from the totals of all days before ``origin``.
+
+    This is a Poisson regression in which older days weigh less. A ridge penalty shrinks the trend
+    and the weekday effects, so a short history gives little more than its mean.
+    """
     if not orders_by_day:
         return F.lit(0.0)
     offsets = np.arange((min(orders_by_day) - origin).days, 0)
-    days = [origin + timedelta(int(offset)) for offset in offsets]
-    totals = np.array([orders_by_day.get(day, 0) for day in days])
-    weekdays = np.array([day.weekday() for day in days])
-    if len(days) < _MIN_TREND_DAYS:
-        return F.lit(float(totals.mean()))
+    totals = np.array([orders_by_day.get(origin + timedelta(int(n)), 0) for n in offsets])
+    weekdays = np.eye(7)[(origin.weekday() + offsets) % 7]
+    design = np.column_stack([np.ones(len(offsets)), offsets, weekdays])
+    weights = 1 / (1 - offsets / _HALF_WEIGHT_DAYS)
+    mean = np.average(totals, weights=weights)
+    penalty = np.diag([0, _TREND_DOUBT_DAYS**3 / 12, *[_RHYTHM_DOUBT_DAYS / 7] * 7])
+
+    effects = np.zeros(len(penalty))
+    for _ in range(_FITTING_STEPS):
+        rates = np.exp(design @ effects)
+        gradient = design.T @ (weights * (totals / mean - rates)) - penalty @ effects
+        step = np.linalg.solve(design.T * (weights * rates) @ design + penalty, gradient)
+        effects += step / max(1, (design @ step).max())
 
-    factors = np.bincount(weekdays, totals) / np.bincount(weekdays) / totals.mean()
-    design = np.column_stack([factors[weekdays], factors[weekdays] * offsets])
-    level, slope = map(float, np.linalg.lstsq(design, totals, rcond=None)[0])
-    trend = F.greatest(level + slope * F.datediff("on_date", F.lit(origin)), F.lit(0.0))
-    return trend * F.lit(factors.tolist())[F.weekday("on_date")]
+    level, slope, *by_weekday = effects.tolist()
+    # Ahead of the history the trend goes on as a straight line, which cannot run away.
+    trend = F.greatest(1 + slope * F.datediff("on_date", F.lit(origin)), F.lit(0.0))
+    return trend * F.lit((mean * np.exp(np.add(level, by_weekday))).tolist())[F.weekday("on_date")]
 
 
 def fruit_demand_forecast(

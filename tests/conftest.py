@@ -34,6 +34,11 @@ def medium_tables():
     return _sample("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_tables():
+    return _sample("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_tables(tmp_path_factory):
     return Tables.write(tmp_path_factory.mktemp("odd"), **odd_rows.all_tables(seed=1))
@@ -73,3 +78,11 @@ def database_url(spark):
     url = f"jdbc:derby:memory:test_{uuid.uuid4().hex}"
     jvm.java.sql.DriverManager.getConnection(f"{url};create=true").close()
     return url
+
+
+@pytest.fixture
+def catalog_database(spark, tmp_path):
+    """The name of a new database in the session's catalog."""
+    name = f"test_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {name} LOCATION '{tmp_path}/the tables'")
+    return name

@@ -1,7 +1,7 @@
 """The models beat simple guesses on held-out rows, and never see what they predict."""
 
 from collections import Counter, defaultdict
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
@@ -14,7 +14,7 @@ from spanbook.models.submits import LEARN_BEFORE, form_submit_model, predict_sub
 from spanbook.models.suggestions import next_fruit_suggestions, suggest_fruits
 from spanbook.models.tastes import SEGMENTS, taste_segments
 from spanbook.plans.leave.template_sql import PERIOD_VERDICTS
-from spanbook.plans.orders.catalog import read_catalog
+from spanbook.plans.orders.catalog import Catalog, read_catalog
 from spanbook.plans.orders.ingredients_sql import ORDER_PIECES
 from spanbook.plans.orders.intake import distinct_orders
 from spanbook.plans.orders.intake_sql import ORDER_CTES
@@ -55,6 +55,19 @@ def test_every_period_gets_an_estimate_that_ignores_its_year(spark, odd_tables):
     assert_same_rows(blind.drop("actual_days_taken"), estimates.drop("actual_days_taken"))
 
 
+def test_overdrawing_is_a_slip_once_and_a_habit_if_it_recurs(spark):
+    usual = {n: [4 + n % 5 + (n + year) % 3 for year in range(5)] for n in range(50)}
+    taken = {**usual, 100: [20] * 5, 101: [21] * 5, 102: [700], 103: [-9] * 5}
+    rows = [
+        (employee, date(ESTIMATE_YEAR - back, 1, 1), date(ESTIMATE_YEAR - back, 12, 31), 10, days)
+        for employee, history in taken.items()
+        for back, days in enumerate([None, *history])
+    ]
+    estimates = estimate_days_taken(frame(spark, rows, "leave_balances"), ESTIMATE_YEAR)
+    predicted = {row[0]: row[-1] for row in tuples(estimates) if row[0] >= 100}
+    assert predicted == pytest.approx({100: 19, 101: 20, 102: 7, 103: 0}, abs=1)
+
+
 def test_a_period_that_breaks_a_habit_scores_higher_and_says_why(spark):
     history = [(1, date(y, 3, 1), date(y + 1, 2, 28), 20, 15, 5) for y in range(2019, 2024)]
     sent = {
@@ -160,21 +173,23 @@ def test_suggestions_ignore_the_hidden_fruit(spark, odd_tables):
     )
 
 
-def test_the_forecast_beats_each_fruits_mean(spark, medium_tables):
+@pytest.mark.parametrize(("size", "bound"), [("medium", 0.95), ("large", 0.5)])
+def test_the_forecast_beats_each_fruits_mean(spark, request, size, bound):
+    tables = request.getfixturevalue(f"{size}_tables")
     demand = defaultdict(Counter)
-    for fruit, day, n_orders in medium_tables.sql(
+    for fruit, day, n_orders in tables.sql(
         f"""SELECT fruit_name, ordered_at::DATE, count(DISTINCT order_id)
         FROM ({ORDER_PIECES}) JOIN drink_orders USING (order_id)
         WHERE is_known AND ordered_at IS NOT NULL GROUP BY ALL"""
     ):
         demand[fruit][day] = n_orders
-    ((first_day,),) = medium_tables.sql("SELECT min(ordered_at)::DATE FROM drink_orders")
+    ((first_day,),) = tables.sql("SELECT min(ordered_at)::DATE FROM drink_orders")
     learned = {
         fruit: sum(n for day, n in days.items() if day < FORECAST_MONTH)
         for fruit, days in demand.items()
     }
 
-    rows = tuples(fruit_demand_forecast(spark, medium_tables.folder))
+    rows = tuples(fruit_demand_forecast(spark, tables.folder))
     june = [FORECAST_MONTH.replace(day=number) for number in range(1, 31)]
     assert_same_rows(
         [row[:3] for row in rows],
@@ -182,7 +197,7 @@ def test_the_forecast_beats_each_fruits_mean(spark, medium_tables):
     )
     n_days = (FORECAST_MONTH - first_day).days
     error = sum((actual - forecast) ** 2 for _, _, actual, forecast in rows)
-    assert error <= 0.95 * sum((actual - learned[f] / n_days) ** 2 for f, _, actual, _ in rows)
+    assert error <= bound * sum((actual - learned[f] / n_days) ** 2 for f, _, actual, _ in rows)
 
 
 @pytest.mark.parametrize("month", [date(2025, 11, 1), date(2026, 2, 1)], ids=["short", "long"])
@@ -194,3 +209,12 @@ def test_the_forecast_ignores_its_month_whatever_the_history(spark, odd_tables,
     assert forecast
     assert all(0 <= row[-1] < 1e6 for row in forecast)
     assert_same_rows(blind.drop("actual_orders"), forecast)
+
+
+@pytest.mark.parametrize(("n_days", "gap", "low", "high"), [(360, 365, 0.1, 10), (3, 0, 9.9, 10.1)])
+def test_an_old_or_short_history_still_counts(spark, n_days, gap, low, high):
+    days = [datetime(2025, 5, 31) - timedelta(gap + n) for n in range(n_days)]
+    orders = frame(spark, [(n, day, "Fig ") for n, day in enumerate(days * 10)], "drink_orders")
+    catalog = Catalog(frame(spark, [(1, "Fig")], "fruit_options"))
+    forecast = tuples(forecast_demand(orders, catalog, FORECAST_MONTH))
+    assert len(forecast) == 30 and all(low < row[-1] < high for row in forecast)
