@@ -1,56 +1,88 @@
 """Settling each person's overlapping periods in favour of the newest.
 
 Whether a period is kept depends on all newer ones, so a person's periods must be taken in order.
-They are taken in turns of bounded size, which keeps a person with very many out of any one task.
+The newest few are settled first, which finishes nearly everybody, and the winners knock out most
+of the rest in parallel. What is left falls into islands that share no day, and one sorted pass
+settles each island however long its chain is.
 """
 
-from collections.abc import Sequence
-from functools import reduce
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanbook.operators.skew import find_hot_keys, salted_join
+from spanbook.runtime import ship_with_tasks
 from spanbook.schemas import DATES
 from spanbook.sources.scratch import materialise
 
-# Up to this rank Spark trims each group before the shuffle, so a hot person stays spread out.
-PERIODS_PER_TURN = 1_000
+ship_with_tasks(__name__)
+
+# Up to a rank of 1,000 Spark trims each group before the shuffle, so a hot person stays spread out.
+SETTLED_FIRST = 250
 
 
 def keep_newest(
-    periods: DataFrame, person: str, age: Sequence[str], per_turn: int = PERIODS_PER_TURN
+    periods: DataFrame, person: str, age: Sequence[str], settled_first: int = SETTLED_FIRST
 ) -> DataFrame:
     """Add ``kept``: going from the newest by ``age``, a period that meets none kept so far.
 
-    Each turn settles a person's ``per_turn`` newest undecided periods in order. The winners then
-    knock out the rest in parallel, and turns go on until nothing is undecided. Nearly everybody is
-    done after the first. ``periods`` are distinct and sound, and are read several times.
+    ``periods`` are distinct and sound, and are read several times.
     """
     newest_first = [F.desc(name) for name in age]
     rank = F.row_number().over(Window.partitionBy(person).orderBy(*newest_first))
-    hot = find_hot_keys(periods, [person])
-    undecided, winners = periods, []
-    while True:
-        turn = materialise(
-            undecided.withColumn("rank", rank)
-            .filter(F.col("rank") <= per_turn)
-            .groupBy(person)
-            .agg(
-                _greedy(F.sort_array(F.collect_list(F.struct("rank", *DATES)))).alias("winners"),
-                (F.count("*") == per_turn).alias("has_more"),
-            )
+    newest = materialise(
+        periods.withColumn("rank", rank)
+        .filter(F.col("rank") <= settled_first)
+        .groupBy(person)
+        .agg(
+            _greedy(F.sort_array(F.collect_list(F.struct("rank", *DATES)))).alias("winners"),
+            (F.count("*") == settled_first).alias("has_more"),
         )
-        winners.append(turn.select(person, F.inline("winners")))
-        rest = salted_join(undecided, turn.filter("has_more"), [person], "inner", hot)
-        unbeaten = rest.filter(~_meets_any(F.struct(*DATES), F.col("winners")))
-        undecided = materialise(_contenders(unbeaten.select(periods.columns), person, newest_first))
-        if undecided.isEmpty():
-            break
-    kept = reduce(DataFrame.unionByName, winners)
-    return periods.join(kept, [person, *DATES], "left").select(
-        *periods.columns, F.col("rank").isNotNull().alias("kept")
     )
+    hot = find_hot_keys(periods, [person])
+    rest = salted_join(periods, newest.filter("has_more"), [person], "inner", hot)
+    unbeaten = rest.filter(~_meets_any(F.struct(*DATES), F.col("winners"))).select(periods.columns)
+    islands = _with_island(materialise(_contenders(unbeaten, person, newest_first)), person)
+    queues = islands.repartition("island").sortWithinPartitions("island", *newest_first)
+
+    period = [person, *DATES]
+    early_winners = newest.select(person, F.inline("winners")).select(period)
+    winners = early_winners.union(queues.mapInArrow(_island_winners, queues.schema).select(period))
+    marked = periods.join(winners.withColumn("kept", F.lit(True)), period, "left")
+    return marked.select(*periods.columns, F.isnotnull("kept").alias("kept"))
+
+
+def _with_island(periods: DataFrame, person: str) -> DataFrame:
+    """Add the ``island``, a key that periods share if a chain of overlaps connects them."""
+    line = Window.partitionBy(person).orderBy("period_start")
+    reach = F.max("last_end").over(line.rowsBetween(Window.unboundedPreceding, -1))
+    island = F.struct(person, F.count_if("after_gap").over(line).alias("number"))
+    start_days = (
+        periods.groupBy(person, "period_start")
+        .agg(F.max("period_end").alias("last_end"))
+        .withColumn("after_gap", F.col("period_start") > reach)
+        .select(person, "period_start", island.alias("island"))
+    )
+    return periods.join(start_days, [person, "period_start"])
+
+
+def _island_winners(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Only one island's winners are in memory. They are disjoint, so the calendar bounds them."""
+    current, starts, ends = None, [], []
+    for batch in batches:
+        wins = []
+        for island, start, end in zip(*(batch[name].to_pylist() for name in ("island", *DATES))):
+            if island != current:
+                current, starts, ends = island, [], []
+            place = bisect_left(ends, start)
+            wins.append(place == len(ends) or end < starts[place])
+            if wins[-1]:
+                starts.insert(place, start)
+                ends.insert(place, end)
+        yield batch.filter(wins)
 
 
 def _greedy(queue: Column) -> Column:
@@ -73,8 +105,8 @@ def _meets_any(period: Column, others: Column) -> Column:
 def _contenders(periods: DataFrame, person: str, newest_first: Sequence[Column]) -> DataFrame:
     """Leave out periods that enclose a newer one with the same start or end.
 
-    They cannot win: either the inner one is kept, or whatever beats it beats them too. Without
-    this, periods sent in calendar order would need a turn for every few days.
+    They cannot win: either the inner one is kept, or whatever beats it beats them too. Of a hot
+    person's periods this leaves a few per day of the calendar.
     """
 
     def best_so_far(best: Column, shared_date: str) -> Column:

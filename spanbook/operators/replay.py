@@ -3,9 +3,10 @@
 An offer removes the standing periods that lie within it. It is accepted, and stands in their
 place, unless it meets a standing period that it does not cover.
 
-People are independent, so one sorted pass replays everybody. A person with a very long history is
-cut into chunks that are replayed in parallel, each from a guess of what stands when it begins.
-A chunk counts once its guess is confirmed by the chunk before; the others run again.
+Most periods meet nothing but their own repeats, and simply stand as last offered. Only the others
+are replayed. People are independent, so one sorted pass does that for everybody. A hot person's
+history is cut into chunks that are replayed in parallel, each from a guess of what stands when it
+begins. A chunk counts once its guess is confirmed by the chunk before; the others run again.
 """
 
 from bisect import bisect_left, bisect_right
@@ -20,15 +21,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from spanbook.operators.intervals import lone_periods
 from spanbook.operators.sequences import Sequences
+from spanbook.operators.skew import MIN_HOT_ROWS, find_hot_keys, salted_join
 from spanbook.runtime import ship_with_tasks
 from spanbook.schemas import DATES
 from spanbook.sources.scratch import materialise
 
 ship_with_tasks(__name__)
 
-# One task gets through a shorter history sooner than a second attempt could be scheduled.
-MIN_OFFERS_TO_CUT = 1_000_000
 _ROWS_PER_BATCH = 10_000
 
 
@@ -37,16 +38,43 @@ def replay_offers(
     offers: DataFrame,
     person: str,
     order: Sequence[str],
-    min_offers_to_cut: int = MIN_OFFERS_TO_CUT,
+    min_hot_offers: int = MIN_HOT_ROWS,
 ) -> DataFrame:
     """One row per period that was ever accepted, starting from the ``standing`` periods.
 
     The ``order`` columns are those of its last accepted offer, and ``stands`` tells whether it is
     still there at the end. All periods must be sound. ``offers`` is read several times.
     """
+    period = [person, *DATES]
+    all_periods = offers.select(period).union(standing.select(period))
+    lone = materialise(lone_periods(all_periods, person).select(period))
+    undisputed = (
+        offers.groupBy(period)
+        .agg(F.max(F.struct(*order)).alias("offer"))
+        .join(lone, period, "left_semi")
+        .select(*period, "offer.*", F.lit(True).alias("stands"))
+    )
+    offers = offers.select(*period, *order)
+    disputed = materialise(
+        salted_join(offers, lone, period, "left_anti", find_hot_keys(offers, period))
+    )
+    in_the_way = (
+        standing.select(period)
+        .distinct()
+        .join(lone, period, "left_anti")
+        .join(disputed.select(person).distinct(), person, "left_semi")
+    )
+    replayed = _replay_histories(in_the_way, disputed, person, order, min_hot_offers)
+    return undisputed.unionByName(replayed)
+
+
+def _replay_histories(
+    standing: DataFrame, offers: DataFrame, person: str, order: Sequence[str], min_hot_offers: int
+) -> DataFrame:
     # A period inside another is removed no later and blocks nothing more, so it can be left out.
     standing = standing.groupBy(person, "period_start").agg(F.max("period_end").alias("period_end"))
-    histories = Sequences(offers, [person], order, min_offers_to_cut)
+    # A wrong guess washes out over many offers, so tiny chunks would only add attempts.
+    histories = Sequences(offers, [person], order, min_hot_offers, min_chunk=min_hot_offers)
     offers = histories.with_chunk(offers, "chunk").select(person, "chunk", *DATES, *order)
     is_cut = histories.hot.holds_row() if histories.hot else F.lit(False)
 

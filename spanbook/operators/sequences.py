@@ -88,9 +88,10 @@ class Sequences:
         key: Sequence[str],
         order: Sequence[str],
         min_hot_rows: int = MIN_HOT_ROWS,
+        min_chunk: int = 1,
     ) -> None:
         self.key, self.order = list(key), list(order)
-        self.hot = find_hot_keys(like, key, min_hot_rows)
+        self.hot = find_hot_keys(like, key, min_hot_rows, min_chunk)
         # Structs are equal where their fields are null, so a null key finds its chunks too.
         self._whole_key = F.struct(self.key).alias("_key")
         self._cuts = materialise(self._sample_cuts(like)) if self.hot else None
@@ -105,7 +106,7 @@ class Sequences:
         """Add the named columns to ``rows``, each computed along the row's sequence."""
         if not self.hot:
             return rows.withColumns(self._scanned(columns, self.key))
-        chunked = self._chunked(rows)
+        chunked = materialise(self._chunked(rows).drop("_key")).select("*", self._whole_key)
         own = chunked.withColumns(self._scanned(columns, ["_chunk", *self.key]))
         results = [
             step.combine(F.col(name), F.col(f"_carried_{name}")).alias(name)

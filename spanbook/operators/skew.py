@@ -56,14 +56,16 @@ class HotKeys:
         return find_hot_keys(rows, key) if self else self
 
 
-def find_hot_keys(rows: DataFrame, key: Sequence[str], min_rows: int = MIN_HOT_ROWS) -> HotKeys:
+def find_hot_keys(
+    rows: DataFrame, key: Sequence[str], min_rows: int = MIN_HOT_ROWS, min_piece: int = 1
+) -> HotKeys:
     """Find the keys above a fair share. This reads ``rows`` twice, so pass a plain scan."""
     shares = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SHARES)
     total = rows.count()
     fair_share = max(total / shares, min(total * DOMINANT_SHARE, SMALL_GROUP_ROWS), min_rows)
     if total <= fair_share:
         return HotKeys(key, {}, sample_fraction=1.0)
-    piece = fair_share / max(PIECES_PER_SHARE, MIN_PIECES / shares)
+    piece = max(fair_share / max(PIECES_PER_SHARE, MIN_PIECES / shares), min_piece)
     fraction = min(1.0, SAMPLED_ROWS_PER_PIECE / piece)
     hot = (
         rows.select(*key)

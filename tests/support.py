@@ -1,5 +1,6 @@
 """Writing input tables and comparing results."""
 
+import uuid
 from collections import Counter
 from contextlib import contextmanager
 from datetime import date
@@ -60,6 +61,17 @@ def session_settings(spark, settings):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def counting_jobs(spark):
+    """Gives a function that tells how many Spark jobs the block has run."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "counted")
+    try:
+        yield lambda: len(context.statusTracker().getJobIdsForGroup(group))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
 def day(text):
     return text and date.fromisoformat(text)
 

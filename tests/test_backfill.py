@@ -1,14 +1,15 @@
 """Replaying uploads all at once, against loading them one after another in Python."""
 
 import random
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 
 from spanbook.jobs.maintenance import leave_backfill_by_upload
-from spanbook.operators.replay import MIN_OFFERS_TO_CUT, replay_offers
+from spanbook.operators.replay import replay_offers
+from spanbook.operators.skew import MIN_HOT_ROWS
 from tests.brute_force import covers, meets, table_after_loads, typed_batches
-from tests.support import assert_same_rows, frame
+from tests.support import Tables, assert_same_rows, frame
 
 PERIODS = "person string, period_start date, period_end date"
 
@@ -18,8 +19,19 @@ def test_the_backfill_equals_one_load_per_upload(spark, tables):
     assert_same_rows(leave_backfill_by_upload(spark, tables.folder), expected)
 
 
-@pytest.mark.parametrize("min_offers_to_cut", [600, MIN_OFFERS_TO_CUT], ids=["cut", "whole"])
-def test_a_long_history_may_be_replayed_in_chunks(spark, min_offers_to_cut):
+def test_a_person_in_thousands_of_uploads(spark, tmp_path):
+    dice, rows = random.Random(0), []
+    for upload in range(3 * MIN_HOT_ROWS):
+        start = date(2020, 1, 1) + timedelta(dice.randrange(2000))
+        dates = map(str, (start, start + timedelta(dice.randint(1, 30))))
+        rows.append((upload, upload, datetime(2025, 7, 1 + upload % 28), "busy", *dates))
+    tables = Tables.write(tmp_path, leave_template_rows=rows, employees=[(1, "busy")])
+    expected = table_after_loads(tables, typed_batches(tables, "upload_id", "min(uploaded_at)"))
+    assert_same_rows(leave_backfill_by_upload(spark, tables.folder), expected)
+
+
+@pytest.mark.parametrize("min_hot_offers", [20, MIN_HOT_ROWS], ids=["cut", "whole"])
+def test_a_long_history_may_be_replayed_in_chunks(spark, min_hot_offers):
     dice = random.Random(0)
 
     def period():
@@ -44,6 +56,6 @@ def test_a_long_history_may_be_replayed_in_chunks(spark, min_offers_to_cut):
         frame(spark, offers, f"{PERIODS}, turn bigint"),
         "person",
         ["turn"],
-        min_offers_to_cut,
+        min_hot_offers,
     )
     assert_same_rows(replayed, [(*key, turn, key in standing) for key, turn in accepted.items()])

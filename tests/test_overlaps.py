@@ -12,7 +12,7 @@ from spanbook.operators.overlap_counts import count_overlaps
 from spanbook.plans.leave.conflicts import overlap_newest_wins
 from spanbook.plans.leave.template_sql import TYPED_CTES
 from tests.brute_force import covers, meets, newest_wins
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, counting_jobs, frame
 
 SCHEMA = "person string, period_start date, period_end date, sent bigint"
 
@@ -67,15 +67,26 @@ def test_each_day_is_fresh_once(spark, rows):
     assert_same_rows(first_claimed_days(frame(spark, rows, SCHEMA), "person", "sent"), expected)
 
 
-@pytest.mark.parametrize("per_turn", [9, 1_000])
-def test_the_newest_win_however_many_turns_it_takes(spark, people, rows, per_turn):
+@pytest.mark.parametrize("settled_first", [9, 1_000])
+def test_the_newest_win_however_many_are_settled_first(spark, people, rows, settled_first):
     kept = {person: newest_wins(periods[::-1]) for person, periods in people.items()}
     assert_same_rows(
-        keep_newest(frame(spark, rows, SCHEMA), "person", ["sent"], per_turn),
+        keep_newest(frame(spark, rows, SCHEMA), "person", ["sent"], settled_first),
         [(*row, row[1:3] in kept[row[0]]) for row in rows],
     )
 
 
+def test_a_longer_chain_takes_no_more_jobs(spark):
+    def jobs_for(n_links):
+        chain = [("one", *span(2 * link, 2), -link) for link in range(n_links)]
+        with counting_jobs(spark) as n_jobs:
+            settled = keep_newest(frame(spark, chain, SCHEMA), "person", ["sent"])
+            assert_same_rows(settled, [(*row, row[3] % 2 == 0) for row in chain])
+            return n_jobs()
+
+    assert jobs_for(20_000) <= jobs_for(2_500) + 2
+
+
 def test_overlapping_template_periods_are_settled(spark, tables):
     newest_first = tables.sql(
         f"""WITH {TYPED_CTES}

@@ -7,8 +7,8 @@ from spanbook.queries import named_queries
 
 @pytest.fixture
 def plan_of(spark, sample_tables, plain_shuffles, capsys):
-    def explain(name):
-        named_queries()[name](spark, sample_tables.folder).explain("formatted")
+    def explain(name, tables=sample_tables):
+        named_queries()[name](spark, tables.folder).explain("formatted")
         return capsys.readouterr().out
 
     return explain
@@ -32,6 +32,15 @@ def test_shuffles_are_few_and_rows_stay_in_the_jvm(plan_of, name, shuffles):
     assert not any(word in plan for word in ("Python", "Arrow", "NestedLoop", "Cartesian"))
 
 
+@pytest.mark.parametrize(
+    "name", ["period_revision_history", "double_submit_orders", "form_nutrition_panel"]
+)
+def test_a_hot_key_does_not_make_a_plan_read_its_source_again(plan_of, odd_tables, name):
+    plan = plan_of(name, odd_tables)
+    assert "_chunk" in plan and odd_tables.folder not in plan
+    assert plan.count("- Exchange") <= 4
+
+
 def test_a_clash_check_reads_neither_figures_nor_remarks(plan_of):
     plan = plan_of("clash_pairs")
     assert "fecha_inicio_periodo" in plan

@@ -10,7 +10,7 @@ from spanbook.operators.edit_distance import MAX_BUCKET, near_matches
 from spanbook.operators.single_edits import one_edit_links
 from spanbook.plans.leave.identity import email_variant_groups, unknown_email_suggestions
 from tests.brute_force import components, edit_distance, one_edit_pairs
-from tests.support import assert_same_rows, frame, tuples
+from tests.support import Tables, assert_same_rows, frame, tuples
 
 LETTERS = "ab😀é"
 
@@ -103,3 +103,10 @@ def test_spellings_are_grouped(spark, tables):
             for address in group
         ],
     )
+
+
+def test_a_long_chain_of_typing_errors_is_one_group(spark, tmp_path):
+    chain = [f"{'b' * n}{'a' * (300 - n)}@mail.example" for n in range(300)]
+    tables = Tables.write(tmp_path, employees=list(enumerate(chain)))
+    expected = [(address, chain[0], 300, 300) for address in chain]
+    assert_same_rows(email_variant_groups(spark, tables.folder), expected)
