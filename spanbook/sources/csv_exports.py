@@ -1,20 +1,24 @@
 """CSV exports whose columns may stand in any order, read as text without changing a cell."""
 
 import csv
-from collections.abc import Sequence
+import io
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
-from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanbook.schemas import require_headers
-from spanbook.sources.files import literal_path
+from spanbook.sources.files import FileSystem, literal_path
+from spanbook.sources.scratch import materialise
+from spanbook.sources.task_files import open_file
 
 # RFC 4180: a quote is doubled, a backslash means nothing, and a quoted cell may span lines.
 CSV_DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "multiLine": True,
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": False,
@@ -29,36 +33,63 @@ def read_csv_exports(spark: SparkSession, folder: str, headers: Sequence[str]) -
     lacks a header raises :class:`MissingHeaderError`. Spark assigns CSV columns by position, so the
     files are grouped by their header line and each layout is read under a schema of its own.
     """
-    layouts = _header_lines(spark, folder).groupBy("line").agg(F.collect_list("file")).collect()
+    folder = FileSystem(spark, folder).qualified(folder)
+    layouts = _layouts(_header_lines(spark, folder), folder).collect()
     if not layouts:
         raise FileNotFoundError(f"no CSV file with a header line in {folder}")
-    parts = [_read_layout(spark, line, sorted(files), headers) for line, files in layouts]
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(DataFrame.unionByName, [_read_layout(spark, *row, headers) for row in layouts])
 
 
 def _header_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The first ``line`` of each ``file``: as many rows as Spark's own listing of the folder."""
-    lines = spark.read.text(literal_path(folder), lineSep="\n", recursiveFileLookup=True)
-    # A file's first block is read in order by one task, so the lowest id there is its first line.
+    """The first ``line`` of each ``file``. Nothing beyond it is read."""
+
+    def first_line(file: str) -> str:
+        with io.BufferedReader(open_file(file, buffer_bytes=0)) as stream:
+            return stream.readline().decode(errors="replace").removesuffix("\n")
+
+    def read_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lines = [first_line(file) for file in batch["path"].to_pylist()]
+            yield pa.record_batch({"file": batch["path"], "line": lines})
+
+    files = spark.read.load(literal_path(folder), "binaryFile", recursiveFileLookup=True)
+    return files.select("path").mapInArrow(read_all, "file string, line string")
+
+
+def _layouts(header_lines: DataFrame, root: str) -> DataFrame:
+    """Per header line, one of its files, and the topmost folders or files that have only it."""
+    steps = F.split("file", "/")
+    places = materialise(
+        header_lines.withColumn("depth", F.explode(F.sequence(F.lit(1), F.size(steps))))
+        .filter(F.col("depth") > root.count("/"))
+        .groupBy(F.array_join(F.slice(steps, 1, F.col("depth")), "/").alias("path"))
+        .agg(
+            F.min("line").alias("line"),
+            F.min("file").alias("file"),
+            (F.min("line") != F.max("line")).alias("is_mixed"),
+        )
+    )
+    uniform = places.filter(~F.col("is_mixed"))
     return (
-        lines.filter(F.col("_metadata.file_block_start") == 0)
-        .select("value", "_metadata.file_path", F.monotonically_increasing_id().alias("place"))
-        .groupBy(F.col("file_path").alias("file"))
-        .agg(F.min_by("value", "place").alias("line"))
+        uniform.withColumn("parent", F.regexp_replace("path", "/[^/]*$", ""))
+        .join(uniform.select(F.col("path").alias("parent")), "parent", "left_anti")
+        .groupBy("line")
+        .agg(F.min("file"), F.sort_array(F.collect_list("path")))
     )
 
 
 def _read_layout(
-    spark: SparkSession, header_line: str, files: Sequence[str], headers: Sequence[str]
+    spark: SparkSession, header_line: str, file: str, paths: Sequence[str], headers: Sequence[str]
 ) -> DataFrame:
-    names = [name.lower() for name in next(csv.reader([header_line.removeprefix("\ufeff")]))]
-    require_headers(names, headers, unquote(files[0]))
+    cells = next(csv.reader([header_line.removeprefix("\N{BYTE ORDER MARK}")]))
+    names = [name.lower() for name in cells]
+    require_headers(names, headers, file)
     # Left to guess the line ending, the parser would also rewrite line breaks inside cells.
     line_end = "\r\n" if header_line.endswith("\r") else "\n"
     return (
         spark.read.schema(", ".join(f"c{place} string" for place in range(len(names))))
-        .options(**CSV_DIALECT, lineSep=line_end, mode="FAILFAST")
-        .csv([literal_path(unquote(file)) for file in files])
+        .options(**CSV_DIALECT, lineSep=line_end, mode="FAILFAST", recursiveFileLookup=True)
+        .csv([literal_path(path) for path in paths])
         .select(
             *[F.col(f"c{names.index(header)}").alias(header) for header in headers],
             F.col("_metadata.file_path").alias("file"),

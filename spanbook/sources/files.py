@@ -41,6 +41,15 @@ class FileSystem:
         entries = self._hadoop.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def hidden_files(self, folder: str) -> Iterator[tuple[str, int, int]]:
+        """The path, time in milliseconds and size of the files that Spark hides for their names."""
+        level = literal_path(folder)
+        while self._hadoop.globStatus(self._path(f"{level}/*")):
+            for entry in self._hadoop.globStatus(self._path(f"{level}/[._]*")):
+                if entry.isFile():
+                    yield entry.getPath().toString(), entry.getModificationTime(), entry.getLen()
+            level += "/[^._]*"
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._hadoop.open(self._path(path))

@@ -1,7 +1,7 @@
 """A drop folder in which template workbooks wait to be loaded."""
 
 import posixpath
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from itertools import islice
 from urllib.parse import unquote, urlsplit
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from spanbook.sources.files import FileSystem, literal_path
 from spanbook.sources.scratch import materialise
+from spanbook.sources.task_files import open_file
 from spanbook.sources.workbooks import (
     TEMPLATE_KEYWORDS,
     UNREADABLE,
@@ -30,7 +31,8 @@ class Inbox:
     """The files under ``folder`` whose names hold all ``keywords``.
 
     A file is known by its path within the folder. Consumed files are moved to ``archive``, which
-    must lie outside the folder; nothing is ever deleted.
+    must lie outside the folder; nothing is ever deleted. Subfolders whose names begin with a dot or
+    an underscore are not looked into, so a file can be uploaded there and then moved in.
     """
 
     def __init__(
@@ -79,6 +81,8 @@ class Inbox:
         return reader.load(literal_path(self.folder))
 
     def _templates(self, scan: DataFrame) -> DataFrame:
+        if hidden := list(self._files.hidden_files(self.folder)):
+            scan = scan.unionByName(self._scan_hidden(hidden))
         return self._named_as_template(
             scan.select(
                 F.substr("path", F.lit(len(self.folder) + 2)).alias("file"),
@@ -88,6 +92,25 @@ class Inbox:
             )
         )
 
+    def _scan_hidden(self, hidden: list[tuple[str, int, int]]) -> DataFrame:
+        """Spark reads no file whose name begins with a dot or an underscore, even if told to."""
+
+        def content(path: str) -> bytes:
+            with open_file(path) as stream:
+                return stream.read()
+
+        def read_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row, path in enumerate(batch["path"].to_pylist()):
+                    yield batch.slice(row, 1).append_column("content", pa.array([content(path)]))
+
+        files = (
+            self.spark.createDataFrame(hidden, "path string, modificationTime long, length long")
+            .withColumn("modificationTime", F.timestamp_millis("modificationTime"))
+            .filter(is_template_name(F.substring_index("path", "/", -1), self.keywords))
+        )
+        return files.mapInArrow(read_all, f"{files.schema.toDDL()}, content binary")
+
     def _listed(self, scan: DataFrame) -> DataFrame:
         root = urlsplit(self.folder, allow_fragments=False).path
         files = [posixpath.relpath(unquote(urlsplit(uri).path), root) for uri in scan.inputFiles()]

@@ -12,7 +12,7 @@ from tests.support import assert_same_rows
 
 HEADERS = ["row_id", *TEXT_COLUMNS]
 CELLS = ["15.0", " padded\t", 'a "b", c', '"', "back\\", '\\"', "a\nb\r\nc\rd", "\n", "#x", "ñ😀"]
-CELLS += ["", "null", "long " * 6_000]
+CELLS += ["", "null", 'a\x00"b', "long " * 6_000]
 
 
 def export(path, headers, rows, line_end="\n", encoding="utf-8"):

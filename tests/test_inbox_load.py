@@ -18,10 +18,13 @@ READABLE = {
     "plantilla saldos 1% [a].xlsx": workbook([TEMPLATE_HEADERS, ["ana", *YEAR, 15, 4, 11, True]]),
     "north/SALDOS_PLANTILLA.xlsx": workbook([TEMPLATE_HEADERS, ["bo", *YEAR]]),
     "south/SALDOS_PLANTILLA.xlsx": workbook([TEMPLATE_HEADERS, ["bo", "2024-06", "2025-06"]]),
+    "_plantilla_saldos.xlsx": workbook([TEMPLATE_HEADERS, ["di", *YEAR]]),
+    "north/.plantilla_saldos.xlsx": workbook([TEMPLATE_HEADERS, ["ed", *YEAR]]),
 }
 FAULTY = {
     "plantilla_saldos_text.xlsx": b"plain text",
     "plantilla saldos #0.xlsx": b"",
+    ".~lock.plantilla_saldos.xlsx#": b"",
     "plantilla_saldos_short.xlsx": workbook([TEMPLATE_HEADERS[:-1]]),
 }
 OTHER = {"plantilla_saldos/report.xlsx": workbook([TEMPLATE_HEADERS, ["cy", *YEAR]])}
@@ -58,7 +61,7 @@ def test_all_files_are_one_batch_and_only_they_leave(spark, folder, inbox, empty
     employees = frame(spark, [(1, "ana"), (2, "bo"), (3, "cy")], "employees")
     now = datetime(2026, 1, 15)
 
-    assert load_inbox(inbox, employees, store, now) == LoadCounts(saved=1, deleted=0, rejected=2)
+    assert load_inbox(inbox, employees, store, now) == LoadCounts(saved=1, deleted=0, rejected=4)
 
     assert tuples(store.read(BALANCES)) == [(1, *YEAR, 15, 4, 11, 1, now, now)]
     assert names(folder) == set(FAULTY | OTHER)
