@@ -14,17 +14,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spanbook import streaming
 from spanbook.jobs.csv_ingest import ingest_csv_exports
-from spanbook.jobs.database_load import load_into_database
 from spanbook.jobs.inbox_load import consuming
-from spanbook.jobs.load import BALANCES, load_batch, open_balances
+from spanbook.jobs.load import BALANCES, load_batch, open_balances, saved_by
 from spanbook.jobs.maintenance import rebuild_from_uploads, remove_repeats, withdraw_periods
-from spanbook.jobs.orders import fetch_nutrition, open_orders, take_orders
+from spanbook.jobs.mending import replay_rejects
+from spanbook.jobs.orders import (
+    ORDER_SCHEMA,
+    append_to_order_table,
+    fetch_nutrition,
+    open_orders,
+    take_orders,
+)
 from spanbook.jobs.parameters import optional_text, parse_run_time
+from spanbook.jobs.table_load import load_into_table
+from spanbook.jobs.workbook_export import export_workbooks
 from spanbook.plans.leave.reconcile import LOSSLESS, STANDARD
 from spanbook.plans.orders.catalog import Catalog
 from spanbook.queries import named_queries
-from spanbook.schemas import MissingHeaderError
+from spanbook.schemas import LANDED_TABLES, MissingHeaderError
 from spanbook.session import build_session
+from spanbook.sources.catalog_table import CatalogTable, UnsupportedTableError
 from spanbook.sources.database import DatabaseTable
 from spanbook.sources.inbox import Inbox
 from spanbook.sources.landed import read_as
@@ -40,9 +49,11 @@ PASSWORD_VARIABLE = "SPANBOOK_DB_PASSWORD"
 # Faults that the person running a command can put right; they need no traceback.
 _PLAIN_ERRORS = (
     AnalysisException,
+    FileExistsError,
     FileNotFoundError,
     MissingHeaderError,
     UnreadableTemplateError,
+    UnsupportedTableError,
     ConcurrentWriteError,
 )
 
@@ -80,11 +91,19 @@ def _optional(flag: str, description: str, **settings: object) -> Option:
     return flag, {"type": optional_text, "help": description, **settings}
 
 
+def _column_map(flag: str, table: str) -> Option:
+    description = f"OURS=THEIRS, for a column that {table} names otherwise"
+    return _optional(flag, description, type=_pair, action="append", default=[])
+
+
 _SOURCE = (
     _needed("--source", "the file or folder of template rows"),
     ("--source-format", {"choices": TEMPLATE_FORMATS, "default": "parquet"}),
 )
-_EMPLOYEES = _needed("--employees", "a Parquet path or table:NAME")
+_EMPLOYEES = (
+    _needed("--employees", "a Parquet path or table:NAME"),
+    _column_map("--employee-column", "the employee table"),
+)
 _TARGET = _needed("--target", "the folder of the job's tables")
 _START_FROM = _optional("--start-from", "the Parquet table that a new target starts with")
 _RUN_TIME = _optional(
@@ -100,10 +119,13 @@ _RULES = (
         "help": "see clashes behind padded emails, and let refused periods delete nothing",
     },
 )
+_RUN_NO = _optional("--run-no", "record the load in the journal under this number, once", type=int)
+_SHARED_TABLE = (
+    _optional("--table", "a catalog or database table to change instead of the target's own"),
+    _column_map("--column", "that table"),
+)
 _DATABASE = (
-    _optional("--database", "a JDBC URL, if the balances live there instead of in the target"),
-    _optional("--table", "the database table", type=_not_blank, default=BALANCES),
-    _optional("--column", "OURS=THEIRS, for a column named otherwise", type=_pair, action="append"),
+    _optional("--database", "a JDBC URL, if the table lives there instead of in the catalog"),
     _optional("--user", f"the database user; the password is read from ${PASSWORD_VARIABLE}"),
     _optional("--jdbc-class", "the JDBC class, if its jar was given with --jars"),
 )
@@ -120,61 +142,91 @@ _FORMS = (
 _STORED_TABLE = _needed("--table", "the name of one of the target's tables")
 _DATA_DIR = _needed("--data-dir", "the folder of the landed tables")
 _OUTPUT = _optional("--output", "write all rows to this new Parquet folder instead of showing some")
-_LOAD = (_EMPLOYEES, _TARGET, _START_FROM, _RUN_TIME, _RULES, *_DATABASE)
+_LOAD = (*_EMPLOYEES, _TARGET, _START_FROM, _RUN_TIME, _RUN_NO, _RULES, *_SHARED_TABLE, *_DATABASE)
 
 
 @_command("load", *_SOURCE, *_LOAD)
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Load a batch of template rows into the stored balances."""
     template = read_template(spark, args.source, args.source_format)
-    _apply_batch(template, _load_target(spark, args), args)
+    employees = _employees(spark, args)
+    _apply_batch(template, employees, _load_target(spark, args), args)
 
 
 @_command("load-inbox", _FOLDER, _ARCHIVE, _KEYWORDS, *_LOAD)
 def _load_inbox(spark: SparkSession, args: Namespace) -> None:
     """Load the template workbooks of a drop folder and archive them."""
-    store = _load_target(spark, args)
+    employees, store = _employees(spark, args), _load_target(spark, args)
     with consuming(Inbox(spark, args.folder, args.archive, args.keywords), store) as template:
-        _apply_batch(template, store, args)
+        _apply_batch(template, employees, store, args)
+
+
+def _employees(spark: SparkSession, args: Namespace) -> DataFrame:
+    return read_as(spark, "employees", args.employees, dict(args.employee_column))
 
 
 def _load_target(spark: SparkSession, args: Namespace) -> TableStore:
-    if args.database:
-        return TableStore(spark, args.target)
-    return open_balances(spark, args.target, args.start_from)
+    if not (args.database or args.table):
+        return open_balances(spark, args.target, args.start_from)
+    if args.start_from or args.run_no is not None:
+        raise SystemExit("spanbook: --start-from and --run-no are for balances kept in the target")
+    return TableStore(spark, args.target)
 
 
-def _apply_batch(template: DataFrame, store: TableStore, args: Namespace) -> None:
-    employees = read_as(store.spark, "employees", args.employees)
-    if args.database:
-        table = _database_table(store.spark, args)
-        counts = load_into_database(template, employees, table, store, args.run_time, args.rules)
+def _apply_batch(template: DataFrame, staff: DataFrame, store: TableStore, args: Namespace) -> None:
+    if args.database or args.table:
+        table = _balance_table(store.spark, args)
+        counts = load_into_table(template, staff, table, store, args.run_time, args.rules)
     else:
-        counts = load_batch(template, employees, store, args.run_time, args.rules)
+        counts = load_batch(template, staff, store, args.run_time, args.rules, args.run_no)
     print(json.dumps(dataclasses.asdict(counts)))
 
 
-def _database_table(spark: SparkSession, args: Namespace) -> DatabaseTable:
+def _balance_table(spark: SparkSession, args: Namespace) -> DatabaseTable | CatalogTable:
+    if not args.database:
+        return CatalogTable(spark, args.table, LANDED_TABLES[BALANCES], dict(args.column))
     login = {"user": args.user, "password": os.getenv(PASSWORD_VARIABLE), "driver": args.jdbc_class}
     given = {name: value for name, value in login.items() if value}
-    return DatabaseTable(spark, args.database, args.table, given, dict(args.column or ()))
+    return DatabaseTable(spark, args.database, args.table or BALANCES, given, dict(args.column))
+
+
+@_command("saved", _TARGET, ("--run-no", {"required": True, "type": int}), _OUTPUT)
+def _saved(spark: SparkSession, args: Namespace) -> None:
+    """Show the rows that a numbered load saved."""
+    _deliver(saved_by(TableStore(spark, args.target), args.run_no), args.output)
 
 
-@_command("load-drops", _FOLDER, _ARCHIVE, _EMPLOYEES, _TARGET, _START_FROM, _RULES, _EVERY)
+@_command("replay-rejects", *_SOURCE, *_EMPLOYEES, _TARGET, _RUN_TIME, _RULES, _OUTPUT)
+def _replay_rejects(spark: SparkSession, args: Namespace) -> None:
+    """Load again what the last load refused only for the case or padding of an email."""
+    template = read_template(spark, args.source, args.source_format)
+    employees, store = _employees(spark, args), open_balances(spark, args.target)
+    _deliver(replay_rejects(template, employees, store, args.run_time, args.rules), args.output)
+
+
+@_command("export", _needed("--folder", "a new folder"), *_EMPLOYEES, _TARGET, _START_FROM)
+def _export(spark: SparkSession, args: Namespace) -> None:
+    """Write the stored balances as template workbooks."""
+    employees, store = _employees(spark, args), open_balances(spark, args.target, args.start_from)
+    counts = export_workbooks(store.read(BALANCES), employees, args.folder, store)
+    print(json.dumps(dataclasses.asdict(counts)))
+
+
+@_command("load-drops", _FOLDER, _ARCHIVE, *_EMPLOYEES, _TARGET, _START_FROM, _RULES, _EVERY)
 def _load_drops(spark: SparkSession, args: Namespace) -> None:
     """Load every drop that appears in a watched folder, exactly once."""
-    employees = read_as(spark, "employees", args.employees)
+    employees = _employees(spark, args)
     store = open_balances(spark, args.target, args.start_from)
     query = load_drops(args.folder, args.archive, employees, store, args.rules, args.every)
     query.awaitTermination()
 
 
-@_command("withdraw", *_SOURCE, _EMPLOYEES, _TARGET, _START_FROM)
+@_command("withdraw", *_SOURCE, *_EMPLOYEES, _TARGET, _START_FROM)
 def _withdraw(spark: SparkSession, args: Namespace) -> None:
     """Delete every stored period that a template names."""
     template = read_template(spark, args.source, args.source_format)
     store = open_balances(spark, args.target, args.start_from)
-    withdraw_periods(store, template, read_as(spark, "employees", args.employees))
+    withdraw_periods(store, template, _employees(spark, args))
 
 
 @_command("repair", _TARGET, _START_FROM)
@@ -183,12 +235,12 @@ def _repair(spark: SparkSession, args: Namespace) -> None:
     remove_repeats(open_balances(spark, args.target, args.start_from))
 
 
-@_command("rebuild", _needed("--uploads", "the landed uploads"), _EMPLOYEES, _TARGET, _START_FROM)
+@_command("rebuild", _needed("--uploads", "the landed uploads"), *_EMPLOYEES, _TARGET, _START_FROM)
 def _rebuild(spark: SparkSession, args: Namespace) -> None:
     """Write the table that loading each landed upload in turn would have left."""
     template = read_as(spark, "leave_template_rows", args.uploads)
     store = open_balances(spark, args.target, args.start_from)
-    rebuild_from_uploads(store, template, read_as(spark, "employees", args.employees))
+    rebuild_from_uploads(store, template, _employees(spark, args))
 
 
 @_command("ingest-csv", _FOLDER, _needed("--target", "the new raw table"))
@@ -197,12 +249,16 @@ def _ingest_csv(spark: SparkSession, args: Namespace) -> None:
     ingest_csv_exports(spark, args.folder, args.target)
 
 
-@_command("take-orders", *_FORMS, _TARGET, _START_FROM)
+@_command("take-orders", *_FORMS, _TARGET, _START_FROM, *_SHARED_TABLE)
 def _take_orders(spark: SparkSession, args: Namespace) -> None:
     """Append the valid submitted forms to the order table."""
     catalog = Catalog(read_as(spark, "fruit_options", args.catalog))
-    store = open_orders(spark, args.target, args.start_from)
-    take_orders(read_as(spark, "form_runs", args.forms), catalog, store)
+    runs = read_as(spark, "form_runs", args.forms)
+    if args.table:
+        table = CatalogTable(spark, args.table, ORDER_SCHEMA, dict(args.column))
+        append_to_order_table(runs, catalog, table, TableStore(spark, args.target))
+    else:
+        take_orders(runs, catalog, open_orders(spark, args.target, args.start_from))
 
 
 @_command("fetch-nutrition", *_FORMS, _needed("--url", "the service's base address"), _TARGET)
@@ -213,10 +269,18 @@ def _fetch_nutrition(spark: SparkSession, args: Namespace) -> None:
     fetch_nutrition(runs, catalog, NutritionService(args.url), TableStore(spark, args.target))
 
 
-@_command("stream", ("name", {"choices": named_queries(streaming)}), _DATA_DIR, _TARGET, _EVERY)
+@_command(
+    "stream",
+    ("name", {"choices": named_queries(streaming)}),
+    _DATA_DIR,
+    _TARGET,
+    _EVERY,
+    _optional("--files-per-batch", "work off a backlog in steps of this many files", type=int),
+)
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a streaming query's table current, going on from its saved position."""
-    named_queries(streaming)[args.name](spark, args.data_dir, args.target, args.every)
+    keep_current = named_queries(streaming)[args.name]
+    keep_current(spark, args.data_dir, args.target, args.every, args.files_per_batch)
 
 
 @_command("query", ("name", {"choices": named_queries(), "metavar": "NAME"}), _DATA_DIR, _OUTPUT)

@@ -5,11 +5,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spanbook.operators.numbering import numbered
 from spanbook.plans.orders.catalog import Catalog, read_catalog
 from spanbook.plans.orders.intake import new_orders, refused_runs
+from spanbook.sources.catalog_table import CatalogTable
 from spanbook.sources.landed import read_table, table_path
 from spanbook.sources.nutrition_service import NutritionService
-from spanbook.sources.scratch import work_folder
+from spanbook.sources.scratch import scratch_scope, work_folder
 from spanbook.sources.store import Append, TableStore
 
 log = logging.getLogger(__name__)
@@ -28,7 +30,7 @@ def open_orders(spark: SparkSession, target: str, start_from: str | None = None)
     """The store at ``target``; a new one starts with the orders at ``start_from``, or with none."""
     store = TableStore(spark, target)
     if start_from and ORDERS not in store:
-        store.adopt(ORDERS, start_from, ORDER_SCHEMA)
+        store.adopt(ORDERS, start_from, ORDER_SCHEMA, added=["run_id"])
     return store
 
 
@@ -46,13 +48,38 @@ def take_orders(runs: DataFrame, catalog: Catalog, store: TableStore) -> None:
     log.info("%s: %d orders appended, %d forms refused", store.root, *counts)
 
 
+def append_to_order_table(
+    runs: DataFrame, catalog: Catalog, table: CatalogTable, store: TableStore
+) -> None:
+    """Append the accepted runs to a shared table in ``ORDER_SCHEMA``; refused ones go to ``store``.
+
+    New orders are numbered on from the table's highest id, so only one job may append at a time.
+    As in :func:`take_orders`, a run that is already in either place is skipped.
+    """
+    stored = table.read()
+    with scratch_scope(table.spark):
+        accepted = _without_runs(_undecided(new_orders(runs, catalog), store), stored)
+        refused = _without_runs(_undecided(refused_runs(runs, catalog), store), stored)
+        last_id = stored.agg(F.max("order_id")).first()[0] or 0
+        orders = numbered(accepted, "order_id", first=last_id + 1)
+        store.commit({REFUSED: Append(refused)})
+        if n_orders := orders.count():
+            table.append(orders)
+    n_refused = store.parts(REFUSED)[-1].count()
+    log.info("%s: %d orders appended, %d forms refused", table.name, n_orders, n_refused)
+
+
 def _undecided(runs: DataFrame, store: TableStore) -> DataFrame:
     for table in (ORDERS, REFUSED):
         if table in store:
-            runs = runs.join(store.read(table), "run_id", "left_anti")
+            runs = _without_runs(runs, store.read(table))
     return runs
 
 
+def _without_runs(runs: DataFrame, decided: DataFrame) -> DataFrame:
+    return runs.join(decided.select("run_id").dropna(), "run_id", "left_anti")
+
+
 def fetch_nutrition(
     runs: DataFrame, catalog: Catalog, service: NutritionService, store: TableStore
 ) -> None:

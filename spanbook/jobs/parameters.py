@@ -15,6 +15,13 @@ def required_text(name: str, value: str | None) -> str:
     raise ValueError(f"the parameter {name!r} is missing")
 
 
+def table_name(catalog: str | None, database: str | None, table: str | None) -> str:
+    """The quoted full name of a table. Only its catalog may be missing."""
+    database, table = required_text("database", database), required_text("table", table)
+    parts = filter(None, [optional_text(catalog), database, table])
+    return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
+
+
 def parse_run_time(value: str | None) -> datetime:
     """An ISO date and time, by default now. One with an offset is converted to UTC."""
     text = optional_text(value)

@@ -25,7 +25,7 @@ def replay_uploads(template: DataFrame, employees: DataFrame, balances: DataFram
     what it covers either way, so an original row goes if any candidate ever covers it.
     """
     # Only an employee whose stored email is not padded is checked for clashes.
-    staff = employees.select(
+    staff = employees.dropna(subset="employee_id").select(
         "employee_id",
         F.trim("email").alias("person_email"),
         (F.trim("email") == F.col("email")).alias("checks"),

@@ -54,8 +54,32 @@ def as_balance_rows(periods: DataFrame, saved_at: Column, *extra: str) -> DataFr
 def without_periods(balances: DataFrame, keys: DataFrame, hot_employees: HotKeys) -> DataFrame:
     """The stored rows whose employee and dates are not among ``keys``; a null matches nothing."""
     hot = hot_employees.narrowed(balances, STORED_PERIOD)
-    remaining = salted_join(balances, keys.select(STORED_PERIOD), STORED_PERIOD, "left_anti", hot)
-    return remaining.select(balances.columns)
+    return _parted(balances, keys.select(STORED_PERIOD), hot)[1]
+
+
+def _parted(rows: DataFrame, keys: DataFrame, hot: HotKeys) -> tuple[DataFrame, DataFrame]:
+    """The rows that have one of ``keys``, and the others."""
+    among = salted_join(rows, keys, keys.columns, "left_semi", hot)
+    others = salted_join(rows, keys, keys.columns, "left_anti", hot)
+    return among.select(rows.columns), others.select(rows.columns)
+
+
+@dataclass(frozen=True)
+class BalanceChange:
+    """The ``keys`` that a load deletes, the rows ``deleted`` and ``kept``, and those ``saved``.
+
+    It is false if the table stays as it is.
+    """
+
+    keys: DataFrame
+    deleted: DataFrame
+    kept: DataFrame
+    saved: DataFrame
+    n_deleted: int
+    n_saved: int
+
+    def __bool__(self) -> bool:
+        return bool(self.n_deleted or self.n_saved)
 
 
 class Directory:
@@ -74,7 +98,7 @@ class Directory:
         owned = F.trim("email")
         checked = owned if rules.trim_stored_emails else F.col("email")
         self._links = (
-            employees.dropna(subset="email")
+            employees.dropna(subset=["employee_id", "email"])
             .withColumn("person_email", F.explode(F.array_distinct(F.array(checked, owned))))
             .select(
                 "employee_id",
@@ -104,6 +128,13 @@ class Directory:
         linked = self.with_employees(rows)
         return salted_join(stored, linked, ["employee_id"], "inner", self.hot_employees)
 
+    def split(self, balances: DataFrame, verdicts: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The stored rows that the valid periods can touch, materialised, and all the others."""
+        emails = verdicts.filter(F.col("verdict") == Verdict.OK).select("person_email").distinct()
+        named = materialise(self.with_employees(emails).select("employee_id"))
+        touched, untouched = _parted(balances, named, self.hot_employees)
+        return materialise(touched), untouched
+
     def meetings(self, candidates: DataFrame, balances: DataFrame) -> DataFrame:
         """Pair candidates with the stored rows that they meet.
 
@@ -183,9 +214,21 @@ class LoadPlan:
         going = self._going().select("employee_id", *STORED_DATES, "person_email", "n_rows")
         return going.toDF(*STORED_PERIOD, "person_email", "rows_deleted")
 
-    def kept_rows(self) -> DataFrame:
-        """The stored rows that the load leaves as they are."""
-        return without_periods(self.balances, self.deletes(), self._directory.hot_employees)
+    def change(self, run_time: datetime) -> BalanceChange:
+        """Work out the keys to delete and the rows to add, before any table is written."""
+
+        def written(rows: DataFrame, size: Column) -> tuple[DataFrame, int]:
+            rows = materialise(rows)
+            return rows, rows.agg(size).first()[0] or 0
+
+        (deletes, n_deleted), (saved, n_saved) = side_by_side(
+            self.balances.sparkSession,
+            lambda: written(self.deletes().drop("person_email"), F.sum("rows_deleted")),
+            lambda: written(self.new_rows(run_time), F.count("*")),
+        )
+        keys = deletes.select(STORED_PERIOD)
+        hot = self._directory.hot_employees.narrowed(self.balances, STORED_PERIOD)
+        return BalanceChange(keys, *_parted(self.balances, keys, hot), saved, n_deleted, n_saved)
 
     def new_rows(self, run_time: datetime) -> DataFrame:
         """The rows to append to the stored table, stamped with ``run_time``."""

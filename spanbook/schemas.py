@@ -81,11 +81,11 @@ REJECT_ADVICE = {
 
 
 class MissingHeaderError(ValueError):
-    """A template lacks a column that the load needs."""
+    """A template or table lacks a column that a job needs."""
 
 
 def require_headers(found: Iterable[str], needed: Iterable[str], source: str) -> None:
     """Raise :class:`MissingHeaderError` unless all ``needed`` headers are found, in any case."""
     present = {name.lower() for name in found}
-    if missing := [header for header in needed if header not in present]:
+    if missing := [header for header in needed if header.lower() not in present]:
         raise MissingHeaderError(f"{source} lacks the columns: {', '.join(missing)}")

@@ -4,13 +4,14 @@ The landed tables lie at ``<data_dir>/<name>.parquet``, each a file or a folder
 """
 
 import posixpath
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
 
 from spanbook.schemas import LANDED_TABLES
-from spanbook.sources.files import literal_path
+from spanbook.sources.catalog_table import in_layout
+from spanbook.sources.files import FileSystem, literal_path
 
 CATALOG_PREFIX = "table:"
 
@@ -20,12 +21,18 @@ def table_path(data_dir: str, name: str) -> str:
     return posixpath.join(data_dir, f"{name}.parquet")
 
 
-def read_as(spark: SparkSession, name: str, location: str) -> DataFrame:
-    """Read a Parquet path, or ``table:catalog.database.table``, under the schema of ``name``."""
+def read_as(
+    spark: SparkSession, name: str, location: str, columns: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Read a Parquet path, or ``table:catalog.database.table``, in the layout of ``name``.
+
+    ``columns`` maps the layout's names to the source's own. A missing column is an error.
+    """
     if location.startswith(CATALOG_PREFIX):
-        table = spark.table(location.removeprefix(CATALOG_PREFIX))
-        return table.to(StructType.fromDDL(LANDED_TABLES[name]))
-    return spark.read.schema(LANDED_TABLES[name]).parquet(literal_path(location))
+        rows = spark.table(location.removeprefix(CATALOG_PREFIX))
+    else:
+        rows = spark.read.parquet(literal_path(location))
+    return rows.select(*in_layout(rows, LANDED_TABLES[name], columns or {}, location).values())
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -38,17 +45,28 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_reader(spark: SparkSession, name: str) -> DataStreamReader:
-    """A reader of files in the layout of ``name`` that skips none for being old."""
-    return spark.readStream.schema(LANDED_TABLES[name]).option("maxFileAge", "36500d")
+def stream_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` of each file that appears anywhere under ``folder``. No file is opened."""
+    listing = "path string, modificationTime timestamp, length long, content binary"
+    reader = _stream_reader(spark, listing).option("recursiveFileLookup", True)
+    return reader.load(literal_path(folder), "binaryFile").select("path")
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a landed table as a stream that picks up each file as it appears, oldest first."""
-    reader = stream_reader(spark, name)
+    path = table_path(data_dir, name)
+    if any(not entry.startswith(("_", ".")) for entry in FileSystem(spark, path).names(path)):
+        # A stream fills a missing column with nulls, so what has landed is checked beforehand.
+        read_as(spark, name, path)
+    reader = _stream_reader(spark, LANDED_TABLES[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses the plain path of a single file but takes a pattern that matches it.
     return reader.parquet(table_path(literal_path(data_dir), "{" + name + "}"))
+
+
+def _stream_reader(spark: SparkSession, schema: str) -> DataStreamReader:
+    """A reader that skips no file for being old."""
+    return spark.readStream.schema(schema).option("maxFileAge", "36500d")

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spanbook.runtime import side_by_side
+from spanbook.schemas import require_headers
 from spanbook.sources.files import FileSystem, literal_path
 
 # Beyond this many parts, an upserted table's changes are merged; its first part stays as it is.
@@ -30,10 +31,10 @@ MAX_UPSERT_PARTS = 16
 
 
 class Replace:
-    """These parts, written side by side, become the whole table."""
+    """These parts, written side by side, become the table, after its first ``keep`` parts."""
 
-    def __init__(self, *parts: DataFrame) -> None:
-        self.parts = parts
+    def __init__(self, *parts: DataFrame, keep: int = 0) -> None:
+        self.parts, self.keep = parts, keep
 
 
 @dataclass(frozen=True)
@@ -93,15 +94,18 @@ class TableStore:
         table = self._table(name)
         return [self._scan(table, part) for part in table["parts"]]
 
-    def adopt(self, name: str, path: str, schema: str) -> None:
+    def adopt(self, name: str, path: str, schema: str, added: Sequence[str] = ()) -> None:
         """Start a table as a working copy of the Parquet at ``path``.
 
         No rows are copied and ``path`` is never written to: changes go to new parts in the store.
+        It must have every column of ``schema`` but the ``added`` ones, which are null in its rows.
         """
         if name in self:
             raise FileExistsError(f"the store at {self.root} already has a table {name!r}")
-        parts = [self._files.qualified(path)]
-        self._publish({name: _entry(StructType.fromDDL(schema), parts)}, {})
+        fields = StructType.fromDDL(schema)
+        needed = [column for column in fields.names if column not in added]
+        require_headers(self.spark.read.parquet(literal_path(path)).columns, needed, path)
+        self._publish({name: _entry(fields, [self._files.qualified(path)])}, {})
 
     def commit(self, changes: Mapping[str, Change], notes: Mapping[str, Any] | None = None) -> None:
         """Apply the changes to the tables they name, and record ``notes``, in one step."""
@@ -129,8 +133,8 @@ class TableStore:
         """Write a change's rows and return the table's entry in the next manifest."""
         stored = self._manifest["tables"][name]["parts"] if name in self else []
         match change:
-            case Replace(parts=parts):
-                kept, new, key = [], parts, ()
+            case Replace(parts=parts, keep=keep):
+                kept, new, key = stored[:keep], parts, ()
             case Append(rows):
                 kept, new, key = stored, [rows], ()
             case Upsert(rows, key) if len(stored) < MAX_UPSERT_PARTS:

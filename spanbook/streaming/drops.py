@@ -1,24 +1,28 @@
 """The leave load, run continuously over a watched folder."""
 
 import posixpath
-from urllib.parse import quote, unquote, urlsplit
+from collections.abc import Sequence
+from datetime import datetime
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spanbook.jobs.load import BALANCES, LAST_DROP, commit_load
+from spanbook.jobs.load import BALANCES
 from spanbook.plans.leave.reconcile import STANDARD, Directory, LoadPlan, LoadRules
 from spanbook.plans.leave.template import validate
 from spanbook.runtime import side_by_side
-from spanbook.schemas import TEMPLATE_HEADERS, require_headers
+from spanbook.schemas import LANDED_TABLES, TEMPLATE_HEADERS, require_headers
 from spanbook.sources.files import FileSystem, literal_path
-from spanbook.sources.landed import stream_reader
+from spanbook.sources.landed import stream_files
 from spanbook.sources.scratch import materialise
-from spanbook.sources.store import TableStore
+from spanbook.sources.store import Append, Change, Replace, TableStore
 from spanbook.sources.templates import read_template
 from spanbook.streaming.runner import start
 
+DROP_REJECTS = "drop_rejects"
+_LAST_DROP = "last_drop"
+_ARRIVED = "arrived_drops"
 _COLUMNS = ["uploaded_at", *TEMPLATE_HEADERS]
 
 
@@ -36,47 +40,85 @@ def load_drops(
     move it in when it is complete, under a name not used before. Its run time is its latest
     ``uploaded_at``, and waiting drops are loaded in that order. The balances, the drop's rejects
     and the note that it is done are one commit, so a restart goes on with the first unfinished one.
+    If that has lost a file or lacks a column, the stream stops until it is put right.
     """
-    spark = store.spark
-    files = FileSystem(spark, watched)
-    files.require_outside(archive, watched)
+    loader = _DropLoader(watched, archive, employees, store, rules)
+    return start(stream_files(store.spark, loader.watched), store, loader.load_arrivals, every)
 
-    def load_waiting(rows: DataFrame, batch_id: int) -> None:
+
+class _DropLoader:
+    def __init__(
+        self, watched: str, archive: str, employees: DataFrame, store: TableStore, rules: LoadRules
+    ) -> None:
+        self._files = FileSystem(store.spark, watched)
+        self._files.require_outside(archive, watched)
+        self.watched, self._archive = self._files.qualified(watched), archive
+        self._employees, self._store, self._rules = employees, store, rules
+
+    def load_arrivals(self, files: DataFrame, batch_id: int) -> None:
+        """Load the drops that these files belong to, but for those that a stopped run finished."""
+        found = dict(files.groupBy(self._drop_name(F.col("path"))).count().collect())
+        labels = {}
+        for name, n_files in self._first_seen(found, batch_id).items():
+            label = f"{batch_id:08d}-{name}"
+            if self._files.exists(posixpath.join(self._archive, label)) and name not in found:
+                continue
+            if self._store.notes.get(_LAST_DROP) == label:
+                self._put_away(name, label)
+            elif found.get(name, 0) < n_files:
+                raise FileNotFoundError(f"the drop {name} no longer has all its {n_files} files")
+            else:
+                path = posixpath.join(self.watched, name)
+                require_headers(read_template(self._store.spark, path).columns, _COLUMNS, path)
+                labels[name] = label
+        if labels:
+            self._load(labels)
+
+    def _first_seen(self, found: dict[str, int], batch_id: int) -> dict[str, int]:
+        """Each drop's number of files when it arrived. Offered again, a batch lacks those gone."""
+        if self._store.notes.get(_ARRIVED, {}).get("batch") != batch_id:
+            self._store.commit({}, {_ARRIVED: {"batch": batch_id, "files": found}})
+        return self._store.notes[_ARRIVED]["files"]
+
+    def _load(self, labels: dict[str, str]) -> None:
+        store, rows = self._store, self._rows(list(labels))
+        balances = store.read(BALANCES)
         # Validation does not depend on the stored table, so one pass serves all waiting drops.
-        waiting, verdicts, directory = side_by_side(
-            spark,
-            lambda: _oldest_first(rows),
+        run_times, verdicts, directory = side_by_side(
+            store.spark,
+            lambda: dict(rows.groupBy("name").agg(F.max("uploaded_at")).collect()),
             lambda: materialise(validate(rows, batch=["name"]), "name"),
-            lambda: Directory(employees, store.read(BALANCES), rules),
+            lambda: Directory(self._employees, balances, self._rules),
         )
-        for name, run_time in waiting:
-            path = posixpath.join(watched, unquote(name))
-            drop = f"{batch_id:08d}-{unquote(name)}"
-            if store.notes.get(LAST_DROP) != drop:
-                require_headers(read_template(spark, path).columns, _COLUMNS, path)
-                periods = verdicts.filter(F.col("name") == name).drop("name")
-                plan = LoadPlan(periods, directory, store.read(BALANCES))
-                commit_load(store, plan, run_time, drop)
-            files.move(path, posixpath.join(archive, drop))
-
-    return start(_arrivals(spark, files.qualified(watched)), store, load_waiting, every)
-
+        # The rows that no drop can touch are written once, and then stay the table's first part.
+        touched, untouched = directory.split(balances, verdicts)
+        unwritten = [untouched]
+        for name in sorted(labels, key=lambda name: (run_times.get(name) or datetime.min, name)):
+            tables: dict[str, Change] = {}
+            if name in run_times:
+                plan = LoadPlan(verdicts.filter(F.col("name") == name), directory, touched)
+                rejects = plan.rejects().withColumn("drop", F.lit(labels[name]))
+                tables[DROP_REJECTS] = Append(rejects)
+                if change := plan.change(run_times[name]):
+                    parts = *unwritten, change.kept, change.saved
+                    tables[BALANCES], unwritten = Replace(*parts, keep=0 if unwritten else 1), []
+            store.commit(tables, {_LAST_DROP: labels[name]})
+            if BALANCES in tables:
+                _, kept, saved = store.parts(BALANCES)
+                touched = kept.unionByName(saved)
+            self._put_away(name, labels[name])
 
-def _arrivals(spark: SparkSession, watched_uri: str) -> DataFrame:
-    """The stream of dropped rows, each with the URL-encoded ``name`` of its drop."""
-    depth = urlsplit(quote(watched_uri, safe=":/")).path.count("/")
-    below_watched = f"^[^/]*(?://[^/]*)?(?:/[^/]+){{{depth}}}/([^/]+)"
-    name = F.regexp_extract("_metadata.file_path", below_watched, 1)
-    # When a batch is offered again after a stop, the drops already archived are missing from it.
-    return (
-        stream_reader(spark, "leave_template_rows")
-        .options(recursiveFileLookup=True, ignoreMissingFiles=True)
-        .parquet(literal_path(watched_uri))
-        .select(name.alias("name"), *_COLUMNS)
-    )
+    def _rows(self, names: Sequence[str]) -> DataFrame:
+        paths = [literal_path(posixpath.join(self.watched, name)) for name in names]
+        reader = self._store.spark.read.schema(LANDED_TABLES["leave_template_rows"])
+        # This path has the escapes of a URI, in which a plus sign stands for itself.
+        path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+        rows = reader.parquet(*paths, recursiveFileLookup=True)
+        return rows.select(self._drop_name(path).alias("name"), *_COLUMNS)
 
+    def _drop_name(self, path: Column) -> Column:
+        below_watched = F.substr(F.regexp_replace(path, ":///", ":/"), F.lit(len(self.watched) + 2))
+        return F.substring_index(below_watched, "/", 1)
 
-def _oldest_first(rows: DataFrame) -> list[Row]:
-    """The name and run time of each drop: no more rows than Spark's own listing of the files."""
-    drops = rows.groupBy("name").agg(F.max("uploaded_at").alias("run_time"))
-    return drops.orderBy("run_time", "name").collect()
+    def _put_away(self, name: str, label: str) -> None:
+        self._files.move(posixpath.join(self.watched, name), posixpath.join(self._archive, label))

@@ -3,6 +3,8 @@
 Sheets land weeks late and must still count, so these streams have no watermark.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,12 +17,14 @@ from spanbook.schemas import FIGURES, SENT_PERIOD
 from spanbook.sources.landed import read_table, stream_table
 from spanbook.sources.scratch import materialise, work_folder
 from spanbook.sources.store import Append, Change, Replace, TableStore, Upsert
-from spanbook.streaming.runner import start_committing
+from spanbook.streaming.runner import LAST_BATCH, start_committing
 
 QUALITY = "upload_quality"
 LATEST = "latest_periods"
 ALERTS = "overlap_alerts"
 _SEEN = "seen_periods"
+# The history is sorted by a hash of the email, so that a small batch skips most of its pages.
+_HISTORY_BUCKETS = 4096
 
 
 def track_upload_quality(
@@ -75,10 +79,11 @@ def alert_on_overlaps(
     def changes(batch: DataFrame) -> dict[str, Change]:
         rows = usable_rows(batch, keep=["row_id"])
         sent = rows.groupBy(SENT_PERIOD).agg(F.min("row_id").alias("row_id"))
+        sent = sent.withColumn("bucket", F.pmod(F.xxhash64("person_email"), _HISTORY_BUCKETS))
         periods = _with_fresh_days(sent, store.read(_SEEN) if _SEEN in store else None)
         claimed = (length_in_days() - F.col("fresh_days")).alias("days_claimed")
         alerts = periods.select("row_id", *SENT_PERIOD, claimed).filter(F.col("days_claimed") > 0)
-        return {_SEEN: Append(periods), ALERTS: Append(alerts)}
+        return {_SEEN: _added_to_history(periods, store), ALERTS: Append(alerts)}
 
     return start_committing(template, store, changes, every)
 
@@ -87,43 +92,75 @@ def _with_fresh_days(periods: DataFrame, seen: DataFrame | None) -> DataFrame:
     """The periods not seen before, with the number of their days that no earlier one holds."""
     new = claims = materialise(periods)
     if seen is not None:
-        # Narrowed to the batch first, the history is only scanned and need not be shuffled.
-        repeated = seen.join(new, SENT_PERIOD, "left_semi")
-        new = materialise(new.join(repeated, SENT_PERIOD, "left_anti"))
-        # The periods that brought a fresh day hold all claimed days, and are one per day at most.
-        earlier = seen.filter(F.col("fresh_days") > 0).select(new.columns)
-        people = new.select("person_email").distinct()
-        claims = new.unionByName(earlier.join(people, "person_email", "left_semi"))
+        history = materialise(_history_of(new, seen))
+        new = materialise(new.join(history, SENT_PERIOD, "left_anti"))
+        claims = new.unionByName(history.select(new.columns))
     fresh = first_claimed_days(claims, "person_email", "row_id")
     return materialise(new.join(fresh, "row_id", "left").fillna(0, "fresh_days"))
 
 
+def _history_of(periods: DataFrame, seen: DataFrame) -> DataFrame:
+    """In one scan, the seen periods that are among ``periods`` or hold their people's days.
+
+    The periods that brought a fresh day hold all claimed days, and are one per day at most.
+    """
+    buckets = [str(row.bucket) for row in periods.select("bucket").distinct().collect()]
+    sent_again = periods.select(*SENT_PERIOD, F.lit(True).alias("sent_again"))
+    return (
+        seen.filter(f"bucket IN ({', '.join(buckets or ['NULL'])})")
+        .join(periods.select("person_email").distinct(), "person_email", "left_semi")
+        .join(sent_again, SENT_PERIOD, "left")
+        .filter(F.col("sent_again") | (F.col("fresh_days") > 0))
+    )
+
+
+def _added_to_history(periods: DataFrame, store: TableStore) -> Change:
+    """Merge with the newest parts as a binary counter carries, so n batches leave log n parts."""
+    parts = store.parts(_SEEN) if _SEEN in store else []
+    n_batches = store.notes.get(LAST_BATCH, -1) + 2
+    keep = n_batches.bit_count() - 1
+    merged = reduce(DataFrame.unionByName, parts[keep:], periods)
+    return Replace(merged.hint("rebalance", "bucket").sortWithinPartitions("bucket"), keep=keep)
+
+
 def stream_upload_quality(
-    spark: SparkSession, data_dir: str, target: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """The daily fault counts once the stream of template rows has caught up."""
     store = TableStore(spark, target or work_folder(spark, QUALITY))
-    template = stream_table(spark, data_dir, "leave_template_rows")
+    template = stream_table(spark, data_dir, "leave_template_rows", files_per_batch)
     employees = read_table(spark, data_dir, "employees")
     track_upload_quality(template, employees, store, every).awaitTermination()
     return store.read(QUALITY)
 
 
 def stream_period_latest(
-    spark: SparkSession, data_dir: str, target: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """The newest figures of every period once the stream of template rows has caught up."""
     store = TableStore(spark, target or work_folder(spark, LATEST))
-    template = stream_table(spark, data_dir, "leave_template_rows")
+    template = stream_table(spark, data_dir, "leave_template_rows", files_per_batch)
     track_latest_periods(template, store, every).awaitTermination()
     return store.read(LATEST)
 
 
 def stream_overlap_alerts(
-    spark: SparkSession, data_dir: str, target: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """All alerts about doubly claimed days once the stream of template rows has caught up."""
     store = TableStore(spark, target or work_folder(spark, ALERTS))
-    template = stream_table(spark, data_dir, "leave_template_rows")
+    template = stream_table(spark, data_dir, "leave_template_rows", files_per_batch)
     alert_on_overlaps(template, store, every).awaitTermination()
     return store.read(ALERTS)

@@ -129,39 +129,56 @@ def track_nutrition(
 
 
 def order_intake_stream(
-    spark: SparkSession, data_dir: str, target: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """The orders taken from the live log once it has caught up."""
     store = TableStore(spark, target or work_folder(spark, ORDERS))
-    runs = stream_table(spark, data_dir, "form_runs")
+    runs = stream_table(spark, data_dir, "form_runs", files_per_batch)
     take_orders_live(runs, read_catalog(spark, data_dir), store, every).awaitTermination()
     return store.read(ORDERS)
 
 
 def stream_fruit_demand(
-    spark: SparkSession, data_dir: str, target: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """The sliding hourly demand per fruit once the live log has caught up."""
     store = TableStore(spark, target or work_folder(spark, DEMAND))
-    runs = stream_table(spark, data_dir, "form_runs")
+    runs = stream_table(spark, data_dir, "form_runs", files_per_batch)
     track_fruit_demand(runs, read_catalog(spark, data_dir), store, every).awaitTermination()
     return store.read(DEMAND)
 
 
 def stream_form_visits(
-    spark: SparkSession, data_dir: str, target: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """All visits, SUBMITTED, ABANDONED or only BROWSED, once the live log has caught up."""
     store = TableStore(spark, target or work_folder(spark, VISITS))
-    track_visits(stream_table(spark, data_dir, "form_runs"), store, every).awaitTermination()
+    runs = stream_table(spark, data_dir, "form_runs", files_per_batch)
+    track_visits(runs, store, every).awaitTermination()
     return store.read(VISITS).drop("n_with_choice")
 
 
 def stream_nutrition_upsert(
-    spark: SparkSession, data_dir: str, target: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """The current facts per search term once the stream of answers has caught up."""
     store = TableStore(spark, target or work_folder(spark, CURRENT_FACTS))
-    responses = stream_table(spark, data_dir, "nutrition_responses")
+    responses = stream_table(spark, data_dir, "nutrition_responses", files_per_batch)
     track_nutrition(responses, store, every).awaitTermination()
     return store.read(CURRENT_FACTS)

@@ -11,6 +11,7 @@ from spanbook.jobs.csv_ingest import TEXT_COLUMNS
 from spanbook.jobs.load import BALANCES
 from spanbook.jobs.load_sql import REJECT_LEDGER, TABLE_AFTER_LOAD
 from spanbook.jobs.maintenance import REBUILT
+from spanbook.jobs.orders import ORDER_SCHEMA
 from spanbook.jobs.orders_sql import ORDERS_AFTER_INTAKE
 from spanbook.queries import named_queries
 from spanbook.schemas import TEMPLATE_HEADERS
@@ -66,7 +67,7 @@ def test_load_from_a_drop_folder_into_a_database(spark, database_url, tmp_path,
     )
 
     assert json.loads(capsys.readouterr().out) == {"saved": 1, "deleted": 1, "rejected": 0}
-    (row,) = tuples(table.read("employee_id"))
+    (row,) = tuples(table.read())
     assert row[:4] == (1, day("2024-01-01"), day("2024-12-31"), 15)
     assert not sheet.exists()
 
@@ -96,6 +97,51 @@ def test_the_maintenance_commands_share_a_target(spark, tmp_path):
     assert periods() == [before]
 
 
+def test_load_and_take_orders_into_catalog_tables(spark, catalog_database, tmp_path):
+    tables = Tables.write(
+        tmp_path / "tables",
+        leave_template_rows=[(1, 1, None, "ana", "2024-01-01", "2024-12-31")],
+        form_runs=[(7, 1, None, None, "Ana", ["Fig"], True)],
+        fruit_options=[(1, "Fig")],
+    )
+    staff, portal, orders = (f"{catalog_database}.{name}" for name in ("staff", "portal", "orders"))
+    spark.sql("SELECT 5 AS id, 'ana' AS email").write.saveAsTable(staff)
+    frame(spark, [], BALANCES).withColumnRenamed("employee_id", "owner").write.saveAsTable(portal)
+    frame(spark, [], ORDER_SCHEMA).write.saveAsTable(orders)
+
+    run(
+        "load",
+        source=tables.path("leave_template_rows"),
+        employees=f"table:{staff}",
+        employee_column="employee_id=id",
+        table=portal,
+        column="employee_id=owner",
+        target=tmp_path,
+    )
+    inputs = {"forms": tables.path("form_runs"), "catalog": tables.path("fruit_options")}
+    run("take-orders", table=orders, target=tmp_path, **inputs)
+
+    assert tuples(spark.table(portal).select("owner")) == [(5,)]
+    assert tuples(spark.table(orders)) == [(1, 7, None, "Fig ", "Ana")]
+
+
+def test_a_numbered_load_is_shown_mended_and_exported(tmp_path, capsys):
+    sent = [(1, 1, None, email, "2024-01-01", "2024-12-31") for email in ("ana", "BO")]
+    staff = [(111, "ana"), (222, "bo")]
+    tables = Tables.write(tmp_path / "tables", leave_template_rows=sent, employees=staff)
+    source = tables.path("leave_template_rows")
+    common = {"employees": tables.path("employees"), "target": tmp_path}
+
+    run("load", source=source, start_from=tables.path(BALANCES), run_no=3, **common)
+    run("replay-rejects", source=source, **common)
+    assert "SAVED" in capsys.readouterr().out
+    run("saved", target=tmp_path, run_no=3)
+    shown = capsys.readouterr().out
+    assert "111" in shown and "222" not in shown
+    run("export", folder=tmp_path / "out", **common)
+    assert json.loads(capsys.readouterr().out) == {"files": 1, "exported": 2, "set_aside": 0}
+
+
 def test_ingest_csv(spark, tmp_path):
     export = tmp_path / "in" / "2025-07" / "a.csv"
     export.parent.mkdir(parents=True)

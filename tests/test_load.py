@@ -1,11 +1,24 @@
 """The load as a job: its rules case by case, its parameters, and stops and second runs."""
 
+from collections import Counter
 from datetime import datetime
 
 import pytest
 
-from spanbook.jobs.load import BALANCES, REJECTS, LoadCounts, open_balances, run_load
+from spanbook.jobs.inbox_load import leave_load_journal
+from spanbook.jobs.load import (
+    BALANCES,
+    JOURNAL,
+    REJECTS,
+    LoadCounts,
+    load_batch,
+    open_balances,
+    run_load,
+    saved_by,
+)
+from spanbook.jobs.load_sql import TABLE_AFTER_LOAD
 from spanbook.jobs.maintenance import remove_repeats, withdraw_periods
+from spanbook.jobs.mending import replay_rejects
 from spanbook.jobs.parameters import parse_run_time
 from spanbook.plans.leave.reconcile import LOSSLESS
 from spanbook.schemas import STORED_PERIOD, TEMPLATE_HEADERS, MissingHeaderError
@@ -132,6 +145,84 @@ def test_a_missing_header_stops_the_load(spark, cases, tmp_path):
         load(spark, cases, tmp_path / "target", source=source)
 
 
+@pytest.mark.parametrize(
+    ("parameter", "table"), [("employees", "employees"), ("start_from", BALANCES)]
+)
+def test_a_misnamed_column_stops_the_load_at_once(spark, cases, tmp_path, parameter, table):
+    rows = read_table(spark, cases.folder, table).withColumnRenamed("employee_id", "employeeId")
+    rows.write.parquet(str(tmp_path / "misnamed"))
+    with pytest.raises(MissingHeaderError, match="misnamed lacks the columns: employee_id"):
+        load(spark, cases, tmp_path / "target", **{parameter: str(tmp_path / "misnamed")})
+    assert not (tmp_path / "target").exists()
+
+
+def test_an_employee_without_an_id_owns_nothing_and_no_balances_are_written(spark, tmp_path):
+    sent = [(1, 1, None, "ana", *YEAR)]
+    tables = Tables.write(tmp_path / "tables", leave_template_rows=sent, employees=[(None, "ana")])
+    assert load(spark, tables, tmp_path) == LoadCounts(saved=0, deleted=0, rejected=1)
+    assert stored(spark, tmp_path, REJECTS).first().reason == "NO_EMPLOYEE"
+    assert not list(tmp_path.glob(f"data/{BALANCES}-*"))
+
+
+def after_journal(rows, journal):
+    table = Counter(rows)
+    for _, action, *row in journal:
+        table[tuple(row)] += 1 if action == "SAVED" else -1
+    assert min(table.values()) >= 0
+    return list(table.elements())
+
+
+def test_the_journal_has_each_finished_run_once(spark, odd_tables, tmp_path, monkeypatch):
+    store = open_balances(spark, str(tmp_path), odd_tables.path(BALANCES))
+    inputs = read_tables(spark, odd_tables.folder, "leave_template_rows", "employees")
+
+    def run(number):
+        return load_batch(*inputs, store, datetime(2026, 1, number), run_no=number)
+
+    first = run(1)
+    stop_at_call(monkeypatch, FileSystem, "publish_text")
+    with pytest.raises(Stopped):
+        run(2)
+    assert run(2).deleted == first.saved and run(1) == first
+    journal = tuples(store.read(JOURNAL))
+    assert_same_rows(store.read(BALANCES), after_journal(odd_tables.rows(BALANCES), journal))
+    assert saved_by(store, 1).count() == first.saved
+
+
+def test_the_journal_of_a_template_load_and_a_workbook_load(spark, sample_tables):
+    journal = tuples(leave_load_journal(spark, sample_tables.folder))
+    before = sample_tables.rows(BALANCES)
+    first_run = [entry for entry in journal if entry[0] == 1]
+    expected = sample_tables.sql(TABLE_AFTER_LOAD.replace("2026-01-15", "2026-01-01"))
+    assert_same_rows(after_journal(before, first_run), expected)
+    assert datetime(2026, 1, 15) in {row[-1] for row in after_journal(before, journal)}
+
+
+def test_rejects_are_mended_only_where_one_address_fits(spark, tmp_path):
+    expected = [
+        ("ANA", YEAR, "ana", "SAVED"),
+        (" ana ", YEAR, "ana", "SAVED"),
+        ("ana\t", YEAR, None, "NO_EMPLOYEE"),
+        ("BO", YEAR, None, "NO_EMPLOYEE"),
+        ("  ", YEAR, None, "NO_EMPLOYEE"),
+        ("CY", YEAR, "cy", "OVERLAP"),
+        ("Cy", SPRING, "cy", "CONTAINED"),
+        ("DI", WINTER, "di", "CLASH"),
+        ("ED", SPRING, "ed", "DUP_YEAR"),
+        ("Ed", WINTER, "ed", "DUP_YEAR"),
+    ]
+    sent = [(0, 1, None, email, *dates, "15") for email, dates, *_ in [*expected, ("di", YEAR)]]
+    staff = list(enumerate(["ana", " ana", "bo", "Bo", "cy", "di", "ed", " "]))
+    tables = Tables.write(tmp_path / "tables", leave_template_rows=sent, employees=staff)
+    load(spark, tables, tmp_path)
+    inputs = read_tables(spark, tables.folder, "leave_template_rows", "employees")
+    for _ in range(2):
+        outcomes = replay_rejects(*inputs, TableStore(spark, str(tmp_path)), datetime(2026, 3, 1))
+        assert_same_rows(outcomes, [(email, *map(day, d), *rest) for email, d, *rest in expected])
+        saved = stored(spark, tmp_path).select(*STORED_PERIOD, "days_granted")
+        assert_same_rows(saved, [(employee, *map(day, YEAR), 15) for employee in (0, 1, 5)])
+
+
 def test_a_template_can_be_a_workbook_or_a_csv_file(spark, tmp_path):
     cells = ("a@b.example", *YEAR, "15.0", "4", "11", "1")
     (tmp_path / "t.xlsx").write_bytes(workbook([TEMPLATE_HEADERS, cells]))

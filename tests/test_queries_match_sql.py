@@ -4,7 +4,7 @@ from functools import partial
 
 import pytest
 
-from spanbook.jobs import load_sql, maintenance_sql
+from spanbook.jobs import load_sql, maintenance_sql, workbook_export_sql
 from spanbook.jobs import orders_sql as order_jobs_sql
 from spanbook.plans.leave import (
     audits_sql,
@@ -35,6 +35,7 @@ SQL = {
     "leave_load_lossless": load_sql.TABLE_AFTER_LOSSLESS_LOAD,
     "leave_saved_rows": load_sql.SAVED_ROWS,
     "leave_reject_ledger": load_sql.REJECT_LEDGER,
+    "template_workbook_export": workbook_export_sql.EXPORTED_CELLS,
     "leave_keyed_delete": maintenance_sql.WITHDRAWN_PERIODS,
     "stored_repeat_repair": maintenance_sql.TABLE_WITHOUT_REPEATS,
     "template_normalise": template_sql.TYPED_ROWS,

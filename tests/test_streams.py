@@ -2,13 +2,14 @@
 
 import os
 import random
+from datetime import datetime
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from spanbook import streaming
-from spanbook.jobs.load import BALANCES, DROP_REJECTS, open_balances
+from spanbook.jobs.load import BALANCES, open_balances
 from spanbook.jobs.orders import REFUSED
 from spanbook.plans.orders.intake_sql import REFUSED_FORMS
 from spanbook.queries import named_queries
@@ -17,12 +18,12 @@ from spanbook.sources.files import FileSystem
 from spanbook.sources.landed import read_table, read_tables, stream_table
 from spanbook.sources.store import TableStore
 from spanbook.streaming import leave_sql, orders_sql
-from spanbook.streaming.drops import load_drops
-from spanbook.streaming.leave import stream_upload_quality
+from spanbook.streaming.drops import DROP_REJECTS, load_drops
+from spanbook.streaming.leave import stream_overlap_alerts, stream_upload_quality
 from spanbook.streaming.orders import CURRENT_FACTS, track_nutrition
 from spanbook.streaming.runner import LAST_BATCH
 from tests.brute_force import table_after_loads, typed_batches
-from tests.support import Tables, assert_same_rows, stop_at_call, tuples, write_rows
+from tests.support import Tables, assert_same_rows, day, stop_at_call, tuples, write_rows
 
 STREAMS = {
     "stream_upload_quality": ("leave_template_rows", leave_sql.DAILY_UPLOAD_QUALITY),
@@ -67,6 +68,20 @@ def test_stops_before_and_after_a_commit_change_nothing(
         assert_same_rows(refused, odd_tables.sql(REFUSED_FORMS, refused.columns))
 
 
+def test_a_backlog_is_worked_off_in_steps_that_leave_few_parts(spark, sample_tables, tmp_path):
+    source, rows = "leave_template_rows", sorted(sample_tables.rows("leave_template_rows"))
+    landed, size = Tables(tmp_path / "landed"), len(rows) // 5 + 1
+    for number in range(5):
+        file = f"{landed.path(source)}/{number}.parquet"
+        write_rows(file, source, rows[number * size :][:size])
+        os.utime(file, (number, number))
+    target = str(tmp_path / "target")
+    alerts = stream_overlap_alerts(spark, landed.folder, target, files_per_batch=1)
+    assert_same_rows(alerts, sample_tables.sql(leave_sql.OVERLAP_ALERTS))
+    store = TableStore(spark, target)
+    assert (store.version, len(store.parts("seen_periods"))) == (5, 2)
+
+
 def test_a_stream_that_has_lost_its_position_refuses_to_run(spark, sample_tables, tmp_path):
     TableStore(spark, str(tmp_path)).commit({}, {LAST_BATCH: 5})
     with pytest.raises(StreamingQueryException, match="are at batch 5"):
@@ -108,7 +123,7 @@ def test_drops_are_loaded_in_order_and_once_across_stops(spark, odd_tables, tmp_
         return store
 
     # Stopped first just before November is committed, then just after.
-    for number, after in ((3, False), (1, True)):
+    for number, after in ((4, False), (1, True)):
         stop_at_call(monkeypatch, FileSystem, "publish_text", number, after)
         with pytest.raises(StreamingQueryException, match="Stopped"):
             catch_up()
@@ -132,4 +147,57 @@ def test_a_drop_that_lacks_a_column_stops_the_stream_and_stays(spark, sample_tab
     with pytest.raises(StreamingQueryException, match="july lacks the columns: dias_tomados"):
         load_drops(str(drop.parent), str(tmp_path / "archive"), employees, store).awaitTermination()
     assert drop.exists()
-    assert store.version == 1
+    assert_same_rows(store.read(BALANCES), sample_tables.rows(BALANCES))
+
+
+class SmallDrops:
+    """Two employees with a stored period each, and a folder for drops that name the first."""
+
+    def __init__(self, spark, folder):
+        stored = [(employee, day("2020-01-01"), day("2020-12-31")) for employee in (1, 2)]
+        staff = [(1, "ana"), (2, "bo")]
+        self.tables = Tables.write(folder / "tables", employees=staff, leave_balances=stored)
+        self.watched, self.archive = folder / "watched + 100%", folder / "archive"
+        self.store = open_balances(spark, str(folder / "target"), self.tables.path(BALANCES))
+
+    def put(self, name, *years):
+        rows = [(1, 1, datetime(y, 1, 1), "ana", f"{y}-01-01", f"{y}-12-31") for y in years]
+        write_rows(self.watched / name, "leave_template_rows", rows)
+
+    def load(self):
+        self.store = TableStore(self.store.spark, self.store.root)
+        employees = read_table(self.store.spark, self.tables.folder, "employees")
+        load_drops(str(self.watched), str(self.archive), employees, self.store).awaitTermination()
+
+    def years(self):
+        return sorted(row[1].year for row in tuples(self.store.read(BALANCES)) if row[0] == 1)
+
+
+def test_untouched_rows_are_written_once_and_an_empty_drop_is_archived(spark, tmp_path):
+    drops = SmallDrops(spark, tmp_path)
+    drops.put("empty")
+    for year in (2021, 2022, 2023):
+        drops.put(f"año {year}+", year)
+    drops.load()
+    assert drops.years() == [2020, 2021, 2022, 2023]
+    assert (os.listdir(drops.watched), len(os.listdir(drops.archive))) == ([], 4)
+    ever_written = spark.read.parquet(f"{drops.store.root}/data/{BALANCES}-*")
+    assert ever_written.filter("employee_id = 2").count() == 1
+
+
+def test_a_drop_that_lost_a_file_waits_until_it_is_whole_again(spark, tmp_path, monkeypatch):
+    drops = SmallDrops(spark, tmp_path)
+    drops.put("july/a", 2021)
+    drops.put("july/b", 2022)
+    stop_at_call(monkeypatch, FileSystem, "publish_text", after=True)
+    with pytest.raises(StreamingQueryException, match="Stopped"):
+        drops.load()
+
+    os.rename(drops.watched / "july/b", tmp_path / "mislaid")
+    with pytest.raises(StreamingQueryException, match="july no longer has all its 2 files"):
+        drops.load()
+    assert drops.years() == [2020]
+
+    os.rename(tmp_path / "mislaid", drops.watched / "july/b")
+    drops.load()
+    assert drops.years() == [2020, 2021, 2022]
