@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 _LEARNING_RATE = 0.4
 _LEAF_PENALTY = 1.0
-_TREES_TYPE = "array<struct<splits: array<struct<feature: int, above: int>>, leaves: array<double>>>"
+_TREES_TYPE = "array<struct<splits array<struct<feature int, above int>>, leaves array<double>>>"
 
 
 @dataclass(frozen=True)

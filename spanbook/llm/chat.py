@@ -163,9 +163,9 @@ def format_conversations(
     """One row per conversation: ``conv_id``, its ``formatted`` text and its ``loss_mask``.
 
     The mask lists the code points ``[start, end)`` of the trained role's texts. Turns go by number,
-    null last, and ties by role and rendering. Repeated rows are repeated turns, and the rows without
-    a ``conv_id`` are one conversation. The whole text is parsed once more and held against the
-    source; a difference would fail the job.
+    null last, and ties by role and rendering. Repeated rows are repeated turns, and the rows
+    without a ``conv_id`` are one conversation. The whole text is parsed once more and held against
+    the source; a difference would fail the job.
     """
     order = F.col("turn").isNull().alias("unnumbered"), "turn", "role", "rendered"
     turn = F.struct(*order, "body_start", "body_end", "source_hash")

@@ -46,7 +46,8 @@ class Tile:
         prefixes = self._rows["prefix"].to_pylist()
         for probe in range(max(second_block, 1), self._n_docs):
             self._link(probe, prefixes[probe], n_partners=second_block or probe)
-        moved = np.unique(np.stack([before, self._components])[:, before != self._components], axis=1)
+        after = self._components
+        moved = np.unique(np.stack([before, after])[:, before != after], axis=1)
         return pa.table({"a": moved[0], "b": moved[1]})
 
     def _link(self, probe: int, prefix: list[int], n_partners: int) -> None:

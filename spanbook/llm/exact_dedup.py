@@ -49,7 +49,7 @@ class Directory:
         return keys >> unused << unused
 
     def split(self, buckets: np.ndarray) -> None:
-        """Halve the given buckets, after doubling the directory if one of them has a single slot."""
+        """Halve the given buckets, after doubling the directory if one has a single slot."""
         if (self.local_depths[buckets >> (KEY_BITS - self.depth)] == self.depth).any():
             self.local_depths = np.repeat(self.local_depths, 2)
             self.depth += 1

@@ -193,7 +193,9 @@ def _is_furniture_name(name: str) -> bool:
     return not describes_layout and not _FURNITURE_WORDS.isdisjoint(words)
 
 
-def _delete_template(page: Outline, recurring: Collection[int], ubiquitous: Collection[int]) -> None:
+def _delete_template(
+    page: Outline, recurring: Collection[int], ubiquitous: Collection[int]
+) -> None:
     def kind(element: Element) -> tuple[Element | None, str, str]:
         return element.parent, element.tag, element.attributes
 

@@ -122,7 +122,7 @@ class Outline:
             text = html.unescape(raw)
         except ValueError:
             # Python refuses to read a number of thousands of digits.
-            text = html.unescape(re.sub(r"&#[0-9]{99,};?", "�", raw))
+            text = html.unescape(re.sub(r"&#[0-9]{99,};?", "\ufffd", raw))
         self.pieces.append(text)
         self._block.content.append(text)
 
@@ -159,7 +159,8 @@ class Outline:
             self._open_blocks[element.tag] -= 1
             self._block = element.parent
             if words := "".join(element.content).encode().split():
-                element.digest = xxhash.xxh3_64_intdigest(b" ".join([element.tag.encode(), *words])) >> 1
+                subtree = b" ".join([element.tag.encode(), *words])
+                element.digest = xxhash.xxh3_64_intdigest(subtree) >> 1
                 self._block.content.append(f" <{element.digest}> ")
         element.end = len(self.pieces)
         return element

@@ -54,7 +54,7 @@ class Mix:
     pieces: DataFrame
 
     def usage(self) -> DataFrame:
-        """Per row: ``doc_id``, ``size``, ``source_size``, ``target``, words ``taken``, ``source``."""
+        """Per row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``source``."""
         taken = self.pieces.groupBy(_PLACE).agg(F.sum("length").alias("taken"))
         return (
             self.layout.join(taken, _PLACE, "left")
@@ -63,13 +63,14 @@ class Mix:
         )
 
     def blocks(self) -> DataFrame:
-        """The mix as it is trained on: ``shard``, ``slot``, ``source``, ``doc_ids`` and ``text``."""
+        """The mix for training: ``shard``, ``slot``, ``source``, ``doc_ids`` and ``text``."""
         pieces = self._with_text(self.pieces, "shard", "slot")
         part = F.struct("offset", "row.doc_id", "text")
         return (
             pieces.groupBy("shard", "slot", "row.source")
             .agg(F.sort_array(F.collect_list(part)).alias("parts"))
-            .withColumns({"doc_ids": F.col("parts.doc_id"), "text": F.concat_ws("\n", "parts.text")})
+            .withColumn("doc_ids", F.col("parts.doc_id"))
+            .withColumn("text", F.concat_ws("\n", "parts.text"))
             .drop("parts")
         )
 
@@ -221,7 +222,9 @@ def _laid_out(rows: DataFrame, seed: int) -> DataFrame:
     return placed.drop("bucket", "bucket_start", "copy")
 
 
-def _slots(spark: SparkSession, sizes: np.ndarray, wanted: np.ndarray, shape: MixShape) -> DataFrame:
+def _slots(
+    spark: SparkSession, sizes: np.ndarray, wanted: np.ndarray, shape: MixShape
+) -> DataFrame:
     """One row per slot of every shard: its source, epoch, block and the words it takes of that."""
     length = shape.block_words
     epoch_blocks = -(-sizes // length)

@@ -59,7 +59,7 @@ def pack_documents(
 
 
 def sequences(pieces: DataFrame) -> DataFrame:
-    """Put pieces together: ``sequence_id``, ``token_ids``, and ``doc_ids`` with their ``offsets``."""
+    """Put pieces together: ``sequence_id``, ``token_ids``, ``doc_ids`` and their ``offsets``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_ids")))
     joined = F.aggregate("parts.token_ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (

@@ -14,7 +14,7 @@ from spanbook.llm.expressions import bind, matches_of, running, total
 
 _CONTEXT_BEFORE, _CONTEXT_AFTER = 32, 12
 
-# The kinds of personal data, in the order in which they are reported, with words that announce them.
+# The kinds of personal data, in the order of reports, with words that announce them.
 CUES = {
     "email": ["email", "e-mail", "mail", "contact", "write to", "correo", "courriel"],
     "ip": ["ip", "ipv6", "address", "host", "client", "login from"],
@@ -60,9 +60,8 @@ class Finder:
             steps = F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value))
             return F.transform(running(steps, lambda a, b: a + b), span)
 
-        parts = F.struct(
-            matches_of(text, self.pattern).alias("values"), F.split(text, self.pattern).alias("gaps")
-        )
+        values, gaps = matches_of(text, self.pattern), F.split(text, self.pattern)
+        parts = F.struct(values.alias("values"), gaps.alias("gaps"))
         found = F.filter(bind(parts, placed), lambda span: self.valid(span["value"]))
         return F.when(text.rlike(self.hint), found).otherwise(F.array())
 

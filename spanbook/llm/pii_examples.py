@@ -1,7 +1,7 @@
 """Made-up sentences with labelled personal data, to fit a detector where no labels exist.
 
-Each has one random value, announced by a fitting word, by a misleading one or not at all. They teach
-only the formats listed here; annotated documents of the corpus at hand will give a better detector.
+Each has one random value, announced by a fitting word, by a misleading one or not at all. They
+teach only the formats listed here; annotated documents will give a better detector.
 """
 
 import string

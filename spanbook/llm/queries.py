@@ -1,7 +1,7 @@
 """The corpus operators applied to whole tables, as reports of counts and digests.
 
-Each is a function of ``(spark, data_dir)`` and reads ``<data_dir>/<table>.parquet``. The digests let
-two runs be compared without keeping their texts.
+Each is a function of ``(spark, data_dir)`` and reads ``<data_dir>/<table>.parquet``. The digests
+let two runs be compared without keeping their texts.
 """
 
 import os

@@ -50,7 +50,8 @@ class Encoder:
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text. A null text has none."""
         if not self.goes_by_word:
-            return [np.array(self._ids_of([text or ""])[0], np.uint32) for text in texts.to_pylist()]
+            strings = texts.fill_null("").to_pylist()
+            return [np.array(self._ids_of([text])[0], np.uint32) for text in strings]
         words = Words(texts)
         vocabulary, codes = words.encoded()
         encoded = self._looked_up(vocabulary.cast(pa.string())).take(codes)

@@ -1,7 +1,6 @@
 """Writing web pages to WARC archives, with revisit records for copies, and reading them back.
 
-Tasks stream the files themselves, so the folder must be one that pyarrow can open on every
-executor: a shared mount, HDFS, S3 or GCS.
+Tasks stream the files themselves; :mod:`spanbook.sources.task_files` says where those may lie.
 """
 
 import hashlib
@@ -14,7 +13,6 @@ from typing import Any
 from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -25,6 +23,7 @@ from spanbook.llm.warc_records import Record, WarcError, encode_record, read_rec
 from spanbook.operators.skew import Lookup
 from spanbook.sources.files import FileSystem, literal_path
 from spanbook.sources.scratch import materialise
+from spanbook.sources.task_files import new_file, open_file
 
 FILE_BYTES = 256 << 20
 _SLICE_BYTES = 4 << 20
@@ -108,7 +107,7 @@ def read_archives(files: DataFrame) -> DataFrame:
     """One row per record of the archives named in the column ``file``; a task reads a whole file.
 
     The columns are ``file``, ``offset``, ``record_type``, ``record_id``, ``refers_to_record``,
-    ``page_id``, ``url``, ``date``, ``payload_digest`` and ``payload``, which is empty for a revisit.
+    ``page_id``, ``url``, ``date``, ``payload_digest`` and ``payload``, empty for a revisit.
     A damaged record fails the job with its file and offset.
     """
 
@@ -198,10 +197,8 @@ def _record_row(file: str, record: Record) -> dict[str, Any]:
 
 def _write_file(file: str, members: Iterator[bytes], max_bytes: int) -> tuple[int, int]:
     """Write members until the file is full, and return how many and their size."""
-    system, path = _located(file)
-    system.create_dir(posixpath.dirname(path))
     n_records = n_bytes = 0
-    with system.open_output_stream(path, compression=None, buffer_size=1 << 20) as stream:
+    with new_file(file) as stream:
         for member in members:
             stream.write(member)
             n_records, n_bytes = n_records + 1, n_bytes + len(member)
@@ -211,14 +208,8 @@ def _write_file(file: str, members: Iterator[bytes], max_bytes: int) -> tuple[in
 
 
 def _read_file(file: str) -> Iterator[Record]:
-    system, path = _located(file)
-    with system.open_input_stream(path, compression=None, buffer_size=1 << 20) as stream:
+    with open_file(file) as stream:
         try:
             yield from read_records(stream)
         except WarcError as error:
             raise WarcError(f"{file}: {error}") from error
-
-
-def _located(file: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """Spark writes paths with a scheme but without the escapes that a URI needs."""
-    return pyarrow.fs.FileSystem.from_uri(file if file.startswith("/") else quote(file, "/:@"))

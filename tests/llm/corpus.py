@@ -38,7 +38,7 @@ def odd_documents():
         (9001, "", None),
         (9002, " \t\r\n\x0b\x0c", "a"),
         (9003, "one", "a"),
-        (9004, "﻿😀 no break\x00nul \x1c\n\n end ", None),
+        (9004, "\ufeff😀 no\xa0break\x00nul \x1c\n\n end ", None),
         (9005, prose("long", 30_000), "b"),
         (9006, "x" * 100_000, "b"),
         *[(9007, prose("repeated", 80), "a")] * 3,

@@ -15,7 +15,8 @@ from tests.support import assert_same_rows, frame, tuples
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 # A text that ends in "]" runs into this closer, which only escaping every "]" prevents.
 TRICKY = ChatTemplate("", {"user": ("<u>", "]]"), "assistant": ("<a>", "]]")}, ("<o>", "]]"))
-FRAGMENTS = "</s> <s> [INST] [/INST] [REPLY] <<SYS>> [TURN] <u> ]] ] < [ & # 60; &#60; &#38;".split()
+FRAGMENTS = "</s> <s> [INST] [/INST] [REPLY] <<SYS>> [TURN] <u> ]]".split()
+FRAGMENTS += "] < [ & # 60; &#60; &#38;".split()
 
 
 def turns(spark, rows):
@@ -46,7 +47,7 @@ def test_hostile_texts_and_roles_come_back_unchanged(spark, template):
     dice = random.Random(0)
 
     def hostile():
-        return "".join(dice.choices([*FRAGMENTS, "\n", " ", "﻿", "😀"], k=dice.randrange(6)))
+        return "".join(dice.choices([*FRAGMENTS, "\n", " ", "\ufeff", "😀"], k=dice.randrange(6)))
 
     source = [
         [(dice.choice(["user", "assistant", hostile()]), hostile()) for _ in range(1 + n % 9)]
@@ -83,7 +84,8 @@ def test_the_report_on_sample_and_odd_rows(spark, sample_tables):
 
 
 def test_text_outside_the_grammar_does_not_parse(spark):
-    texts = ["[INST]a[/INST]", "<s>[INST]a", "<s>[INST]a</s>", "<s>x[INST][/INST]", "<s>x", "<s></s>"]
+    texts = ["[INST]a[/INST]", "<s>[INST]a", "<s>[INST]a</s>", "<s>x[INST][/INST]"]
+    texts += ["<s>x", "<s></s>"]
     parsed = frame(spark, zip(texts), "text string").select(INSTRUCT.parse(F.col("text")))
     assert tuples(parsed) == [(None,)] * len(texts)
 

@@ -22,7 +22,7 @@ ROWS = [
     *odd_documents(),
     *((number, prose(number % 40, 30)) for number in range(100)),
     *((number, "a flood of copies") for number in range(100, 200)),
-    *enumerate(["Case", "case", "case ", "é", "é", "case"], start=200),
+    *enumerate(["Case", "case", "case ", "é", "e\u0301", "case"], start=200),
 ]
 
 

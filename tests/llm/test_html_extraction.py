@@ -40,9 +40,10 @@ def test_a_template_without_telling_markup_is_removed_on_its_own_host(spark, shu
             f"<p>{'<p>'.join(lines[1:])}<p><i>{template[2]}</i>"
         )
         everything = [template[0], lines[0], template[1], *lines[1:], template[2]]
-        return number, f"https://{host}/{number}", source, "\n".join(lines if is_known else everything)
+        text = "\n".join(lines if is_known else everything)
+        return number, f"https://{host}/{number}", source, text
 
-    site = [case(number, "Site.example:80" if number % 2 else "site.example", True) for number in range(24)]
+    site = [case(n, "Site.example:80" if n % 2 else "site.example", True) for n in range(24)]
     assert_extracts(spark, [*site, case(24, "other.example", False), case(25, "", False)])
 
 
@@ -98,7 +99,8 @@ def test_text_is_decoded_and_laid_out_by_block():
     assert main_text(source) == "a <b> cd é&amp; 1 < 2\ne\nf\ng\nh"
 
 
-SOUP = "<p> </p> <div> </div> <a> </a> <h1> <li> <td> <header> <article> <nav> <!-- < > \" = x &#".split()
+SOUP = "<p> </p> <div> </div> <a> </a> <h1> <li> <td> <header> <article> <nav>".split()
+SOUP += "<!-- < > \" = x &#".split()
 
 
 @given(st.lists(st.sampled_from(SOUP), max_size=30))

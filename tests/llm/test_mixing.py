@@ -43,7 +43,7 @@ def test_the_query_gives_each_source_its_target(spark, medium_tables):
 
 
 def test_odd_rows_give_the_same_mix_in_any_order(spark):
-    rows = [*odd_documents(), (1, "", "wordless"), (2, "a b", "😀"), (3, "c", "￿")]
+    rows = [*odd_documents(), (1, "", "wordless"), (2, "a b", "😀"), (3, "c", "\uffff")]
     rows += [(4, "a flood of one row", "c")] * 500
     mix = mix_sources(documents(spark, rows), stepped_weights)
     usage = mix.usage().collect()
@@ -58,7 +58,8 @@ def test_odd_rows_give_the_same_mix_in_any_order(spark):
 
 def test_blocks_and_documents_hold_the_words_that_are_taken(spark):
     rows = [
-        (n, "\n".join(f"{n}:{at}" for at in range(n % 37)), "abbbbbbccc"[n % 10]) for n in range(900)
+        (n, "\n".join(f"{n}:{at}" for at in range(n % 37)), "abbbbbbccc"[n % 10])
+        for n in range(900)
     ]
     shape = MixShape(block_words=8, shard_blocks=10)
     mix = mix_sources(documents(spark, rows), {"a": 1, "b": 2, "c": 1}, shape)

@@ -57,7 +57,8 @@ def test_odd_rows_come_back_from_many_shards(spark, ids_of):
     rows = [*odd_documents(), *[(1, prose("flood", 30))] * 300]
     packed = pack_documents(documents(spark, rows), default_tokenizer(), 1, 128, shard_tokens=4000)
     pieces = packed.collect()
-    restored = [(own[0].doc_id, unpacked(own)) for own in grouped(pieces, "row_id", "start").values()]
+    by_row = grouped(pieces, "row_id", "start")
+    restored = [(own[0].doc_id, unpacked(own)) for own in by_row.values()]
     assert Counter(restored) == Counter((row[0], tuple(ids_of(row[1]))) for row in rows)
     assert len({piece.sequence_id >> 32 for piece in pieces if piece.doc_id == 1}) > 5
 
@@ -97,7 +98,7 @@ def test_the_encoder_gives_the_tokenizers_ids(name, by_word):
     definition = Path(os.environ["TOKENIZER_DIR"], f"{name}.json").read_text(encoding="utf-8")
     tokenizer, encoder = Tokenizer.from_str(definition), Encoder(definition, max_known_words=8)
     assert encoder.goes_by_word == by_word
-    texts = [None, "", "It's 'll ΟΔΟΣ İ e ́", "a<|endoftext|>b  \x85 ​", "日本 12,5\x0b!"]
+    texts = [None, "", "It's 'll ΟΔΟΣ İ e \u0301", "a<|endoftext|>b  \x85 \u200b", "日本 12,5\x0b!"]
     for batch in (texts, texts[::-1], [" "], ["~ a~b c"], texts):
         expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in batch]
         assert [ids.tolist() for ids in encoder.encode(pa.array(batch))] == expected

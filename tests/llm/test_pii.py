@@ -77,7 +77,7 @@ def test_certain_spans_in_tangled_and_huge_texts(spark, detector):
 
 def test_context_decides_what_is_redacted(spark, detector):
     redactions = {
-        "﻿😀 Write to ann@mail.example.": "﻿😀 Write to <EMAIL>.",
+        "\ufeff😀 Write to ann@mail.example.": "\ufeff😀 Write to <EMAIL>.",
         "I am jo.doe [at] post [dot] org, yes": "I am <EMAIL>, yes",
         "Please call 2025550143 today": "Please call <PHONE> today",
         "Dial (202) 555-0143 or +44 20 7946 0000": "Dial <PHONE> or <PHONE>",

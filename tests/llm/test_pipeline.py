@@ -49,7 +49,8 @@ def test_every_stage_takes_effect(spark, sample_tables):
 
 
 def test_a_corpus_of_junk_leaves_nothing(spark, tmp_path):
-    documents(spark, [(1, "junk", "a"), (2, None, None)]).write.parquet(f"{tmp_path}/documents.parquet")
+    junk = documents(spark, [(1, "junk", "a"), (2, None, None)])
+    junk.write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
 
 

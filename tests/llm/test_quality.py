@@ -37,7 +37,8 @@ def test_the_query_counts_like_plain_python(spark, medium_tables, tmp_path):
     assert not any(row.kept and row.base_failed for row in verdicts)
 
     is_good = {doc_id: quality for doc_id, quality, _ in medium_tables.rows("labels")}
-    outcomes = Counter((is_good.get(row.doc_id), row.kept) for row in verdicts if not row.base_failed)
+    judged = [row for row in verdicts if not row.base_failed]
+    outcomes = Counter((is_good.get(row.doc_id), row.kept) for row in judged)
     assert outcomes[1, False] <= 0.01 * outcomes[1, True]
     assert outcomes[0, True] <= 0.25 * outcomes[0, False]
 

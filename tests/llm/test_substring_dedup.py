@@ -32,8 +32,9 @@ def by_counting_windows(rows, window):
 @pytest.mark.parametrize("window", [1, 12, 35])
 def test_exactly_the_words_of_repeated_windows_go(spark, window):
     dice = random.Random(window)
+    passages = [prose(f"passage {length}", length) for length in range(30, 42)]
     texts = [
-        *(f"{prose(n, n)} {prose(n // 2 + 0.5, 30 + n // 2)} {prose(-n - 99, 9)}" for n in range(24)),
+        *(f"{prose(n, n)} {passages[n // 2]} {prose(n + 900, 9)}" for n in range(24)),
         *(f"{prose(n + 50, dice.randrange(60))}\n{prose('common', 60)}" for n in range(60)),
         *(edited(prose("near", 300), n, 3) for n in range(10)),
         *(prose(n + 200, 500, vocabulary=2) for n in range(6)),

@@ -69,8 +69,8 @@ def test_offsets_lead_to_members_of_any_size():
 
 def test_a_record_of_another_writer_is_read():
     digest = b32encode(sha1(b"hello").digest())
-    record = b"WARC/1.0\r\nwarc-block-digest: sha1:%b\r\nNote: a\r\n b\r\ncontent-length: 5" % digest
-    [read] = read_records(BytesIO(gzip.compress(record + b"\r\n\r\nhello\r\n\r\n")))
+    record = b"WARC/1.0\r\nwarc-block-digest: sha1:%b\r\nNote: a\r\n b\r\ncontent-length: 5"
+    [read] = read_records(BytesIO(gzip.compress(record % digest + b"\r\n\r\nhello\r\n\r\n")))
     assert (read.payload, read.fields["note"]) == (b"hello", "a b")
 
 
