@@ -10,38 +10,40 @@ fills a third of the table reaches its owner once per task.
 """
 
 import hashlib
+import json
 import posixpath
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanbook.llm.arrays import by_size
 from spanbook.llm.documents import ROW_KEY, keep_once, row_key
 from spanbook.llm.expressions import or_empty
 from spanbook.operators.skew import Lookup
-from spanbook.sources.files import literal_path
+from spanbook.sources.files import FileSystem, literal_path
 from spanbook.sources.scratch import distil, materialise, scratch_path
 
 KEY_BITS = 62
 # The directory has at most 2 ** MAX_DEPTH slots of one byte, enough for 512 TiB in full buckets.
-MAX_DEPTH = 24
-BUCKET_BYTES = 32 << 20
-# One count of the overfull buckets looks this many bits ahead.
-_BITS_PER_COUNT = 8
+MAX_DEPTH = 22
+BUCKET_BYTES = 128 << 20
+# Loads are counted this many bits deeper than buckets of equal load would need.
+_SPARE_BITS = 2
 _SLICE_BYTES = 4 << 20
+_BUCKETS, _DIRECTORY = "buckets", "directory.json"
 
 
 class Directory:
     """Maps the leading ``depth`` bits of a key to a bucket, which is named by its smallest key."""
 
-    def __init__(self) -> None:
-        self.depth = 0
-        self.local_depths = np.zeros(1, np.int8)
+    def __init__(self, local_depths: Sequence[int] = (0,)) -> None:
+        self.local_depths = np.array(local_depths, np.int8)
+        self.depth = len(local_depths).bit_length() - 1
 
     def buckets_of(self, keys: np.ndarray) -> np.ndarray:
         """The bucket of each key."""
@@ -164,10 +166,18 @@ def build_index(
         .sortWithinPartitions("key", "task", "task_link")
         .mapInArrow(chain_in_owner, f"{common}, link int, text_sha256 string, text string")
     )
-    path = posixpath.join(folder, "buckets")
-    entries.write.parquet(path)
-    stored = spark.read.schema(entries.schema).parquet(literal_path(path))
-    return HashIndex(directory, stored, hash_bits)
+    entries.write.parquet(posixpath.join(folder, _BUCKETS))
+    # The directory comes last, so an index that has one is complete.
+    header = json.dumps({"hash_bits": hash_bits, "local_depths": directory.local_depths.tolist()})
+    FileSystem(spark, folder).publish_text(posixpath.join(folder, _DIRECTORY), header)
+    return open_index(spark, folder)
+
+
+def open_index(spark: SparkSession, folder: str) -> HashIndex:
+    """The index that :func:`build_index` has left in ``folder``."""
+    header = json.loads(FileSystem(spark, folder).read_text(posixpath.join(folder, _DIRECTORY)))
+    entries = spark.read.parquet(literal_path(posixpath.join(folder, _BUCKETS)))
+    return HashIndex(Directory(header["local_depths"]), entries, header["hash_bits"])
 
 
 def grow_directory(rows: DataFrame, bucket_bytes: int) -> Directory:
@@ -182,7 +192,8 @@ def grow_directory(rows: DataFrame, bucket_bytes: int) -> Directory:
     capacity = min(bucket_bytes, max(total // (4 * owners), 1 << 16))
 
     directory = Directory()
-    for depth in range(_BITS_PER_COUNT, MAX_DEPTH + 1, _BITS_PER_COUNT):
+    first_depth = (total // capacity).bit_length() + _SPARE_BITS
+    for depth in [*range(first_depth, MAX_DEPTH, _SPARE_BITS), MAX_DEPTH]:
         prefix = F.shiftleft(F.shiftright("key", KEY_BITS - depth), KEY_BITS - depth)
         # No split can relieve a bucket of one long text, so such a text counts as half a bucket.
         load = F.sum(F.least("size", F.lit(capacity // 2)))

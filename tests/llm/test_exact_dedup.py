@@ -14,6 +14,7 @@ from spanbook.llm.exact_dedup import (
     build_index,
     drop_exact_duplicates,
     exact_duplicates,
+    open_index,
 )
 from tests.llm.corpus import documents, odd_documents, prose, run_sql
 from tests.support import assert_same_rows, tuples
@@ -69,7 +70,7 @@ def test_the_index_has_bounded_buckets_and_knows_its_texts(spark, tmp_path):
     assert index.entries.filter("link IS NOT NULL").count() < 810
 
     later = documents(spark, [(1, rows[0][1]), (2, "new")])
-    assert tuples(index.unseen(later).select("doc_id")) == [(2,)]
+    assert tuples(open_index(spark, str(tmp_path)).unseen(later).select("doc_id")) == [(2,)]
 
 
 def test_an_empty_table_gives_no_rows(spark):
