@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from spanbook.llm.arrays import by_size
 from spanbook.llm.expressions import or_empty
-from spanbook.llm.html_outline import HEADINGS, Element, Outline
+from spanbook.llm.html_outline import HEADINGS, Element, Outline, with_ancestors
 from spanbook.operators.skew import Lookup
 from spanbook.sources.scratch import distil, materialise
 
@@ -31,11 +31,14 @@ _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
 )
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent
-    cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice
-    pagination popup promo related replies share sidebar social sponsor sponsored subscribe toolbar
-    topbar widget""".split()
+    """ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment
+    comments consent cookie cookies copyright disqus footer gdpr header login masthead menu modal
+    nav navbar navigation newsletter notice pagination popup promo related replies reply share
+    sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
+# With these words a name describes the layout or the topic, and with those an article's own header.
+_DESCRIBING_WORDS = frozenset("category has no tag with".split())
+_ARTICLE_WORDS = frozenset("article content entry post section story".split())
 # The blocks that running text is made of.
 _PROSE_TAGS = HEADINGS | frozenset(
     "blockquote dd dl dt figcaption figure li ol p pre table tbody td th thead tr ul".split()
@@ -143,22 +146,32 @@ def _digests(html: str) -> tuple[int, list[int]]:
 
 def _without_furniture(html: str) -> Outline:
     page = Outline(html)
-    titles = [element for element in page.elements if element.tag == "h1"]
-    landmarks = [element for element in page.elements if _is_landmark(element)]
-    # A form around the whole page, or a wrapper named "has-sidebar", must not take these with it.
-    essential = [e for e in landmarks if e.tag != "article" or any(map(e.holds, titles))]
+    titled, size = _titled(page), page.sizes()
+    landmarks = set(filter(_is_landmark, page.elements))
+    # A form around the whole page, or a wrapper named after its sidebar, must not be deleted.
+    essential = with_ancestors(e for e in landmarks if e.tag != "article" or e in titled)
+    essential = essential or {e for e in titled if 3 * size(e) > 2 * size(page.root)}
+    inside = set(landmarks)
+    for element in page.elements:
+        if element.parent in inside:
+            inside.add(element)
 
     def is_furniture(element: Element) -> bool:
         if element.parent.tag == "header" and element.is_block:
-            return element.tag not in HEADINGS and not any(map(element.holds, titles))
+            return element.tag not in HEADINGS and element not in titled
         if element.tag == "header":
-            return not any(landmark.holds(element) for landmark in landmarks)
-        return _says_furniture(element) and not any(map(element.holds, essential))
+            return element not in inside
+        is_article_title = element in inside and element in titled
+        return _says_furniture(element) and element not in essential and not is_article_title
 
     page.delete(is_furniture)
     return page
 
 
+def _titled(page: Outline) -> set[Element]:
+    return with_ancestors(element for element in page.elements if element.tag == "h1")
+
+
 def _attributes(element: Element) -> dict[str, str]:
     found = _ATTRIBUTE.findall(element.attributes)
     return {name.lower(): value.strip("\"'") for name, value in found}
@@ -173,7 +186,8 @@ def _is_landmark(element: Element) -> bool:
 def _says_furniture(element: Element) -> bool:
     if element.tag in _FURNITURE_TAGS:
         return True
-    if not element.attributes:
+    # In a code listing, class names such as "comment" only choose colours.
+    if not element.attributes or element.parent.tag == "pre":
         return False
     attributes = _attributes(element)
     # A heading's id is usually made from its words and says nothing about its purpose.
@@ -188,9 +202,10 @@ def _says_furniture(element: Element) -> bool:
 
 
 def _is_furniture_name(name: str) -> bool:
-    words = [word.lower() for word in _NAME_WORD.findall(name)]
-    describes_layout = not {"has", "no", "with", "category", "tag"}.isdisjoint(words)
-    return not describes_layout and not _FURNITURE_WORDS.isdisjoint(words)
+    words = {word.lower() for word in _NAME_WORD.findall(name)}
+    if words & _ARTICLE_WORDS:
+        words.discard("header")
+    return bool(words & _FURNITURE_WORDS) and not words & _DESCRIBING_WORDS
 
 
 def _delete_template(
@@ -223,13 +238,13 @@ def _delete_template(
 
 def _marked_content(page: Outline, size: Callable[[Element], int]) -> Element | None:
     """The article or main element that holds the content, if the page has one."""
-    titles = [element for element in page.elements if element.tag == "h1"]
+    titled = _titled(page)
 
     def merit(landmark: Element) -> tuple[bool, bool, int]:
-        return any(map(landmark.holds, titles)), landmark.tag == "article", size(landmark)
+        return landmark in titled, landmark.tag == "article", size(landmark)
 
     best = max(filter(_is_landmark, page.elements), key=merit, default=None)
-    is_teaser = best and titles and not merit(best)[0] and 2 * size(best) < size(page.root)
+    is_teaser = best and titled and best not in titled and 2 * size(best) < size(page.root)
     return None if is_teaser else best
 
 

@@ -3,7 +3,7 @@
 import html
 import re
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from itertools import accumulate, groupby
 
 import xxhash
@@ -59,6 +59,16 @@ class Element:
         return self.start <= other.start and other.end <= self.end
 
 
+def with_ancestors(elements: Iterable[Element]) -> set[Element]:
+    """The elements and all blocks around them."""
+    found = set()
+    for element in elements:
+        while element and element not in found:
+            found.add(element)
+            element = element.parent
+    return found
+
+
 class Outline:
     """A page as ``pieces``, its decoded texts with None between blocks, and its ``elements``.
 

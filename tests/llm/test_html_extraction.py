@@ -88,6 +88,8 @@ STORY_TEXT = "Title\nThe first paragraph of it.\nAnd the second one."
         f"<ul><li><a href=/>Home</a><li><a href='a>b'>More</a></ul>{STORY}<footer>c",
         f"<TABLE><TR><TD><A HREF=/>Home</A><TD>{STORY}<TR><TD>(c)</TABLE>",
         f"<div>{STORY}</div><article><p>A teaser</article>",
+        f"<form><div id=header><h1>Site</h1></div><div class=post>{STORY}</div></form>",
+        f"<article><div class=header>{STORY.replace('<p>', '</div><p>', 1)}</article>",
     ],
 )
 def test_markup_that_is_not_content_is_left_out(source):
@@ -97,6 +99,7 @@ def test_markup_that_is_not_content_is_left_out(source):
 def test_text_is_decoded_and_laid_out_by_block():
     source = "<article>a &lt;b&gt;\n c<b>d</b> &#233;&amp;amp; 1 < 2<br>e<ul><li>f<li> g </ul></i>h"
     assert main_text(source) == "a <b> cd é&amp; 1 < 2\ne\nf\ng\nh"
+    assert main_text("<pre>x = 1 <span class=comment># why</span></pre>") == "x = 1 # why"
 
 
 SOUP = "<p> </p> <div> </div> <a> </a> <h1> <li> <td> <header> <article> <nav>".split()
