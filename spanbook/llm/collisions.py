@@ -20,10 +20,11 @@ class Tile:
     """Documents with ``block``, ``component``, ``signature``, ``prefix``, ``n_shingles``, ``text``.
 
     In a tile of one block any two documents may be linked; in a tile of two, only across them.
+    Those of the highest ``centrality`` come first, as they are the likeliest partners.
     """
 
     def __init__(self, rows: pa.Table, similarity: Similarity) -> None:
-        self._rows = rows = rows.sort_by([("block", "ascending"), ("component", "ascending")])
+        self._rows = rows = rows.sort_by([("block", "ascending"), ("centrality", "descending")])
         self._similarity = similarity
         self._min_matches = similarity.min_matches
         self._n_docs = len(rows)
@@ -58,7 +59,7 @@ class Tile:
         size, sizes = self._sizes[probe], self._sizes[:n_partners]
         sizes_allow = self._similarity.holds(np.minimum(size, sizes), size, sizes)
         waiting = np.flatnonzero((collisions > 0) & sizes_allow)
-        waiting = waiting[np.argsort(-collisions[waiting], kind="stable")]
+        waiting = waiting[np.lexsort((-collisions[waiting], waiting > 0))]
         other_terms = np.delete(self._terms[probe], prefix)
 
         # The likeliest partners go first: one confirmed link settles its whole component.

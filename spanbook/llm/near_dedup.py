@@ -7,9 +7,10 @@
 3. Posting lists that begin with the same document form a group, so that a text travels once for
    all of them. A task counts collisions in a group, confirms candidates on the full sets and
    returns a spanning forest, never the pairs.
-4. A group too large for one task is cut into blocks. Once those are linked within themselves,
-   most of a flood of near copies is one component. Only the strays outside of it are then compared
-   with the other blocks, so no link that could join two components is left out.
+4. A group too large for one task is cut into blocks, and each gets a copy of its hub, the member
+   with the commonest terms. Once the blocks are linked within themselves, most of a flood of near
+   copies is one component. Only the strays outside of it are then compared with the whole group,
+   so no link that could join two components is left out.
 """
 
 from collections.abc import Iterable, Iterator
@@ -24,12 +25,15 @@ from pyspark.sql import functions as F
 from spanbook.llm.arrays import by_size, offsets_of
 from spanbook.llm.collisions import Tile
 from spanbook.llm.documents import ROW_KEY, keep_once, keyed_texts
+from spanbook.llm.expressions import total
 from spanbook.llm.minhash import Similarity
 from spanbook.operators.components import connected_components
 from spanbook.operators.skew import Lookup
 from spanbook.sources.scratch import distil, materialise
 
-BLOCK_DOCS = 512
+BLOCK_DOCS = 128
+# A stray is copied once for every block of its group, so those blocks are this many times larger.
+_STRAY_BLOCK_FACTOR = 4
 # A longer document takes the room of several in a block.
 _SHINGLES_PER_PLACE = 1024
 _SLICE_BYTES = 2 << 20
@@ -125,16 +129,22 @@ def _components(
         tiles = placed.join(contents, "row_key").groupBy("group", *tile)
         return tiles.applyInArrow(link, "a long, b long")
 
-    sizes = members.groupBy("group").agg(_n_blocks(F.lit(True), block_docs).alias("n_blocks"))
+    sizes = members.groupBy("group").agg(
+        _n_blocks(F.lit(True), block_docs).alias("n_blocks"),
+        F.max(F.struct("centrality", "row_key"))["row_key"].alias("hub"),
+    )
     large = Lookup(materialise(sizes.filter("n_blocks > 1")))
-    placed = large.join(members, ["group"], "left")
-    placed = placed.withColumn("block", _block_among(F.coalesce("n_blocks", F.lit(1))))
+    n_blocks = F.coalesce("n_blocks", F.lit(1))
+    every_block = F.when(F.col("row_key") == F.col("hub"), F.sequence(F.lit(0), n_blocks - 1))
+    blocks = F.coalesce(every_block, F.array(_block_among(n_blocks)))
+    placed = large.join(members, ["group"], "left").withColumn("block", F.explode(blocks))
     components = materialise(connected_components(links_in(placed, "block")))
     if large.is_empty:
         return components
 
     crowded = materialise(_relabelled(large.join(members, ["group"], "left_semi"), components))
-    late_links = materialise(links_in(_stray_tiles(crowded, block_docs), "low", "high"))
+    tiles = _stray_tiles(crowded, _STRAY_BLOCK_FACTOR * block_docs)
+    late_links = materialise(links_in(tiles, "low", "high"))
     if late_links.isEmpty():
         return components
     return materialise(connected_components(late_links.union(components)))
@@ -159,8 +169,9 @@ def _group_members(sets: DataFrame, min_matches: int) -> DataFrame:
     )
     prefix = F.slice(F.sort_array("terms"), 1, F.size("terms") - min_matches + 1)
     return (
-        shared.select("row_key", "n_shingles", F.inline(prefix))
-        .groupBy("row_key", "n_shingles", "group")
+        shared.withColumn("centrality", total(F.col("terms.length")))
+        .select("row_key", "n_shingles", "centrality", F.inline(prefix))
+        .groupBy("row_key", "n_shingles", "centrality", "group")
         .agg(F.collect_list("coordinate").alias("prefix"))
         .withColumn("component", F.col("row_key.doc_id"))
     )

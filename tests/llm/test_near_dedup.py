@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from spanbook.llm import queries
+from spanbook.llm import near_dedup, queries
 from spanbook.llm.minhash import Similarity
 from spanbook.llm.near_dedup import drop_near_duplicates, near_duplicates
 from tests.llm.corpus import (
@@ -50,10 +50,24 @@ def test_no_link_is_lost_in_a_flood_that_spans_many_blocks(spark, shuffled_looku
     rows = list(enumerate(reversed(texts)))
     expected = near_duplicate_rows(rows, 3, 85)
     assert 10 < len({row[2] for row in expected}) < 100
-    found = near_duplicates(documents(spark, rows), STRICT, block_docs=16)
+    found = near_duplicates(documents(spark, rows), STRICT, block_docs=4)
     assert_same_rows(found.drop("row_key"), expected)
 
 
+def test_copies_that_resemble_only_their_original_leave_no_strays(spark, monkeypatch):
+    original, deal, n_dealt = prose("star", 300), near_dedup._stray_tiles, []
+
+    def counted(*arguments):
+        tiles = deal(*arguments)
+        n_dealt.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(near_dedup, "_stray_tiles", counted)
+    rows = list(enumerate([*(edited(original, seed, 6) for seed in range(600)), original]))
+    assert near_duplicates(documents(spark, rows), STRICT).filter("kept").count() == 1
+    assert n_dealt == [0]
+
+
 def test_one_row_of_each_group_stays(spark):
     rows = [*odd_documents(), *((n, edited(prose(n % 3, 200), n, 1)) for n in range(12))]
     kept = drop_near_duplicates(documents(spark, rows))
