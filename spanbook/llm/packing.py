@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from spanbook.llm.arrays import by_size, offsets_of
 from spanbook.llm.bm25 import CorpusStatistics, IndexShard, saturated, term_counts
 from spanbook.llm.tokens import Encoder
-from spanbook.sources.scratch import materialise
+from spanbook.sources.scratch import distil
 
 SHARD_TOKENS = 1 << 21
 # A shorter document is dealt as if it had this many tokens, which bounds the rows of a shard.
@@ -47,9 +47,9 @@ def pack_documents(
     """
     if window < 1:
         raise ValueError("a window has at least one token")
-    encoder = Encoder(Path(tokenizer_file).read_text(encoding="utf-8"))
-    n_ids = max(end_id, encoder.largest_id) + 1
-    tokenised = materialise(_tokenised(docs, encoder, end_id, n_ids))
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    n_ids = max(end_id, Encoder(definition).largest_id) + 1
+    tokenised = distil(docs.sparkSession, lambda: _tokenised(docs, definition, end_id, n_ids))
     corpus = _statistics(tokenised, n_ids)
 
     def pack(rows: pa.Table) -> pa.Table:
@@ -70,16 +70,20 @@ def sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _tokenised(docs: DataFrame, encoder: Encoder, end_id: int, n_ids: int) -> DataFrame:
+def _tokenised(docs: DataFrame, definition: str, end_id: int, n_ids: int) -> DataFrame:
     """Each row's ``ids`` and ``topic``. A batch's first row also has its document frequencies."""
-    shipped = docs.sparkSession.sparkContext.broadcast(encoder)
+    shipped = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def tokenise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A worker keeps a broadcast value from task to task, and with it the words encoded so far.
+        if "encoder" not in shipped.value:
+            shipped.value["encoder"] = Encoder(shipped.value["definition"])
+        encoder = shipped.value["encoder"]
         # Vocabularies list frequent tokens first, which ranks terms before any has been counted.
         rarity = np.log1p(np.arange(n_ids))
         for batch in by_size(batches, "text", _SLICE_BYTES):
             frequencies, rows = np.zeros(n_ids, np.int64), []
-            for text_ids in shipped.value.encode(batch["text"]):
+            for text_ids in encoder.encode(batch["text"]):
                 ids = np.concatenate((text_ids, [end_id]), dtype=np.int32, casting="unsafe")
                 terms, counts = term_counts(ids)
                 frequencies[terms] += 1
@@ -128,8 +132,12 @@ def _dealt(tokenised: DataFrame, shard_tokens: int) -> DataFrame:
         .withColumn("before", F.sum(load).over(Window.orderBy("topic")) - load)
     )
     shard = F.floor((F.col("before") + F.pmod(F.xxhash64("row_id"), load)) / shard_tokens)
-    return tokenised.join(F.broadcast(topics), "topic").select(
-        shard.alias("shard"), "doc_id", "row_id", "doc_tokens", "ids"
+    n_tasks = int(tokenised.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Dealt in turn rather than by hash, shards of equal size give tasks of equal size.
+    return (
+        tokenised.join(F.broadcast(topics), "topic")
+        .select(shard.cast("int").alias("shard"), "doc_id", "row_id", "doc_tokens", "ids")
+        .repartitionById(n_tasks, "shard")
     )
 
 

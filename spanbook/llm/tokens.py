@@ -23,14 +23,13 @@ class Encoder:
     """Encodes texts without special tokens, truncation or padding.
 
     If the tokenizer drops white space and looks at nothing across it, each different word is
-    encoded once and its ids are reused. That gives the same ids several times faster. As a
-    broadcast value, an encoder keeps its words from one task of a worker to the next.
+    encoded once and its ids are reused. That gives the same ids several times faster.
     """
 
     def __init__(self, definition: str, max_known_words: int = MAX_KNOWN_WORDS) -> None:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._definition, self._max_known_words = definition, max_known_words
+        self._max_known_words = max_known_words
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -39,9 +38,6 @@ class Encoder:
         self._separator = separator
         self._words, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
 
-    def __reduce__(self) -> tuple:
-        return Encoder, (self._definition, self._max_known_words)
-
     @property
     def largest_id(self) -> int:
         """The largest id that a text can have."""

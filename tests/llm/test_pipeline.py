@@ -1,6 +1,9 @@
 """The corpus pipeline, each stage judged on what the one before it kept."""
 
+import subprocess
+import sys
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -59,3 +62,15 @@ def test_mixed_documents_state_their_new_length(spark, sample_tables):
     mixed = corpus_pipeline.mix(spark, docs, sample_tables.folder)
     assert mixed.dtypes == docs.dtypes
     assert all(row.n_chars == len(row.text) for row in mixed.collect())
+
+
+def test_workers_need_no_copy_of_the_library(sample_tables, tmp_path, monkeypatch):
+    script = f"""
+import sys
+sys.path.insert(0, {str(Path(corpus_pipeline.__file__).parent)!r})
+import corpus_pipeline
+from spanbook.session import local_session
+assert corpus_pipeline.run(local_session(4), {sample_tables.folder!r}).collect()
+"""
+    monkeypatch.delenv("PYTHONPATH", raising=False)
+    subprocess.run([sys.executable, "-c", script], cwd=tmp_path, check=True, timeout=600)
