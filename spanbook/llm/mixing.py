@@ -140,14 +140,17 @@ def mix_sources(docs: DataFrame, weights: Weights, shape: MixShape = MixShape())
         [weight_of.get(name, 0) for name in names],
         [shape.max_epochs * size for size in sizes],
     )
-    plan = spark.createDataFrame(
-        [
-            (row.source, number, row.size, target, math.isqrt(row.n_rows))
-            for number, (row, target) in enumerate(zip(sources, targets))
-        ],
-        "name string, source_number long, source_size long, target double, n_buckets long",
+    plan = pa.table(
+        {
+            "name": pa.array(names, pa.string()),
+            "source_number": np.arange(len(names)),
+            "source_size": pa.array(sizes, pa.int64()),
+            "target": pa.array(targets, pa.float64()),
+            "n_buckets": pa.array([math.isqrt(row.n_rows) for row in sources], pa.int64()),
+        }
     )
-    planned = rows.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("name")))
+    same_source = F.col("source").eqNullSafe(F.col("name"))
+    planned = rows.join(F.broadcast(spark.createDataFrame(plan)), same_source)
     layout = materialise(_laid_out(planned.drop("name"), shape.seed))
     slots = _slots(spark, np.array(sizes, np.int64), np.rint(targets).astype(np.int64), shape)
     return Mix(docs, layout, _pieces(layout, slots, shape.block_words))
@@ -267,7 +270,8 @@ def _slots(
                 yield from shards(draw)
 
     schema = "shard long, slot long, source_number long, epoch long, block long, n_words long"
-    return spark.range(n_draws, numPartitions=max(n_draws, 1)).mapInArrow(fill, schema)
+    # Unwritten, the slots would be taken for as small as the range they come from, and broadcast.
+    return materialise(spark.range(n_draws, numPartitions=max(n_draws, 1)).mapInArrow(fill, schema))
 
 
 def _draw_counts(dice: np.random.Generator, n_slots: int, left: np.ndarray) -> np.ndarray:
