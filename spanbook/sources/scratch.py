@@ -12,7 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from spanbook.runtime import is_local
 from spanbook.sources.files import FileSystem, literal_path
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FRUGAL_SETTINGS = {
+    # Shuffle files go when their step has written its result, not at the next garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch for Python is held several times over outside the heap, and may be 64 MB by default.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "6m",
+}
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -68,18 +73,19 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def distil(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
-    """Materialise what ``build`` returns, and free the disk that its steps took on the way.
+    """Materialise what ``build`` returns, sparing disk and memory on the way.
 
-    A step's shuffle files go as soon as it has written its result, which no retry needs them for,
-    instead of whenever the application next collects its garbage.
+    This is for steps over bulky rows. All that ``build`` itself has materialised is removed.
     """
     path = scratch_path(spark)
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    before = {name: spark.conf.get(name) for name in _FRUGAL_SETTINGS}
+    for name, value in _FRUGAL_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         with scratch_scope(spark):
             rows = build()
             rows.write.parquet(path)
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
     return spark.read.schema(rows.schema).parquet(literal_path(path))
