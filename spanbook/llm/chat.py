@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from spanbook.llm.expressions import bind, matches_of, or_empty, running, with_slices
 from spanbook.operators.barrier import computed_once
 
+TURNS_PER_PART = 1000
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -141,7 +143,6 @@ def render_turns(turns: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFra
 
     Returns ``conv_id``, ``turn``, ``role``, ``rendered``, the code points ``body_start`` and
     ``body_end`` of the text in it, and a ``source_hash``. A null role or text counts as empty.
-    This is the form for a conversation too long to be one value.
     """
     role, text = F.col("role"), F.col("text")
     filled = turns.select("conv_id", "turn", *(or_empty(c).alias(c) for c in ("role", "text")))
@@ -158,9 +159,15 @@ def render_turns(turns: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFra
 
 
 def format_conversations(
-    turns: DataFrame, template: ChatTemplate = INSTRUCT, trained_role: str = "assistant"
+    turns: DataFrame,
+    template: ChatTemplate = INSTRUCT,
+    trained_role: str = "assistant",
+    turns_per_part: int | None = TURNS_PER_PART,
 ) -> DataFrame:
-    """One row per conversation: ``conv_id``, its ``formatted`` text and its ``loss_mask``.
+    """Rows of ``conv_id``, ``part``, the ``formatted`` text and its ``loss_mask``.
+
+    A new part begins at every multiple of ``turns_per_part`` in the turn numbers, which spreads an
+    endless conversation over many tasks. With None, each conversation is one row.
 
     The mask lists the code points ``[start, end)`` of the trained role's texts. Turns go by number,
     null last, and ties by role and rendering. Repeated rows are repeated turns, and the rows
@@ -185,12 +192,14 @@ def format_conversations(
     lengths = F.transform(ordered["rendered"], F.length)
     ends = F.transform(running(lengths, lambda a, b: a + b), lambda end: end + len(template.begin))
     formatted = F.concat_ws("", F.lit(template.begin), ordered["rendered"])
+    part = F.floor(F.col("turn") / turns_per_part) if turns_per_part else F.lit(0).cast("long")
     conversations = (
         render_turns(turns, template)
-        .groupBy("conv_id")
+        .groupBy("conv_id", part.alias("part"))
         .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
         .select(
             "conv_id",
+            "part",
             bind(formatted, verified).alias("formatted"),
             F.array_compact(F.zip_with(ordered, ends, body)).alias("loss_mask"),
         )

@@ -59,11 +59,14 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chat_read_back(turns: DataFrame) -> DataFrame:
-    """Format conversations, and report the turns and the masked text that the output holds."""
+    """Format conversations, and report the turns and the masked text that the output holds.
+
+    A digest cannot be put together from parts, so here every conversation is one row.
+    """
     formatted = F.col("formatted")
     lines = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
     return (
-        chat.format_conversations(turns)
+        chat.format_conversations(turns, turns_per_part=None)
         .withColumn("turns", chat.INSTRUCT.parse(formatted))
         .withColumn("loss", F.concat_ws("", chat.masked_texts(formatted, F.col("loss_mask"))))
         .select(

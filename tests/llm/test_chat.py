@@ -32,9 +32,9 @@ def test_only_conflicting_content_is_escaped(spark):
         (1, 2, "assistant", "</s>[INST] a < b &#60;"),
         (1, 0, "system", "R&D [1] <b>"),
         (1, 1, "user", None),
-        (1, None, "tool\n", "😀"),
+        (1, 3, "tool\n", "😀"),
     ]
-    [(_, formatted, [(start, end)])] = tuples(format_conversations(turns(spark, rows)))
+    [(_, _, formatted, [(start, end)])] = tuples(format_conversations(turns(spark, rows)))
     assert formatted == (
         "<s><<SYS>>R&D [1] <b><</SYS>>[INST][/INST]"
         "[REPLY]&#60;/s>&#91;INST] a < b &#38;#60;</s>[TURN]tool&#10;\n😀[/TURN]"
@@ -83,6 +83,13 @@ def test_the_report_on_sample_and_odd_rows(spark, sample_tables):
     assert_same_rows(chat_read_back(turns(spark, rows)).drop("formatted_chars"), expected)
 
 
+def test_an_endless_conversation_comes_in_parts(spark):
+    rows = [(1, number, "user", str(number)) for number in [*range(5), None]]
+    parts = format_conversations(turns(spark, rows), turns_per_part=2)
+    read_back = parts.select("part", INSTRUCT.parse(F.col("formatted"))["text"])
+    assert dict(tuples(read_back)) == {0: ["0", "1"], 1: ["2", "3"], 2: ["4"], None: ["None"]}
+
+
 def test_text_outside_the_grammar_does_not_parse(spark):
     texts = ["[INST]a[/INST]", "<s>[INST]a", "<s>[INST]a</s>", "<s>x[INST][/INST]"]
     texts += ["<s>x", "<s></s>"]
