@@ -114,7 +114,9 @@ DOUBTFUL = [
         "email",
         rf"[@tT\])}}](?<=@| at| AT|[tT].) ?[\w-]{{1,63}}+{_DOT}\w",
         rf"(?<![\w.%+-])[\w.%+-]{{1,64}}+(?:{_DOT}\w{{1,64}}+)?{_AT}"
-        rf"[\w-]{{1,63}}+(?:{_DOT}[\w-]{{1,63}}+){{1,4}}",
+        rf"[\w-]{{1,63}}+(?:{_DOT}[\w-]{{1,63}}+){{1,4}}+"
+        # In "write to me at jo.doe@post.example", the address only begins after the "at".
+        r"(?![\w.%+-]{0,64}+(?:@| ?[\[({](?i:at)[\])}]))",
     ),
     Finder(
         "ip",

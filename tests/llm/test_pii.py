@@ -79,6 +79,8 @@ def test_context_decides_what_is_redacted(spark, detector):
     redactions = {
         "\ufeff😀 Write to ann@mail.example.": "\ufeff😀 Write to <EMAIL>.",
         "I am jo.doe [at] post [dot] org, yes": "I am <EMAIL>, yes",
+        "Email me at jo.doe@post.example": "Email me at <EMAIL>",
+        "Email me at jo.doe(at)post.org": "Email me at <EMAIL>",
         "Please call 2025550143 today": "Please call <PHONE> today",
         "Dial (202) 555-0143 or +44 20 7946 0000": "Dial <PHONE> or <PHONE>",
         "My card: 1234 5678 9012 3456.": "My card: <CARD>.",
