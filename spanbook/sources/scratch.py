@@ -9,7 +9,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spanbook.runtime import is_local
+from spanbook.runtime import default_settings, is_local
 from spanbook.sources.files import FileSystem, literal_path
 
 _FRUGAL_SETTINGS = {
@@ -78,14 +78,7 @@ def distil(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     This is for steps over bulky rows. All that ``build`` itself has materialised is removed.
     """
     path = scratch_path(spark)
-    before = {name: spark.conf.get(name) for name in _FRUGAL_SETTINGS}
-    for name, value in _FRUGAL_SETTINGS.items():
-        spark.conf.set(name, value)
-    try:
-        with scratch_scope(spark):
-            rows = build()
-            rows.write.parquet(path)
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+    with default_settings(spark, _FRUGAL_SETTINGS), scratch_scope(spark):
+        rows = build()
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(literal_path(path))

@@ -90,22 +90,27 @@ class _DropLoader:
             lambda: materialise(validate(rows, batch=["name"]), "name"),
             lambda: Directory(self._employees, balances, self._rules),
         )
+        if undated := sorted(name for name, run_time in run_times.items() if run_time is None):
+            raise ValueError(f"no row of the drop {undated[0]} has an upload time")
+
         # The rows that no drop can touch are written once, and then stay the table's first part.
         touched, untouched = directory.split(balances, verdicts)
-        unwritten = [untouched]
-        for name in sorted(labels, key=lambda name: (run_times.get(name) or datetime.min, name)):
+        is_split = False
+        for name in sorted(labels, key=lambda name: (run_times.get(name, datetime.min), name)):
             tables: dict[str, Change] = {}
             if name in run_times:
                 plan = LoadPlan(verdicts.filter(F.col("name") == name), directory, touched)
                 rejects = plan.rejects().withColumn("drop", F.lit(labels[name]))
                 tables[DROP_REJECTS] = Append(rejects)
-                if change := plan.change(run_times[name]):
-                    parts = *unwritten, change.kept, change.saved
-                    tables[BALANCES], unwritten = Replace(*parts, keep=0 if unwritten else 1), []
+                change = plan.change(run_times[name])
+                if change and is_split:
+                    tables[BALANCES] = Replace(change.kept, change.saved, keep=1)
+                elif change:
+                    tables[BALANCES] = Replace(untouched, change.kept, change.saved)
             store.commit(tables, {_LAST_DROP: labels[name]})
             if BALANCES in tables:
                 _, kept, saved = store.parts(BALANCES)
-                touched = kept.unionByName(saved)
+                touched, is_split = kept.unionByName(saved), True
             self._put_away(name, labels[name])
 
     def _rows(self, names: Sequence[str]) -> DataFrame:

@@ -2,13 +2,12 @@
 
 import posixpath
 import threading
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from spanbook.runtime import is_local
+from spanbook.runtime import default_settings, is_local
 from spanbook.sources.scratch import scratch_scope
 from spanbook.sources.store import Change, TableStore
 
@@ -47,25 +46,18 @@ def start(
         .foreachBatch(run_batch)
         .trigger(**trigger)
     )
-    with _STARTING, _state_defaults(stream.sparkSession):
+    spark = stream.sparkSession
+    with _STARTING, default_settings(spark, _state_defaults(spark)):
         return writer.start()
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open, while a query takes its copy."""
+def _state_defaults(spark: SparkSession) -> dict[str, str]:
+    """The settings for a query's state, of which it takes a copy when it starts."""
     defaults = dict(_STATE_ON_DISK)
     if is_local(spark):
         # Every shuffle partition opens a state store, and one machine has no use for 200.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    return defaults
 
 
 def start_committing(
