@@ -48,6 +48,8 @@ class Encoder:
         if not self.goes_by_word:
             strings = texts.fill_null("").to_pylist()
             return [np.array(self._ids_of([text])[0], np.uint32) for text in strings]
+        # Every call outgrows the arrays of the last, and Arrow would keep their memory for good.
+        pa.default_memory_pool().release_unused()
         words = Words(texts)
         vocabulary, codes = words.encoded()
         encoded = self._looked_up(vocabulary.cast(pa.string())).take(codes)
