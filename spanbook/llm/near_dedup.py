@@ -7,10 +7,8 @@
 3. Posting lists that begin with the same document form a group, so that a text travels once for
    all of them. A task counts collisions in a group, confirms candidates on the full sets and
    returns a spanning forest, never the pairs.
-4. A group too large for one task is cut into blocks, and each gets a copy of its hub, the member
-   with the commonest terms. Once the blocks are linked within themselves, most of a flood of near
-   copies is one component. Only the strays outside of it are then compared with the whole group,
-   so no link that could join two components is left out.
+4. A group too large for one task is spread over many by :mod:`spanbook.llm.crowds`, which leaves
+   out only the comparisons that cannot join two components.
 """
 
 from collections.abc import Iterable, Iterator
@@ -19,9 +17,10 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spanbook.llm import crowds
 from spanbook.llm.arrays import by_size, offsets_of
 from spanbook.llm.collisions import Tile
 from spanbook.llm.documents import ROW_KEY, keep_once, keyed_texts
@@ -32,10 +31,8 @@ from spanbook.operators.skew import Lookup
 from spanbook.sources.scratch import distil, materialise
 
 BLOCK_DOCS = 128
-# A stray is copied once for every block of its group, so those blocks are this many times larger.
+# A stray is copied once for every block of partners, so those blocks are this many times larger.
 _STRAY_BLOCK_FACTOR = 4
-# A longer document takes the room of several in a block.
-_SHINGLES_PER_PLACE = 1024
 _SLICE_BYTES = 2 << 20
 
 
@@ -129,25 +126,30 @@ def _components(
         tiles = placed.join(contents, "row_key").groupBy("group", *tile)
         return tiles.applyInArrow(link, "a long, b long")
 
-    sizes = members.groupBy("group").agg(
-        _n_blocks(F.lit(True), block_docs).alias("n_blocks"),
-        F.max(F.struct("centrality", "row_key"))["row_key"].alias("hub"),
-    )
-    large = Lookup(materialise(sizes.filter("n_blocks > 1")))
-    n_blocks = F.coalesce("n_blocks", F.lit(1))
-    every_block = F.when(F.col("row_key") == F.col("hub"), F.sequence(F.lit(0), n_blocks - 1))
-    blocks = F.coalesce(every_block, F.array(_block_among(n_blocks)))
-    placed = large.join(members, ["group"], "left").withColumn("block", F.explode(blocks))
-    components = materialise(connected_components(links_in(placed, "block")))
+    large = crowds.find_crowds(members, block_docs)
+    first_links = links_in(crowds.hub_blocks(members, large), "block")
+    components = materialise(connected_components(first_links))
     if large.is_empty:
         return components
 
     crowded = materialise(_relabelled(large.join(members, ["group"], "left_semi"), components))
-    tiles = _stray_tiles(crowded, _STRAY_BLOCK_FACTOR * block_docs)
-    late_links = materialise(links_in(tiles, "low", "high"))
-    if late_links.isEmpty():
+    strays = crowds.count_strays(crowded)
+    most_strays = strays.agg(F.max("n_strays")).first()[0]
+    if not most_strays:
         return components
-    return materialise(connected_components(late_links.union(components)))
+
+    left = Lookup(strays).join(crowded, ["group"], "left_semi")
+    tile_docs = _STRAY_BLOCK_FACTOR * block_docs
+    if most_strays <= tile_docs:
+        # So few strays meet their whole group for less than it costs to count shared shingles.
+        left = left.withColumn("reach", crowds.reach_of("n_shingles", similarity))
+    else:
+        left = crowds.contenders(crowds.with_reach(left, contents, similarity), tile_docs)
+        # Full sets name a better hub than signatures do, and it wins over most of the strays.
+        blocks = crowds.hub_blocks(left, crowds.find_crowds(left, block_docs))
+        components = _extended(components, links_in(blocks, "block"))
+        left = crowds.contenders(_relabelled(left, components), tile_docs)
+    return _extended(components, links_in(crowds.stray_tiles(left, tile_docs), "low", "high"))
 
 
 def _group_members(sets: DataFrame, min_matches: int) -> DataFrame:
@@ -177,42 +179,11 @@ def _group_members(sets: DataFrame, min_matches: int) -> DataFrame:
     )
 
 
-def _stray_tiles(members: DataFrame, block_docs: int) -> DataFrame:
-    """Deal members to tiles ``low``, ``high`` in which every stray meets its whole group.
-
-    A stray is a member outside its group's largest component. Strays fill the first blocks.
-    """
-    largest = (
-        members.groupBy("group", "component")
-        .count()
-        .groupBy("group")
-        .agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
-    )
-    members = Lookup(materialise(largest)).join(members, ["group"], "inner")
-    is_stray = F.col("component") != F.col("largest")
-    blocks = members.groupBy("group").agg(
-        _n_blocks(is_stray, block_docs).alias("n_stray"),
-        _n_blocks(~is_stray, block_docs).alias("n_settled"),
-    )
-    n_stray, n_settled = F.col("n_stray"), F.col("n_settled")
-    block = F.when(is_stray, _block_among(n_stray)).otherwise(n_stray + _block_among(n_settled))
-    n_partners = F.when(is_stray, n_stray + n_settled).otherwise(n_stray)
-    return (
-        Lookup(materialise(blocks.filter(n_stray > 0)))
-        .join(members, ["group"], "inner")
-        .withColumn("block", block)
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
-        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-    )
-
-
-def _n_blocks(counts: Column, block_docs: int) -> Column:
-    places = F.when(counts, F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE)).otherwise(0)
-    return F.least(F.ceil(F.sum(places) / block_docs), F.count_if(counts))
-
-
-def _block_among(n_blocks: Column) -> Column:
-    return F.pmod(F.xxhash64("group", "row_key"), n_blocks)
+def _extended(components: DataFrame, links: DataFrame) -> DataFrame:
+    links = materialise(links)
+    if links.isEmpty():
+        return components
+    return materialise(connected_components(links.union(components)))
 
 
 def _relabelled(rows: DataFrame, components: DataFrame) -> DataFrame:

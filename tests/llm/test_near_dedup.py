@@ -1,10 +1,12 @@
 """The MinHash join against comparing all pairs."""
 
+import random
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from spanbook.llm import near_dedup, queries
+from spanbook.llm import crowds, queries
 from spanbook.llm.minhash import Similarity
 from spanbook.llm.near_dedup import drop_near_duplicates, near_duplicates
 from tests.llm.corpus import (
@@ -21,6 +23,20 @@ from tests.support import assert_same_rows
 STRICT = Similarity(shingle_words=3, percent=85)
 
 
+@pytest.fixture
+def tiled_rows(monkeypatch):
+    """How many rows were dealt to tiles, where members are compared pair by pair."""
+    deal, counts = crowds.stray_tiles, []
+
+    def counted(*arguments):
+        tiles = deal(*arguments)
+        counts.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(crowds, "stray_tiles", counted)
+    return counts
+
+
 def test_the_query_finds_the_groups_of_all_pairs(spark, medium_tables):
     expected = near_duplicate_rows(sample_documents(medium_tables), 3, 85)
     assert_same_rows(queries.near_duplicate_groups(spark, medium_tables.folder), expected)
@@ -43,29 +59,51 @@ def test_odd_rows_chains_and_the_exact_threshold(spark):
     assert_same_rows(near_duplicates(documents(spark, rows), STRICT).drop("row_key"), expected)
 
 
-def test_no_link_is_lost_in_a_flood_that_spans_many_blocks(spark, shuffled_lookups):
+@pytest.mark.parametrize("block_docs", [4, 40])
+def test_no_link_is_lost_in_a_flood_that_spans_many_blocks(spark, shuffled_lookups, block_docs):
     original = prose("flood", 150)
     texts = [edited(original, seed, 1 + seed % 5) for seed in range(150)]
     texts += [edited(text, 1000 + seed, 2) for seed, text in enumerate(texts[4::5])]
     rows = list(enumerate(reversed(texts)))
     expected = near_duplicate_rows(rows, 3, 85)
     assert 10 < len({row[2] for row in expected}) < 100
-    found = near_duplicates(documents(spark, rows), STRICT, block_docs=4)
+    found = near_duplicates(documents(spark, rows), STRICT, block_docs)
     assert_same_rows(found.drop("row_key"), expected)
 
 
-def test_copies_that_resemble_only_their_original_leave_no_strays(spark, monkeypatch):
-    original, deal, n_dealt = prose("star", 300), near_dedup._stray_tiles, []
-
-    def counted(*arguments):
-        tiles = deal(*arguments)
-        n_dealt.append(tiles.count())
-        return tiles
-
-    monkeypatch.setattr(near_dedup, "_stray_tiles", counted)
+def test_copies_that_resemble_only_their_original_leave_no_strays(spark, tiled_rows):
+    original = prose("star", 300)
     rows = list(enumerate([*(edited(original, seed, 6) for seed in range(600)), original]))
     assert near_duplicates(documents(spark, rows), STRICT).filter("kept").count() == 1
-    assert n_dealt == [0]
+    assert sum(tiled_rows) == 0
+
+
+def test_pages_that_share_a_long_notice_are_not_paired_up(spark, tiled_rows):
+    def page(number):
+        own_words = (f"page{number}word{place}" for place in range(5 + number * 11 % 56))
+        return " ".join([prose("notice", 200), *own_words])
+
+    rows = [(number, page(number)) for number in range(300)]
+    expected = near_duplicate_rows(rows, 3, 85)
+    assert 100 < len({row[2] for row in expected}) < 200
+    found = near_duplicates(documents(spark, rows), STRICT, block_docs=16)
+    assert_same_rows(found.drop("row_key"), expected)
+    assert sum(tiled_rows) == 0
+
+
+def test_texts_made_only_of_common_clauses_still_meet_all_their_partners(spark, tiled_rows):
+    def terms(number):
+        dice = random.Random(number)
+        clauses = sorted(dice.sample(range(24), dice.randint(3, 7)))
+        own = prose(f"own {number}", dice.choice([0, 0, 6, 14, 22]))
+        return " ".join([prose("preamble", 120), *(prose(clause, 12) for clause in clauses), own])
+
+    rows = [(number, terms(number)) for number in range(240)]
+    expected = near_duplicate_rows(rows, 3, 85)
+    assert 100 < len({row[2] for row in expected}) < 238
+    found = near_duplicates(documents(spark, rows), STRICT, block_docs=6)
+    assert_same_rows(found.drop("row_key"), expected)
+    assert sum(tiled_rows) > 0
 
 
 def test_one_row_of_each_group_stays(spark):
