@@ -31,7 +31,7 @@ from spanbook.operators.skew import Lookup
 from spanbook.sources.scratch import distil, materialise
 
 BLOCK_DOCS = 128
-# A stray is copied once for every block of partners, so those blocks are this many times larger.
+# Strays are copied once per block of partners, so blocks grow with the strays, up to this factor.
 _STRAY_BLOCK_FACTOR = 4
 _SLICE_BYTES = 2 << 20
 
@@ -134,22 +134,27 @@ def _components(
 
     crowded = materialise(_relabelled(large.join(members, ["group"], "left_semi"), components))
     strays = crowds.count_strays(crowded)
-    most_strays = strays.agg(F.max("n_strays")).first()[0]
-    if not most_strays:
+    if not (most_strays := _most(strays)):
         return components
 
     left = Lookup(strays).join(crowded, ["group"], "left_semi")
-    tile_docs = _STRAY_BLOCK_FACTOR * block_docs
-    if most_strays <= tile_docs:
+    max_tile_docs = _STRAY_BLOCK_FACTOR * block_docs
+    if most_strays <= max_tile_docs:
         # So few strays meet their whole group for less than it costs to count shared shingles.
         left = left.withColumn("reach", crowds.reach_of("n_shingles", similarity))
     else:
-        left = crowds.contenders(crowds.with_reach(left, contents, similarity), tile_docs)
+        left = crowds.contenders(crowds.with_reach(left, contents, similarity), block_docs)
         # Full sets name a better hub than signatures do, and it wins over most of the strays.
         blocks = crowds.hub_blocks(left, crowds.find_crowds(left, block_docs))
         components = _extended(components, links_in(blocks, "block"))
-        left = crowds.contenders(_relabelled(left, components), tile_docs)
-    return _extended(components, links_in(crowds.stray_tiles(left, tile_docs), "low", "high"))
+        left = crowds.contenders(_relabelled(left, components), block_docs)
+        most_strays = _most(crowds.count_strays(left))
+    tiles = crowds.stray_tiles(left, min(max(most_strays, block_docs), max_tile_docs))
+    return _extended(components, links_in(tiles, "low", "high"))
+
+
+def _most(strays: DataFrame) -> int:
+    return strays.agg(F.max("n_strays")).first()[0] or 0
 
 
 def _group_members(sets: DataFrame, min_matches: int) -> DataFrame:
