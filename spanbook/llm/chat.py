@@ -16,8 +16,14 @@ from pyspark.sql import functions as F
 
 from spanbook.llm.expressions import bind, matches_of, or_empty, running, with_slices
 from spanbook.operators.barrier import computed_once
+from spanbook.operators.sequences import Sequences, SumBefore
+from spanbook.operators.skew import Lookup
+from spanbook.sources.scratch import materialise
 
 TURNS_PER_PART = 1000
+_TURN_ORDER = ["unnumbered", "turn", "role", "rendered"]
+# A long conversation is dealt to tasks at cut points, which are broadcast and so must be short.
+_CUT_POINT_CHARS = 64
 
 
 @dataclass(frozen=True)
@@ -162,20 +168,79 @@ def format_conversations(
     turns: DataFrame,
     template: ChatTemplate = INSTRUCT,
     trained_role: str = "assistant",
-    turns_per_part: int | None = TURNS_PER_PART,
+    turns_per_part: int = TURNS_PER_PART,
 ) -> DataFrame:
-    """Rows of ``conv_id``, ``part``, the ``formatted`` text and its ``loss_mask``.
+    """Rows of ``conv_id``, ``part``, the ``formatted`` text, its ``loss_mask`` and ``is_whole``.
 
-    A new part begins at every multiple of ``turns_per_part`` in the turn numbers, which spreads an
-    endless conversation over many tasks. With None, each conversation is one row.
+    A conversation of up to ``turns_per_part`` turns is one whole row. A longer one comes in parts
+    of that many, counted from 0, so no task holds more, however its turns are numbered.
 
     The mask lists the code points ``[start, end)`` of the trained role's texts. Turns go by number,
     null last, and ties by role and rendering. Repeated rows are repeated turns, and the rows
-    without a ``conv_id`` are one conversation. The whole text is parsed once more and held against
-    the source; a difference would fail the job.
+    without a ``conv_id`` are one conversation. Each text is parsed once more and held against the
+    source; a difference would fail the job.
     """
-    order = F.col("turn").isNull().alias("unnumbered"), "turn", "role", "rendered"
-    turn = F.struct(*order, "body_start", "body_end", "source_hash")
+    if turns_per_part < 1:
+        raise ValueError("a part has at least one turn")
+
+    def whole(rows: DataFrame) -> DataFrame:
+        rendered = render_turns(rows, template).withColumn("part", F.lit(0).cast("long"))
+        return _assembled(rendered, template, trained_role).withColumn("is_whole", F.lit(True))
+
+    def divided(rows: DataFrame) -> DataFrame:
+        rendered = _with_part(render_turns(rows, template), turns_per_part)
+        return _assembled(rendered, template, trained_role).withColumn("is_whole", F.lit(False))
+
+    # As a struct, a null id matches in joins too.
+    key = F.struct("conv_id").alias("key")
+    sizes = turns.groupBy("conv_id").count()
+    long = Lookup(materialise(sizes.filter(F.col("count") > turns_per_part).select(key)))
+    if long.is_empty:
+        return whole(turns)
+    keyed = turns.select("conv_id", "turn", "role", "text", key)
+    return whole(long.join(keyed, ["key"], "left_anti")).unionByName(
+        divided(long.join(keyed, ["key"], "left_semi"))
+    )
+
+
+def masked_texts(formatted: Column, mask: Column, template: ChatTemplate = INSTRUCT) -> Column:
+    """The unescaped texts under a loss mask, as an array."""
+    return with_slices(
+        formatted,
+        lambda cut: F.transform(mask, lambda span: template.unescape(cut(span.start, span.end))),
+    )
+
+
+def _with_part(rendered: DataFrame, turns_per_part: int) -> DataFrame:
+    """Give each turn the ``part`` that its place in the conversation falls in.
+
+    No order can tell equal turns apart, so they are placed as one row with a count, and become
+    several again only in the tasks of their parts.
+    """
+    counted = materialise(
+        rendered.groupBy(rendered.columns).count().withColumn("unnumbered", F.isnull("turn"))
+    )
+    shortened = {name: F.substring(name, 1, _CUT_POINT_CHARS) for name in ("role", "rendered")}
+    conversations = Sequences(counted.withColumns(shortened), ["conv_id"], _TURN_ORDER)
+    first, last = F.col("first"), F.col("first") + F.col("count") - 1
+    parts = F.sequence(F.floor(first / turns_per_part), F.floor(last / turns_per_part))
+    part_start = F.col("part") * turns_per_part
+    places = F.sequence(
+        F.greatest(first, part_start), F.least(last, part_start + turns_per_part - 1)
+    )
+    n_tasks = int(rendered.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        conversations.scan(counted, first=SumBefore(F.col("count")))
+        .withColumn("part", F.explode(parts))
+        .repartition(n_tasks, "conv_id", "part")
+        .withColumn("place", F.explode(places))
+        .select(*rendered.columns, "part")
+    )
+
+
+def _assembled(rendered: DataFrame, template: ChatTemplate, trained_role: str) -> DataFrame:
+    """Join the rendered turns of each part, and mark those of the trained role."""
+    turn = F.struct(*_TURN_ORDER, "body_start", "body_end", "source_hash")
     ordered = F.col("turns")
 
     def body(turn: Column, end: Column) -> Column:
@@ -192,10 +257,9 @@ def format_conversations(
     lengths = F.transform(ordered["rendered"], F.length)
     ends = F.transform(running(lengths, lambda a, b: a + b), lambda end: end + len(template.begin))
     formatted = F.concat_ws("", F.lit(template.begin), ordered["rendered"])
-    part = F.floor(F.col("turn") / turns_per_part) if turns_per_part else F.lit(0).cast("long")
     conversations = (
-        render_turns(turns, template)
-        .groupBy("conv_id", part.alias("part"))
+        rendered.withColumn("unnumbered", F.isnull("turn"))
+        .groupBy("conv_id", "part")
         .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
         .select(
             "conv_id",
@@ -207,14 +271,6 @@ def format_conversations(
     return computed_once(conversations, "formatted", "loss_mask")
 
 
-def masked_texts(formatted: Column, mask: Column, template: ChatTemplate = INSTRUCT) -> Column:
-    """The unescaped texts under a loss mask, as an array."""
-    return with_slices(
-        formatted,
-        lambda cut: F.transform(mask, lambda span: template.unescape(cut(span.start, span.end))),
-    )
-
-
 def _source_hash(role: Column, text: Column) -> Column:
     return F.xxhash64(role, text)
 

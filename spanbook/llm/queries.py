@@ -61,22 +61,39 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_read_back(turns: DataFrame) -> DataFrame:
     """Format conversations, and report the turns and the masked text that the output holds.
 
-    A digest cannot be put together from parts, so here every conversation is one row.
+    A long conversation is formatted and read back part by part. SHA-256 cannot be put together from
+    parts, so what they read is joined at the end, and only for the digests.
     """
-    formatted = F.col("formatted")
+
+    def rejoined(name: str) -> Column:
+        in_order = F.sort_array(F.collect_list(F.struct("part", "lines", "loss")))
+        return F.concat_ws("", in_order[name]).alias(name)
+
+    formatted, counts = F.col("formatted"), ["n_turns", "formatted_chars"]
     lines = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
-    return (
-        chat.format_conversations(turns, turns_per_part=None)
+    read_back = {
+        "n_turns": F.size("turns").cast("long"),
+        "formatted_chars": F.length(formatted).cast("long"),
+        "lines": F.concat_ws("", lines),
+        "loss": F.concat_ws("", chat.masked_texts(formatted, F.col("loss_mask"))),
+    }
+    parts = (
+        chat.format_conversations(turns)
         .withColumn("turns", chat.INSTRUCT.parse(formatted))
-        .withColumn("loss", F.concat_ws("", chat.masked_texts(formatted, F.col("loss_mask"))))
-        .select(
-            "conv_id",
-            F.size("turns").cast("long").alias("n_turns"),
-            F.sha2(F.concat_ws("", lines), 256).alias("turns_sha256"),
-            F.length("loss").cast("long").alias("loss_chars"),
-            F.sha2("loss", 256).alias("loss_sha256"),
-            F.length(formatted).cast("long").alias("formatted_chars"),
-        )
+        .withColumns(read_back)
+    )
+    long = (
+        parts.filter("NOT is_whole")
+        .groupBy("conv_id")
+        .agg(*(F.sum(name).alias(name) for name in counts), rejoined("lines"), rejoined("loss"))
+    )
+    return long.unionByName(parts.filter("is_whole").select(long.columns)).select(
+        "conv_id",
+        "n_turns",
+        F.sha2("lines", 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        "formatted_chars",
     )
 
 

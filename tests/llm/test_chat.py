@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spanbook.llm.chat import INSTRUCT, ChatTemplate, format_conversations, masked_texts
 from spanbook.llm.queries import chat_read_back
 from tests.llm.corpus import with_clashing_columns
-from tests.support import assert_same_rows, frame, tuples
+from tests.support import assert_same_rows, frame, largest_partition_share, tuples
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 # A text that ends in "]" runs into this closer, which only escaping every "]" prevents.
@@ -34,7 +34,7 @@ def test_only_conflicting_content_is_escaped(spark):
         (1, 1, "user", None),
         (1, 3, "tool\n", "😀"),
     ]
-    [(_, _, formatted, [(start, end)])] = tuples(format_conversations(turns(spark, rows)))
+    [(_, _, formatted, [(start, end)], _)] = tuples(format_conversations(turns(spark, rows)))
     assert formatted == (
         "<s><<SYS>>R&D [1] <b><</SYS>>[INST][/INST]"
         "[REPLY]&#60;/s>&#91;INST] a < b &#38;#60;</s>[TURN]tool&#10;\n😀[/TURN]"
@@ -83,11 +83,29 @@ def test_the_report_on_sample_and_odd_rows(spark, sample_tables):
     assert_same_rows(chat_read_back(turns(spark, rows)).drop("formatted_chars"), expected)
 
 
-def test_an_endless_conversation_comes_in_parts(spark):
-    rows = [(1, number, "user", str(number)) for number in [*range(5), None]]
+def test_only_a_long_conversation_comes_in_parts(spark):
+    rows = [(1, number, "user", str(number)) for number in [*range(4), None]]
+    rows += [(2, number, "user", str(number)) for number in (-5, 10**12)]
     parts = format_conversations(turns(spark, rows), turns_per_part=2)
-    read_back = parts.select("part", INSTRUCT.parse(F.col("formatted"))["text"])
-    assert dict(tuples(read_back)) == {0: ["0", "1"], 1: ["2", "3"], 2: ["4"], None: ["None"]}
+    texts = INSTRUCT.parse(F.col("formatted"))["text"]
+    assert sorted(tuples(parts.select("conv_id", "part", "is_whole", texts))) == [
+        (1, 0, False, ["0", "1"]),
+        (1, 1, False, ["2", "3"]),
+        (1, 2, False, ["None"]),
+        (2, 0, True, ["-5", "1000000000000"]),
+    ]
+
+
+def test_a_flood_of_tied_and_repeated_turns_is_spread(spark, shuffled_lookups):
+    rows = [(None, number % 2, "user", f"tie {number:05}") for number in range(6000)]
+    rows += [(None, 0, "user", "tie 03001")] * 6030
+    parts = format_conversations(turns(spark, [*rows, (1, 0, "user", "a")]), turns_per_part=100)
+    texts = INSTRUCT.parse(F.col("formatted"))["text"]
+    in_order = [row[3] for row in sorted(rows, key=lambda row: row[1:])]
+    assert dict(tuples(parts.filter("conv_id IS NULL").select("part", texts))) == {
+        start // 100: in_order[start : start + 100] for start in range(0, len(rows), 100)
+    }
+    assert largest_partition_share(parts) < 0.3
 
 
 def test_text_outside_the_grammar_does_not_parse(spark):
