@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from spanbook.llm.arrays import ranges, scramble
 from spanbook.llm.expressions import BLANK, WORD, bind, matches_of, words_of
+from spanbook.operators.skew import find_hot_keys, salted_join
 from spanbook.sources.scratch import materialise
 
 # The plan of a mix has one entry per source and is sent to every task.
@@ -106,12 +107,12 @@ class Mix:
 
         rows = self.docs.select(_content_key(self.docs).alias("key"), F.struct("*").alias("row"))
         words = F.when(~F.forall(wanted, is_whole), matches_of(text, f"{WORD}{BLANK}*"))
-        return (
-            pieces.groupBy(*_PLACE, "key")
-            .agg(F.collect_list(F.struct("start", "length", *carried)).alias("pieces"))
-            .join(rows.dropDuplicates(["key"]), "key")
-            .select("row", "offset", F.inline(bind(words, cut)))
-        )
+        # Sorted, so that a row gets the same salt when a lost task is run again.
+        in_order = F.sort_array(F.collect_list(F.struct("start", "length", *carried)))
+        taken = pieces.groupBy(*_PLACE, "key").agg(in_order.alias("pieces"))
+        floods = find_hot_keys(self.layout, ["key"])
+        fetched = salted_join(taken, rows.dropDuplicates(["key"]), ["key"], "inner", floods)
+        return fetched.select("row", "offset", F.inline(bind(words, cut)))
 
 
 def mix_sources(docs: DataFrame, weights: Weights, shape: MixShape = MixShape()) -> Mix:

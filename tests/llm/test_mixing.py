@@ -8,7 +8,7 @@ import pytest
 from spanbook.llm.mixing import MixShape, mix_sources, permuted, share_out
 from spanbook.llm.queries import source_mix, stepped_weights
 from tests.llm.corpus import documents, odd_documents, sample_documents, words
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, largest_partition_share, tuples
 
 
 def stepped_targets(rows):
@@ -56,6 +56,13 @@ def test_odd_rows_give_the_same_mix_in_any_order(spark):
     assert sum(len(words(row.text)) for row in mixed.collect()) == sum(row.taken for row in usage)
 
 
+def test_a_flood_of_one_row_fetches_its_text_in_many_tasks(spark, plain_shuffles):
+    rows = [(0, "flood", "a")] * 6000 + [(n, f"word{n}", "a") for n in range(1, 6000)]
+    mixed = mix_sources(documents(spark, rows), {"a": 1}).documents()
+    assert_same_rows(mixed.select("doc_id", "text", "source"), rows)
+    assert largest_partition_share(mixed) < 0.25
+
+
 def test_blocks_and_documents_hold_the_words_that_are_taken(spark):
     rows = [
         (n, "\n".join(f"{n}:{at}" for at in range(n % 37)), "abbbbbbccc"[n % 10])
