@@ -23,6 +23,7 @@ SHARD_TOKENS = 1 << 21
 # A shorter document is dealt as if it had this many tokens, which bounds the rows of a shard.
 _MIN_LOAD = 64
 _SLICE_BYTES = 8 << 20
+_ID_BYTES = 4
 
 _PIECE = (
     "doc_id long, row_id long, doc_tokens long, start long, length long, "
@@ -70,6 +71,18 @@ def sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
+def padded(packed: DataFrame, pad_id: int, window: int = 2048) -> DataFrame:
+    """Fill the rows of :func:`sequences` up to ``window``; ``n_tokens`` counts their own ids.
+
+    A sequence whose length is a power of two can be batched as it is, and is left so.
+    """
+    n_tokens = F.col("n_tokens")
+    filled = F.rpad("token_ids", _ID_BYTES * window, F.lit(pad_id.to_bytes(_ID_BYTES, "little")))
+    needs_padding = (n_tokens < window) & (F.bit_count(n_tokens) != 1)
+    counted = packed.withColumn("n_tokens", F.floor(F.octet_length("token_ids") / _ID_BYTES))
+    return counted.withColumn("token_ids", F.coalesce(F.when(needs_padding, filled), "token_ids"))
+
+
 def _tokenised(docs: DataFrame, definition: str, end_id: int, n_ids: int) -> DataFrame:
     """Each row's ``ids`` and ``topic``. A batch's first row also has its document frequencies."""
     shipped = docs.sparkSession.sparkContext.broadcast({"definition": definition})

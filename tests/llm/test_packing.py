@@ -13,10 +13,11 @@ import pytest
 from tokenizers import Tokenizer
 
 from spanbook.llm.bm25 import CorpusStatistics, IndexShard
-from spanbook.llm.packing import pack_documents, sequences
+from spanbook.llm.packing import pack_documents, padded, sequences
 from spanbook.llm.queries import default_tokenizer, packed_pieces
 from spanbook.llm.tokens import Encoder
 from tests.llm.corpus import documents, odd_documents, prose, sample_documents
+from tests.support import frame
 
 
 @pytest.fixture(scope="module")
@@ -102,3 +103,16 @@ def test_the_encoder_gives_the_tokenizers_ids(name, by_word):
     for batch in (texts, texts[::-1], [" "], ["~ a~b c"], texts):
         expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in batch]
         assert [ids.tolist() for ids in encoder.encode(pa.array(batch))] == expected
+
+
+def test_sequences_are_padded_except_at_a_power_of_two(spark):
+    rows = [(n, np.arange(n, dtype="<u4").tobytes()) for n in (1, 3, 4, 6, 8)]
+    filled = padded(frame(spark, rows, "sequence_id bigint, token_ids binary"), 300, window=8)
+    ids = {row.n_tokens: np.frombuffer(row.token_ids, "<u4").tolist() for row in filled.collect()}
+    assert ids == {
+        1: [0],
+        3: [0, 1, 2, 300, 300, 300, 300, 300],
+        4: [0, 1, 2, 3],
+        6: [0, 1, 2, 3, 4, 5, 300, 300],
+        8: [0, 1, 2, 3, 4, 5, 6, 7],
+    }
