@@ -6,7 +6,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def literal_path(path: str) -> str:
@@ -14,6 +15,20 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def listed_paths(scan: DataFrame) -> DataFrame:
+    """The ``path``, without scheme and host, of every file that Spark has listed for ``scan``.
+
+    The listing becomes a table inside the JVM. Fetched into Python, it costs a call per file.
+    """
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq()
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    listing = DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark)
+    path = F.regexp_replace("value", "^[^/]*(//[^/]*)?", "")
+    # In a path a plus sign stands for itself, not for a space.
+    return listing.select(F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))).alias("path"))
+
+
 class FileSystem:
     """The Hadoop file system that holds ``path``. Nothing here overwrites a file."""
 

@@ -4,13 +4,13 @@ import posixpath
 from collections.abc import Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from itertools import islice
-from urllib.parse import unquote, urlsplit
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanbook.sources.files import FileSystem, literal_path
+from spanbook.sources.files import FileSystem, listed_paths, literal_path
 from spanbook.sources.scratch import materialise
 from spanbook.sources.task_files import open_file
 from spanbook.sources.workbooks import (
@@ -112,10 +112,9 @@ class Inbox:
         return files.mapInArrow(read_all, f"{files.schema.toDDL()}, content binary")
 
     def _listed(self, scan: DataFrame) -> DataFrame:
-        root = urlsplit(self.folder, allow_fragments=False).path
-        files = [posixpath.relpath(unquote(urlsplit(uri).path), root) for uri in scan.inputFiles()]
-        listing = pa.table({"file": pa.array(files, pa.string())})
-        return self._named_as_template(self.spark.createDataFrame(listing))
+        root = urlsplit(self.folder, allow_fragments=False).path.rstrip("/")
+        file = F.substr("path", F.lit(len(root) + 2)).alias("file")
+        return self._named_as_template(listed_paths(scan).select(file))
 
     def _named_as_template(self, files: DataFrame) -> DataFrame:
         return files.filter(is_template_name(F.substring_index("file", "/", -1), self.keywords))
