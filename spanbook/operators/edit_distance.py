@@ -9,14 +9,20 @@ repeated on just those, which are a third as long. Hashes only route texts; the
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanbook.operators.barrier import computed_once
-from spanbook.operators.skew import HotKeys, across_cores, find_hot_keys, salted_join
+from spanbook.operators.skew import (
+    HotKeys,
+    across_cores,
+    find_hot_keys,
+    find_hot_keys_after,
+    salted_join,
+)
 from spanbook.sources.scratch import materialise
 
 MAX_DISTANCE = 2
@@ -44,10 +50,11 @@ def near_matches(probes: DataFrame, targets: DataFrame, max_bucket: int = MAX_BU
 
 def _candidates(probes: DataFrame, targets: DataFrame, limit: int | None) -> DataFrame:
     """The ``id`` of each probe with the ``target_id`` values that it meets on a signature."""
+    cut_probes, cut_targets = partial(_cut, growths=[-1, 0, 1]), partial(_cut, growths=[0])
     found = []
     while True:
-        asked, offered = _cut(probes, growths=[-1, 0, 1]), _cut(targets, growths=[0])
-        hot = find_hot_keys(asked, ["signature"])
+        asked, offered = cut_probes(probes), cut_targets(targets)
+        hot = find_hot_keys_after(cut_probes, probes, ["signature"])
         # Spark takes exploded rows for as small as their source, and might broadcast them.
         buckets = _buckets(offered, limit).hint("merge")
         crowd = F.when(F.isnull("target_id"), F.col("signature")).alias("signature")
@@ -59,7 +66,7 @@ def _candidates(probes: DataFrame, targets: DataFrame, limit: int | None) -> Dat
         if crowds.isEmpty():
             return reduce(DataFrame.union, found)
         probes = _within(crowds, asked, hot)
-        targets = _within(crowds, offered, find_hot_keys(offered, ["signature"]))
+        targets = _within(crowds, offered, find_hot_keys_after(cut_targets, targets, ["signature"]))
         if targets.filter(F.length("rest") > MAX_DISTANCE).isEmpty():
             # Nothing is left to cut, and the alphabet now bounds the size of a bucket.
             limit = None

@@ -4,7 +4,7 @@ A key is hot when it holds more rows than one shuffle partition's fair share. Ho
 a sample of fixed size. The sample only decides where rows travel, never what the result is.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from copy import copy
 from dataclasses import dataclass
 
@@ -22,6 +22,8 @@ MAX_SHARES = 10_000
 PIECES_PER_SHARE = 4
 MIN_PIECES = 128
 SAMPLED_ROWS_PER_PIECE = 50
+# About this many rows are exploded to estimate how many all of them would give.
+PILOT_ROWS = 2_000
 # A lookup table is broadcast only if it measures no more than this as JSON text.
 MAX_BROADCAST_BYTES = 16 << 20
 
@@ -60,16 +62,38 @@ def find_hot_keys(
     rows: DataFrame, key: Sequence[str], min_rows: int = MIN_HOT_ROWS, min_piece: int = 1
 ) -> HotKeys:
     """Find the keys above a fair share. This reads ``rows`` twice, so pass a plain scan."""
+    return _hot_in_sample(rows, lambda sample: sample, rows.count(), key, min_rows, min_piece)
+
+
+def find_hot_keys_after(
+    explode: Callable[[DataFrame], DataFrame], rows: DataFrame, key: Sequence[str]
+) -> HotKeys:
+    """Find the hot keys of ``explode(rows)``, a costly step that turns each row into many.
+
+    ``rows`` is sampled first, so the step never runs on the whole of a large table.
+    """
+    fraction = PILOT_ROWS / max(rows.count(), PILOT_ROWS)
+    total = explode(rows.sample(fraction, seed=0)).count() / fraction
+    return _hot_in_sample(rows, explode, total, key, MIN_HOT_ROWS, min_piece=1)
+
+
+def _hot_in_sample(
+    rows: DataFrame,
+    step: Callable[[DataFrame], DataFrame],
+    total: float,
+    key: Sequence[str],
+    min_rows: int,
+    min_piece: int,
+) -> HotKeys:
+    """The hot keys among the ``total`` rows of ``step(rows)``."""
     shares = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SHARES)
-    total = rows.count()
     fair_share = max(total / shares, min(total * DOMINANT_SHARE, SMALL_GROUP_ROWS), min_rows)
     if total <= fair_share:
         return HotKeys(key, {}, sample_fraction=1.0)
     piece = max(fair_share / max(PIECES_PER_SHARE, MIN_PIECES / shares), min_piece)
     fraction = min(1.0, SAMPLED_ROWS_PER_PIECE / piece)
     hot = (
-        rows.select(*key)
-        .sample(fraction, seed=0)
+        step(rows.sample(fraction, seed=0))
         .groupBy(F.xxhash64(*key).alias("hash"))
         .agg((F.count("*") / fraction).alias("n_rows"))
         .filter(F.col("n_rows") >= fair_share)

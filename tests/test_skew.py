@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from spanbook.operators.intervals import judge_periods
 from spanbook.operators.sequences import Next, Previous, Sequences, SumBefore
-from spanbook.operators.skew import find_hot_keys, salted_join
+from spanbook.operators.skew import find_hot_keys, find_hot_keys_after, salted_join
 from tests.support import assert_same_rows, frame, largest_partition_share
 
 # Eight partitions would ideally hold an eighth each; the hot key alone has half of the rows.
@@ -87,3 +87,17 @@ def test_a_placeholder_is_judged_across_all_partitions(skewed):
     end = start + 1 + (F.col("id") % 97).cast("int")
     periods = skewed.select("key", start.alias("period_start"), end.alias("period_end"))
     assert largest_partition_share(judge_periods(periods, "key")) < BALANCED
+
+
+def test_hot_keys_of_exploded_rows_are_found_from_a_sample_of_their_source(spark):
+    sizes = []
+
+    def explode(rows):
+        sizes.append(rows.count())
+        return rows.selectExpr("explode(array(-1, 2 * id, 2 * id + 1)) AS key")
+
+    source = spark.range(100_000)
+    hot = find_hot_keys_after(explode, source, ["key"])
+    assert sum(sizes) < 10_000
+    found = explode(source).filter(hot.holds_row()).distinct()
+    assert [row.key for row in found.collect()] == [-1]
