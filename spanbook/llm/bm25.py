@@ -4,11 +4,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from spanbook.llm.arrays import ranges, run_starts
+from spanbook.llm.arrays import distinct, offsets_of, ranges, run_starts
 
 K1, B = 1.2, 0.75
-# A document is searched for by this many of its weightiest terms.
-QUERY_TERMS = 16
 
 
 def term_counts(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -46,23 +44,16 @@ class IndexShard:
         doc_bits = self._n_docs.bit_length()
         width = np.uint32 if len(corpus.idf) << doc_bits < 1 << 32 else np.int64
         docs = np.repeat(np.arange(self._n_docs, dtype=width), lengths)
-        postings, self._counts = term_counts(ids.astype(width) << doc_bits | docs)
-        self._docs = postings & (1 << doc_bits) - 1
-        self._relative_lengths = lengths / corpus.mean_length
-        all_terms = np.arange(len(corpus.idf) + 1, dtype=width)
-        self._starts = np.searchsorted(postings, all_terms << doc_bits)
-        self._sizes = np.diff(self._starts)
-        # A term that only one document has here can lead from it to no other.
-        self._idf = corpus.idf * (self._sizes > 1)
+        postings, counts = term_counts(ids.astype(width) << doc_bits | docs)
+        self._docs = (postings & (1 << doc_bits) - 1).astype(np.intp)
+        self._terms = (postings >> doc_bits).astype(np.intp)
+        relative_lengths = lengths[self._docs] / corpus.mean_length
+        self._weights = corpus.idf[self._terms] * saturated(counts, relative_lengths)
+        self._sizes = np.bincount(self._terms, minlength=len(corpus.idf))
+        self._starts = offsets_of(self._sizes)
 
     def scores(self, query: np.ndarray) -> np.ndarray:
-        """Every document's score for the weightiest terms among the ids ``query``."""
-        terms, counts = term_counts(query)
-        if len(terms) > QUERY_TERMS:
-            weights = self._idf[terms] * saturated(counts)
-            terms = terms[np.argpartition(weights, -QUERY_TERMS)[-QUERY_TERMS:]]
-        sizes = self._sizes[terms]
-        postings = ranges(self._starts[terms], sizes)
-        docs = self._docs[postings]
-        weights = saturated(self._counts[postings], self._relative_lengths[docs])
-        return np.bincount(docs, weights * np.repeat(self._idf[terms], sizes), self._n_docs)
+        """Every document's score for all the different terms among the ids ``query``."""
+        terms = distinct(query)
+        postings = ranges(self._starts[terms], self._sizes[terms])
+        return np.bincount(self._docs[postings], self._weights[postings], self._n_docs)

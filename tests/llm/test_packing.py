@@ -40,6 +40,28 @@ def unpacked(pieces):
     return tuple(np.frombuffer(b"".join(piece.token_ids for piece in pieces), "<u4").tolist())
 
 
+def plain_scores(docs):
+    """The BM25 score of every document (column) for the whole of every document (row)."""
+    counts, mean = [Counter(doc) for doc in docs], sum(map(len, docs)) / len(docs)
+    holders = Counter(term for own in counts for term in own)
+
+    def weight(term, own):
+        idf = math.log(1 + (len(docs) - holders[term] + 0.5) / (holders[term] + 0.5))
+        return idf * own[term] * 2.2 / (own[term] + 1.2 * (0.25 + 0.75 * own.total() / mean))
+
+    weights = [{term: weight(term, own) for term in own} for own in counts]
+    return np.array([[sum(own.get(t, 0) for t in seed) for own in weights] for seed in counts])
+
+
+def statistics_of(docs):
+    frequencies = np.bincount([term for doc in docs for term in set(doc)])
+    return CorpusStatistics.of(frequencies, len(docs), sum(map(len, docs)))
+
+
+def index_of(docs, corpus):
+    return IndexShard(np.concatenate(docs), np.array([len(doc) for doc in docs]), corpus)
+
+
 def test_the_query_holds_every_id_once_with_little_padding(spark, medium_tables, ids_of):
     pieces = packed_pieces(spark, medium_tables.folder).collect()
     by_document = grouped(pieces, "doc_id", "start")
@@ -94,6 +116,14 @@ def test_scores_follow_the_formula():
     assert index.scores(np.array(docs[1])) == pytest.approx(expected)
 
 
+def test_every_term_of_a_long_seed_scores():
+    rare, common = list(range(20)), list(range(20, 200))
+    docs = [rare * 3 + common, rare, common, common, [200], [201]]
+    scores = index_of(docs, statistics_of(docs)).scores(np.array(docs[0]))
+    assert scores == pytest.approx(plain_scores(docs)[0])
+    assert scores[2] > scores[1]
+
+
 @pytest.mark.parametrize("name, by_word", [("word_bpe_49k", True), ("byte_bpe_50k", False)])
 def test_the_encoder_gives_the_tokenizers_ids(name, by_word):
     definition = Path(os.environ["TOKENIZER_DIR"], f"{name}.json").read_text(encoding="utf-8")
