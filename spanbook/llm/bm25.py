@@ -1,5 +1,6 @@
 """One shard of a BM25 inverted index over token ids (Robertson and Zaragoza, 2009)."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -7,6 +8,9 @@ import numpy as np
 from spanbook.llm.arrays import distinct, offsets_of, ranges, run_starts
 
 K1, B = 1.2, 0.75
+# Following one posting costs about as much as this many steps of a matrix product.
+_POSTING_COST = 256
+_TERMS_PER_PRODUCT = 1024
 
 
 def term_counts(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -54,6 +58,32 @@ class IndexShard:
 
     def scores(self, query: np.ndarray) -> np.ndarray:
         """Every document's score for all the different terms among the ids ``query``."""
-        terms = distinct(query)
+        return self._summed(distinct(query))
+
+    def score_table(self, queries: Sequence[np.ndarray]) -> np.ndarray:
+        """A row of :meth:`scores` for each query, which must name no term twice.
+
+        Terms that many queries and documents share are summed by matrix products, which is faster.
+        """
+        terms = np.concatenate(queries)
+        askers = np.repeat(np.arange(len(queries)), [len(query) for query in queries])
+        n_pairs = np.bincount(terms, minlength=len(self._sizes)) * self._sizes
+        is_common = n_pairs * _POSTING_COST > len(queries) * self._n_docs
+        table = np.array([self._summed(query[~is_common[query]]) for query in queries], float)
+        common = np.flatnonzero(is_common)
+        for first in range(0, len(common), _TERMS_PER_PRODUCT):
+            some = common[first : first + _TERMS_PER_PRODUCT]
+            # All other terms go to a spare column.
+            column = np.full(len(self._sizes), len(some))
+            column[some] = np.arange(len(some))
+            asked = np.zeros((len(queries), len(some) + 1))
+            asked[askers, column[terms]] = 1
+            postings = ranges(self._starts[some], self._sizes[some])
+            weights = np.zeros((len(some) + 1, self._n_docs))
+            weights[column[self._terms[postings]], self._docs[postings]] = self._weights[postings]
+            table += asked @ weights
+        return table
+
+    def _summed(self, terms: np.ndarray) -> np.ndarray:
         postings = ranges(self._starts[terms], self._sizes[terms])
         return np.bincount(self._docs[postings], self._weights[postings], self._n_docs)

@@ -1,27 +1,36 @@
 """Packing documents into training sequences together with their lexical neighbours.
 
-Documents are tokenised and dealt to shards of equal size, those with the same most telling token
-side by side. Each shard is a BM25 index with the statistics of the whole corpus. A seed document
-opens a window, and the unused documents that score highest for it fill the rest. The one that does
-not fit is cut and seeds the next window, so only a shard's last sequence needs padding.
+A seed document opens a window, and the unused documents of the whole corpus that score highest for
+it under BM25 fill the rest. The one that does not fit is cut and seeds the next window of its lane.
+Many lanes take turns, a window each, so that one pass over the index serves all their seeds. When
+no document is left, their open windows are joined, so only the last sequence needs padding.
+
+Tasks tokenise, score and cut. The order is settled in the calling process, from rankings and a few
+numbers per document. As every seed scores every unused document, the work grows with the square of
+the corpus.
 """
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, field
+from itertools import cycle
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanbook.llm.arrays import by_size, offsets_of
-from spanbook.llm.bm25 import CorpusStatistics, IndexShard, saturated, term_counts
+from spanbook.llm.arrays import by_size, distinct, offsets_of, ranges
+from spanbook.llm.bm25 import CorpusStatistics
+from spanbook.llm.retrieval import CorpusIndex, id_type
 from spanbook.llm.tokens import Encoder
+from spanbook.operators.numbering import numbered
 from spanbook.sources.scratch import distil
 
 SHARD_TOKENS = 1 << 21
-# A shorter document is dealt as if it had this many tokens, which bounds the rows of a shard.
-_MIN_LOAD = 64
+# More lanes need fewer passes over the index, but each leaves one window open at the end.
+WINDOWS_PER_LANE = 16
+MAX_LANES = 1024
 _SLICE_BYTES = 8 << 20
 _ID_BYTES = 4
 
@@ -45,18 +54,24 @@ def pack_documents(
     ``sequence_id`` and ``offset`` there, and ``token_ids`` as little-endian unsigned 32-bit values.
     Every row is packed, also a repeated one or one without an id, and ``row_id`` tells them apart.
     Of equally good neighbours the earlier row is taken.
+
+    ``shard_tokens`` is the size of the index's shards, and of the runs of sequences that share the
+    upper half of their id. It has no effect on which documents share a sequence.
     """
     if window < 1:
         raise ValueError("a window has at least one token")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     n_ids = max(end_id, Encoder(definition).largest_id) + 1
-    tokenised = distil(docs.sparkSession, lambda: _tokenised(docs, definition, end_id, n_ids))
-    corpus = _statistics(tokenised, n_ids)
+    spark = docs.sparkSession
+    tokenised = distil(spark, lambda: _tokenised(docs, definition, end_id, n_ids))
+    stretches = distil(spark, lambda: _laid_out(tokenised, n_ids, window, shard_tokens))
 
-    def pack(rows: pa.Table) -> pa.Table:
-        return _packed_shard(rows.sort_by("row_id"), corpus, window)
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_size(batches, "ids", _SLICE_BYTES):
+            yield _pieces(batch, id_type(n_ids), window, max(shard_tokens // window, 1))
 
-    return _dealt(tokenised, shard_tokens).groupBy("shard").applyInArrow(pack, _PIECE)
+    rows = tokenised.select("doc_id", "row_id", "doc_tokens", "ids")
+    return rows.join(stretches, "row_id").mapInArrow(cut, _PIECE)
 
 
 def sequences(pieces: DataFrame) -> DataFrame:
@@ -84,7 +99,7 @@ def padded(packed: DataFrame, pad_id: int, window: int = 2048) -> DataFrame:
 
 
 def _tokenised(docs: DataFrame, definition: str, end_id: int, n_ids: int) -> DataFrame:
-    """Each row's ``ids`` and ``topic``. A batch's first row also has its document frequencies."""
+    """Each row's ``ids`` and ``row_id``. A batch's first row also has its document frequencies."""
     shipped = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def tokenise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,34 +107,22 @@ def _tokenised(docs: DataFrame, definition: str, end_id: int, n_ids: int) -> Dat
         if "encoder" not in shipped.value:
             shipped.value["encoder"] = Encoder(shipped.value["definition"])
         encoder = shipped.value["encoder"]
-        # Vocabularies list frequent tokens first, which ranks terms before any has been counted.
-        rarity = np.log1p(np.arange(n_ids))
         for batch in by_size(batches, "text", _SLICE_BYTES):
             frequencies, rows = np.zeros(n_ids, np.int64), []
             for text_ids in encoder.encode(batch["text"]):
                 ids = np.concatenate((text_ids, [end_id]), dtype=np.int32, casting="unsafe")
-                terms, counts = term_counts(ids)
-                frequencies[terms] += 1
-                topic = terms[np.argmax(rarity[terms] * saturated(counts))]
-                rows.append((len(ids), int(topic), ids.astype(_id_type(n_ids)).tobytes()))
+                frequencies[distinct(ids)] += 1
+                rows.append((len(ids), ids.astype(id_type(n_ids)).tobytes()))
             seen, blanks = np.flatnonzero(frequencies), [None] * (len(batch) - 1)
             columns = [*map(list, zip(*rows)), [seen, *blanks], [frequencies[seen], *blanks]]
             yield pa.record_batch(
                 [batch["doc_id"], *columns],
-                ["doc_id", "doc_tokens", "topic", "ids", "terms", "frequencies"],
+                ["doc_id", "doc_tokens", "ids", "terms", "frequencies"],
             )
 
-    schema = (
-        "doc_id long, doc_tokens long, topic long, ids binary, "
-        "terms array<long>, frequencies array<long>"
-    )
+    schema = "doc_id long, doc_tokens long, ids binary, terms array<long>, frequencies array<long>"
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
-    return texts.mapInArrow(tokenise, schema).withColumn("row_id", F.monotonically_increasing_id())
-
-
-def _id_type(n_ids: int) -> np.dtype:
-    """Ids are stored and shuffled in as few bytes as the vocabulary allows."""
-    return np.min_scalar_type(n_ids - 1).newbyteorder("<")
+    return numbered(texts.mapInArrow(tokenise, schema), "row_id")
 
 
 def _statistics(tokenised: DataFrame, n_ids: int) -> CorpusStatistics:
@@ -135,58 +138,93 @@ def _statistics(tokenised: DataFrame, n_ids: int) -> CorpusStatistics:
     return CorpusStatistics.of(frequencies, n_docs, n_tokens or 0)
 
 
-def _dealt(tokenised: DataFrame, shard_tokens: int) -> DataFrame:
-    """Lay the topics end to end and cut them into shards. A hot topic fills as many as it needs."""
-    load = F.col("load")
-    # There are no more topics than token ids, which bounds both the window and the broadcast.
-    topics = (
-        tokenised.groupBy("topic")
-        .agg(F.sum(F.greatest("doc_tokens", F.lit(_MIN_LOAD))).alias("load"))
-        .withColumn("before", F.sum(load).over(Window.orderBy("topic")) - load)
-    )
-    shard = F.floor((F.col("before") + F.pmod(F.xxhash64("row_id"), load)) / shard_tokens)
-    n_tasks = int(tokenised.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Dealt in turn rather than by hash, shards of equal size give tasks of equal size.
-    return (
-        tokenised.join(F.broadcast(topics), "topic")
-        .select(shard.cast("int").alias("shard"), "doc_id", "row_id", "doc_tokens", "ids")
-        .repartitionById(n_tasks, "shard")
-    )
-
+def _laid_out(tokenised: DataFrame, n_ids: int, window: int, shard_tokens: int) -> DataFrame:
+    """Stretches of rows (``row_id``, ``start``, ``length``) and their ``place`` among all tokens.
 
-def _packed_shard(rows: pa.Table, corpus: CorpusStatistics, window: int) -> pa.Table:
-    lengths = rows["doc_tokens"].to_numpy()
-    ids = np.frombuffer(b"".join(rows["ids"].to_pylist()), _id_type(len(corpus.idf))).astype("<u4")
-    documents = np.split(ids, offsets_of(lengths)[1:-1])
-    pieces = list(_greedy_pieces(documents, IndexShard(ids, lengths, corpus), window))
-    doc, start, length = np.array(pieces, np.int64).T
-    sequence, offset = np.divmod(offsets_of(length)[:-1], window)
-    return pa.table(
+    The full windows of all lanes come first, and then their open ones.
+    """
+    sizes = tokenised.select("row_id", "doc_tokens").toArrow()
+    lengths = sizes.sort_by("row_id")["doc_tokens"].to_numpy()
+    index = CorpusIndex(tokenised, _statistics(tokenised, n_ids), shard_tokens)
+    full, unfinished = [], []
+    for lane in _filled_lanes(lengths, index, window):
+        rows = np.array(lane.rows, np.int64)
+        before_open = lane.n_tokens // window * window - offsets_of(lengths[rows])[:-1]
+        in_full = np.clip(before_open, 0, lengths[rows])
+        full.append(np.stack((rows, np.zeros_like(rows), in_full)))
+        unfinished.append(np.stack((rows, in_full, lengths[rows] - in_full)))
+    row, start, length = np.hstack([part[:, part[2] > 0] for part in full + unfinished])
+    columns = {"row_id": row, "start": start, "length": length, "place": offsets_of(length)[:-1]}
+    return tokenised.sparkSession.createDataFrame(pa.table(columns))
+
+
+@dataclass
+class _Lane:
+    """Rows that lie end to end, and the ``seed`` among them that opened the last window."""
+
+    rows: list[int] = field(default_factory=list)
+    n_tokens: int = 0
+    seed: int = -1
+
+
+def _filled_lanes(lengths: np.ndarray, index: CorpusIndex, window: int) -> list[_Lane]:
+    """Give every row to a lane. A window that no cut row opens is seeded by the earliest unused."""
+    n_lanes = np.clip(lengths.sum() // (window * WINDOWS_PER_LANE), 1, MAX_LANES)
+    lanes = [_Lane() for _ in range(n_lanes)]
+    unused, n_unused = np.ones(len(lengths), bool), len(lengths)
+    earliest = (row for row in range(len(lengths)) if unused[row])
+
+    def take(lane: _Lane, row: int) -> None:
+        nonlocal n_unused
+        if lengths[row] > -lane.n_tokens % window:
+            lane.seed = row
+        lane.rows.append(row)
+        lane.n_tokens += int(lengths[row])
+        unused[row], n_unused = False, n_unused - 1
+
+    def keep_open(lane: _Lane) -> None:
+        while n_unused and lane.n_tokens % window == 0:
+            take(lane, next(earliest))
+
+    for lane in lanes:
+        keep_open(lane)
+    rankings, turns = {}, cycle(lanes)
+    while n_unused:
+        lane = next(turns)
+        seed = lane.seed
+        while n_unused and lane.seed == seed:
+            # A seed that is new, or has used up its ranking, has all lanes search again.
+            if seed not in rankings:
+                rankings = index.rankings([other.seed for other in lanes], unused)
+            ranking = rankings.pop(seed)
+            for row in ranking[unused[ranking]]:
+                take(lane, int(row))
+                keep_open(lane)
+                if lane.seed != seed:
+                    break
+    return lanes
+
+
+def _pieces(
+    stretches: pa.RecordBatch, stored_as: np.dtype, window: int, sequences_per_run: int
+) -> pa.RecordBatch:
+    """Cut stretches where windows end."""
+    starts, lengths, places = (stretches[name].to_numpy() for name in ("start", "length", "place"))
+    n_pieces = (places + lengths - 1) // window - places // window + 1
+    owner = np.repeat(np.arange(len(stretches)), n_pieces)
+    sequence = ranges(places // window, n_pieces)
+    place = np.maximum(places[owner], sequence * window)
+    length = np.minimum((places + lengths)[owner], (sequence + 1) * window) - place
+    start = starts[owner] + place - places[owner]
+    ids = [np.frombuffer(own, stored_as).astype("<u4") for own in stretches["ids"].to_pylist()]
+    run, in_run = np.divmod(sequence, sequences_per_run)
+    return pa.record_batch(
         {
-            **{name: rows[name].take(doc) for name in ("doc_id", "row_id", "doc_tokens")},
+            **{name: stretches[name].take(owner) for name in ("doc_id", "row_id", "doc_tokens")},
             "start": start,
             "length": length,
-            "sequence_id": rows["shard"][0].as_py() << 32 | sequence,
-            "offset": offset,
-            "token_ids": [documents[d][first : first + n].tobytes() for d, first, n in pieces],
+            "sequence_id": run << 32 | in_run,
+            "offset": place % window,
+            "token_ids": [ids[o][at : at + n].tobytes() for o, at, n in zip(owner, start, length)],
         }
     )
-
-
-def _greedy_pieces(
-    documents: list[np.ndarray], index: IndexShard, window: int
-) -> Iterator[tuple[int, int, int]]:
-    """The document, start and length of every piece, in the order in which they fill windows."""
-    barred = np.zeros(len(documents))
-    scores, room = barred.copy(), 0
-    for _ in documents:
-        doc = int(scores.argmax())
-        barred[doc] = scores[doc] = -np.inf
-        ids, start = documents[doc], 0
-        while start < len(ids):
-            opens_window, room = room == 0, room or window
-            length = min(room, len(ids) - start)
-            yield doc, start, length
-            start, room = start + length, room - length
-            if opens_window and start == len(ids):
-                scores = index.scores(ids) + barred

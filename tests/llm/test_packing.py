@@ -2,6 +2,7 @@
 
 import math
 import os
+import random
 import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate
@@ -12,6 +13,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from spanbook.llm import retrieval
 from spanbook.llm.bm25 import CorpusStatistics, IndexShard
 from spanbook.llm.packing import pack_documents, padded, sequences
 from spanbook.llm.queries import default_tokenizer, packed_pieces
@@ -26,6 +28,14 @@ def ids_of():
     return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
 
 
+@pytest.fixture(scope="module")
+def plain_words(ids_of):
+    """Words of one token each, in the order of their ids."""
+    vocabulary = Tokenizer.from_file(default_tokenizer()).get_vocab()
+    words = filter(str.isalpha, sorted(vocabulary, key=vocabulary.get))
+    return [word for word in words if len(word) > 3 and len(ids_of(word)) == 2]
+
+
 def grouped(pieces, key, position):
     """The pieces by ``key``, after checking that each group has no gap and no overlap."""
     groups = defaultdict(list)
@@ -99,6 +109,59 @@ def test_documents_on_one_topic_share_their_windows(spark):
     assert all(len({doc_id % 3 for doc_id in window.doc_ids}) == 1 for window in windows)
 
 
+def test_a_seed_finds_its_neighbour_in_any_shard(spark, ids_of, plain_words):
+    # All texts stress one word, and only their other words tell which of them are twins.
+    texts = [" ".join(plain_words[-1:] * 5 + plain_words[n % 8 * 10 :][:10]) for n in range(16)]
+    others = plain_scores([*map(ids_of, texts)]) * (1 - np.eye(16))
+    assert others.argmax(axis=1).tolist() == [(n + 8) % 16 for n in range(16)]
+    docs = documents(spark, list(enumerate(texts)))
+    packed = pack_documents(docs, default_tokenizer(), 1, window=32, shard_tokens=128)
+    windows = sorted(window.doc_ids for window in sequences(packed).collect())
+    assert windows == [[n, n + 8] for n in range(8)]
+
+
+def test_every_pick_is_the_best_unused_of_the_corpus(spark, ids_of, plain_words, monkeypatch):
+    # Rankings this short run out, so that seeds must search again.
+    monkeypatch.setattr(retrieval, "HITS_PER_SEARCH", 24)
+    texts = (random.Random(n % 50).choices(plain_words[:150], k=5 + n % 25) for n in range(70))
+    rows = list(enumerate(map(" ".join, texts)))
+    docs = [ids_of(text) for _, text in rows]
+    window = sum(map(len, docs)) // 33
+    scores, unused = plain_scores(docs).round(9), list(range(len(docs)))
+    lanes = [[], []]
+
+    def take(lane, row):
+        unused.remove(row)
+        lane += [row] * len(docs[row])
+        if unused and len(lane) % window == 0:
+            take(lane, unused[0])
+
+    def closed(lane):
+        return len(lane) // window * window
+
+    for lane in lanes:
+        take(lane, unused[0])
+    while unused:
+        for lane in lanes:
+            opened = closed(lane)
+            while unused and closed(lane) == opened:
+                take(lane, max(unused, key=lambda row: scores[lane[opened], row]))
+    expected = [row for lane in lanes for row in lane[: closed(lane)]]
+    expected += [row for lane in lanes for row in lane[closed(lane) :]]
+
+    packed = pack_documents(documents(spark, rows), default_tokenizer(), 1, window, 1000)
+    pieces = packed.orderBy("sequence_id", "offset").collect()
+    assert [piece.doc_id for piece in pieces for _ in range(piece.length)] == expected
+
+
+def test_many_queries_at_once_score_as_each_alone():
+    dice = np.random.default_rng(0)
+    docs = [(dice.zipf(1.2, 40) % 3000).tolist() for _ in range(100)]
+    docs += [list(range(1500))] * 10
+    table = index_of(docs, statistics_of(docs)).score_table([np.unique(doc) for doc in docs])
+    assert table == pytest.approx(plain_scores(docs))
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert pack_documents(documents(spark, []), default_tokenizer(), 1).count() == 0
 
