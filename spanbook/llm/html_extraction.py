@@ -56,12 +56,14 @@ class TemplateRules:
     """On how many of a host's pages a subtree must be to belong to the template.
 
     Articles do quote the same lines, so running text must be on nearly all of them. Pages with the
-    same main text count as one, so that an article is not deleted for being copied.
+    same main text count as one, so that an article is not deleted for being copied. A large site
+    rotates many menus and adverts, so for other blocks ``many_pages`` are enough at any share.
     """
 
     min_pages: int = 3
     min_share: float = 0.1
     min_share_of_prose: float = 0.8
+    many_pages: int = 10
 
 
 def extract_main_text(pages: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
@@ -74,16 +76,23 @@ def extract_main_text(pages: DataFrame, rules: TemplateRules = TemplateRules())
     rows = pages.select(
         "page_id", "url", host_of("url").alias("host"), F.make_valid_utf8(or_empty("html"))
     ).toDF("page_id", "url", "host", "html")
+    rows = rows.withColumn("page", F.xxhash64("html"))
     templates = distil(pages.sparkSession, lambda: site_templates(rows, rules))
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, "html", _SLICE_BYTES):
-            columns = (batch[name].to_pylist() for name in ("html", "recurring", "ubiquitous"))
-            texts = [main_text(html, set(a or ()), set(b or ())) for html, a, b in zip(*columns)]
+            columns = batch.select(["html", "recurring", "ubiquitous", "rotating"]).to_pydict()
+            texts = [
+                main_text(html, *(set(digests or ()) for digests in template))
+                for html, *template in zip(*columns.values())
+            ]
             yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts))
 
     schema = rows.select("page_id", "url", F.col("html").alias("text")).schema
-    return Lookup(templates).join(rows, ["host"], "left").mapInArrow(extract, schema)
+    of_hosts = Lookup(templates.filter("page IS NULL").select("host", "recurring", "ubiquitous"))
+    of_pages = Lookup(templates.filter("page IS NOT NULL").select("host", "page", "rotating"))
+    known = of_pages.join(rows, ["host", "page"], "left")
+    return of_hosts.join(known, ["host"], "left", keys_from=rows).mapInArrow(extract, schema)
 
 
 def host_of(url: str) -> Column:
@@ -94,22 +103,27 @@ def host_of(url: str) -> Column:
 def site_templates(pages: DataFrame, rules: TemplateRules) -> DataFrame:
     """Per ``host``, the digests of its ``recurring`` subtrees and of the ``ubiquitous`` among them.
 
-    However many pages a host has, only 1 / ``min_share`` times the blocks of a page can recur.
+    However many pages a host has, only 1 / ``min_share`` times the blocks of a page can recur. Its
+    ``rotating`` blocks have no such bound, so further rows list them for each ``page`` with any.
     """
 
     def hash_subtrees(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, "html", _SLICE_BYTES):
-            articles, digests = zip(*map(_digests, batch["html"].to_pylist()))
-            columns = batch["host"], pa.array(articles), pa.array(digests, pa.list_(pa.int64()))
-            yield pa.record_batch(list(columns), ["host", "article", "digests"])
-
+            articles, *digests = zip(*map(_digests, batch["html"].to_pylist()))
+            lists = [pa.array(column, pa.list_(pa.int64())) for column in digests]
+            yield pa.record_batch(
+                [batch["host"], batch["page"], pa.array(articles), *lists],
+                ["host", "page", "article", "digests", "unmarked"],
+            )
+
+    schema = "host string, page long, article long, digests array<long>, unmarked array<long>"
     hashed = materialise(
         pages.filter(F.col("host").isNotNull())
-        .select("host", "html")
-        .mapInArrow(hash_subtrees, "host string, article long, digests array<long>")
+        .select("host", "page", "html")
+        .mapInArrow(hash_subtrees, schema)
     )
     hosts = hashed.groupBy("host").agg(F.count_distinct("article").alias("host_pages"))
-    subtrees = (
+    subtrees = materialise(
         hashed.select("host", "article", F.explode("digests").alias("digest"))
         .groupBy("host", "digest")
         .agg(F.count_distinct("article").alias("n_pages"))
@@ -117,35 +131,51 @@ def site_templates(pages: DataFrame, rules: TemplateRules) -> DataFrame:
     )
     share = F.col("n_pages") / F.col("host_pages")
     ubiquitous = F.when(share >= rules.min_share_of_prose, F.col("digest"))
-    return (
-        Lookup(materialise(hosts.filter(F.col("host_pages") >= rules.min_pages)))
-        .join(materialise(subtrees), ["host"], "inner")
-        .filter(share >= rules.min_share)
+    large_hosts = Lookup(materialise(hosts.filter(F.col("host_pages") >= rules.min_pages)))
+    counted = large_hosts.join(subtrees, ["host"], "inner")
+    of_hosts = (
+        counted.filter(share >= rules.min_share)
         .groupBy("host")
         .agg(F.collect_list("digest"), F.collect_list(ubiquitous))
         .toDF("host", "recurring", "ubiquitous")
     )
+    rotating = counted.filter((share < rules.min_share) & (F.col("n_pages") >= rules.many_pages))
+    unmarked = hashed.select("host", "page", F.explode("unmarked").alias("digest"))
+    of_pages = (
+        Lookup(materialise(rotating.select("host", "digest")))
+        .join(unmarked, ["host", "digest"], "left_semi")
+        .groupBy("host", "page")
+        .agg(F.collect_set("digest").alias("rotating"))
+    )
+    return of_hosts.unionByName(of_pages, allowMissingColumns=True)
 
 
-def main_text(html: str, recurring: Collection[int] = (), ubiquitous: Collection[int] = ()) -> str:
+def main_text(
+    html: str,
+    recurring: Collection[int] = (),
+    ubiquitous: Collection[int] = (),
+    rotating: Collection[int] = (),
+) -> str:
     """The main text of one page, given the template of its host."""
-    page = _without_furniture(html)
-    if recurring:
-        _delete_template(page, recurring, ubiquitous)
+    page = Outline(html)
+    _delete_furniture(page)
+    if recurring or rotating:
+        _delete_template(page, {*recurring, *rotating}, ubiquitous, rotating)
     return page.text(_content(page))
 
 
-def _digests(html: str) -> tuple[int, list[int]]:
-    """A hash of what seems to be the page's main text, and those of its subtrees."""
-    page = _without_furniture(html)
+def _digests(html: str) -> tuple[int, list[int], list[int]]:
+    """Hashes of the likely main text, of all subtrees, and of the unmarked that are not prose."""
+    page = Outline(html)
     subtrees = list({element.digest for element in page.elements} - {None})
+    _delete_furniture(page)
+    unmarked = list({e.digest for e in page.elements if e.tag not in _PROSE_TAGS} - {None})
     content = _content(page)
     text = "".join(filter(None, page.pieces[content.start : content.end]))
-    return xxhash.xxh3_64_intdigest(text.encode()) >> 1, subtrees
+    return xxhash.xxh3_64_intdigest(text.encode()) >> 1, subtrees, unmarked
 
 
-def _without_furniture(html: str) -> Outline:
-    page = Outline(html)
+def _delete_furniture(page: Outline) -> None:
     titled, size = _titled(page), page.sizes()
     landmarks = set(filter(_is_landmark, page.elements))
     # A form around the whole page, or a wrapper named after its sidebar, must not be deleted.
@@ -165,7 +195,6 @@ def _without_furniture(html: str) -> Outline:
         return _says_furniture(element) and element not in essential and not is_article_title
 
     page.delete(is_furniture)
-    return page
 
 
 def _titled(page: Outline) -> set[Element]:
@@ -209,7 +238,10 @@ def _is_furniture_name(name: str) -> bool:
 
 
 def _delete_template(
-    page: Outline, recurring: Collection[int], ubiquitous: Collection[int]
+    page: Outline,
+    recurring: Collection[int],
+    ubiquitous: Collection[int],
+    rotating: Collection[int],
 ) -> None:
     def kind(element: Element) -> tuple[Element | None, str, str]:
         return element.parent, element.tag, element.attributes
@@ -230,6 +262,9 @@ def _delete_template(
             return False
         if article and article.holds(element) and 2 * size(element) > size(article):
             return False
+        # What makes up most of a page and is on few of the others is a reprint, not an advert.
+        if not article and element.digest in rotating and 2 * size(element) > size(page.root):
+            return False
         is_prose = element.tag in _PROSE_TAGS or element.is_leaf and kind(element) in own_kinds
         return element.digest in ubiquitous or not is_prose
 

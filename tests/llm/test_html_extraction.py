@@ -47,6 +47,29 @@ def test_a_template_without_telling_markup_is_removed_on_its_own_host(spark, shu
     assert_extracts(spark, [*site, case(24, "other.example", False), case(25, "", False)])
 
 
+def test_unmarked_rotating_blocks_are_removed_at_any_share(spark, shuffled_lookups):
+    def case(number):
+        own, quote = prose(number, 30), f"Quote {number % 20}"
+        source = f"<article><p>{own}<div>Offer {number % 20}</div><p>{quote}</article>"
+        return number, "//a.example", source, f"{own}\n{quote}"
+
+    text = prose("reprinted", 50)
+    reprints = [
+        (n, "//a.example", f"<h1>Issue {n}</h1><div><p>{text}</div>", f"Issue {n}\n{text}")
+        for n in range(240, 252)
+    ]
+    assert_extracts(spark, [*map(case, range(240)), *reprints])
+
+
+def test_a_block_is_counted_also_where_markup_gives_it_away(spark):
+    def case(number):
+        own, name = prose(number, 30), "ad" if number else "x"
+        source = f"<article><p>{own}<div class={name}>Buy now</div></article>"
+        return number, "//a.example", source, own
+
+    assert_extracts(spark, [*map(case, range(6))])
+
+
 def test_an_article_is_not_removed_for_being_copied(spark):
     text = prose("copied", 50)
     copies = [(n, "//a.example", f"<nav>{n}</nav><div><p>{text}</div>", text) for n in range(9)]
