@@ -62,18 +62,20 @@ def chat_read_back(turns: DataFrame) -> DataFrame:
     """Format conversations, and report the turns and the masked text that the output holds.
 
     A long conversation is formatted and read back part by part. SHA-256 cannot be put together from
-    parts, so what they read is joined at the end, and only for the digests.
+    parts, so what they read is joined at the end, and only for the digests. The counts are summed
+    over the parts, with the begin marker once per conversation.
     """
 
     def rejoined(name: str) -> Column:
         in_order = F.sort_array(F.collect_list(F.struct("part", "lines", "loss")))
         return F.concat_ws("", in_order[name]).alias(name)
 
-    formatted, counts = F.col("formatted"), ["n_turns", "formatted_chars"]
+    formatted, counts = F.col("formatted"), ["n_turns", "formatted_chars", "loss_chars"]
+    repeated_begin = F.when(F.col("part") > 0, len(chat.INSTRUCT.begin)).otherwise(0)
     lines = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
     read_back = {
         "n_turns": F.size("turns").cast("long"),
-        "formatted_chars": F.length(formatted).cast("long"),
+        "formatted_chars": F.length(formatted).cast("long") - repeated_begin,
         "lines": F.concat_ws("", lines),
         "loss": F.concat_ws("", chat.masked_texts(formatted, F.col("loss_mask"))),
     }
@@ -81,6 +83,7 @@ def chat_read_back(turns: DataFrame) -> DataFrame:
         chat.format_conversations(turns)
         .withColumn("turns", chat.INSTRUCT.parse(formatted))
         .withColumns(read_back)
+        .withColumn("loss_chars", F.length("loss").cast("long"))
     )
     long = (
         parts.filter("NOT is_whole")
@@ -91,7 +94,7 @@ def chat_read_back(turns: DataFrame) -> DataFrame:
         "conv_id",
         "n_turns",
         F.sha2("lines", 256).alias("turns_sha256"),
-        F.length("loss").cast("long").alias("loss_chars"),
+        "loss_chars",
         F.sha2("loss", 256).alias("loss_sha256"),
         "formatted_chars",
     )

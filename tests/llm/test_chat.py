@@ -83,6 +83,13 @@ def test_the_report_on_sample_and_odd_rows(spark, sample_tables):
     assert_same_rows(chat_read_back(turns(spark, rows)).drop("formatted_chars"), expected)
 
 
+def test_the_begin_marker_counts_once_however_many_parts_there_are(spark):
+    sizes = (1000, 1001, 2500)
+    rows = [(size, number, "assistant", "ok") for size in sizes for number in range(size)]
+    report = chat_read_back(turns(spark, rows)).select("conv_id", "formatted_chars", "loss_chars")
+    assert_same_rows(report, [(n, len("<s>" + "[REPLY]ok</s>" * n), 2 * n) for n in sizes])
+
+
 def test_only_a_long_conversation_comes_in_parts(spark):
     rows = [(1, number, "user", str(number)) for number in [*range(4), None]]
     rows += [(2, number, "user", str(number)) for number in (-5, 10**12)]
