@@ -3,7 +3,7 @@
 Sheets land weeks late and must still count, so these streams have no watermark.
 """
 
-from functools import reduce
+import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from spanbook.operators.claimed_days import first_claimed_days
 from spanbook.plans.leave.identity import owners
 from spanbook.plans.leave.template import SENDING_ORDER, newest_periods, normalise, usable_rows
 from spanbook.schemas import FIGURES, SENT_PERIOD
+from spanbook.sources.files import FileSystem, literal_path
 from spanbook.sources.landed import read_table, stream_table
 from spanbook.sources.scratch import materialise, work_folder
 from spanbook.sources.store import Append, Change, Replace, TableStore, Upsert
@@ -23,8 +24,8 @@ QUALITY = "upload_quality"
 LATEST = "latest_periods"
 ALERTS = "overlap_alerts"
 _SEEN = "seen_periods"
-# The history is sorted by a hash of the email, so that a small batch skips most of its pages.
-_HISTORY_BUCKETS = 4096
+# The history is partitioned by a hash of the email, so that a small batch skips most of its files.
+_HISTORY_BUCKETS = 16
 
 
 def track_upload_quality(
@@ -72,18 +73,22 @@ def alert_on_overlaps(
 ) -> StreamingQuery:
     """Append an alert for each new period that claims days of an earlier one of its person.
 
-    Rows must arrive in ``row_id`` order from batch to batch. The periods seen so far are kept as a
-    table beside the alerts rather than as per-person state, which a placeholder would overgrow.
+    Rows must arrive in ``row_id`` order from batch to batch. The periods seen so far are kept as
+    Parquet beside the alerts rather than as per-person state, which a placeholder would overgrow.
     """
+    history = posixpath.join(store.root, _SEEN)
 
     def changes(batch: DataFrame) -> dict[str, Change]:
+        batch_id = store.notes.get(LAST_BATCH, -1) + 1
         rows = usable_rows(batch, keep=["row_id"])
         sent = rows.groupBy(SENT_PERIOD).agg(F.min("row_id").alias("row_id"))
         sent = sent.withColumn("bucket", F.pmod(F.xxhash64("person_email"), _HISTORY_BUCKETS))
-        periods = _with_fresh_days(sent, store.read(_SEEN) if _SEEN in store else None)
+        periods = _with_fresh_days(sent, _seen_before(batch_id, sent, history, store))
+        added = periods.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        added.hint("rebalance", "bucket").write.parquet(history, "append", partitionBy="bucket")
         claimed = (length_in_days() - F.col("fresh_days")).alias("days_claimed")
         alerts = periods.select("row_id", *SENT_PERIOD, claimed).filter(F.col("days_claimed") > 0)
-        return {_SEEN: _added_to_history(periods, store), ALERTS: Append(alerts)}
+        return {ALERTS: Append(alerts)}
 
     return start_committing(template, store, changes, every)
 
@@ -111,16 +116,25 @@ def _history_of(periods: DataFrame, seen: DataFrame) -> DataFrame:
         .join(periods.select("person_email").distinct(), "person_email", "left_semi")
         .join(sent_again, SENT_PERIOD, "left")
         .filter(F.col("sent_again") | (F.col("fresh_days") > 0))
+        .distinct()
     )
 
 
-def _added_to_history(periods: DataFrame, store: TableStore) -> Change:
-    """Merge with the newest parts as a binary counter carries, so n batches leave log n parts."""
-    parts = store.parts(_SEEN) if _SEEN in store else []
-    n_batches = store.notes.get(LAST_BATCH, -1) + 2
-    keep = n_batches.bit_count() - 1
-    merged = reduce(DataFrame.unionByName, parts[keep:], periods)
-    return Replace(merged.hint("rebalance", "bucket").sortWithinPartitions("bucket"), keep=keep)
+def _seen_before(
+    batch_id: int, sent: DataFrame, history: str, store: TableStore
+) -> DataFrame | None:
+    """The periods of earlier batches. One that was stopped and run again has its rows repeated."""
+    seen = None
+    if FileSystem(store.spark, history).exists(history):
+        counters = dict.fromkeys(["fresh_days", "batch_id"], F.lit(0).cast("long"))
+        reader = store.spark.read.schema(sent.withColumns(counters).schema)
+        seen = reader.parquet(literal_path(history)).filter(F.col("batch_id") < batch_id)
+        seen = seen.drop("batch_id")
+    if _SEEN in store:
+        # Older stores hold the start of their history as a table, in a multiple of these buckets.
+        older = store.read(_SEEN).withColumn("bucket", F.col("bucket") % _HISTORY_BUCKETS)
+        seen = older if seen is None else seen.unionByName(older)
+    return seen
 
 
 def stream_upload_quality(

@@ -68,7 +68,7 @@ def test_stops_before_and_after_a_commit_change_nothing(
         assert_same_rows(refused, odd_tables.sql(REFUSED_FORMS, refused.columns))
 
 
-def test_a_backlog_is_worked_off_in_steps_that_leave_few_parts(spark, sample_tables, tmp_path):
+def test_a_backlog_is_worked_off_in_steps_that_only_append(spark, sample_tables, tmp_path):
     source, rows = "leave_template_rows", sorted(sample_tables.rows("leave_template_rows"))
     landed, size = Tables(tmp_path / "landed"), len(rows) // 5 + 1
     for number in range(5):
@@ -79,7 +79,13 @@ def test_a_backlog_is_worked_off_in_steps_that_leave_few_parts(spark, sample_tab
     alerts = stream_overlap_alerts(spark, landed.folder, target, files_per_batch=1)
     assert_same_rows(alerts, sample_tables.sql(leave_sql.OVERLAP_ALERTS))
     store = TableStore(spark, target)
-    assert (store.version, len(store.parts("seen_periods"))) == (5, 2)
+    assert (store.version, "seen_periods" in store) == (5, False)
+    seen = spark.read.parquet(f"{target}/seen_periods")
+    files = tuples(seen.select("batch_id", "bucket", "_metadata.file_path").distinct())
+    assert {batch_id for batch_id, _, _ in files} == set(range(5))
+    assert len(files) == len(seen.inputFiles()) == len({file[:2] for file in files})
+    assert all(f"/bucket={bucket}/" in path for _, bucket, path in files)
+    assert seen.count() == seen.select("row_id").distinct().count()
 
 
 def test_a_stream_that_has_lost_its_position_refuses_to_run(spark, sample_tables, tmp_path):
