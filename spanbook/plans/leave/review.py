@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanbook.functions.periods import covers
-from spanbook.plans.leave.identity import for_each_owner, hot_emails
+from spanbook.operators.skew import Lookup, find_hot_keys, salted_join
+from spanbook.plans.leave.identity import for_each_owner, hot_emails, owners
 from spanbook.plans.leave.reconcile import STORED_DATES, Directory, LoadPlan, dry_run
 from spanbook.plans.leave.template import (
     SENDING_ORDER,
@@ -15,6 +16,10 @@ from spanbook.plans.leave.template import (
 )
 from spanbook.schemas import DATES, FIGURES, LOAD_INPUTS, SENT_PERIOD, STORED_PERIOD, Verdict
 from spanbook.sources.landed import read_tables
+from spanbook.sources.scratch import materialise
+
+# An email with more owners than this is crowded, and they are handled in lists of about this many.
+OWNERS_PER_LIST = 128
 
 
 def stored_periods(template: DataFrame, employees: DataFrame, balances: DataFrame) -> DataFrame:
@@ -87,14 +92,55 @@ def summary(template: DataFrame, plan: LoadPlan) -> DataFrame:
 
 
 def differences(template: DataFrame, employees: DataFrame, balances: DataFrame) -> DataFrame:
-    """Per employee and dates, whether the last figures sent are the SAME as stored or DIFFERENT."""
+    """Per employee and dates, whether the last figures sent are the SAME as stored or DIFFERENT.
+
+    A crowded email gives a row for each owner and period, which can be far more rows than came in.
+    Only the stored ones are compared. The others are listed without being shuffled or grouped.
+    """
     newest = newest_periods(dated_rows(template, keep=SENDING_ORDER)).drop("uploaded_at", "n_rows")
-    sent = (
-        for_each_owner(newest, employees, hot_emails(template))
-        .withColumn("active", F.col("active").cast("int"))
-        .select(*STORED_PERIOD, *FIGURES, "row_id")
-    )
     stored = balances.dropna(subset=STORED_PERIOD).select(*STORED_PERIOD, *FIGURES)
+    staff, email, hot = owners(employees), ["person_email"], hot_emails(template)
+    n_lists = F.ceil(F.count("*") / OWNERS_PER_LIST).alias("n_lists")
+    crowded = Lookup(materialise(staff.groupBy(email).agg(n_lists).filter("n_lists > 1")))
+    if crowded.is_empty:
+        return _compared(for_each_owner(newest, employees, hot), stored)
+
+    newest = materialise(newest)
+    in_list = F.pmod(F.xxhash64("employee_id"), "n_lists").alias("list")
+    members = materialise(crowded.join(staff, email, "inner").select(*staff.columns, in_list))
+    periods = materialise(crowded.join(newest, email, "inner"))
+    keys, busy = stored.select(STORED_PERIOD), find_hot_keys(balances, ["employee_id"])
+    held = materialise(salted_join(keys, members, ["employee_id"], "inner", busy).distinct())
+    sent = for_each_owner(crowded.join(newest, email, "left_anti"), employees, hot)
+    sent = sent.union(held.join(periods, SENT_PERIOD).select(sent.columns))
+    return _compared(sent, stored).unionByName(_never_stored(periods, members, held))
+
+
+def _never_stored(periods: DataFrame, members: DataFrame, held: DataFrame) -> DataFrame:
+    """The TEMPLATE_ONLY rows of crowded emails: each period with the owners who do not hold it."""
+    of_list, ids = ["person_email", "list"], F.collect_set("employee_id")
+    lists = members.groupBy(of_list).agg(ids.alias("owners"))
+    holders = held.groupBy(*of_list, *DATES).agg(ids.alias("holders"))
+    lacking = F.array_except("owners", F.coalesce("holders", F.array()))
+    # These rows are few until they are exploded, so Spark would gather them in one task.
+    n_tasks = int(periods.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        periods.withColumn("list", F.explode(F.sequence(F.lit(0), F.col("n_lists") - 1)))
+        .join(holders, [*of_list, *DATES], "left")
+        .repartition(n_tasks, *of_list)
+        .join(lists.hint("shuffle_hash"), of_list)
+        .select(
+            F.explode(lacking).alias("employee_id"),
+            *DATES,
+            F.lit("TEMPLATE_ONLY").alias("status"),
+            "row_id",
+            F.lit(0).cast("bigint").alias("n_stored"),
+        )
+    )
+
+
+def _compared(sent: DataFrame, stored: DataFrame) -> DataFrame:
+    sent = sent.withColumn("active", F.col("active").cast("int")).select(*stored.columns, "row_id")
     # Grouping both sides by their figures finds the equal ones and collapses repeated rows early.
     variants = (
         sent.unionByName(stored, allowMissingColumns=True)
