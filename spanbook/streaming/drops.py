@@ -3,6 +3,7 @@
 import posixpath
 from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spanbook.jobs.load import BALANCES
 from spanbook.plans.leave.reconcile import STANDARD, Directory, LoadPlan, LoadRules
-from spanbook.plans.leave.template import validate
+from spanbook.plans.leave.template import validate_in_bulk
 from spanbook.runtime import side_by_side
 from spanbook.schemas import LANDED_TABLES, TEMPLATE_HEADERS, require_headers
 from spanbook.sources.files import FileSystem, literal_path
@@ -24,6 +25,8 @@ DROP_REJECTS = "drop_rejects"
 _LAST_DROP = "last_drop"
 _ARRIVED = "arrived_drops"
 _COLUMNS = ["uploaded_at", *TEMPLATE_HEADERS]
+# Every drop adds a step to the plan of the waiting rows, so they are written anew after this many.
+_DROPS_PER_PLAN = 12
 
 
 def load_drops(
@@ -87,31 +90,39 @@ class _DropLoader:
         run_times, verdicts, directory = side_by_side(
             store.spark,
             lambda: dict(rows.groupBy("name").agg(F.max("uploaded_at")).collect()),
-            lambda: materialise(validate(rows, batch=["name"]), "name"),
+            lambda: materialise(validate_in_bulk(rows, batch=["name"]), "name"),
             lambda: Directory(self._employees, balances, self._rules),
         )
         if undated := sorted(name for name, run_time in run_times.items() if run_time is None):
             raise ValueError(f"no row of the drop {undated[0]} has an upload time")
 
-        # The rows that no drop can touch are written once, and then stay the table's first part.
-        touched, untouched = directory.split(balances, verdicts)
-        is_split = False
-        for name in sorted(labels, key=lambda name: (run_times.get(name, datetime.min), name)):
+        order = sorted(labels, key=lambda name: (run_times.get(name, datetime.min), name))
+        turn_of_row = F.array_position(F.lit(order), F.col("name")).cast("int")
+        directory, waiting = directory.scheduled(balances, verdicts.withColumn("turn", turn_of_row))
+        next_turn = F.col("next_turn")
+        settled, n_settled_parts = [waiting.filter(next_turn.isNull())], 0
+        for turn, name in enumerate(order, 1):
             tables: dict[str, Change] = {}
             if name in run_times:
-                plan = LoadPlan(verdicts.filter(F.col("name") == name), directory, touched)
+                batch = verdicts.filter(F.col("name") == name)
+                due = waiting.filter(next_turn == turn).drop("next_turn")
+                plan = LoadPlan(batch, directory.in_turn(turn), due)
                 rejects = plan.rejects().withColumn("drop", F.lit(labels[name]))
                 tables[DROP_REJECTS] = Append(rejects)
-                change = plan.change(run_times[name])
-                if change and is_split:
-                    tables[BALANCES] = Replace(change.kept, change.saved, keep=1)
-                elif change:
-                    tables[BALANCES] = Replace(untouched, change.kept, change.saved)
+                change = plan.change(run_times[name], "turns")
+                passed = _passed_on(change.kept.unionByName(change.saved) if change else due, turn)
+                waiting = waiting.unionByName(passed)
+                settled.append(passed.filter(next_turn.isNull()))
+                if change:
+                    # Rows without a next turn are written once, and stay among the first parts.
+                    parts = reduce(DataFrame.unionByName, settled), waiting.filter(next_turn > turn)
+                    parts = [part.select(balances.columns) for part in parts]
+                    tables[BALANCES] = Replace(*parts, keep=n_settled_parts)
+                    settled, n_settled_parts = [], n_settled_parts + 1
             store.commit(tables, {_LAST_DROP: labels[name]})
-            if BALANCES in tables:
-                _, kept, saved = store.parts(BALANCES)
-                touched, is_split = kept.unionByName(saved), True
             self._put_away(name, labels[name])
+            if turn % _DROPS_PER_PLAN == 0:
+                waiting = materialise(waiting.filter(next_turn > turn))
 
     def _rows(self, names: Sequence[str]) -> DataFrame:
         paths = [literal_path(posixpath.join(self.watched, name)) for name in names]
@@ -127,3 +138,9 @@ class _DropLoader:
 
     def _put_away(self, name: str, label: str) -> None:
         self._files.move(posixpath.join(self.watched, name), posixpath.join(self._archive, label))
+
+
+def _passed_on(rows: DataFrame, turn: int) -> DataFrame:
+    """The rows that a drop has left, materialised with the ``next_turn`` that can touch them."""
+    later = F.filter("turns", lambda other: other > turn)
+    return materialise(rows.withColumn("next_turn", F.array_min(later)))

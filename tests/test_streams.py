@@ -191,6 +191,20 @@ def test_untouched_rows_are_written_once_and_an_empty_drop_is_archived(spark, tm
     assert ever_written.filter("employee_id = 2").count() == 1
 
 
+def test_rows_are_not_written_again_after_their_last_drop(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("spanbook.streaming.drops._DROPS_PER_PLAN", 2)
+    drops = SmallDrops(spark, tmp_path)
+    for_bo = [(1, 1, datetime(2020, 1, 1), "bo", "2021-01-01", "2021-12-31")]
+    write_rows(drops.watched / "first", "leave_template_rows", for_bo)
+    for year in (2021, 2022):
+        drops.put(str(year), year)
+    drops.load()
+    assert drops.years() == [2020, 2021, 2022]
+    assert drops.store.read(BALANCES).filter("employee_id = 2").count() == 2
+    ever_written = spark.read.parquet(f"{drops.store.root}/data/{BALANCES}-*")
+    assert ever_written.filter("employee_id = 2").count() == 2
+
+
 def test_a_drop_that_lost_a_file_waits_until_it_is_whole_again(spark, tmp_path, monkeypatch):
     drops = SmallDrops(spark, tmp_path)
     drops.put("july/a", 2021)
