@@ -1,6 +1,6 @@
 """The stored table as if every upload had been loaded in its turn, without a load per upload."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanbook.functions.periods import is_sound
@@ -9,10 +9,10 @@ from spanbook.operators.replay import replay_offers
 from spanbook.operators.skew import find_hot_keys, salted_join
 from spanbook.plans.leave.identity import for_each_owner, hot_emails
 from spanbook.plans.leave.reconcile import as_balance_rows
-from spanbook.plans.leave.template import valid_periods
+from spanbook.plans.leave.template import validate_in_bulk
 from spanbook.plans.leave.uploads import with_upload_time
 from spanbook.runtime import side_by_side
-from spanbook.schemas import BALANCE_COLUMNS, SENT_PERIOD
+from spanbook.schemas import BALANCE_COLUMNS, DATES, SENT_PERIOD, Verdict
 from spanbook.sources.scratch import materialise
 
 _TURN = ["uploaded_at", "upload_id"]
@@ -33,6 +33,55 @@ def replay_uploads(template: DataFrame, employees: DataFrame, balances: DataFram
     offers, stored = side_by_side(
         template.sparkSession, lambda: _offers(template, staff), lambda: _stored(balances, staff)
     )
+    rows = materialise(_sifted(offers, stored))
+    is_offer, disputed = F.col("is_offer"), F.col("disputed")
+    offered, held = rows.filter(is_offer), rows.filter(~is_offer)
+    standing, kept = _replayed(
+        offered.filter(disputed).select(offers.columns),
+        held.filter(disputed).select(stored.columns),
+    )
+    standing = standing.unionByName(offered.filter(~disputed).select(offers.columns))
+    kept = kept.unionByName(held.filter(~disputed).select(stored.columns))
+
+    owned = for_each_owner(standing, employees, find_hot_keys(offered, ["person_email"]))
+    added = as_balance_rows(owned, F.col("uploaded_at"), "upload_id")
+    return kept.select(BALANCE_COLUMNS).unionByName(added, allowMissingColumns=True)
+
+
+def _sifted(offers: DataFrame, stored: DataFrame) -> DataFrame:
+    """The offers and stored rows that stand whatever the order, and the ``disputed`` ones.
+
+    A person's periods fall into runs that share no day, and so cannot affect each other. A run
+    without offers stays as it is. Where all of a run have the same dates, its last offer replaces
+    the rest. Other runs are disputed, and so are all rows of a person too hot for one window.
+    """
+    rows = offers.withColumn("is_offer", F.lit(True)).unionByName(
+        stored.withColumn("is_offer", F.lit(False)), allowMissingColumns=True
+    )
+    hot = find_hot_keys(rows.select("person_email"), ["person_email"])
+    is_hot = hot.holds_row() if hot else F.lit(False)
+    meets_nothing = F.greatest(*map(F.isnull, SENT_PERIOD))
+
+    line = Window.partitionBy("person_email").orderBy("_first_day")
+    reach = F.max(F.greatest(*DATES)).over(line.rowsBetween(Window.unboundedPreceding, -1))
+    run = Window.partitionBy("person_email", "_run")
+    turn, last_turn = F.when(F.col("is_offer"), F.struct(_TURN)), F.col("_last_turn")
+    dates_differ = F.greatest(*[F.min(day).over(run) < F.max(day).over(run) for day in DATES])
+    sifted = (
+        rows.filter(~is_hot & ~meets_nothing)
+        .withColumn("_first_day", F.least(*DATES))
+        .withColumn("_after_gap", F.col("_first_day") > reach)
+        .withColumn("_run", F.count_if("_after_gap").over(line))
+        .withColumns({"_last_turn": F.max(turn).over(run), "_dates_differ": dates_differ})
+        .withColumn("disputed", last_turn.isNotNull() & F.col("_dates_differ"))
+        .filter(F.col("disputed") | turn.eqNullSafe(last_turn))
+        .select(*rows.columns, "disputed")
+    )
+    return sifted.union(rows.filter(is_hot | meets_nothing).withColumn("disputed", ~meets_nothing))
+
+
+def _replayed(offers: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The offers that stand after the last upload, and the stored rows that are still there."""
     checked = stored.filter("checks")
     accepted = materialise(_ever_accepted(offers, checked))
 
@@ -40,15 +89,15 @@ def replay_uploads(template: DataFrame, employees: DataFrame, balances: DataFram
     kept = salted_join(stored, gone, SENT_PERIOD, "left_anti", find_hot_keys(stored, SENT_PERIOD))
 
     standing = offers.join(accepted.filter("stands"), [*SENT_PERIOD, "upload_id"], "left_semi")
-    owned = for_each_owner(standing, employees, find_hot_keys(accepted, ["person_email"]))
-    added = as_balance_rows(owned, F.col("uploaded_at"), "upload_id")
-    return kept.select(BALANCE_COLUMNS).unionByName(added, allowMissingColumns=True)
+    return standing, kept
 
 
 def _offers(template: DataFrame, staff: DataFrame) -> DataFrame:
     """Each upload's candidates that have an owner, and whether their email checks any of them."""
     people = staff.groupBy("person_email").agg(F.bool_or("checks").alias("checks"))
-    candidates = with_upload_time(valid_periods(template, batch=["upload_id"]), template)
+    verdicts = validate_in_bulk(template, batch=["upload_id"])
+    valid = verdicts.filter(F.col("verdict") == Verdict.OK).drop("verdict")
+    candidates = with_upload_time(valid.withColumn("active", F.col("active").cast("int")), template)
     return materialise(
         salted_join(candidates, people, ["person_email"], "inner", hot_emails(template))
     )

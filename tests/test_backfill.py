@@ -8,6 +8,7 @@ import pytest
 from spanbook.jobs.maintenance import leave_backfill_by_upload
 from spanbook.operators.replay import replay_offers
 from spanbook.operators.skew import MIN_HOT_ROWS
+from spanbook.plans.leave import backfill
 from tests.brute_force import covers, meets, table_after_loads, typed_batches
 from tests.support import Tables, assert_same_rows, frame
 
@@ -19,6 +20,26 @@ def test_the_backfill_equals_one_load_per_upload(spark, tables):
     assert_same_rows(leave_backfill_by_upload(spark, tables.folder), expected)
 
 
+def test_only_periods_that_meet_other_dates_are_replayed(spark, tmp_path, monkeypatch):
+    years = [(date(year, 1, 1), date(year, 12, 31)) for year in range(2020, 2025)]
+    sent = [years[1], years[1], years[2], years[3], (date(2023, 12, 31), date(2024, 3, 1))]
+    rows = [(n, n, datetime(2025, 7, 9 - n), "ana", *map(str, own)) for n, own in enumerate(sent)]
+    stored = [(1, *years[0]), (1, *years[1]), (1, *years[4]), (1, None, years[2][1])]
+    tables = Tables.write(
+        tmp_path, leave_template_rows=rows, employees=[(1, "ana")], leave_balances=stored
+    )
+    replayed = []
+
+    def watching(standing, offers, *arguments):
+        replayed.extend(row.upload_id for row in offers.collect())
+        return replay_offers(standing, offers, *arguments)
+
+    monkeypatch.setattr(backfill, "replay_offers", watching)
+    expected = table_after_loads(tables, typed_batches(tables, "upload_id", "min(uploaded_at)"))
+    assert_same_rows(leave_backfill_by_upload(spark, tables.folder), expected)
+    assert sorted(replayed) == [3, 4]
+
+
 def test_a_person_in_thousands_of_uploads(spark, tmp_path):
     dice, rows = random.Random(0), []
     for upload in range(3 * MIN_HOT_ROWS):
