@@ -6,6 +6,9 @@ at most two of them. So near texts share a *signature*: the hash of everything b
 Where many targets share a signature, as with numbered mailboxes in one domain, they are not all
 compared. They can differ from a probe only within the two segments left out, so the search is
 repeated on just those, which are a third as long. Hashes only route texts; the texts decide.
+
+Most texts that meet on a signature are far apart. A text's id carries a sketch of its letters that
+proves this for nearly all of them, so those pairs are dropped where they meet and never travel.
 """
 
 from collections.abc import Sequence
@@ -18,6 +21,7 @@ from pyspark.sql import functions as F
 from spanbook.operators.barrier import computed_once
 from spanbook.operators.skew import (
     HotKeys,
+    Lookup,
     across_cores,
     find_hot_keys,
     find_hot_keys_after,
@@ -29,6 +33,7 @@ MAX_DISTANCE = 2
 SEGMENTS = 6
 # A signature shared by more targets than this is refined instead of compared against.
 MAX_BUCKET = 128
+_SKETCH_BITS = 32
 
 
 def near_matches(probes: DataFrame, targets: DataFrame, max_bucket: int = MAX_BUCKET) -> DataFrame:
@@ -37,7 +42,7 @@ def near_matches(probes: DataFrame, targets: DataFrame, max_bucket: int = MAX_BU
     Both inputs have distinct values in the column ``text`` and are read several times. A match
     that is found both before and after a refinement comes twice.
     """
-    text_id = F.xxhash64("text")
+    text_id = _text_id()
     pairs = _candidates(_uncut(probes), _uncut(targets), max_bucket)
     hot = find_hot_keys(pairs, ["target_id"])
     pairs = pairs.join(probes.select(text_id.alias("id"), F.col("text").alias("probe")), "id")
@@ -59,11 +64,12 @@ def _candidates(probes: DataFrame, targets: DataFrame, limit: int | None) -> Dat
         buckets = _buckets(offered, limit).hint("merge")
         crowd = F.when(F.isnull("target_id"), F.col("signature")).alias("signature")
         hits = salted_join(asked.drop("rest"), buckets, ["signature"], "inner", hot)
+        hits = hits.filter(F.isnull("target_id") | _may_be_near(F.col("id"), F.col("target_id")))
         hits = materialise(hits.select("id", "target_id", crowd).distinct())
         found.append(hits.select("id", "target_id").dropna())
 
-        crowds = hits.select("signature").dropna().distinct()
-        if crowds.isEmpty():
+        crowds = Lookup(materialise(hits.select("signature").dropna().distinct()))
+        if crowds.is_empty:
             return reduce(DataFrame.union, found)
         probes = _within(crowds, asked, hot)
         targets = _within(crowds, offered, find_hot_keys_after(cut_targets, targets, ["signature"]))
@@ -72,9 +78,22 @@ def _candidates(probes: DataFrame, targets: DataFrame, limit: int | None) -> Dat
             limit = None
 
 
+def _text_id() -> Column:
+    """Half a hash of ``text``, half a sketch: the classes of code points with an odd count."""
+    flip = f"shiftleft(1L, pmod(ascii(letter), {_SKETCH_BITS}))"
+    sketch = F.expr(f"aggregate(split(text, ''), 0L, (bits, letter) -> bits ^ {flip})")
+    return F.shiftleft(F.xxhash64("text"), _SKETCH_BITS).bitwiseOR(F.coalesce(sketch, F.lit(0)))
+
+
+def _may_be_near(one_id: Column, other_id: Column) -> Column:
+    """An edit flips at most two bits of a sketch, so this holds for every pair of near texts."""
+    flipped = one_id.bitwiseXOR(other_id).bitwiseAND((1 << _SKETCH_BITS) - 1)
+    return F.bit_count(flipped) <= 2 * MAX_DISTANCE
+
+
 def _uncut(texts: DataFrame) -> DataFrame:
     return texts.select(
-        F.xxhash64("text").alias("id"), F.lit(0).alias("signature"), F.col("text").alias("rest")
+        _text_id().alias("id"), F.lit(0).alias("signature"), F.col("text").alias("rest")
     )
 
 
@@ -130,5 +149,7 @@ def _buckets(offered: DataFrame, limit: int | None) -> DataFrame:
     )
 
 
-def _within(crowds: DataFrame, signed: DataFrame, hot: HotKeys) -> DataFrame:
-    return materialise(salted_join(signed, crowds, ["signature"], "left_semi", hot).distinct())
+def _within(crowds: Lookup, signed: DataFrame, hot: HotKeys) -> DataFrame:
+    spread = None if crowds.is_small else hot
+    crowded = salted_join(signed, crowds.table, ["signature"], "left_semi", spread)
+    return materialise(crowded.distinct())

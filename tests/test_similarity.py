@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from spanbook.operators.components import connected_components
-from spanbook.operators.edit_distance import MAX_BUCKET, near_matches
+from spanbook.operators.edit_distance import MAX_BUCKET, _candidates, _uncut, near_matches
 from spanbook.operators.single_edits import one_edit_links
 from spanbook.plans.leave.identity import email_variant_groups, unknown_email_suggestions
 from tests.brute_force import components, edit_distance, one_edit_pairs
@@ -43,6 +43,13 @@ def test_all_matches_within_two_edits_are_found(spark, max_bucket):
     assert_same_rows(matches.distinct(), [match for match in compared if match[2] <= 2])
 
 
+def test_far_texts_that_share_a_signature_are_not_paired(spark):
+    texts = [f"{name}@mail.example" for name in ("abcde", "fghij", "klmno", "pqrst", "uvwxy")]
+    probes, targets = text_frame(spark, ["abcdz@mail.example"]), text_frame(spark, texts)
+    assert _candidates(_uncut(probes), _uncut(targets), MAX_BUCKET).count() == 1
+    assert tuples(near_matches(probes, targets)) == [("abcdz@mail.example", texts[0], 1)]
+
+
 def test_links_connect_what_all_pairs_would(spark):
     texts = misspellings(3, 400)
     links = tuples(one_edit_links(text_frame(spark, texts)))
