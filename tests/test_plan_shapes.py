@@ -2,7 +2,12 @@
 
 import pytest
 
+from spanbook.jobs.load import QUERY_RUN_TIME
+from spanbook.plans.leave.reconcile import plan_load
+from spanbook.plans.leave.template import validate
 from spanbook.queries import named_queries
+from spanbook.schemas import LOAD_INPUTS
+from spanbook.sources.landed import read_tables
 
 
 @pytest.fixture
@@ -41,6 +46,21 @@ def test_a_hot_key_does_not_make_a_plan_read_its_source_again(plan_of, odd_table
     assert plan.count("- Exchange") <= 4
 
 
+@pytest.fixture
+def load_plan(spark, sample_tables, plain_shuffles):
+    template, employees, balances = read_tables(spark, sample_tables.folder, *LOAD_INPUTS)
+    return plan_load(validate(template), employees, balances)
+
+
+def test_deleted_and_kept_rows_come_from_one_join(load_plan, capsys):
+    change = load_plan.change(QUERY_RUN_TIME, with_deleted=True)
+    both = change.deleted.union(change.kept)
+    both.explain()
+    assert "Join" not in capsys.readouterr().out
+    assert change.deleted.count() == change.n_deleted > 0
+    assert both.count() == load_plan.balances.count()
+
+
 def test_a_clash_check_reads_neither_figures_nor_remarks(plan_of):
     plan = plan_of("clash_pairs")
     assert "fecha_inicio_periodo" in plan
