@@ -70,3 +70,11 @@ def test_a_clash_check_reads_neither_figures_nor_remarks(plan_of):
 def test_filters_reach_the_scan(plan_of):
     assert "LessThanOrEqual(period_start,2025-06-30)" in plan_of("balance_as_of")
     assert "EqualTo(submitted,true)" in plan_of("top_recipes")
+
+
+def test_candidates_are_shuffled_once_on_the_way_to_their_owners(load_plan, capsys):
+    load_plan.inserts().explain()
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "- Exchange" in line]
+    # One each for candidates and employees, and two for the few refused periods.
+    assert len(shuffles) == 4
+    assert sum("period_start" in line for line in shuffles) == 1
