@@ -10,9 +10,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spanbook.runtime import default_settings
 from spanbook.sources.files import FileSystem, listed_paths, literal_path
 from spanbook.sources.scratch import materialise
-from spanbook.sources.task_files import open_file
+from spanbook.sources.task_files import is_reachable, move_file, open_file
 from spanbook.sources.workbooks import (
     TEMPLATE_KEYWORDS,
     UNREADABLE,
@@ -25,6 +26,10 @@ _FILE_IDENTITY = ["file", "modified_at", "size_bytes"]
 # A move carries no data but waits for the file system, so several are under way at a time.
 _PARALLEL_MOVES = 16
 _MOVES_QUEUED = 10_000
+# More files than this are moved by tasks.
+_FEW_FILES = 200
+# Spark counts 4 MB for opening a file, which would make a task of every 32 small workbooks.
+_SMALL_FILES = {"spark.sql.files.openCostInBytes": "128k"}
 
 
 class Inbox:
@@ -50,7 +55,8 @@ class Inbox:
     def open_templates(self) -> DataFrame:
         """Every template file as :func:`open_workbooks` sees it; there must be at least one."""
         scan = self._scan()
-        opened = materialise(open_workbooks(self._templates(scan), "content"))
+        with default_settings(self.spark, _SMALL_FILES):
+            opened = materialise(open_workbooks(self._templates(scan), "content"))
         # Spark lists files of no length but leaves them out of a scan.
         empty = (
             self._listed(scan)
@@ -66,7 +72,11 @@ class Inbox:
     def put_away(self, files: DataFrame, label: str) -> None:
         """Move ``files`` to ``<archive>/<label>/``, except any that are gone or have changed."""
         unchanged = self._templates(self._scan()).join(files, _FILE_IDENTITY, "left_semi")
-        names = (row.file for row in unchanged.select("file").hint("rebalance").toLocalIterator())
+        with default_settings(self.spark, _SMALL_FILES):
+            waiting = materialise(unchanged.select("file"))
+        if waiting.count() > _FEW_FILES:
+            waiting = self._move_in_tasks(waiting, label)
+        names = (row.file for row in waiting.hint("rebalance").toLocalIterator())
 
         def move(name: str) -> None:
             target = posixpath.join(self.archive, label, name)
@@ -76,6 +86,21 @@ class Inbox:
             while some := list(islice(names, _MOVES_QUEUED)):
                 list(pool.map(move, some))
 
+    def _move_in_tasks(self, files: DataFrame, label: str) -> DataFrame:
+        """Returns the files that are left because only Spark's own file system can reach them."""
+        folder, archive = self.folder, self._files.qualified(posixpath.join(self.archive, label))
+
+        def move_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if not is_reachable(folder):
+                yield from batches
+                return
+            for batch in batches:
+                for name in batch["file"].to_pylist():
+                    move_file(posixpath.join(folder, name), posixpath.join(archive, name))
+
+        spread = files.repartition(self.spark.sparkContext.defaultParallelism, "file")
+        return materialise(spread.mapInArrow(move_all, files.schema))
+
     def _scan(self) -> DataFrame:
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         return reader.load(literal_path(self.folder))

@@ -12,7 +12,7 @@ from contextlib import contextmanager
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, FileType
 
 from spanbook.runtime import ship_with_tasks
 
@@ -39,6 +39,36 @@ def new_file(file: str) -> Iterator[pa.NativeFile]:
     system.move(draft, path)
 
 
+def is_reachable(path: str) -> bool:
+    """Whether this process can find ``path`` without Spark's help."""
+    try:
+        return _exists(*_located(path))
+    except (OSError, pa.ArrowException):
+        return False
+
+
+def move_file(file: str, target: str) -> None:
+    """Rename a file to a path that is still free. Asked again, as by a retry, it does nothing."""
+    (system, old), (_, new) = _located(file), _located(target)
+    if not _exists(system, new):
+        system.create_dir(posixpath.dirname(new))
+        system.move(old, new)
+    elif _exists(system, old):
+        raise FileExistsError(target)
+    # Hadoop would hold a checksum that is left behind against the next file of that name.
+    if _exists(system, _checksum_of(old)):
+        system.move(_checksum_of(old), _checksum_of(new))
+
+
+def _exists(system: FileSystem, path: str) -> bool:
+    return system.get_file_info(path).type != FileType.NotFound
+
+
+def _checksum_of(path: str) -> str:
+    folder, name = posixpath.split(path)
+    return posixpath.join(folder, f".{name}.crc")
+
+
 def _located(file: str) -> tuple[FileSystem, str]:
     """Spark writes paths with Hadoop's schemes and without the escapes that a URI needs."""
     uri = file if file.startswith("/") else quote(re.sub("^s3a:", "s3:", file), "/:@")

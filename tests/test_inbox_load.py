@@ -10,6 +10,7 @@ from spanbook.schemas import TEMPLATE_HEADERS
 from spanbook.sources.files import FileSystem
 from spanbook.sources.inbox import Inbox
 from spanbook.sources.store import TableStore
+from spanbook.sources.task_files import move_file
 from tests.support import Stopped, frame, stop_at_call, tuples
 from tests.workbook_builder import workbook
 
@@ -72,6 +73,34 @@ def test_all_files_are_one_batch_and_only_they_leave(spark, folder, inbox, empty
     assert causes["plantilla_saldos_short.xlsx"] == "estado_registro"
 
 
+def test_many_files_are_read_and_archived_by_few_tasks(folder, inbox, store, tmp_path, monkeypatch):
+    content = workbook([TEMPLATE_HEADERS, ["ana", *YEAR]])
+    files = {f"desk {n % 3}/plantilla saldos {n}% [a].xlsx": content for n in range(640)}
+    put(folder, files | OTHER)
+    with consuming(inbox, store) as template:
+        assert template.count() == len(files)
+        assert len(template.inputFiles()) < 12
+        move, moved_here = FileSystem.move, []
+
+        def watching(system, source, target):
+            moved_here.append(source)
+            move(system, source, target)
+
+        monkeypatch.setattr(FileSystem, "move", watching)
+    (archived,) = (tmp_path / "archive").iterdir()
+    assert (names(folder), names(archived)) == (set(OTHER), set(files))
+    assert not any(source.endswith(".xlsx") for source in moved_here)
+
+
+def test_a_task_can_repeat_a_move_but_overwrites_nothing(folder):
+    put(folder, {"a": b"first", ".a.crc": b"sum", "b": b"second"})
+    for _ in range(2):
+        move_file(str(folder / "a"), str(folder / "done/a"))
+    with pytest.raises(FileExistsError):
+        move_file(str(folder / "b"), str(folder / "done/a"))
+    assert names(folder) == {"done/a", "done/.a.crc", "b"}
+
+
 def test_files_stay_if_the_save_fails(folder, inbox, store):
     put(folder, READABLE)
     with pytest.raises(Stopped), consuming(inbox, store):
