@@ -9,9 +9,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spanbook.operators.skew import Lookup
 from spanbook.schemas import require_headers
+from spanbook.sources.csv_pieces import cut_into_pieces
 from spanbook.sources.files import FileSystem, literal_path
-from spanbook.sources.scratch import materialise
+from spanbook.sources.scratch import materialise, scratch_path
 from spanbook.sources.task_files import open_file
 
 # RFC 4180: a quote is doubled, a backslash means nothing, and a quoted cell may span lines.
@@ -24,6 +26,8 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# One task reads a file of up to this size. A larger one is cut into pieces first.
+MAX_FILE_BYTES = 128 << 20
 
 
 def read_csv_exports(spark: SparkSession, folder: str, headers: Sequence[str]) -> DataFrame:
@@ -32,16 +36,18 @@ def read_csv_exports(spark: SparkSession, folder: str, headers: Sequence[str]) -
     Headers match in any case, other columns are ignored, and an empty cell is null. A file that
     lacks a header raises :class:`MissingHeaderError`. Spark assigns CSV columns by position, so the
     files are grouped by their header line and each layout is read under a schema of its own.
+    Files of more than ``MAX_FILE_BYTES`` are read from a copy in pieces, in the shared folder.
     """
     folder = FileSystem(spark, folder).qualified(folder)
-    layouts = _layouts(_header_lines(spark, folder), folder).collect()
+    files = materialise(_header_lines(spark, folder))
+    layouts = _layouts(files, folder).collect()
     if not layouts:
         raise FileNotFoundError(f"no CSV file with a header line in {folder}")
-    return reduce(DataFrame.unionByName, [_read_layout(spark, *row, headers) for row in layouts])
+    return reduce(DataFrame.unionByName, [_read_layout(files, *row, headers) for row in layouts])
 
 
 def _header_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The first ``line`` of each ``file``. Nothing beyond it is read."""
+    """Each ``file`` with its ``uri``, ``length`` and first ``line``. Nothing beyond it is read."""
 
     def first_line(file: str) -> str:
         with io.BufferedReader(open_file(file, buffer_bytes=0)) as stream:
@@ -49,11 +55,12 @@ def _header_lines(spark: SparkSession, folder: str) -> DataFrame:
 
     def read_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lines = [first_line(file) for file in batch["path"].to_pylist()]
-            yield pa.record_batch({"file": batch["path"], "line": lines})
+            lines = [first_line(file) for file in batch["file"].to_pylist()]
+            yield pa.record_batch([*batch.columns, lines], [*batch.column_names, "line"])
 
     files = spark.read.load(literal_path(folder), "binaryFile", recursiveFileLookup=True)
-    return files.select("path").mapInArrow(read_all, "file string, line string")
+    listed = files.select("path", "_metadata.file_path", "length").toDF("file", "uri", "length")
+    return listed.mapInArrow(read_all, "file string, uri string, length long, line string")
 
 
 def _layouts(header_lines: DataFrame, root: str) -> DataFrame:
@@ -79,19 +86,36 @@ def _layouts(header_lines: DataFrame, root: str) -> DataFrame:
 
 
 def _read_layout(
-    spark: SparkSession, header_line: str, file: str, paths: Sequence[str], headers: Sequence[str]
+    files: DataFrame, header_line: str, file: str, paths: Sequence[str], headers: Sequence[str]
 ) -> DataFrame:
     cells = next(csv.reader([header_line.removeprefix("\N{BYTE ORDER MARK}")]))
     names = [name.lower() for name in cells]
     require_headers(names, headers, file)
     # Left to guess the line ending, the parser would also rewrite line breaks inside cells.
     line_end = "\r\n" if header_line.endswith("\r") else "\n"
-    return (
-        spark.read.schema(", ".join(f"c{place} string" for place in range(len(names))))
-        .options(**CSV_DIALECT, lineSep=line_end, mode="FAILFAST", recursiveFileLookup=True)
-        .csv([literal_path(path) for path in paths])
-        .select(
-            *[F.col(f"c{names.index(header)}").alias(header) for header in headers],
-            F.col("_metadata.file_path").alias("file"),
+    spark = files.sparkSession
+
+    def read(paths: Sequence[str], has_header: bool) -> DataFrame:
+        return (
+            spark.read.schema(", ".join(f"c{place} string" for place in range(len(names))))
+            .options(**CSV_DIALECT, lineSep=line_end, mode="FAILFAST", recursiveFileLookup=True)
+            .csv([literal_path(path) for path in paths], header=has_header)
         )
-    )
+
+    columns = [F.col(f"c{names.index(header)}").alias(header) for header in headers]
+    path = F.col("_metadata.file_path")
+    small = read(paths, has_header=True).filter(F.col("_metadata.file_size") <= MAX_FILE_BYTES)
+    rows = small.select(*columns, path.alias("file"))
+    large = files.filter((F.col("line") == header_line) & (F.col("length") > MAX_FILE_BYTES))
+    if large.isEmpty():
+        return rows
+
+    folder = scratch_path(spark)
+    folder = FileSystem(spark, folder).qualified(folder)
+    copied = cut_into_pieces(large, line_end.encode(), folder).join(large, "file")
+    origins = Lookup(materialise(copied.select("subfolder", F.col("uri").alias("file"))))
+    if origins.is_empty:
+        return rows
+    subfolder = F.substring_index(F.substring_index(path, "/", -2), "/", 1).alias("subfolder")
+    pieces = read([folder], has_header=False).select(*columns, subfolder)
+    return rows.unionByName(origins.join(pieces, ["subfolder"], "inner").drop("subfolder"))

@@ -4,6 +4,7 @@ They must lie where pyarrow can reach them from every executor: a shared mount,
 Azure storage.
 """
 
+import io
 import posixpath
 import re
 import uuid
@@ -27,6 +28,12 @@ def open_file(file: str, buffer_bytes: int = _BUFFER_BYTES) -> pa.NativeFile:
     return system.open_input_stream(path, compression=None, buffer_size=buffer_bytes)
 
 
+def open_seekable(file: str) -> io.BufferedReader:
+    """Like :func:`open_file`, for reading at any position."""
+    system, path = _located(file)
+    return io.BufferedReader(system.open_input_file(path))
+
+
 @contextmanager
 def new_file(file: str) -> Iterator[pa.NativeFile]:
     """A stream to write to. The file gets its name only when the block has ended without fault."""

@@ -5,10 +5,12 @@ from datetime import date
 
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import functions as F
 
 from spanbook.jobs.csv_ingest import RAW_SCHEMA, TEXT_COLUMNS, ingest_csv_exports
 from spanbook.schemas import MissingHeaderError
-from tests.support import assert_same_rows
+from spanbook.sources import csv_exports, csv_pieces
+from tests.support import assert_same_rows, tuples
 
 HEADERS = ["row_id", *TEXT_COLUMNS]
 CELLS = ["15.0", " padded\t", 'a "b", c', '"', "back\\", '\\"', "a\nb\r\nc\rd", "\n", "#x", "ñ😀"]
@@ -46,6 +48,27 @@ def test_cells_survive_whatever_the_layout(spark, tmp_path):
     assert (target / "upload_month=2025-08-01").is_dir()
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_large_file_is_read_by_many_tasks(spark, tmp_path, monkeypatch, line_end):
+    cells = [*CELLS[:-1], '\n"', ',"', "a,", '1,"b"\r\n' * 300]
+    rows = [{"a": a, "b": b} for a in cells[:-1] for b in cells[:-1]]
+    rows.insert(100, {"a": cells[-1]})
+    large = tmp_path / "the exports/large [1].csv"
+    export(large, ["a", "b"], rows, line_end, "utf-8-sig")
+    header, _, records = large.read_bytes().partition(b"\n")
+    large.write_bytes(header + f'\n5" disk,x{line_end}'.encode() + records + b'last,"no end"')
+    export(large.with_name("small.csv"), ["a", "b"], rows[:3], line_end, "utf-8-sig")
+    whole = tuples(csv_exports.read_csv_exports(spark, str(large.parent), ["a", "b"]))
+    assert len(whole) == len(rows) + 5
+
+    monkeypatch.setattr(csv_exports, "MAX_FILE_BYTES", 1000)
+    monkeypatch.setattr(csv_pieces, "PIECE_BYTES", 401)
+    in_pieces = csv_exports.read_csv_exports(spark, str(large.parent), ["a", "b"])
+    placed = tuples(in_pieces.withColumn("task", F.spark_partition_id()))
+    assert_same_rows([row[:-1] for row in placed], whole)
+    assert len({task for *_, file, task in placed if not file.endswith("small.csv")}) > 4
+
+
 def test_a_file_without_a_header_stops_the_job_before_it_writes(spark, tmp_path):
     export(tmp_path / "in/2025-07/good.csv", HEADERS, [{"row_id": 1}])
     export(tmp_path / "in/2025-07/short.csv", HEADERS[:-1], [{"row_id": 2}])
