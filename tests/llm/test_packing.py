@@ -11,9 +11,9 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
-from spanbook.llm import bm25, retrieval
+from spanbook.llm import bm25, packing, retrieval
 from spanbook.llm.bm25 import CorpusStatistics, IndexShard
 from spanbook.llm.packing import pack_documents, padded, sequences
 from spanbook.llm.queries import default_tokenizer, packed_pieces
@@ -178,6 +178,23 @@ def test_a_search_does_not_invert_the_corpus_again(spark, monkeypatch):
         assert rankings[seed].tolist() == expected[: len(rankings[seed])]
 
 
+def test_used_documents_leave_the_index_and_change_no_piece(spark, plain_words, monkeypatch):
+    texts = (random.Random(n).choices(plain_words[n % 2 * 80 :][:90], k=20) for n in range(60))
+    docs = documents(spark, list(enumerate(map(" ".join, texts))))
+    expected = sorted(pack_documents(docs, default_tokenizer(), 1, 128, 500).collect())
+    keep_only, n_kept = retrieval.CorpusIndex.keep_only, []
+
+    def counting(index, wanted):
+        n_kept.append(wanted.sum())
+        keep_only(index, wanted)
+
+    monkeypatch.setattr(retrieval.CorpusIndex, "keep_only", counting)
+    monkeypatch.setattr(retrieval, "_DOCS_AT_ONCE", 6)
+    monkeypatch.setattr(packing, "_LAST_TOKENS", 0)
+    assert sorted(pack_documents(docs, default_tokenizer(), 1, 128, 500).collect()) == expected
+    assert len(n_kept) >= 3
+
+
 def test_many_queries_at_once_score_as_each_alone():
     dice = np.random.default_rng(0)
     docs = [(dice.zipf(1.2, 40) % 3000).tolist() for _ in range(100)]
@@ -222,6 +239,34 @@ def test_the_encoder_gives_the_tokenizers_ids(name, by_word):
         assert [ids.tolist() for ids in encoder.encode(pa.array(batch))] == expected
 
 
+def test_the_forms_of_a_word_are_encoded_once(ids_of):
+    encoder = Encoder(Path(default_tokenizer()).read_text(encoding="utf-8"))
+    text = "Tables tables, TABLES. tables. Tables, tables"
+    assert encoder.encode(pa.array([text]))[0].tolist() == ids_of(text)[:-1]
+    assert sorted(encoder._words.to_pylist()) == ["", ",", ".", "tables"]
+
+
+@pytest.mark.parametrize(
+    "alter",
+    [
+        lambda tokenizer: None,
+        lambda tokenizer: tokenizer.add_tokens(["ab."]),
+        lambda tokenizer: setattr(tokenizer, "normalizer", normalizers.NFC()),
+        lambda tokenizer: setattr(tokenizer, "normalizer", normalizers.BertNormalizer()),
+        lambda tokenizer: setattr(tokenizer, "pre_tokenizer", pre_tokenizers.WhitespaceSplit()),
+    ],
+    ids=["as_given", "added_word", "cased", "without_accents", "marks_in_words"],
+)
+def test_stems_and_endings_give_the_ids_of_whole_words(alter):
+    tokenizer = Tokenizer.from_file(default_tokenizer())
+    alter(tokenizer)
+    # Made up for the test: jumbles of letters, accents, marks and the like.
+    signs = [*"abstABSéÉßÿñÞ×İΣ\u0301'7~-.,:;!?\xa0", *" " * 8, "<|endoftext|>"]
+    texts = ["".join(random.Random(n).choices(signs, k=n)) for n in range(300)]
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [ids.tolist() for ids in Encoder(tokenizer.to_str()).encode(pa.array(texts))] == expected
+
+
 def test_sequences_are_padded_except_at_a_power_of_two(spark):
     rows = [(n, np.arange(n, dtype="<u4").tobytes()) for n in (1, 3, 4, 6, 8)]
     filled = padded(frame(spark, rows, "sequence_id bigint, token_ids binary"), 300, window=8)

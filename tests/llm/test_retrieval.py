@@ -1,6 +1,8 @@
 """What a search may leave unscored, and that its rankings stay those of the BM25 formula."""
 
+import os
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -8,7 +10,7 @@ import pytest
 from spanbook.llm import bm25, retrieval
 from spanbook.llm.bm25 import IndexShard, Postings
 from tests.llm.test_packing import plain_scores, statistics_of
-from tests.support import frame
+from tests.support import frame, session_settings
 
 
 def corpus_index(spark, docs, shard_tokens):
@@ -24,6 +26,13 @@ def mixed_documents():
     return [[2999], list(range(2500)), *docs, *[docs[40]] * 40]
 
 
+def two_languages():
+    """Made up for the tests: 60 documents of 30 tokens, and 60 of 90 with other terms."""
+    dice = np.random.default_rng(2)
+    short = [[0, *dice.integers(1, 40, 29).tolist()] for _ in range(60)]
+    return short + [[0, *dice.integers(300, 400, 89).tolist()] for _ in range(60)]
+
+
 def test_documents_that_cannot_be_hits_are_not_scored(spark, monkeypatch):
     dice = np.random.default_rng(0)
     related = [dice.integers(0, 60, 50).tolist() for _ in range(40)]
@@ -52,6 +61,53 @@ def test_documents_that_cannot_be_hits_are_not_scored(spark, monkeypatch):
         assert rankings[seed].tolist() == np.argsort(-scores[seed])[:10].tolist()
 
 
+def test_a_query_passes_over_documents_in_another_language(spark, monkeypatch):
+    docs = two_languages()
+    monkeypatch.setattr(retrieval, "_DOCS_AT_ONCE", 20)
+    index = corpus_index(spark, docs, shard_tokens=10**6)
+
+    def from_bytes(stored):
+        postings = Postings.from_bytes(stored)
+        if postings.lengths.max() > 30:
+            raise AssertionError("documents in the other language were read")
+        return postings
+
+    monkeypatch.setattr(retrieval, "Postings", SimpleNamespace(from_bytes=from_bytes))
+    rankings, scores = index.rankings([0, 1], np.ones(len(docs), bool), 2), plain_scores(docs)
+    for seed in (0, 1):
+        assert rankings[seed].tolist() == np.argsort(-scores[seed])[:10].tolist()
+
+
+def test_hits_in_other_topics_are_found_while_the_index_shrinks(spark, monkeypatch):
+    docs = two_languages()
+    docs += [docs[n] + docs[60 + n][: 9 * n] for n in range(10)] + mixed_documents()[:40]
+    monkeypatch.setattr(retrieval, "_DOCS_AT_ONCE", 8)
+    index, scores = corpus_index(spark, docs, shard_tokens=8000), plain_scores(docs).round(9)
+    rows = np.arange(len(docs))
+    wanted = rows >= 0
+    for used in (rows < 0, rows % 7 == 0, rows % 2 == 0, rows < 60, rows != 61):
+        wanted = wanted & ~used
+        index.keep_only(wanted)
+        rankings = index.rankings(rows[::-1].tolist(), wanted, 10)
+        for seed in rows:
+            expected = sorted(rows[wanted], key=lambda row: -scores[seed, row])
+            assert 0 < len(rankings[seed])
+            assert rankings[seed].tolist() == expected[: len(rankings[seed])]
+    assert index.rankings([0], rows >= 0)[0].tolist() == [61]
+
+
+def test_every_task_searches_one_shard_however_files_are_split(spark):
+    docs = mixed_documents()
+    index = corpus_index(spark, docs, shard_tokens=5000)
+    smallest = min(os.path.getsize(urlparse(name).path) for name in index._shards.inputFiles())
+    split_size = {"spark.sql.files.maxPartitionBytes": str(smallest - 100)}
+    with session_settings(spark, split_size):
+        by_task = index._search(index._queries_of([2]), np.ones(len(docs), bool), len(docs))
+        assert {name: spark.conf.get(name) for name in split_size} == split_size
+    n_hits = [np.count_nonzero(hits) for hits in by_task]
+    assert len(n_hits) == 4 and min(n_hits) > 30 and sum(n_hits) == len(docs)
+
+
 def test_short_rankings_begin_as_the_whole_ones_do(spark, monkeypatch):
     docs = mixed_documents()
     monkeypatch.setattr(retrieval, "_DOCS_AT_ONCE", 11)
